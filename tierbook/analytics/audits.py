@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.commission.tiers import GROUP, with_group
-from tierbook.functions.money import TOTAL, total
+from tierbook.functions.money import TOTAL, totals
 from tierbook.functions.periods import index_period, month_index, period_index, period_year
 from tierbook.functions.text import collapsed
 from tierbook.operators.joins import all_of, lookup, with_values
@@ -99,7 +99,7 @@ def incomplete_setups(lines: DataFrame, rates: DataFrame, thresholds: DataFrame,
     groups = (
         with_group(with_values(lines, "sales_rep"))
         .groupBy(*GROUP)
-        .agg(total("sales_amount").alias("sales"), total("revenue_amount").alias("revenue"))
+        .agg(*totals(sales="sales_amount", revenue="revenue_amount"))
     )
     months = objectives.groupBy("sales_rep", *line_year).agg(
         F.size(F.collect_set("plan_month")).alias("objective_months")

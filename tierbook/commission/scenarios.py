@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import price_lines
 from tierbook.commission.tiers import GROUP, by_group, monthly_payouts
-from tierbook.functions.money import as_total, total
+from tierbook.functions.money import as_total, total, totals
 from tierbook.functions.periods import period_year
 from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.ordered import RowOrder, running_totals
@@ -28,7 +28,7 @@ def compare_payouts(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     return (
         union_all(payouts.select(*keys, F.col("payout").alias(name)) for name, payouts in sides.items())
         .groupBy(*keys)
-        .agg(*[total(name).alias(name) for name in sides])
+        .agg(*totals(*sides))
         .withColumn("difference", as_total(F.col("payout_after") - F.col("payout_before")))
     )
 
@@ -68,8 +68,7 @@ def _group_years(payouts: DataFrame) -> DataFrame:
     return by_group(
         payouts,
         F.max("cum_sales").alias("peak"),
-        total("tier1").alias("tier1"),
-        total("tier2_diff").alias("differential"),
+        *totals(tier1="tier1", differential="tier2_diff"),
     )
 
 
@@ -143,7 +142,7 @@ def deferred_balances(payouts: DataFrame) -> DataFrame:
         )
         .select(*_LINE_YEAR, entries.alias("comm_month", *amounts))
         .groupBy(*_LINE_YEAR, "comm_month")
-        .agg(*[total(name).alias(name) for name in amounts])
+        .agg(*totals(*amounts))
     )
     change = F.col("deferred") - F.col("released") - F.col("lapsed")
     balance = F.sum(change).over(Window.partitionBy(*_LINE_YEAR).orderBy("comm_month"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import as_total, total
+from tierbook.functions.money import as_total, totals
 from tierbook.functions.periods import period, period_month, period_year
 from tierbook.operators.joins import lookup, with_values
 
@@ -75,7 +75,7 @@ def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
         .withColumn("rep_key", matching.fold("sales_rep"))
         .repartition(*_THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
-        .agg(F.min("product_line").alias("product_line"), *[total(name).alias(name) for name in summed])
+        .agg(F.min("product_line").alias("product_line"), *totals(*summed))
     )
 
 

@@ -3,6 +3,9 @@
 A cell that is not of the expected form, or too large for its type, reads as null. Forms are checked
 before casting because Spark's casts are far more lenient: they take the part number `12E5` for a number
 and the invoice number `2026` for a date. Numbers never pass through floating point.
+
+Each function takes a column name and builds one SQL expression. A batch of statements needs about a
+hundred of them, and put together from `Column` calls they would take seconds to send to the JVM.
 """
 
 from __future__ import annotations
@@ -10,83 +13,97 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierbook.functions import ColumnOrName, as_column
 from tierbook.functions.money import MONEY, RATE
 
 _UNSIGNED = r"[0-9]+(?:\.[0-9]+)?"
 _NUMBER = rf"[+-]?{_UNSIGNED}"
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_ISO_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?: {_TIME})?"
 
 
-def _matching(text: ColumnOrName, form: str) -> Column:
+def _matching(text: str, form: str) -> str:
     """The text if all of it has the given form, else empty text, which no cast accepts."""
-    return F.regexp_extract(text, rf"\A{form}\z", 0)
+    return rf"regexp_extract({text}, r'\A{form}\z', 0)"
 
 
-def _hundredth(number_text: Column) -> Column:
+def _hundredth(number_text: str) -> str:
     """Divide a number by 100 while it is still text, so that the cast is its only rounding."""
-    return F.concat(number_text, F.lit("E-2"))
+    return f"concat({number_text}, 'E-2')"
+
+
+def _rate(cell: str, percent: bool, decimal_comma: bool) -> str:
+    bare = f"replace({cell}, '%')"
+    number = _matching(f"replace({bare}, ',', '.')" if decimal_comma else bare, _NUMBER)
+    return f"try_cast({_hundredth(number) if percent else number} AS {RATE})"
+
+
+def _iso_date(cell: str) -> str:
+    return f"try_cast({_matching(cell, _ISO_DATE)} AS date)"
 
 
-def parse_number(cell: ColumnOrName, data_type: str) -> Column:
+def _us_date(cell: str, separators: str) -> str:
+    form = rf"([0-9]{{1,2}})([{separators}])([0-9]{{1,2}})\2({_YEAR})"
+    return f"try_cast(regexp_replace({_matching(cell, form)}, r'{form}', '$4-$1-$3') AS date)"
+
+
+def parse_number(cell: str, data_type: str) -> Column:
     """A plain decimal number, rounded half away from zero to the places of `data_type`."""
-    return _matching(cell, _NUMBER).try_cast(data_type)
+    return F.expr(f"try_cast({_matching(cell, _NUMBER)} AS {data_type})")
 
 
-def parse_integer(cell: ColumnOrName) -> Column:
+def parse_integer(cell: str) -> Column:
     """A number rounded to a whole one."""
     return parse_number(cell, "decimal(10,0)").try_cast("int")
 
 
-def is_zero(cell: ColumnOrName) -> Column:
+def is_zero(cell: str) -> Column:
     """Whether the cell holds the number 0, however it is written; false for null."""
-    return F.coalesce(as_column(cell).rlike(r"\A[+-]?0+(?:\.0+)?\z"), F.lit(False))
+    return F.expr(rf"coalesce({cell} RLIKE r'\A[+-]?0+(?:\.0+)?\z', false)")
 
 
-def parse_money(cell: ColumnOrName, data_type: str = MONEY) -> Column:
+def parse_money(cell: str, data_type: str = MONEY) -> Column:
     """An amount or quantity, ignoring dollar signs and thousands separators."""
-    return parse_number(F.translate(cell, "$,", ""), data_type)
+    return parse_number(f"replace(replace({cell}, '$'), ',')", data_type)
 
 
-def money_or_zero(cell: ColumnOrName) -> Column:
+def money_or_zero(cell: str) -> Column:
     """Like `parse_money`, but a blank or unreadable cell counts as 0."""
-    return F.coalesce(parse_money(cell), F.lit(0))
+    return F.zeroifnull(parse_money(cell))
 
 
-def parse_rate(cell: ColumnOrName, *, percent: bool, decimal_comma: bool = False) -> Column:
+def parse_rate(cell: str, *, percent: bool, decimal_comma: bool = False) -> Column:
     """A rate with any percent sign removed, divided by 100 if the column is known to hold `percent`."""
-    bare = F.translate(cell, ",%", ".") if decimal_comma else F.translate(cell, "%", "")
-    number = _matching(bare, _NUMBER)
-    return (_hundredth(number) if percent else number).try_cast(RATE)
+    return F.expr(_rate(cell, percent, decimal_comma))
 
 
-def infer_rate(cell: ColumnOrName) -> Column:
+def infer_rate(cell: str) -> Column:
     """A rate from a column that mixes scales: `5%`, `5` and `0.05` all give 0.05, and junk gives 0."""
-    cell = as_column(cell)
     bare = _matching(cell, _UNSIGNED)
-    at_least_one = cell.rlike(r"\A0*[1-9]")
-    factor = F.when(at_least_one, _hundredth(bare)).otherwise(bare).try_cast("decimal(7,4)")
-    rate = F.when(cell.contains("%"), parse_rate(cell, percent=True, decimal_comma=True)).otherwise(factor)
-    return F.coalesce(rate, F.lit(0).cast(RATE))
+    return F.expr(
+        rf"""coalesce(CASE
+            WHEN contains({cell}, '%') THEN {_rate(cell, percent=True, decimal_comma=True)}
+            WHEN {cell} RLIKE r'\A0*[1-9]' THEN try_cast({_hundredth(bare)} AS decimal(7,4))
+            ELSE try_cast({bare} AS decimal(7,4))
+        END, 0.0)"""
+    )
 
 
-def parse_iso_date(cell: ColumnOrName) -> Column:
+def parse_iso_date(cell: str) -> Column:
     """A real day written as `yyyy-MM-dd`, with or without a time of day."""
-    return _matching(cell, rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?: {_TIME})?").try_cast("date")
+    return F.expr(_iso_date(cell))
 
 
-def parse_us_date(cell: ColumnOrName, separators: str = "/-") -> Column:
-    """A real day written as month, day and four-digit year, with one of `separators` between them."""
-    form = rf"([0-9]{{1,2}})([{separators}])([0-9]{{1,2}})\2({_YEAR})"
-    return F.regexp_replace(_matching(cell, form), form, "$4-$1-$3").try_cast("date")
+def parse_us_date(cell: str, separator: str) -> Column:
+    """A real day written as month, day and four-digit year, with `separator` between them."""
+    return F.expr(_us_date(cell, separator))
 
 
-def parse_date(cell: ColumnOrName) -> Column:
+def parse_date(cell: str) -> Column:
     """A real day in any of the forms that vendors use."""
-    return F.coalesce(parse_iso_date(cell), parse_us_date(cell))
+    return F.expr(f"coalesce({_iso_date(cell)}, {_us_date(cell, '/-')})")
 
 
-def clean_id(cell: ColumnOrName) -> Column:
+def clean_id(cell: str) -> Column:
     """An identifier that a spreadsheet may have stored as a float: `0123.0` gives `0123`."""
-    return F.regexp_replace(cell, r"\A([0-9]+)\.0+\z", "$1")
+    return F.expr(rf"regexp_replace({cell}, r'\A([0-9]+)\.0+\z', '$1')")

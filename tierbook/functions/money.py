@@ -14,12 +14,18 @@ RATE = "decimal(9,6)"
 
 def as_total(amount: ColumnOrName) -> Column:
     """An amount in the type of sums, with null as 0."""
-    return F.coalesce(as_column(amount).cast(TOTAL), F.lit(0))
+    return F.zeroifnull(amount).cast(TOTAL)
 
 
-def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """The sum of an amount, optionally over the rows that pass `where`; 0 if there is nothing to add."""
-    return as_total(F.sum(amount if where is None else F.when(where, as_column(amount))))
+def total(column: str, where: Column | None = None) -> Column:
+    """The sum of a column, optionally over the rows that pass `where`; 0 if there is nothing to add."""
+    return as_total(F.sum(column if where is None else F.when(where, F.col(column))))
+
+
+def totals(*columns: str, **renamed: str) -> list[Column]:
+    """The `total` of each of `columns` under its own name, and of each of `renamed` under its keyword."""
+    names = {column: column for column in columns} | renamed
+    return [F.expr(f"CAST(coalesce(sum({column}), 0) AS {TOTAL}) AS {name}") for name, column in names.items()]
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -19,9 +19,14 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_text(text: ColumnOrName) -> Column:
+def clean_text(column: str) -> Column:
     """Trimmed text, or null if nothing is left of it."""
-    return F.nullif(trimmed(text), F.lit(""))
+    return F.expr(clean_text_sql(column))
+
+
+def clean_text_sql(text: str) -> str:
+    """`clean_text` of a SQL expression, as SQL."""
+    return f"nullif(btrim({text}, '{WHITE_SPACE}'), '')"
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -31,7 +36,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def collapsed(text: ColumnOrName) -> Column:
     """Trimmed text with each inner run of white space turned into one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
 def name_key(name: ColumnOrName) -> Column:

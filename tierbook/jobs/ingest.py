@@ -76,11 +76,15 @@ class IngestJob:
             logger.info("No new statements")
             return
         with scratch_scope(self._spark):
-            validation = validate_statements(self._inputs.using(uploads=pending), detailed=True)
+            _, validation = concurrently(
+                self._spark,
+                lambda: self.book.open(self._inputs["master_lines"]),
+                lambda: validate_statements(self._inputs.using(uploads=pending), detailed=True),
+            )
             concurrently(
                 self._spark,
                 lambda: self._quarantine(validation),
-                lambda: self._save(validation.accepted_lines, price),
+                lambda: self.book.save(validation.accepted_lines, self._rates if price else None),
             )
             self._enter(validation.verdicts, journal, PRICED if price else SAVED)
 
@@ -97,12 +101,6 @@ class IngestJob:
         if sources:
             self.journal.replace(waiting.withColumn("stage", F.lit(PRICED)))
 
-    def _save(self, lines: DataFrame, price: bool) -> None:
-        self.book.open(self._inputs["master_lines"])
-        replacement = self.book.save(lines)
-        if price:
-            self.book.price_replacement(replacement, self._rates)
-
     def _quarantine(self, validation: Validation) -> None:
         findings = lookup(validation.findings, validation.verdicts.select("upload_id", "status"), "upload_id")
         self.quarantine.replace(findings, cleared=validation.verdicts)

@@ -9,7 +9,6 @@ are in a slot of their own upload, which no other can take.
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +69,6 @@ def opening_lines(master_lines: DataFrame) -> DataFrame:
     return _with_slot(master_lines.withColumns(dict.fromkeys(("upload_id", "row_no", "row_hash"), F.lit(None))))
 
 
-@dataclass(frozen=True)
-class Replacement:
-    """The `slots` that a save took over, and the `lines` that are now in them."""
-
-    slots: DataFrame
-    lines: DataFrame
-
-
 class SalesBook:
     """The sales tables of a warehouse.
 
@@ -102,29 +93,28 @@ class SalesBook:
         if not self.master.exists():
             self.master.store(opening_lines(master_lines))
 
-    def save(self, statement_lines: DataFrame) -> Replacement:
+    def save(self, statement_lines: DataFrame, rates: DataFrame | None = None) -> None:
         """Save detailed statement lines in place of those in the slots that their uploads win.
 
         Only the new lines are written; other offices, months and product lines are not even rewritten.
+        Given `rates`, the same slots are also replaced in the facts, and no other line is repriced.
         """
         lines = _with_slot(statement_lines)
         slots = self._slots_won(lines)
-        concurrently(self._spark, lambda: self._log(slots), lambda: self.owners.replace(slots))
+        self._log(slots)
         kept = lookup(lines, slots, [*SLOT, "upload_id"], "left_semi", match_nulls=True).withColumns(
             {"line_id": F.lit(None), "saved_at": F.col("uploaded_at"), "row_hash": row_hash()}
         )
-        self.master.replace(kept, cleared=slots)
-        return Replacement(slots, kept)
+        writes = [lambda: self.owners.replace(slots), lambda: self.master.replace(kept, cleared=slots)]
+        if rates is not None:
+            writes.append(lambda: self.facts.replace(harmonise(kept, rates), cleared=slots))
+        concurrently(self._spark, *writes)
 
     def refresh_facts(self, rates: DataFrame, sources: Collection[str | None] | None = None) -> None:
         """Price the whole master of `sources`, or of all, anew. Other sources keep their facts."""
         lines = self.master.read()
         self.facts.store(harmonise(lines if sources is None else lines.where(_in_sources(sources)), rates))
 
-    def price_replacement(self, replacement: Replacement, rates: DataFrame) -> None:
-        """Bring the facts in step with one save, without repricing any other line."""
-        self.facts.replace(harmonise(replacement.lines, rates), cleared=replacement.slots)
-
     def _slots_won(self, lines: DataFrame) -> DataFrame:
         """The slots whose latest claim is among `lines`. An upload that is saved again wins its own back."""
         latest = F.max(F.struct(upload_order().alias("order"), "lines_added")).alias("latest")

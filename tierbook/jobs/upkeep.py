@@ -21,7 +21,7 @@ from tierbook.statements.sheets import Layout, Sheets
 
 
 def _not_uploaded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("upload_id", F.lit(None))
+    return rows.withColumns({"upload_id": F.lit(None), "row_no": F.lit(None)})
 
 
 def _screen_sheets(warehouse: Warehouse, sheets: Sheets, layout: Layout, findings: DataFrame) -> DataFrame:

@@ -33,11 +33,10 @@ def lookup(
     """
     aliases = {key: f"_looked_up_{key}" for key in ([on] if isinstance(on, str) else on)}
     if not match_nulls:
-        table = table.where(all_of(F.col(key).isNotNull() for key in aliases))
-    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+        table = with_values(table, *aliases)
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    joined = rows.join(table.withColumnsRenamed(aliases), matches if where is None else matches & where, how)
+    return joined.drop(*aliases.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,4 +50,4 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null; unlike `dropna`, this reaches the Parquet scan."""
-    return rows.where(all_of(F.col(name).isNotNull() for name in columns))
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierbook.functions import ColumnOrName
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import all_of, lookup, with_values
 from tierbook.operators.staging import materialize
 
 BLOCK_ROWS_SETTING = "spark.tierbook.blockRows"
@@ -26,16 +26,23 @@ _BLOCK = "_block"
 class RowOrder:
     """Rows grouped by `keys` and ordered by a whole-numbered `position` that is unique in its group.
 
-    A block spans `block_size` positions, by default the session's `spark.tierbook.blockRows`.
+    A block spans `block_size` positions, by default the session's `spark.tierbook.blockRows`. If positions
+    are known to run from 0 to a `last_position` within the first block, nothing needs to be carried.
     """
 
     keys: tuple[str, ...]
     position: str
     block_size: int | None = None
+    last_position: int | None = None
+
+    def _size(self, rows: DataFrame) -> int:
+        return self.block_size or int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
-        size = self.block_size or int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        return rows.withColumn(_BLOCK, F.floor(F.col(self.position) / size))
+        return rows.withColumn(_BLOCK, F.expr(f"floor({self.position} / {self._size(rows)})"))
+
+    def spans_blocks(self, rows: DataFrame) -> bool:
+        return self.last_position is None or self.last_position >= self._size(rows)
 
     @property
     def within_block(self) -> WindowSpec:
@@ -50,43 +57,42 @@ class RowOrder:
         return Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _carry_into_blocks(
-    rows: DataFrame, summaries: DataFrame, order: RowOrder, carried: Mapping[str, Column]
-) -> DataFrame:
-    """Give each row the `carried` values of its block. Groups of one block, the usual case, have none."""
-    carry = summaries.withColumns(carried).select(*order.keys, _BLOCK, *carried)
-    return lookup(rows, carry.dropna(how="all", subset=list(carried)), [*order.keys, _BLOCK], match_nulls=True)
+def _with_carry(rows: DataFrame, summaries: DataFrame, order: RowOrder, carried: Sequence[Column]) -> DataFrame:
+    """Give each row a struct `_above` of what is `carried` into its block; first blocks, the bulk, get none."""
+    is_later_block = F.count("*").over(order.earlier_blocks) > 0
+    carry = summaries.select(*order.keys, _BLOCK, F.when(is_later_block, F.struct(*carried)).alias("_above"))
+    return lookup(rows, with_values(carry, "_above"), [*order.keys, _BLOCK], match_nulls=True)
 
 
 def fill_down(rows: DataFrame, order: RowOrder, columns: Sequence[str]) -> DataFrame:
     """Replace each null in `columns` by the nearest value above it in its group."""
-    blocks = order.in_blocks(rows)
-    last_values = blocks.groupBy(*order.keys, _BLOCK).agg(
-        *[F.max_by(name, F.when(F.isnotnull(name), F.col(order.position))).alias(name) for name in columns]
-    )
-    above = {f"_above_{name}": F.last(name, True).over(order.earlier_blocks) for name in columns}
-    so_far = order.block_so_far
+    blocks, so_far = order.in_blocks(rows), order.block_so_far
     filled = blocks.withColumns({name: F.last(name, True).over(so_far) for name in columns})
-    return (
-        _carry_into_blocks(filled, last_values, order, above)
-        .withColumns({name: F.coalesce(name, f"_above_{name}") for name in columns})
-        .drop(_BLOCK, *above)
-    )
+    if order.spans_blocks(rows):
+        last_values = blocks.groupBy(*order.keys, _BLOCK).agg(
+            *[F.max_by(name, F.when(F.isnotnull(name), F.col(order.position))).alias(name) for name in columns]
+        )
+        earlier = order.earlier_blocks
+        carried = [F.last(name, True).over(earlier).alias(name) for name in columns]
+        filled = _with_carry(filled, last_values, order, carried).withColumns(
+            {name: F.coalesce(name, f"_above.{name}") for name in columns}
+        )
+    return filled.drop(_BLOCK, "_above")
 
 
-def running_totals(rows: DataFrame, order: RowOrder, totals: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Add each of `totals` as the sum of its values up to and including the row; nulls add 0."""
-    blocks = order.in_blocks(rows)
-    block_sums = blocks.groupBy(*order.keys, _BLOCK).agg(
-        *[F.sum(value).alias(name) for name, value in totals.items()]
-    )
-    above = {f"_above_{name}": F.sum(name).over(order.earlier_blocks) for name in totals}
-    summed = blocks.withColumns({name: F.sum(value).over(order.block_so_far) for name, value in totals.items()})
-    return (
-        _carry_into_blocks(summed, block_sums, order, above)
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_above_{name}") for name in totals})
-        .drop(_BLOCK, *above)
-    )
+def running_totals(rows: DataFrame, order: RowOrder, sums: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Add each of `sums` as the total of its values up to and including the row; nulls add 0."""
+    blocks, so_far = order.in_blocks(rows), order.block_so_far
+    summed = blocks.withColumns({name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in sums.items()})
+    if order.spans_blocks(rows):
+        block_sums = blocks.groupBy(*order.keys, _BLOCK).agg(
+            *[F.sum(value).alias(name) for name, value in sums.items()]
+        )
+        carried = [F.sum(name).over(order.earlier_blocks).alias(name) for name in sums]
+        summed = _with_carry(summed, block_sums, order, carried).withColumns(
+            {name: F.col(name) + F.zeroifnull(f"_above.{name}") for name in sums}
+        )
+    return summed.drop(_BLOCK, "_above")
 
 
 def with_neighbours(
@@ -97,23 +103,19 @@ def with_neighbours(
     The first window serves rows whose neighbours lie in their own block. In the second, the few rows at
     the edges of a group's blocks meet each other, while all other rows stay spread by block.
     """
-    reach = max(abs(offset) for offset in offsets.values())
     within = order.within_block
-    inside = F.lag(order.position, reach).over(within).isNotNull()
-    inside &= F.lead(order.position, reach).over(within).isNotNull()
-    across = Window.partitionBy(*order.keys, "_inner_block").orderBy(order.position)
-    return (
+    linked = (
         order.in_blocks(rows)
         .withColumn("_own", F.struct(*columns))
-        .withColumns(
-            {name: F.lead("_own", offset).over(within) for name, offset in offsets.items()}
-            | {"_inner_block": F.when(inside, F.col(_BLOCK))}
-        )
-        .withColumns(
-            {name: F.coalesce(name, F.lead("_own", offset).over(across)) for name, offset in offsets.items()}
-        )
-        .drop(_BLOCK, "_inner_block", "_own")
+        .withColumns({name: F.lead("_own", offset).over(within) for name, offset in offsets.items()})
     )
+    if order.spans_blocks(rows):
+        reach = max(abs(offset) for offset in offsets.values())
+        is_inside = all_of(F.lead(order.position, offset).over(within).isNotNull() for offset in (-reach, reach))
+        linked = linked.withColumn(_BLOCK, F.when(is_inside, F.col(_BLOCK))).withColumns(
+            {name: F.coalesce(name, F.lead("_own", offset).over(within)) for name, offset in offsets.items()}
+        )
+    return linked.drop(_BLOCK, "_own")
 
 
 def _sorted_once(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import as_total
 from tierbook.functions.periods import MONTH_COLUMNS, every_month
 
 
 def sums_by_month(month: str, amount: str) -> list[Column]:
     """Aggregates `january` to `december` that sum `amount` by `month` number; null for an empty month."""
     return [
-        F.sum(F.when(F.col(month) == number, F.col(amount))).alias(name)
+        F.expr(f"sum(if({month} = {number}, {amount}, NULL)) AS {name}")
         for number, name in enumerate(MONTH_COLUMNS, start=1)
     ]
 
@@ -37,5 +36,5 @@ def complete_months(rows: DataFrame, keys: Sequence[str], month: str, amounts: S
     return (
         gather_months(rows, keys, month, amounts)
         .withColumn(month, every_month())
-        .select(*keys, month, *[as_total(F.col("months")[F.col(month)][name]).alias(name) for name in amounts])
+        .selectExpr(*keys, month, *[f"coalesce(months[{month}].{name}, 0) AS {name}" for name in amounts])
     )

@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of input tables.
 
 Each is a function `(spark, data_dir) -> DataFrame`. Those that write tables also take an `output_dir` for
-their warehouse; without one they use a scratch folder that lasts as long as the application.
+their warehouse; without one they use a scratch folder that lasts as long as the application. In place of
+the folder, `data_dir` may be any `Inputs`.
 """

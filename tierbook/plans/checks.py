@@ -35,7 +35,8 @@ def blank_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonpositive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines with an amount of zero or less. They deserve a look, but block nothing."""
-    return diagnostics.nonpositive_ledger_lines(Sheets(Inputs(spark, data_dir), ledger.LAYOUT))
+    sheets = Sheets(Inputs(spark, data_dir), ledger.LAYOUT, read_once=True)
+    return diagnostics.nonpositive_ledger_lines(sheets)
 
 
 def unknown_reps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,5 +108,5 @@ def commission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the clients in the payment statements take to pay, and how much they leave open."""
-    rows = Sheets(Inputs(spark, data_dir), payment.LAYOUT).data_rows(payment.LAYOUT)
-    return trends.payment_ages(payment.clean(rows))
+    sheets = Sheets(Inputs(spark, data_dir), payment.LAYOUT)
+    return trends.payment_ages(payment.clean(sheets.data_rows(payment.LAYOUT), sheets.order(payment.LAYOUT)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import total
+from tierbook.functions.money import totals
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
 from tierbook.streaming.lines import MonthlyAttainment, PricedFacts, ThresholdAlerts, TieredPayout
@@ -18,9 +18,7 @@ def stream_statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.groupBy("office_id", "source", "rev_period").agg(
         F.count("*").alias("line_count"),
         F.count("upload_id").alias("new_lines"),
-        total("sales_amount").alias("sales"),
-        total("revenue_amount").alias("revenue"),
-        total("tier1_amount").alias("tier1"),
+        *totals(sales="sales_amount", revenue="revenue_amount", tier1="tier1_amount"),
     )
 
 

@@ -39,12 +39,13 @@ def grid_rows(sheets: Sheets, grids: DataFrame) -> DataFrame:
     """The distinct rows of `latest_grids` without their subtotals, still as text."""
     rows = drop_empty_rows(sheets.data_rows(SHEET)).where(~F.col("sales_rep").eqNullSafe(SUBTOTAL_LABEL))
     chosen = lookup(rows, grids.select("upload_id", "plan_year"), "upload_id", "inner")
-    return chosen.select(*_ENTRY, "threshold", *MONTH_COLUMNS).distinct()
+    return chosen.groupBy(*_ENTRY, "threshold", *MONTH_COLUMNS).agg(F.min("row_no").alias("row_no"))
 
 
 def grid_thresholds(rows: DataFrame) -> DataFrame:
     """One threshold per grid row, null if its cell is blank or unreadable."""
-    return rows.select(*_ENTRY, parse_money("threshold").alias("threshold"))
+    no_id = F.lit(None).cast("bigint").alias("threshold_id")
+    return rows.select(no_id, *_ENTRY, "row_no", parse_money("threshold").alias("threshold"))
 
 
 def grid_objectives(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tierbook.operators.intervals import flatten_ranges, overlapping_ranges
 from tierbook.operators.joins import lookup, union_all, with_values
 from tierbook.operators.staging import materialize
 from tierbook.portfolio.uploads import header_findings, row_findings
-from tierbook.statements.sheets import Layout, Sheets, drop_empty_rows, text_array
+from tierbook.statements.sheets import Layout, Sheets, drop_empty_rows
 
 SHEET = Layout(
     "territory_sheet",
@@ -38,7 +38,7 @@ _CUSTOMER = ("source", "field_value")
 def sheet_findings(sheets: Sheets, rates: DataFrame) -> DataFrame:
     """Every fault that blocks a territory sheet. Rows are only checked under exactly the right headers."""
     named = F.array_remove(F.array_compact("header"), "")
-    unexpected = F.array_except(named, text_array(list(SHEET.columns)))
+    unexpected = F.array_except(named, F.lit(list(SHEET.columns)))
     extended = sheets.uploads.where(F.size(unexpected) > 0).select("upload_id")
     rows = lookup(drop_empty_rows(sheets.data_rows(SHEET)), extended, "upload_id", "left_anti")
     known_reps = rates.select("sales_rep", F.lit(True).alias("has_rates")).distinct()

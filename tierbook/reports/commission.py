@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.commission.tiers import by_group
-from tierbook.functions.money import TOTAL, total
+from tierbook.functions.money import TOTAL, totals
 from tierbook.functions.periods import MONTH_COLUMNS
 from tierbook.operators.reshape import sums_by_month, with_subtotals
 
@@ -21,7 +21,7 @@ def _payout_grid(payouts: DataFrame, keys: Sequence[str]) -> DataFrame:
     spelling = F.min("product_line").alias("product_line")
     groups = by_group(payouts, spelling, *sums_by_month("comm_month", "payout"), F.sum("payout").alias("total"))
     threshold = F.sum("threshold").cast(TOTAL).alias("threshold")
-    grid = with_subtotals(groups, keys, "line_key", spelling, threshold, *[total(name).alias(name) for name in amounts])
+    grid = with_subtotals(groups, keys, "line_key", spelling, threshold, *totals(*amounts))
     return grid.select(
         *keys,
         F.row_number().over(Window.partitionBy(*keys).orderBy("is_subtotal", "product_line")).alias("position"),

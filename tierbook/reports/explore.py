@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import total
+from tierbook.functions.money import total, totals
 from tierbook.functions.periods import period_year
 from tierbook.operators.joins import lookup
 
@@ -32,18 +32,16 @@ def visible_facts(facts: DataFrame, access: DataFrame, user_id: int) -> DataFram
 
 def totals_by_user(facts: DataFrame, access: DataFrame) -> DataFrame:
     """Each user's totals per commission year. Facts are summed per rep and in all before users are joined."""
-    totals = (
+    yearly = (
         facts.withColumn("comm_year", period_year("comm_period"))
         .groupingSets([["comm_year", "sales_rep"], ["comm_year"]], "comm_year", "sales_rep")
         .agg(
             (F.grouping("sales_rep") == 1).alias("sees_all"),
             F.count("*").alias("line_count"),
-            total("sales_amount").alias("sales"),
-            total("revenue_amount").alias("revenue"),
-            total("tier1_amount").alias("tier1"),
+            *totals(sales="sales_amount", revenue="revenue_amount", tier1="tier1_amount"),
         )
     )
-    return lookup(_grants(access), totals, ["sees_all", "sales_rep"], "inner", match_nulls=True).select(
+    return lookup(_grants(access), yearly, ["sees_all", "sales_rep"], "inner", match_nulls=True).select(
         "user_id", "comm_year", "sees_all", "line_count", "sales", "revenue", "tier1"
     )
 
@@ -81,7 +79,7 @@ def cube_of_sales(lines: DataFrame, rates: DataFrame) -> DataFrame:
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("lines").alias("line_count"),
             F.count_distinct("sales_rep").alias("rep_count"),
-            *[total(name).alias(name) for name in amounts],
+            *totals(*amounts),
         )
         .select("rolled_up", *dimensions, "line_count", "rep_count", *amounts)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.commission.tiers import apply_tier_rule, effective_thresholds, monthly_sums, track_thresholds
-from tierbook.functions.money import as_total, attainment, money_text, percent_text, total
+from tierbook.functions.money import as_total, attainment, money_text, percent_text, totals
 from tierbook.functions.periods import MONTH_COLUMNS
 from tierbook.operators.joins import union_all, with_values
 from tierbook.operators.ordered import rank_rows
@@ -68,7 +68,7 @@ def _by_slice(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> D
     scope = F.when(by_rep & by_line, "rep_line").when(by_rep, "rep").when(by_line, "line").otherwise("all")
     nameless = (by_rep & F.isnull("sales_rep")) | (by_line & F.isnull("line_key"))
     sliced = rows.groupingSets([[*names, *keys] for names in chosen], "sales_rep", "line_key", *keys).agg(
-        F.when(~nameless, scope).alias("scope"), *[total(name).alias(name) for name in amounts]
+        F.when(~nameless, scope).alias("scope"), *totals(*amounts)
     )
     return with_values(sliced, "scope")
 
@@ -132,7 +132,7 @@ def attainment_ranking(lines: DataFrame, objectives: DataFrame) -> DataFrame:
         "sales_rep", "year(rev_date) AS plan_year", "month(rev_date) AS plan_month", "sales_amount AS sales"
     )
     planned = objectives.select("sales_rep", "plan_year", "plan_month", "objective")
-    sums = (total("sales").alias("sales"), total("objective").alias("objective"))
+    sums = totals("sales", "objective")
     met = (F.col("objective") > 0) & (F.col("objective") <= F.col("sales"))
     yearly = (
         with_values(union_all([sold, planned]), "sales_rep", "plan_year")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import as_total, share, total
+from tierbook.functions.money import as_total, share, total, totals
 from tierbook.functions.periods import index_period, index_year, month_index, period_index
 from tierbook.operators.joins import with_values
 
@@ -70,8 +70,7 @@ def payment_ages(payments: DataFrame) -> DataFrame:
         .groupBy("client_name", bucket.alias("bucket"))
         .agg(
             F.count("*").alias("payment_count"),
-            total("invoiced").alias("invoiced"),
-            total("paid").alias("paid"),
+            *totals("invoiced", "paid"),
             as_total(total("invoiced") - total("paid")).alias("unpaid"),
             F.avg(age).alias("mean_days"),
         )

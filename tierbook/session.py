@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of statements compiles more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

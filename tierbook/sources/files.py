@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -34,54 +34,58 @@ def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(folder).select("path", "content")
 
 
-def decode_files(files: DataFrame, identity: str, decode: Callable[[bytes], Iterable[tuple]], columns: str) -> Decoded:
-    """Turn each file's `content` into rows with its `identity` and the `columns` that `decode` yields.
+def _spread(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decoding costs far more than reading, so a few input splits are worth dealing out to all cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, *keys) if files.rdd.getNumPartitions() < cores else files
+
+
+def decode_files(
+    files: DataFrame, keys: Sequence[str], decode: Callable[[bytes], Iterable[tuple]], columns: str
+) -> Decoded:
+    """Turn each file's `content` into rows with the file's `keys` and the `columns` that `decode` yields.
 
     A file counts as a whole or not at all, so its rows are held, in Arrow form, until its end is reached.
     Files are decoded once, into a staged table.
     """
-    schema = StructType([files.schema[identity], *StructType.fromDDL(f"{columns}, reason string")])
+    decoded_fields = list(StructType.fromDDL(columns))
+    schema = StructType([files.schema[key] for key in keys] + decoded_fields).add("reason", "string")
     arrow_schema = to_arrow_schema(schema)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
-    def decode_one(file_id: object, content: bytes | None) -> list[pa.RecordBatch]:
+    def decode_one(key: list, content: bytes | None) -> list[pa.RecordBatch]:
         reason = "no content"
         if content:
             try:
-                rows = ((file_id, *row, None) for row in decode(content))
+                rows = ((*key, *row, None) for row in decode(content))
                 return [as_batch(chunk) for chunk in iter(lambda: list(itertools.islice(rows, _BATCH_ROWS)), [])]
             except MemoryError:
                 raise
             except Exception as error:
                 reason = f"{type(error).__name__}: {error}"
-        return [as_batch([(file_id, *[None] * (len(arrow_schema) - 2), reason)])]
+        return [as_batch([(*key, *[None] * len(decoded_fields), reason)])]
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, content in zip(*batch.columns):
-                yield from decode_one(file_id.as_py(), content.as_py())
+            for values in zip(*batch.columns):
+                *key, content = [value.as_py() for value in values]
+                yield from decode_one(key, content)
 
     # The decoder travels with the task, so executors don't need this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[decode.__module__])
-    decoded = materialize(_spread(files.select(identity, "content"), identity).mapInArrow(decode_all, schema), "decoded")
+    decoded = materialize(_spread(files.select(*keys, "content"), keys).mapInArrow(decode_all, schema), "decoded")
     return Decoded(
         rows=decoded.where(F.isnull("reason")).drop("reason"),
-        unreadable=decoded.where(F.isnotnull("reason")).select(identity, "reason"),
+        unreadable=decoded.where(F.isnotnull("reason")).select(*keys, "reason"),
     )
 
 
-def _spread(files: DataFrame, identity: str) -> DataFrame:
-    """Decoding costs far more than reading, so a few input splits are worth dealing out to all cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, identity) if files.rdd.getNumPartitions() < cores else files
-
-
 def decode_workbooks(files: DataFrame, identity: str) -> Decoded:
     """The first tab of each xlsx `content` as rows `(identity, row_no, cells)`.
 
     `files` may be a table, or `read_folder(spark, folder, "*.xlsx")` with `path` as the identity. Text
     stays untrimmed, numbers and formula results are as stored, and dates become `yyyy-MM-dd`.
     """
-    return decode_files(files, identity, xlsx.read_first_tab, "row_no bigint, cells array<string>")
+    return decode_files(files, [identity], xlsx.read_first_tab, "row_no bigint, cells array<string>")

@@ -1,7 +1,9 @@
-"""Looking at folders through Hadoop's file system, so that any storage that Spark can read works."""
+"""Folders and small files through Hadoop's file system, so that any storage that Spark can read works."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,3 +20,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file; one that exists already is an error."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()

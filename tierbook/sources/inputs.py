@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierbook.functions.money import MONEY, RATE
@@ -52,19 +49,26 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The input tables in a folder, each as `<name>.parquet`; `inputs["uploads"]` reads one."""
+    """The input tables; `inputs["uploads"]` reads one.
+
+    They come from `origin`, which is a folder that holds each as `<name>.parquet` or else other `Inputs`,
+    unless they are `given` as DataFrames.
+    """
 
-    spark: SparkSession
-    folder: str
-    given: Mapping[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, origin: str | Inputs, **given: DataFrame):
+        self.spark = spark
+        self.origin = origin
+        self._given = given
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.given:
-            return self.given[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._given[name] if name in self._given else self._read(name)
 
     def using(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables taken from elsewhere, such as a database or a stream's batch."""
-        return replace(self, given={**self.given, **tables})
+        return Inputs(self.spark, self, **tables)
+
+    def _read(self, name: str) -> DataFrame:
+        if isinstance(self.origin, Inputs):
+            return self.origin[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.origin}/{name}.parquet")

@@ -9,7 +9,9 @@ job may read the table that it writes.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierbook.operators.joins import lookup, union_all
-from tierbook.sources.folders import list_names
+from tierbook.sources.folders import create_text, list_names, read_text
+
+_DEFINITION = "_table.json"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.removeprefix("version=")) for name in list_names(spark, path) if name.startswith("version="))
+
+
+def _finished_writes(spark: SparkSession, path: str) -> Iterator[tuple[str, str, list[str]]]:
+    """The version folder, kind and entries of each finished write, oldest first."""
+    for number in _versions(spark, path):
+        for kind in ("full", "change"):
+            if "_SUCCESS" in (entries := list_names(spark, f"{path}/version={number}/kind={kind}")):
+                yield f"{path}/version={number}", kind, entries
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return any(_finished_writes(spark, path))
 
 
 @dataclass(frozen=True)
@@ -33,6 +53,15 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Table:
+        """The table at `path`, with the schema and key of its last write."""
+        versions = [version for version, _, _ in _finished_writes(spark, path)]
+        if not versions:
+            raise FileNotFoundError(f"No table has been written at {path}")
+        found = json.loads(read_text(spark, f"{versions[-1]}/{_DEFINITION}"))
+        return cls(spark, path, StructType.fromJson(found["schema"]), tuple(found["key"]), tuple(found["partition_by"]))
+
     def store(self, rows: DataFrame) -> None:
         """Replace the whole table or, if it is partitioned, each top-level partition that `rows` holds.
 
@@ -48,7 +77,7 @@ class Table:
         self._write(union_all(parts), "change")
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return table_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't show in the returned frame."""
@@ -72,31 +101,19 @@ class Table:
         typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
         return rows.selectExpr(*typed, "false AS key_only")
 
-    def _versions(self) -> list[int]:
-        names = list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
-
     def _write(self, rows: DataFrame, kind: str) -> None:
-        folder = f"{self.path}/version={max(self._versions(), default=0) + 1}/kind={kind}"
+        version = f"{self.path}/version={max(_versions(self.spark, self.path), default=0) + 1}"
+        definition = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        create_text(self.spark, f"{version}/{_DEFINITION}", json.dumps(definition))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
-
-    def _writes(self) -> list[tuple[str, str, list[str]]]:
-        """The folder, kind and entries of each finished write, oldest first."""
-        finished = []
-        for version in self._versions():
-            for kind in ("full", "change"):
-                folder = f"{self.path}/version={version}/kind={kind}"
-                if "_SUCCESS" in (entries := list_names(self.spark, folder)):
-                    finished.append((folder, kind, entries))
-        return finished
+        writer.partitionBy(*self.partition_by).parquet(f"{version}/kind={kind}")
 
     def _current_folders(self) -> dict[str, str]:
         """For each top-level partition, its folders from the last full write on, with their kind."""
         current: dict[str, dict[str, str]] = defaultdict(dict)
-        for folder, kind, entries in self._writes():
+        for version, kind, entries in _finished_writes(self.spark, self.path):
             for partition in [name for name in entries if "=" in name] if self.partition_by else [""]:
                 if kind == "full":
                     current[partition].clear()
-                current[partition][f"{folder}/{partition}"] = kind
+                current[partition][f"{version}/kind={kind}/{partition}"] = kind
         return {folder: kind for folders in current.values() for folder, kind in folders.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierbook.operators.staging import scratch_folder
-from tierbook.sources.tables import Table
+from tierbook.sources.tables import Table, table_exists
 
 
 class Warehouse:
@@ -30,6 +30,13 @@ class Warehouse:
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, self.path(name), parsed, tuple(key), tuple(partition_by))
 
+    def has(self, name: str) -> bool:
+        return table_exists(self.spark, self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that some job has written."""
+        return Table.at(self.spark, self.path(name)).read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return them as read back."""
         table = self.table(name, rows.schema)

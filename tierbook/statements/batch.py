@@ -15,7 +15,7 @@ from tierbook.portfolio.attribution import attribute_rep, map_product_line
 from tierbook.sources.inputs import Inputs
 from tierbook.statements.formats import FORMATS
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import Sheets, by_layout
+from tierbook.statements.sheets import UPLOAD_CONTEXT, Sheets
 
 LINE_KEY = ("upload_id", "row_no")
 
@@ -42,14 +42,17 @@ def _correctable(statement: StatementFormat) -> dict[str, str]:
     return {_origins(statement)[name]: name for name in LINE_VALUES}
 
 
+def _as_texts(expressions: Sequence[str]) -> str:
+    return ", ".join(f"string({expression})" for expression in expressions)
+
+
 def _common_shape(statement: StatementFormat, records: DataFrame, detailed: bool) -> DataFrame:
     origins = _origins(statement)
-    columns = [*LINE_KEY, "office_id", "source", "comm_period", "uploaded_at", f"'{statement.name}' AS layout"]
-    columns += [f"{origins[name]} AS {name}" for name in LINE_VALUES]
+    columns = [*LINE_KEY, *UPLOAD_CONTEXT, *[f"{origins[name]} AS {name}" for name in LINE_VALUES]]
     if detailed:
         columns += [f"try_cast({origins.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _DETAIL_TYPES.items()]
         fixed = ["NULL" if name in _correctable(statement) else name for name in statement.hashed]
-        columns.append(f"array({', '.join(f'string({name})' for name in fixed)}) AS hash_parts")
+        columns.append(f"array({_as_texts(fixed)}) AS hash_parts")
     return records.selectExpr(*columns)
 
 
@@ -60,13 +63,12 @@ def row_hash() -> Column:
     Equal lines have equal hashes, and all of them count: the hash is never used to drop a line.
     """
 
-    def recipe(statement: StatementFormat) -> Column:
+    def recipe(statement: StatementFormat) -> str:
         current = _correctable(statement)
         parts = [current.get(name, f"hash_parts[{index}]") for index, name in enumerate(statement.hashed)]
-        return F.expr(f"concat_ws('', {', '.join(f'string({part})' for part in parts)})")
+        return f"WHEN '{statement.name}' THEN concat_ws('', {_as_texts(parts)})"
 
-    layouts = [statement.layout for statement in FORMATS.values()]
-    return F.sha2(by_layout(layouts, lambda layout: recipe(FORMATS[layout.name])), 256)
+    return F.expr(f"sha2(CASE layout {' '.join(map(recipe, FORMATS.values()))} END, 256)")
 
 
 class StatementBatch:
@@ -75,7 +77,9 @@ class StatementBatch:
     def __init__(self, inputs: Inputs, layouts: Sequence[str] = tuple(FORMATS)):
         self._inputs = inputs
         self._formats = [FORMATS[name] for name in layouts]
-        self.sheets = Sheets(inputs, *[statement.layout for statement in self._formats])
+        first, *others = self._formats
+        read_once = not (others or first.ordered or first.bad_date)
+        self.sheets = Sheets(inputs, *[statement.layout for statement in self._formats], read_once=read_once)
 
     def records(self, layout: str) -> DataFrame:
         """The cleaned records of one layout, in that format's own columns."""
@@ -83,7 +87,7 @@ class StatementBatch:
         return self._load(statement).select(*LINE_KEY, "comm_period", *statement.columns)
 
     def lines(self, *, detailed: bool = False) -> DataFrame:
-        """The records of all layouts in `LINE_COLUMNS`, with their upload's `layout` and `uploaded_at`.
+        """The records of all layouts in `LINE_COLUMNS`, with their `UPLOAD_CONTEXT`.
 
         `detailed` lines also have the master table's other columns, and what `row_hash` needs.
         """
@@ -115,7 +119,8 @@ class StatementBatch:
         if statement.bad_date:
             refused = self._bad_dates(statement).select("upload_id").distinct()
             rows = lookup(rows, refused, "upload_id", "left_anti")
-        records = statement.clean(rows)
+        order = [self.sheets.order(statement.layout)] if statement.ordered else []
+        records = statement.clean(rows, *order)
         if statement.territory:
             records = attribute_rep(records, self._inputs["territories"], statement.territory)
         if statement.product_line is None:

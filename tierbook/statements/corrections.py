@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tierbook.operators.joins import lookup
 from tierbook.statements.batch import LINE_KEY
+from tierbook.statements.sheets import UPLOAD_CONTEXT
 
 EDITED_FIELDS = ("sales_rep", "product_line", "customer_key", "rev_date", "sales_amount", "revenue_amount")
 
-_FROM_UPLOAD = ("office_id", "source", "comm_period", "uploaded_at", "layout")
-
 
 def fold_edits(edits: DataFrame) -> DataFrame:
     """The current correction of each edited line. Works on a stream as well as on a table.
@@ -38,8 +37,8 @@ def correct_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
     Edited values count as written, and nothing is looked up again. An edit of a row that has no line adds
     one, unless its upload has no lines at all.
     """
-    loaded_uploads = lines.select("upload_id", *_FROM_UPLOAD).distinct()
-    merged = (*_FROM_UPLOAD, *EDITED_FIELDS)
+    loaded_uploads = lines.select("upload_id", *UPLOAD_CONTEXT).distinct()
+    merged = (*UPLOAD_CONTEXT, *EDITED_FIELDS)
     corrections = lookup(fold_edits(edits), loaded_uploads, "upload_id", "inner").select(
         *LINE_KEY, F.struct("deleted", *merged).alias("edit")
     )

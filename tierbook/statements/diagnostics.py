@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_date, parse_money
@@ -17,13 +17,12 @@ from tierbook.statements.batch import LINE_KEY, StatementBatch
 from tierbook.statements.formats import FORMATS, grouped, ledger
 from tierbook.statements.formats.spec import StatementFormat
 from tierbook.statements.sheets import (
-    SHEET_ORDER,
     Layout,
     Sheets,
     drop_empty_rows,
     header_candidates,
+    layout_specs,
     read_headers,
-    text_array,
 )
 
 HEADED_STATEMENTS = [each.layout for each in FORMATS.values() if each.layout.header_row is not None]
@@ -31,12 +30,12 @@ HEADED_STATEMENTS = [each.layout for each in FORMATS.values() if each.layout.hea
 
 def misfiled_statements(uploads: DataFrame, rows: DataFrame) -> DataFrame:
     """The required headers that each statement lacks, and the first layout by name that it would fit."""
-
-    def name_if_fits(layout: Layout) -> Column:
-        has_all = F.size(F.array_except(text_array(layout.required), "header")) == 0
-        return F.when((F.col("header_row") == layout.header_row) & has_all, layout.name)
-
-    fits = header_candidates(rows, HEADED_STATEMENTS).withColumn("fit", F.least(*map(name_if_fits, HEADED_STATEMENTS)))
+    fitting = F.map_filter(
+        layout_specs(HEADED_STATEMENTS),
+        lambda _, spec: (spec.header_row == F.col("header_row"))
+        & (F.size(F.array_except(spec.required, "header")) == 0),
+    )
+    fits = header_candidates(rows, HEADED_STATEMENTS).withColumn("fit", F.array_min(F.map_keys(fitting)))
     best_fit = fits.groupBy("upload_id").agg(F.min("fit").alias("fits_layout"))
     return (
         read_headers(uploads, rows, HEADED_STATEMENTS)
@@ -84,7 +83,8 @@ def column_profiles(uploads: DataFrame, rows: DataFrame, layouts: Sequence[Layou
     cells = (
         lookup(rows, materialize(headers, "headers"), "upload_id", "inner", where=below_header)
         .select("layout", "upload_id", "cells", F.inline("columns"))
-        .withColumn("cell", clean_text(F.try_element_at("cells", F.col("place").cast("int"))))
+        .withColumn("cell", F.try_element_at("cells", F.col("place").cast("int")))
+        .withColumn("cell", clean_text("cell"))
     )
     counts = {
         "cell_count": F.count("*"),
@@ -115,18 +115,18 @@ def printed_total_checks(sheets: Sheets) -> DataFrame:
         parse_money("invoice_total").alias("printed_sales"),
         parse_money("total_rep_due").alias("printed_revenue"),
     )
-    is_line = F.isnull("level")
+    order, is_line = sheets.order(grouped.LAYOUT), F.isnull("level")
     so_far = {
         "lines": is_line.cast("int"),
         "sales": F.when(is_line, F.col("printed_sales")),
         "revenue": F.when(is_line, F.col("printed_revenue")),
     }
-    totals = with_values(running_totals(rows, SHEET_ORDER, so_far), "level")
+    totals = with_values(running_totals(rows, order, so_far), "level")
     lines, sales, revenue = (
         F.col(name) - F.zeroifnull(F.when(F.col("level") == "customer", F.col(f"previous.{name}")))
         for name in so_far
     )
-    return with_neighbours(totals, SHEET_ORDER, list(so_far), {"previous": -1}).select(
+    return with_neighbours(totals, order, list(so_far), {"previous": -1}).select(
         *LINE_KEY,
         "level",
         lines.alias("line_count"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.cells import clean_id, parse_date, parse_integer, parse_money, parse_rate
 from tierbook.functions.text import mentions
-from tierbook.operators.ordered import fill_down
+from tierbook.operators.ordered import RowOrder, fill_down
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import SHEET_ORDER, Layout, drop_empty_rows
+from tierbook.statements.sheets import Layout, drop_empty_rows
 
 LAYOUT = Layout(
     "grouped",
@@ -43,9 +43,9 @@ def total_level() -> Column:
     return F.when(mentions("first_cell", "total"), "grand").when(mentions("cust_id", "total"), "customer")
 
 
-def clean(rows: DataFrame) -> DataFrame:
+def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
     details = drop_empty_rows(rows).where(total_level().isNull())
-    return fill_down(details, SHEET_ORDER, _PRINTED_ONCE).withColumns(
+    return fill_down(details, order, _PRINTED_ONCE).withColumns(
         {
             "invoice": clean_id("invoice"),
             "days_past": parse_integer("days_past"),
@@ -59,6 +59,7 @@ def clean(rows: DataFrame) -> DataFrame:
 FORMAT = StatementFormat(
     LAYOUT,
     clean,
+    ordered=True,
     columns="""vendor_rep sales_rep cust_id cust_name name address city state invoice sku inv_date due_date
         rev_date days_past rep_rate invoice_total total_rep_due""".split(),
     product_line="Sterile Care",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_money, parse_us_date
 from tierbook.operators.joins import lookup, with_values
-from tierbook.operators.ordered import with_neighbours
+from tierbook.operators.ordered import RowOrder, with_neighbours
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import SHEET_ORDER, Layout, drop_empty_rows
+from tierbook.statements.sheets import Layout, drop_empty_rows
 
 LAYOUT = Layout(
     "paged",
@@ -26,10 +26,11 @@ LAYOUT = Layout(
 
 AMOUNTS = ("net_sales_amount", "comm_rate", "comm_amount")
 
+_LEADING_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 _NEIGHBOURS = {"up3": -3, "up2": -2, "up1": -1, "down1": 1, "down2": 2}
 
 
-def _mark_furniture(rows: DataFrame) -> DataFrame:
+def _mark_furniture(rows: DataFrame, order: RowOrder) -> DataFrame:
     """Add `is_furniture` for banners, headings and totals, and the `banner_date` on a banner's last row.
 
     A banner is the first three rows of a run of rows whose first cell is blank.
@@ -40,13 +41,13 @@ def _mark_furniture(rows: DataFrame) -> DataFrame:
     inside_banner = ~up2 & up1 & indented & down1
     closes_banner = ~up3 & up2 & up1 & indented
     heading_or_total = F.col("heading") | F.col("up1.heading") | F.col("first_cell").startswith("Total")
-    leading_date = parse_us_date(F.regexp_extract("leading_cell", r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", 0))
-    flagged = rows.withColumns({"indented": F.isnull("first_cell"), "heading": F.col("first_cell").startswith("Name")})
-    return with_neighbours(flagged, SHEET_ORDER, ["indented", "heading"], _NEIGHBOURS).withColumns(
-        {
-            "is_furniture": F.coalesce(opens_banner | inside_banner | closes_banner | heading_or_total, F.lit(False)),
-            "banner_date": F.when(closes_banner, leading_date),
-        }
+    is_furniture = F.coalesce(opens_banner | inside_banner | closes_banner | heading_or_total, F.lit(False))
+    banner_start = F.regexp_extract(F.when(closes_banner, F.col("leading_cell")), _LEADING_DATE, 0)
+    flags = {"indented": F.isnull("first_cell"), "heading": F.col("first_cell").startswith("Name")}
+    return (
+        with_neighbours(rows.withColumns(flags), order, list(flags), _NEIGHBOURS)
+        .withColumns({"is_furniture": is_furniture, "banner_start": banner_start})
+        .withColumn("banner_date", parse_us_date("banner_start", "/"))
     )
 
 
@@ -54,15 +55,15 @@ def _topmost(column: str, where: Column) -> Column:
     return F.min_by(column, F.when(where, F.col("row_no")))
 
 
-def clean(rows: DataFrame) -> DataFrame:
+def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
     """One record per full row, with state and zip from the next line, even if that is on the next page."""
-    marked = _mark_furniture(drop_empty_rows(rows))
+    marked = _mark_furniture(drop_empty_rows(rows), order)
     is_body = ~F.col("is_furniture")
     covers = marked.groupBy("upload_id").agg(
         F.trunc(_topmost("banner_date", F.isnotnull("banner_date")), "month").alias("rev_date"),
         F.replace(_topmost("first_cell", is_body), F.lit(".00")).alias("rep_code"),
     )
-    body = with_neighbours(marked.where(is_body), SHEET_ORDER, ["first_cell"], {"next": 1})
+    body = with_neighbours(marked.where(is_body), order, ["first_cell"], {"next": 1})
     records = with_values(body, "invoice_no", "item_id", *AMOUNTS)
     return lookup(records, covers, "upload_id").withColumns(
         {
@@ -77,6 +78,7 @@ def clean(rows: DataFrame) -> DataFrame:
 FORMAT = StatementFormat(
     LAYOUT,
     clean,
+    ordered=True,
     columns="""rev_date client_name invoice_no item_id net_sales_amount comm_rate comm_amount rep_code state
         zip sales_rep""".split(),
     product_line="Instruments",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.cells import clean_id, money_or_zero, parse_date
 from tierbook.functions.money import MONEY
-from tierbook.operators.ordered import fill_down, with_neighbours
+from tierbook.operators.ordered import RowOrder, fill_down, with_neighbours
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import SHEET_ORDER, Layout
+from tierbook.statements.sheets import Layout
 
 # Clients stand in the first column, which has no header.
 LAYOUT = Layout(
@@ -39,15 +39,15 @@ def _is_pair(first: str, second: str) -> Column:
     return F.col(first).eqNullSafe("Payment") & F.col(second).eqNullSafe("Invoice")
 
 
-def clean(rows: DataFrame) -> DataFrame:
+def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
     """Fold each payment with the invoice below it. Rows that fit no pair stay, for validation to catch."""
     is_client = F.isnotnull("first_cell")
     entries = rows.where(F.col("indent") <= _LAST_TEXT_COLUMN).withColumns(
         {"entry": F.when(~is_client, F.col("transaction_type")), "client_above": F.col("first_cell")}
     )
     entries = with_neighbours(
-        fill_down(entries, SHEET_ORDER, ["client_above"]),
-        SHEET_ORDER,
+        fill_down(entries, order, ["client_above"]),
+        order,
         ["entry", "date", "memo", "num", "invoiced"],
         {"previous": -1, "next": 1, "after_next": 2},
     )
@@ -60,14 +60,15 @@ def clean(rows: DataFrame) -> DataFrame:
 
     return (
         entries.where(~folded_invoice & ~folded_client)
+        .withColumns({name: from_invoice(name) for name in ("memo", "num", "invoiced")})
+        .withColumn("num", F.replace("num", F.lit(",")))
         .withColumns(
             {
                 "client_name": F.when(is_client | (F.col("entry") == "Payment"), F.col("client_above")),
                 "rev_date": parse_date("date"),
                 "invoice_date": F.when(paired, parse_date("next.date")),
-                "memo": from_invoice("memo"),
-                "num": clean_id(F.replace(from_invoice("num"), F.lit(","))),
-                "invoiced": money_or_zero(from_invoice("invoiced")),
+                "num": clean_id("num"),
+                "invoiced": money_or_zero("invoiced"),
                 "paid": money_or_zero("paid"),
             }
         )
@@ -78,6 +79,7 @@ def clean(rows: DataFrame) -> DataFrame:
 FORMAT = StatementFormat(
     LAYOUT,
     clean,
+    ordered=True,
     columns="client_name rev_date invoice_date memo num invoiced paid comm_amount sales_rep".split(),
     product_line="Miscellaneous",
     line_columns={

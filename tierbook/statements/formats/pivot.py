@@ -43,4 +43,4 @@ def clean(rows: DataFrame) -> DataFrame:
     )
 
 
-FORMAT = replace(paged.FORMAT, layout=LAYOUT, clean=clean)
+FORMAT = replace(paged.FORMAT, layout=LAYOUT, clean=clean, ordered=False)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.cells import clean_id, parse_money, parse_rate, parse_us_date
 from tierbook.functions.text import mentions
-from tierbook.operators.ordered import fill_down
+from tierbook.operators.ordered import RowOrder, fill_down
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import SHEET_ORDER, Layout, drop_empty_rows
+from tierbook.statements.sheets import Layout, drop_empty_rows
 
 LAYOUT = Layout(
     "remittance",
@@ -35,7 +35,7 @@ _FILLED_FROM_ANY_ROW = "vendor_rep customer po_number ship_to_zip item_class rev
 _FILLED_FROM_RATED_ROWS = "agency contract doc_num".split()
 
 
-def clean(rows: DataFrame) -> DataFrame:
+def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
     """Keep the rows with a rate. Rows without one still hand down their customer, but not their document."""
     rated = F.isnotnull("comm_rate")
     details = (
@@ -50,7 +50,7 @@ def clean(rows: DataFrame) -> DataFrame:
         .withColumns({name: F.when(rated, F.col(name)) for name in _FILLED_FROM_RATED_ROWS})
     )
     return (
-        fill_down(details, SHEET_ORDER, _FILLED_FROM_ANY_ROW + _FILLED_FROM_RATED_ROWS)
+        fill_down(details, order, _FILLED_FROM_ANY_ROW + _FILLED_FROM_RATED_ROWS)
         .where(rated)
         .withColumns(
             {name: clean_id(name) for name in ("vendor_rep", "ship_to_zip")}
@@ -63,6 +63,7 @@ def clean(rows: DataFrame) -> DataFrame:
 FORMAT = StatementFormat(
     LAYOUT,
     clean,
+    ordered=True,
     columns="""agency vendor_rep doc_num customer po_number ship_to_zip rev_date contract item_class
         comm_rate doc_amt comm_amt territory_key sales_rep""".split(),
     product_line="Storage",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierbook.functions.cells import money_or_zero, parse_date, parse_money, parse_rate
+from tierbook.functions.text import is_blank
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
 from tierbook.statements.sheets import Layout
@@ -39,8 +41,8 @@ _FILLED_IN_TOTAL_ROWS = ("vendor_rep", "line_amount", "commission_rate", "commis
 
 
 def clean(rows: DataFrame) -> DataFrame:
-    describing = [name for name in LAYOUT.columns.values() if name not in _FILLED_IN_TOTAL_ROWS]
-    return rows.dropna(how="all", subset=describing).withColumns(
+    describing = [f"raw.{name}" for name in LAYOUT.columns.values() if name not in _FILLED_IN_TOTAL_ROWS]
+    return rows.where(~is_blank(F.concat_ws("", *describing))).withColumns(
         {
             "rev_date": parse_date("rev_date"),
             "ship_qty": money_or_zero("ship_qty"),

@@ -23,17 +23,19 @@ class StatementFormat:
         line_columns: For each column of the common line shape, the record column that it comes from.
             `rev_date`, `sales_rep` and `product_line` always come from their namesakes.
         hashed: The record columns that make up the row hash, in order.
+        ordered: Whether rows depend on their neighbours; `clean` then also gets their `RowOrder`.
         territory: How the rep is looked up; None if the statement names it or it is entered by hand.
         checked: The columns in which a blank is worth reporting; None for all.
         bad_date: Gives the text of a data row's date if that is reason to refuse the whole upload.
     """
 
     layout: Layout
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     columns: list[str]
     product_line: str | None
     line_columns: Mapping[str, str]
     hashed: list[str]
+    ordered: bool = False
     territory: TerritoryRule | None = None
     checked: list[str] | None = None
     bad_date: Callable[[], Column] | None = None

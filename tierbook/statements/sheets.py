@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierbook.functions.periods import month_number, month_start, period
-from tierbook.functions.text import clean_text, is_blank, trimmed
-from tierbook.operators.joins import lookup
+from tierbook.functions.text import clean_text_sql, trimmed
+from tierbook.operators.joins import lookup, with_values
 from tierbook.operators.ordered import RowOrder
 from tierbook.operators.staging import materialize
 from tierbook.sources.inputs import Inputs
 
-SHEET_ORDER = RowOrder(("upload_id",), "row_no")
-
 # What every data row is told about its upload.
-UPLOAD_CONTEXT = ("upload_id", "office_id", "source", "uploaded_at", "comm_period", "chosen_rev_date")
+UPLOAD_CONTEXT = ("office_id", "source", "layout", "uploaded_at", "comm_period")
 
 
 @dataclass(frozen=True)
@@ -43,17 +42,14 @@ def upload_order() -> Column:
     return F.struct("uploaded_at", "upload_id")
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A literal array of headers. It is passed as one text, because each literal is a call to the JVM."""
-    return F.array_remove(F.split(F.lit("\n".join(values)), "\n"), "")
-
-
-def by_layout(layouts: Sequence[Layout], value: Callable[[Layout], Column]) -> Column:
-    """The `value` that belongs to the row's `layout`."""
-    chosen = F
-    for layout in layouts:
-        chosen = chosen.when(F.col("layout") == layout.name, value(layout))
-    return chosen
+def layout_specs(layouts: Sequence[Layout]) -> Column:
+    """A constant map from each layout's name to its `header_row`, its `headers` and the `required` ones."""
+    specs = {
+        each.name: {"header_row": each.header_row, "headers": list(each.columns), "required": each.required}
+        for each in layouts
+    }
+    schema = "map<string, struct<header_row bigint, headers array<string>, required array<string>>>"
+    return F.from_json(F.lit(json.dumps(specs)), schema)
 
 
 def header_candidates(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -65,47 +61,46 @@ def header_candidates(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def read_headers(uploads: DataFrame, rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The uploads of `layouts` with their periods, their `header` and the required headers `missing` in it."""
-    described = uploads.where(F.col("layout").isin([layout.name for layout in layouts])).withColumns(
-        {
-            "comm_period": period("period_year", month_number("period_month")),
-            "chosen_rev_date": month_start("rev_year", month_number("rev_month")),
-            "header_row": by_layout(layouts, lambda layout: F.lit(layout.header_row)).cast("bigint"),
-        }
+    """The uploads of `layouts` with their periods, their `header` and the required headers `missing` in it.
+
+    `positions` tells where each of the layout's columns is: its leftmost match counted from 0, else -1.
+    """
+    described = (
+        uploads.where(F.col("layout").isin([layout.name for layout in layouts]))
+        .withColumn("spec", layout_specs(layouts)[F.col("layout")])
+        .withColumns(
+            {
+                "comm_period": period("period_year", month_number("period_month")),
+                "chosen_rev_date": month_start("rev_year", month_number("rev_month")),
+                "header_row": F.col("spec.header_row"),
+            }
+        )
     )
-    header = F.coalesce("header", F.array())
-    required = by_layout(layouts, lambda layout: text_array(layout.required))
-    return described.join(header_candidates(rows, layouts), ["upload_id", "header_row"], "left").withColumns(
-        {"header": header, "missing": F.array_except(required, header)}
+    position = "if(header_row IS NULL, index, int(array_position(header, name)) - 1)"
+    return (
+        described.join(header_candidates(rows, layouts), ["upload_id", "header_row"], "left")
+        .selectExpr(
+            "*",
+            "array_except(spec.required, coalesce(header, array())) AS missing",
+            f"transform(spec.headers, (name, index) -> {position}) AS positions",
+        )
+        .drop("spec")
     )
 
 
-def _column_positions(layouts: Sequence[Layout]) -> Column:
-    """Where each column of the upload's layout is in its `header`: the leftmost match from 0, else -1."""
-
-    def position(name: Column, index: Column) -> Column:
-        return F.when(F.isnull("header_row"), index).otherwise(F.array_position("header", name).cast("int") - 1)
-
-    return F.transform(by_layout(layouts, lambda layout: text_array(list(layout.columns))), position)
+_ROW_COLUMNS = ("upload_id", "row_no", *UPLOAD_CONTEXT, "chosen_rev_date", "indent", "leading_cell")
 
 
 def _align_cells(rows: DataFrame, uploads: DataFrame, width: int) -> DataFrame:
-    """The data rows of `uploads`, with the cell of their layout's n-th column in `cell_<n>`."""
-    headers = uploads.select(*UPLOAD_CONTEXT, "layout", "header_row", "positions")
-    below_header = F.isnull("header_row") | (F.col("row_no") > F.col("header_row"))
-    first_filled = F.nullif(F.array_position(F.transform("cells", is_blank), False), F.lit(0)) - 1
+    """The data rows of `uploads`, with the raw cell of their layout's n-th column in `cell_<n>`."""
+    headers = uploads.select("upload_id", *UPLOAD_CONTEXT, "chosen_rev_date", "header_row", "positions")
+    first_filled = f"array_position(transform(cells, cell -> {clean_text_sql('cell')} IS NULL), false)"
+    indent = f"if({clean_text_sql('get(cells, 0)')} IS NULL, int(nullif({first_filled}, 0)) - 1, 0)"
     return (
-        lookup(rows, headers, "upload_id", "inner", where=below_header)
-        .withColumn("indent", F.when(is_blank(F.get("cells", 0)), first_filled.cast("int")).otherwise(0))
-        .withColumn("leading_cell", trimmed(F.get("cells", "indent")))
-        .selectExpr(
-            *UPLOAD_CONTEXT,
-            "row_no",
-            "indent",
-            "leading_cell",
-            *[f"get(cells, get(positions, {index})) AS cell_{index}" for index in range(width)],
-            "layout",
-        )
+        lookup(rows, headers, "upload_id", "inner", where=F.expr("header_row IS NULL OR row_no > header_row"))
+        .withColumn("indent", F.expr(indent))
+        .withColumn("leading_cell", F.expr(clean_text_sql("get(cells, indent)")))
+        .selectExpr(*_ROW_COLUMNS, *[f"get(cells, get(positions, {n})) AS cell_{n}" for n in range(width)])
     )
 
 
@@ -113,41 +108,50 @@ class Sheets:
     """The uploads of some layouts, with their cells sorted into the layouts' columns.
 
     However many layouts there are and however often their rows are used, the raw rows are matched with
-    their headers in a single pass, which is staged with one partition per layout.
+    their headers in a single pass, which is staged with one partition per layout. A caller that reads the
+    rows just once can save that write with `read_once`.
     """
 
-    def __init__(self, inputs: Inputs, *layouts: Layout):
+    def __init__(self, inputs: Inputs, *layouts: Layout, read_once: bool = False):
         rows = inputs["statement_rows"]
-        headers = read_headers(inputs["uploads"], rows, layouts).withColumn("positions", _column_positions(layouts))
-        self.uploads = materialize(headers, "headers")
-        aligned = _align_cells(rows, self.complete_uploads, max(len(layout.columns) for layout in layouts))
-        self._aligned = materialize(aligned, "sheet-rows", partition_by=["layout"] if len(layouts) > 1 else [])
+        self.uploads = materialize(read_headers(inputs["uploads"], rows, layouts), "headers")
+        self._aligned = _align_cells(rows, self.complete_uploads, max(len(each.columns) for each in layouts))
+        self._last_rows: dict[str, int] = {}
+        if not read_once:
+            lengths = Observation()
+            last_rows = [F.expr(f"max(if(layout = '{each.name}', row_no, 0)) AS {each.name}") for each in layouts]
+            folders = ["layout"] if len(layouts) > 1 else []
+            self._aligned = materialize(self._aligned.observe(lengths, *last_rows), "sheet-rows", folders)
+            self._last_rows = lengths.get
 
     @property
     def complete_uploads(self) -> DataFrame:
-        return self.uploads.where(F.size("missing") == 0)
+        return self.uploads.where("size(missing) = 0")
 
     def missing_headers(self) -> DataFrame:
         """One row per upload and required header that it lacks, as `column_name`."""
         return self.uploads.withColumn("column_name", F.explode("missing"))
 
+    def order(self, layout: Layout) -> RowOrder:
+        """The order of the rows within each upload of a layout."""
+        return RowOrder(("upload_id",), "row_no", last_position=self._last_rows.get(layout.name))
+
     def data_rows(self, layout: Layout) -> DataFrame:
         """The rows below the header in the layout's complete uploads, with trimmed cells and blanks as null.
 
-        Besides the layout's columns, a row has `first_cell`, its leftmost filled cell `leading_cell`, and
-        that cell's position `indent`. The last two are null for an empty row.
+        Besides the layout's columns and the `UPLOAD_CONTEXT`, a row has the same columns untrimmed in the
+        struct `raw`, its `first_cell`, its leftmost filled cell `leading_cell`, and that cell's position
+        `indent`. The last two are null for an empty row.
         """
-        cells = [clean_text(f"cell_{index}").alias(name) for index, name in enumerate(layout.columns.values())]
-        return self._aligned.where(F.col("layout") == layout.name).select(
-            *UPLOAD_CONTEXT,
-            "row_no",
-            "indent",
-            "leading_cell",
-            F.when(F.col("indent") == 0, F.col("leading_cell")).alias("first_cell"),
-            *cells,
+        cells = {name: f"cell_{index}" for index, name in enumerate(layout.columns.values())}
+        return self._aligned.where(f"layout = '{layout.name}'").selectExpr(
+            *_ROW_COLUMNS,
+            "if(indent = 0, leading_cell, NULL) AS first_cell",
+            f"struct({', '.join(f'{cell} AS {name}' for name, cell in cells.items())}) AS raw",
+            *[f"{clean_text_sql(cell)} AS {name}" for name, cell in cells.items()],
         )
 
 
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
     """The data rows with a filled cell anywhere, also outside the layout's columns."""
-    return rows.where(F.isnotnull("indent"))
+    return with_values(rows, "indent")

@@ -72,6 +72,23 @@ def _blank_values(lines: DataFrame) -> DataFrame:
     return lines.select("upload_id", "row_no", F.explode(F.array_compact(F.array(*blanks))).alias("detail"))
 
 
+def _verdicts(uploads: DataFrame, lines: DataFrame, findings: DataFrame) -> DataFrame:
+    evidence = (
+        union_all([lines.select("upload_id"), findings.select("upload_id", "reason")])
+        .groupBy("upload_id")
+        .agg(
+            F.count_if(F.isnull("reason")).alias("line_count"),
+            F.min(F.find_in_set("reason", F.lit(",".join(REFUSALS)))).alias("first_reason"),
+        )
+    )
+    line_count = F.zeroifnull("line_count")
+    first_reason = F.least("first_reason", F.when(line_count == 0, REFUSALS.index("empty") + 1))
+    status = F.coalesce(F.elt(first_reason, *map(F.lit, REFUSALS)), F.lit(ACCEPTED))
+    return uploads.join(evidence, "upload_id", "left").select(
+        "upload_id", "layout", "source", status.alias("status"), line_count.alias("line_count")
+    )
+
+
 @dataclass(frozen=True)
 class Validation:
     """The staged outcome of validating statements.
@@ -103,26 +120,15 @@ def validate_statements(inputs: Inputs, *, detailed: bool = False) -> Validation
     loaded = batch.lines(detailed=detailed)
     lines = materialize(correct_lines(loaded, inputs["row_edits"]), "corrected-lines")
 
-    line_counts = lines.groupBy("upload_id").agg(F.count("*").alias("line_count"))
-    counted = uploads.join(line_counts, "upload_id", "left")
     unknown = reps_without_rates(union_all([loaded, lines]), inputs["rep_rates"])
     unconfirmed = overwritten_months(lines, inputs["master_lines"]).join(uploads.where("NOT confirmed"), "upload_id")
-    checks = {
-        "empty": counted.where(F.isnull("line_count")).select("upload_id"),
-        "unknown_rep": unknown.select("upload_id", F.col("sales_rep").alias("detail")),
-        "blank_cells": _blank_values(lines),
-        "needs_confirmation": unconfirmed.select("upload_id", F.col("rev_period").alias("detail")),
-    }
-    found = [rows.withColumn("reason", F.lit(reason)) for reason, rows in checks.items()]
-    findings = materialize(union_all([batch.refusals(), *found]), "findings")
-
-    precedence = F.array_position(F.lit(list(REFUSALS)), F.col("reason"))
-    refused = findings.groupBy("upload_id").agg(F.min_by("reason", precedence).alias("reason"))
-    verdicts = counted.join(refused, "upload_id", "left").select(
-        "upload_id",
-        "layout",
-        "source",
-        F.coalesce("reason", F.lit(ACCEPTED)).alias("status"),
-        F.zeroifnull("line_count").alias("line_count"),
-    )
-    return Validation(materialize(verdicts, "verdicts"), findings, lines)
+    checks = [
+        batch.refusals(),
+        unknown.selectExpr("upload_id", "'unknown_rep' AS reason", "sales_rep AS detail"),
+        _blank_values(lines).selectExpr("*", "'blank_cells' AS reason"),
+        unconfirmed.selectExpr("upload_id", "'needs_confirmation' AS reason", "rev_period AS detail"),
+    ]
+    findings = materialize(union_all(checks), "findings")
+    verdicts = materialize(_verdicts(uploads, lines, findings), "verdicts")
+    empty = verdicts.where("status = 'empty'").selectExpr("upload_id", "status AS reason")
+    return Validation(verdicts, union_all([findings, empty]), lines)

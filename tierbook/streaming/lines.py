@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tierbook.commission.pricing import effective_rates, price_lines, pricing_problem
 from tierbook.commission.tiers import GROUP, apply_tier_rule, effective_thresholds, track_thresholds, with_group
-from tierbook.functions.money import MONEY, TOTAL, as_total, attainment, total
+from tierbook.functions.money import MONEY, TOTAL, as_total, attainment, total, totals
 from tierbook.functions.periods import period, period_of
 from tierbook.operators.joins import lookup, union_all, with_values
 from tierbook.operators.ordered import RowOrder, running_totals
@@ -64,8 +64,7 @@ class MonthlyAttainment(StreamingJob):
             .groupBy("sales_rep", period_of("rev_date").alias("rev_period"))
             .agg(
                 F.count("*").alias("line_count"),
-                total("sales_amount").alias("sales"),
-                total("revenue_amount").alias("revenue"),
+                *totals(sales="sales_amount", revenue="revenue_amount"),
             )
         )
         return months.writeStream.outputMode("update").foreachBatch(self.save_batch)
@@ -103,9 +102,7 @@ class TieredPayout(StreamingJob):
             with_group(facts)
             .groupBy(*GROUP, "comm_month")
             .agg(
-                total("sales_amount").alias("sales"),
-                total("tier1_amount").alias("tier1"),
-                total("tier2_diff").alias("tier2_diff"),
+                *totals(sales="sales_amount", tier1="tier1_amount", tier2_diff="tier2_diff"),
             )
         )
         return months.writeStream.outputMode("update").foreachBatch(self.save_batch)
