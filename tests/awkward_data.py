@@ -175,6 +175,7 @@ def awkward_tables(seed):
     lines += [draw.choice(lines[:20]) | {"line_id": -copy, "comm_period": "2025-02"} for copy in range(1, 30)]
     rated = ["Ann Lee", "Björn Ek", "Cy", "Ann Lee", "ANN LEE", "Anna Lee"]
     permissions = ["admin", "user", "User", "auditor", None]
+    emails = ["ann@example.com", " ANN@example.com", " ", None]
     mapped = [("Rent", "Storage"), ("Fix", "Storage"), ("Fix", "Décor"), ("Blank", "Lighting"), ("Blank", " ")]
     tables = _uploads(draw) | {
         "master_lines": lines,
@@ -185,7 +186,10 @@ def awkward_tables(seed):
         ],
         "tier_thresholds": [(threshold_id, *plan_key(), draw.money()) for threshold_id in range(70)],
         "rep_objectives": [(*plan_key(), draw.randint(1, 12), draw.money() or Decimal(3)) for _ in range(500)],
-        "user_access": [(user_id, draw.value(REPS, 0.5), None, draw.choice(permissions)) for user_id in range(25)],
+        "user_access": [
+            (user_id, draw.value(REPS, 0.5), draw.choice([f"{user_id}@example.com", *emails]), draw.choice(permissions))
+            for user_id in range(25)
+        ],
         "service_map": [(map_id, *entry) for map_id, entry in enumerate([*mapped, (None, "Storage")])],
         "upload_status": [
             (name, *[draw.choice([True, False, None]) for _ in MONTH_COLUMNS])

@@ -91,6 +91,10 @@ def assert_matches_sql(result, folder, name):
     assert_same_rows(result, rows)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

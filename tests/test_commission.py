@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows, day, frame
 from tierbook.commission.pricing import effective_rates, harmonise, price_lines
 from tierbook.commission.scenarios import deferred_balances, flat_thresholds
-from tierbook.commission.tiers import monthly_payouts, with_tier2_period
+from tierbook.commission.tiers import line_payouts, monthly_payouts, with_tier2_period
 from tierbook.portfolio.attribution import TerritoryRule, attribute_rep
 from tierbook.reports import explore, history, performance
 
@@ -53,6 +53,15 @@ def test_lines_are_stamped_from_the_crossing_month(spark, facts):
     assert [row.tier2_period for row in stamped.collect()] == [None, None, "2025-04", "2025-04", "2025-04"]
 
 
+def test_line_payouts_add_up_to_the_monthly_ones(spark, facts):
+    thresholds = thresholds_of(spark, Ann="10000")
+    parts = line_payouts(facts, thresholds).selectExpr(
+        "stack(2, comm_period, tier1_amount, tier2_paid_in, tier2_diff) AS (paid_in, amount)"
+    )
+    paid = parts.groupBy("paid_in").sum("amount").orderBy("paid_in").collect()
+    assert [amount for _, amount in paid] == [120, 90, 290, -100, 50]
+
+
 def test_deferred_differentials_are_released_or_lapse(spark, facts):
     def balances(threshold):
         rows = deferred_balances(monthly_payouts(facts, thresholds_of(spark, Ann=threshold))).orderBy("comm_month")

@@ -22,7 +22,9 @@ def workbook(rows, date1904=0):
     """A workbook whose first tab, stored second, has `rows`. Styles 1 and 2 are dates, 3 and 4 are not."""
     targets = {"a": ("worksheet", "other.xml"), "b": ("worksheet", "/xl/tabs/first.xml")}
     targets |= {"c": ("styles", "styles.xml"), "d": ("sharedStrings", "texts.xml")}
-    links = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+    links = "".join(
+        f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{part}"/>' for key, (kind, part) in targets.items()
+    )
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165, 166))
     parts = {
         "xl/workbook.xml": f"""<workbook {MAIN} xmlns:r="{LINKS}"><workbookPr date1904="{date1904}"/>
@@ -46,7 +48,8 @@ def test_every_kind_of_cell():
     content = workbook(
         """<row r="2"><c r="B2" t="s"><v>1</v></c><c t="inlineStr"><is><t>a_x000D_b</t></is></c><c r="F2" s="1"/></row>
         <row r="3"><c r="A3" t="s"><v>0</v></c></row>
-        <row><c><f>1+1</f><v>2.50</v></c><c t="e"><v>#N/A</v></c><c t="b"><v>0</v></c><c t="str" s="1"><v>7</v></c></row>
+        <row><c><f>1+1</f><v>2.50</v></c><c t="e"><v>#N/A</v></c>
+        <c t="b"><v>0</v></c><c t="str" s="1"><v>7</v></c></row>
         <row r="9"><c r="AA9" s="3"><v>45000</v></c><c s="4"><v>0.5</v></c></row>"""
     )
     assert list(xlsx.read_first_tab(content)) == [
@@ -64,7 +67,8 @@ def test_both_date_systems():
 
 def test_a_folder_of_workbooks_with_broken_ones(spark, tmp_path):
     row = "<row><c><v>1</v></c></row>"
-    broken = {"cut.xlsx": workbook(row)[:900], "text.xlsx": b"To follow.", "late_fault.xlsx": workbook(row * 12_000 + "<")}
+    broken = {"cut.xlsx": workbook(row)[:900], "text.xlsx": b"To follow."}
+    broken["late_fault.xlsx"] = workbook(row * 12_000 + "<")
     for name, content in (broken | {"good.xlsx": workbook(row * 12_000), "notes.txt": b"x"}).items():
         (tmp_path / name).write_bytes(content)
     decoded = decode_workbooks(read_folder(spark, str(tmp_path), "*.xlsx"), "path")
@@ -80,8 +84,9 @@ def test_ingested_workbooks_equal_their_scanned_rows_as_uploads(spark, sample_di
     lookups = {name: inputs[name].collect() for name in ("territories", "service_map")}
     as_uploads = write_tables(tmp_path / "in", uploads=uploads, statement_rows=scanned, **lookups)
 
-    lines = loading.ingest_workbooks(spark, sample_dir, warehouse.folder)
-    assert_matches_sql(lines.withColumnRenamed("workbook_id", "upload_id"), as_uploads, "map_statement_lines")
+    for _ in range(2):
+        lines = loading.ingest_workbooks(spark, sample_dir, warehouse.folder)
+        assert_matches_sql(lines.withColumnRenamed("workbook_id", "upload_id"), as_uploads, "map_statement_lines")
     unreadable = {row.workbook_id for row in warehouse.read("unreadable_workbooks").collect()}
     assert unreadable and unreadable.isdisjoint(row.workbook_id for row in scanned)
     assert unreadable <= {row.workbook_id for row in warehouse.read("workbook_quarantine").collect()}
@@ -97,7 +102,8 @@ def pdf(*pages):
         3: b"<< /Type /ObjStm /N 1 /First 4 /Filter /FlateDecode >> stream\n%s\nendstream" % zlib.compress(fonts),
         5: b"<< /Type /Font /Encoding /WinAnsiEncoding >>",
         6: b"<< /Type /Font /ToUnicode 7 0 R >>",
-        7: b"<< >> stream\n1 beginbfchar <0001> <0141> endbfchar 1 beginbfrange <0002> <0003> <0061> endbfrange endstream",
+        7: b"<< >> stream\n1 beginbfchar <0001> <0141> endbfchar "
+        b"1 beginbfrange <0002> <0003> <0061> endbfrange endstream",
     }
     for index, page in reversed(list(enumerate(pages))):
         objects[10 + 2 * index] = b"<< /Type /Page /Contents %d 0 R >>" % (11 + 2 * index)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, frame, settings
+from tests.helpers import assert_same_rows, day, frame, physical_plan, settings
 from tierbook.operators.graphs import connected_components, follow_chains
 from tierbook.operators.intervals import flatten_ranges, overlapping_ranges
 from tierbook.operators.joins import lookup
@@ -82,7 +82,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     with settings(spark, small_cluster):
         sums = lookup(rows, table, "rep").groupBy("rep").agg(F.sum(F.col("amount") * F.col("rate")))
         assert len(sums.collect()) == 500
-    assert "skew=true" in sums._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(sums)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,8 @@ def ranges():
     for range_id in range(260):
         start = draw.choice([*calendar[3:100], None])
         end = None if not start or draw.random() < 0.03 else start + datetime.timedelta(draw.randint(-3, 25))
-        rows.append((range_id, draw.choice(["hot", "hot", f"key {draw.randrange(25)}"]), draw.choice("AAB"), start, end))
+        name = draw.choice(["hot", "hot", f"key {draw.randrange(25)}"])
+        rows.append((range_id, name, draw.choice("AAB"), start, end))
     covered = {row: {each for each in calendar if row[3] and row[3] <= each <= (row[4] or each)} for row in rows}
     return calendar, covered
 

@@ -1,8 +1,11 @@
-"""Every query with an exact result gives the rows of its plain SQL."""
+"""Every query with an exact result gives the rows of its plain SQL, by a plan that can scale."""
+
+import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, physical_plan, settings
 from tierbook.operators.ordered import BLOCK_ROWS_SETTING
 from tierbook.plans.catalog import QUERIES, QUERIES_WITH_SQL
 
@@ -15,6 +18,9 @@ AS_IF_LARGE = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+# Joins without a key, broadcasts regardless of size, Python on every row, and a sort in a single partition.
+UNSCALABLE = re.compile(r"CartesianProduct|Broadcast|EvalPython|Sort \[[^\n]*\n[^\n]*Exchange SinglePartition")
+
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_on_sample_tables(spark, sample_dir, name):
@@ -22,6 +28,16 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_awkward_tables_as_if_large(spark, awkward_dir, name):
+def test_on_awkward_tables_as_if_large(spark, awkward_dir, monkeypatch, name):
+    written, writer = [], ClassicDataFrame.write
+
+    def recording_writer(rows):
+        written.append(physical_plan(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(recording_writer))
     with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+        result = QUERIES[name](spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, name)
+    for plan in [*written, physical_plan(result)]:
+        assert not UNSCALABLE.search(plan), plan

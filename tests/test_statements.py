@@ -69,7 +69,8 @@ def test_the_ledger_margin_uses_every_digit_of_the_price(spark, tmp_path):
         ("2", "n/a"): Decimal("100.00"),
         ("9999999999", "9999999999"): None,
     }
-    records = [{"Date": "1/5/2025", "Amount line": "$100", "Quantity": n, "Purchase price": price} for n, price in margins]
+    sale = {"Date": "1/5/2025", "Amount line": "$100"}
+    records = [sale | {"Quantity": quantity, "Purchase price": price} for quantity, price in margins]
     folder = write_tables(tmp_path, uploads=[upload(1, "ledger")], statement_rows=sheet(1, ledger.LAYOUT, *records))
     loaded = loading.load_ledger(spark, folder).orderBy("row_no")
     assert [row.margin for row in loaded.collect()] == list(margins.values())
@@ -77,7 +78,8 @@ def test_the_ledger_margin_uses_every_digit_of_the_price(spark, tmp_path):
 
 def test_refused_uploads_are_listed_with_their_reason(spark, tmp_path):
     sound = {"Name": "Ann  Lee", "Date": "1/5/2025"}
-    rows = sheet(1, project.LAYOUT, sound, {"Date": "Total"}) + sheet(2, project.LAYOUT, sound, sound | {"Date": "soon"})
+    rows = sheet(1, project.LAYOUT, sound, {"Date": "Total"})
+    rows += sheet(2, project.LAYOUT, sound, sound | {"Date": "soon"})
     rows.append((3, 0, [header for header in project.LAYOUT.columns if header != "Total"]))
     folder = write_tables(tmp_path / "in", uploads=[upload(n, "project") for n in (1, 2, 3)], statement_rows=rows)
     records = loading.load_project(spark, folder, str(tmp_path / "out"))

@@ -15,13 +15,14 @@ from tierbook.streaming.uploads import EditState
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(spark, tmp_path, monkeypatch):
     """Drop rows into the inbox, let a newly made job catch up, and return what it has stored."""
     folder = write_tables(
         tmp_path / "inputs",
         rep_rates=[(1, 1, "Ann", None, Decimal("0.1"), Decimal("0.3"))],
         tier_thresholds=[(1, 1, "Storage", "Ann", 2025, Decimal(100))],
     )
+    monkeypatch.setattr("tierbook.streaming.base.BATCHES_BETWEEN_FOLDS", 2)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -42,13 +43,14 @@ def sale(month, amount, saved_at="2025-06-01"):
 
 def test_a_late_return_undoes_a_crossing_even_if_its_batch_is_replayed(deliver):
     class FailingAfterItsWrite(TieredPayout):
-        def save_batch(self, months, batch_id):
-            super().save_batch(months, batch_id)
+        def save_batch(self, lines, batch_id):
+            assert lines.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            super().save_batch(lines, batch_id)
             raise OSError("stopped before the batch was committed")
 
     payouts = deliver(TieredPayout, sale(2, 60), sale(3, 40), sale(4, 10))
     assert_same_rows(payouts.select("phase", "payout"), [("tier1", 6), ("crossing", 24), ("tier2", 3)])
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="OSError: stopped before"):
         deliver(FailingAfterItsWrite, sale(2, -20))
     assert_same_rows(deliver(TieredPayout).select("phase", "payout"), [("tier1", 4), ("tier1", 4), ("tier1", 1)])
 

@@ -39,7 +39,7 @@ def test_storing_replaces_the_table_or_the_partitions_given(spark, table):
 
 def test_folding_changes_keeps_the_rows(spark, table):
     table.replace(frame(spark, SCHEMA, []), cleared=frame(spark, SCHEMA, [("b/c", 1, 0), ("a", 2, 0)]))
-    table.store(table.read())
+    table.fold()
     assert_same_rows(table.read(), [("a", 1, 10), ("a", 1, 10), (None, None, 40)])
 
 
@@ -52,8 +52,10 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     # The troublesome texts are made up for the test.
-    texts = ['"', '""', "\\", '\\"', "a\\", ",", " x ", "\t", "a\nb", "a\r\nb", "\r", "\n", "#1", "null", "Zoë", "x" * 99_999]
-    rows = frame(spark, "source string, line int, note string", [("a", *entry) for entry in enumerate([*texts, "", None])])
+    texts = ['"', '""', "\\", '\\"', "a\\", ",", " x ", "\t", "a\nb", "a\r\nb", "\r", "\n"]
+    texts += ["#1", "null", "Zoë", "x" * 99_999]
+    entries = [("a", line, note) for line, note in enumerate([*texts, "", None])]
+    rows = frame(spark, "source string, line int, note string", entries)
     write_csv(rows, str(tmp_path / "export"), "source", ["line"])
     stored = read_csv(spark, str(tmp_path / "export"), rows.schema)
     assert [row.note for row in stored.orderBy("line").collect()] == [*texts, None, None]

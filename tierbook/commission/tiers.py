@@ -133,16 +133,37 @@ def by_group(progress: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def _crossings(lines: DataFrame, thresholds: DataFrame, matching: Matching) -> DataFrame:
+    """The groups that cross, with that month as `tier2_period`."""
+    crossings = threshold_progress(lines, thresholds, matching).where("comm_month = crossing_month")
+    return crossings.select(*GROUP, period("comm_year", "crossing_month").alias("tier2_period"))
+
+
 def with_tier2_period(lines: DataFrame, thresholds: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     """Stamp the lines in or after their group's crossing month with that month, as `tier2_period`.
 
     The stamp depends on the lines of all sources, so it is applied when reading and never stored.
     """
-    crossings = threshold_progress(lines, thresholds, matching).where("comm_month = crossing_month")
-    stamps = crossings.select(*GROUP, period("comm_year", "crossing_month").alias("tier2_period"))
+    stamps = _crossings(lines, thresholds, matching)
     return lookup(with_group(lines, matching), stamps, GROUP, where=F.col("comm_period") >= F.col("tier2_period"))
 
 
+def line_payouts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Break the payouts down to lines: what each has `earned`, and the period `tier2_paid_in`.
+
+    Tier 1 is paid in the line's own period. Its differential is paid then or on crossing, whichever comes
+    later, and never if its group doesn't cross.
+    """
+    lines = lookup(with_group(with_values(facts, "sales_rep")), _crossings(facts, thresholds, ANY_CASE), GROUP)
+    crosses = F.isnotnull("tier2_period")
+    return lines.withColumns(
+        {
+            "tier2_paid_in": F.when(crosses, F.greatest("comm_period", "tier2_period")),
+            "earned": as_total(F.col("tier1_amount") + F.when(crosses, F.col("tier2_diff")).otherwise(0)),
+        }
+    )
+
+
 def group_notices(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The groups whose threshold is `missing`, and those that `reached` it, with the month."""
     notice = F.when(F.isnull("threshold"), "missing").when(F.isnotnull("crossing_month"), "reached")

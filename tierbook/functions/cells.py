@@ -23,8 +23,8 @@ _ISO_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?: {_TIME})?"
 
 
 def _matching(text: str, form: str) -> str:
-    """The text if all of it has the given form, else empty text, which no cast accepts."""
-    return rf"regexp_extract({text}, r'\A{form}\z', 0)"
+    """The text if all of it has the given form, else null."""
+    return rf"if({text} RLIKE r'\A{form}\z', {text}, NULL)"
 
 
 def _hundredth(number_text: str) -> str:

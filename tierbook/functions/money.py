@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """
     scaled = as_column(numerator) * 1000
     thousandths = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
-    return F.round(thousandths / 1000, 2)
+    return F.round(thousandths * Decimal("0.001"), 2)
 
 
 def attainment(sales: ColumnOrName, objective: ColumnOrName) -> Column:

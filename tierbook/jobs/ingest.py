@@ -42,7 +42,7 @@ class IngestJob:
         self._inputs = inputs
         self._warehouse = warehouse
         self._rates = effective_rates(inputs["rep_rates"])
-        self.book = SalesBook(warehouse)
+        self.book = SalesBook(warehouse, inputs["master_lines"])
         self.journal = warehouse.table(
             "upload_journal",
             "upload_id bigint, source string, run_no int, status string, line_count bigint, stage string",
@@ -74,11 +74,12 @@ class IngestJob:
         pending = statements.join(settled, "upload_id", "left_anti")
         if pending.isEmpty():
             logger.info("No new statements")
+            self.book.open()
             return
         with scratch_scope(self._spark):
             _, validation = concurrently(
                 self._spark,
-                lambda: self.book.open(self._inputs["master_lines"]),
+                self.book.open,
                 lambda: validate_statements(self._inputs.using(uploads=pending), detailed=True),
             )
             concurrently(
@@ -90,7 +91,6 @@ class IngestJob:
 
     def refresh_facts(self) -> None:
         """Reprice, at the current rates, every source with uploads that are saved but not yet priced."""
-        self.book.open(self._inputs["master_lines"])
         waiting = self.journal.read().where(F.col("stage") == SAVED)
         sources = [row.source for row in waiting.select("source").distinct().collect()]
         logger.info("Sources with new lines to price: %s", sources)

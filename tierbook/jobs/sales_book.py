@@ -8,31 +8,38 @@ are in a slot of their own upload, which no other can take.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import harmonise
 from tierbook.functions.money import MONEY
-from tierbook.functions.periods import period_of
+from tierbook.functions.periods import period_of, period_year
 from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.staging import concurrently, materialize
 from tierbook.sources.inputs import SCHEMAS
 from tierbook.sources.warehouse import Warehouse
-from tierbook.statements.batch import row_hash
+from tierbook.statements.batch import row_hash, stored_row_hash
 from tierbook.statements.sheets import upload_order
 
-SLOT = ("source", "office_id", "rev_period", "slot_part")
+logger = logging.getLogger(__name__)
+
+SLOT = ("source", "rev_year", "rev_period", "office_id", "slot_part")
 
 # Exports of this source cover only some product lines, and leave the others alone.
 SOURCE_REPLACED_BY_LINE = "ledger"
 
-_ORIGIN = "upload_id bigint, row_no bigint, row_hash string, rev_period string, slot_part string"
-_SLOT_SCHEMA = "source string, office_id bigint, rev_period string, slot_part string"
+_FOLDERS = ("source", "rev_year")
+_ORIGIN = "upload_id bigint, row_no bigint, rev_year int, rev_period string, slot_part string"
+_SLOT_SCHEMA = "source string, rev_year int, rev_period string, office_id bigint, slot_part string"
+_OWNER_SCHEMA = f"{_SLOT_SCHEMA}, upload_id bigint, uploaded_at timestamp"
+_LOG_SCHEMA = f"upload_id bigint, {_SLOT_SCHEMA}, lines_removed bigint, lines_added bigint"
+_MASTER_SCHEMA = f"{SCHEMAS['master_lines']}, {_ORIGIN}, row_hash string"
 _FACT_SCHEMA = f"""
     line_id bigint, office_id bigint, source string, data_source string, comm_period string, comm_year int,
-    comm_month int, rev_date date, rev_year int, rev_month int, sales_rep string, product_line string,
+    comm_month int, rev_date date, rev_month int, sales_rep string, product_line string,
     sales_amount {MONEY}, revenue_amount {MONEY}, tier1_amount {MONEY}, tier2_diff {MONEY}, {_ORIGIN}"""
 
 
@@ -41,7 +48,7 @@ def _with_slot(lines: DataFrame) -> DataFrame:
     part = F.when(irreplaceable, F.col("upload_id").cast("string")).when(
         F.col("source") == SOURCE_REPLACED_BY_LINE, F.col("product_line")
     )
-    return lines.withColumns({"rev_period": period_of("rev_date"), "slot_part": part})
+    return lines.withColumns({"rev_year": F.year("rev_date"), "rev_period": period_of("rev_date"), "slot_part": part})
 
 
 def _claims(lines: DataFrame) -> DataFrame:
@@ -55,8 +62,12 @@ def _claims(lines: DataFrame) -> DataFrame:
     ledger = lines.where(F.col("source") == SOURCE_REPLACED_BY_LINE)
     months = ledger.groupBy("upload_id").agg(F.collect_set("rev_period").alias("months"))
     product_lines = ledger.select(*upload, "source", "office_id", F.col("product_line").alias("slot_part")).distinct()
-    emptied = lookup(product_lines, months, "upload_id").withColumn("rev_period", F.explode("months"))
-    return union_all([filled, emptied.select(*upload, *SLOT, F.lit(0).alias("lines_added"))])
+    emptied = (
+        lookup(product_lines, months, "upload_id")
+        .withColumn("rev_period", F.explode("months"))
+        .withColumns({"rev_year": period_year("rev_period"), "lines_added": F.lit(0)})
+    )
+    return filled.unionByName(emptied.drop("months"))
 
 
 def _in_sources(sources: Collection[str | None]) -> Column:
@@ -64,34 +75,31 @@ def _in_sources(sources: Collection[str | None]) -> Column:
     return named | F.isnull("source") if None in sources else named
 
 
-def opening_lines(master_lines: DataFrame) -> DataFrame:
-    """The input lines in the master table's shape. They came from no upload, so they have no row hash."""
-    return _with_slot(master_lines.withColumns(dict.fromkeys(("upload_id", "row_no", "row_hash"), F.lit(None))))
-
-
 class SalesBook:
-    """The sales tables of a warehouse.
+    """The sales tables of a warehouse, which start from the lines stored so far, `opening_lines`.
+
+    Several books can share a warehouse if their tables get a `prefix`.
 
     Attributes:
-        master: The cleaned lines, in one partition per source.
+        master: The cleaned lines, in one partition per source and revenue year.
         facts: The same lines, priced. One source can be replaced without touching the others.
         owners: The upload that each slot belongs to.
         save_log: How many lines each upload removed from and added to each slot that it took.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, opening_lines: DataFrame, prefix: str = ""):
         self._spark = warehouse.spark
-        self.master = warehouse.table("master_lines", f"{SCHEMAS['master_lines']}, {_ORIGIN}", SLOT, ["source"])
-        self.facts = warehouse.table("facts", _FACT_SCHEMA, SLOT, ["source", "comm_year"])
-        self.owners = warehouse.table("slot_owners", f"{_SLOT_SCHEMA}, upload_id bigint, uploaded_at timestamp", SLOT)
-        self.save_log = warehouse.table(
-            "save_log", f"upload_id bigint, {_SLOT_SCHEMA}, lines_removed bigint, lines_added bigint", ["upload_id"]
-        )
-
-    def open(self, master_lines: DataFrame) -> None:
-        """Start the master table from the lines stored so far, unless it exists already."""
+        from_no_upload = dict.fromkeys(("upload_id", "row_no"), F.lit(None))
+        self._opening_lines = _with_slot(opening_lines.withColumns(from_no_upload | {"row_hash": stored_row_hash()}))
+        self.master = warehouse.table(f"{prefix}master_lines", _MASTER_SCHEMA, SLOT, _FOLDERS)
+        self.facts = warehouse.table(f"{prefix}facts", _FACT_SCHEMA, SLOT, _FOLDERS)
+        self.owners = warehouse.table(f"{prefix}slot_owners", _OWNER_SCHEMA, SLOT)
+        self.save_log = warehouse.table(f"{prefix}save_log", _LOG_SCHEMA, ["upload_id"])
+
+    def open(self) -> None:
+        """Write the opening lines as the master table, unless that exists already."""
         if not self.master.exists():
-            self.master.store(opening_lines(master_lines))
+            self.master.store(self._opening_lines)
 
     def save(self, statement_lines: DataFrame, rates: DataFrame | None = None) -> None:
         """Save detailed statement lines in place of those in the slots that their uploads win.
@@ -99,6 +107,7 @@ class SalesBook:
         Only the new lines are written; other offices, months and product lines are not even rewritten.
         Given `rates`, the same slots are also replaced in the facts, and no other line is repriced.
         """
+        self.open()
         lines = _with_slot(statement_lines)
         slots = self._slots_won(lines)
         self._log(slots)
@@ -112,7 +121,7 @@ class SalesBook:
 
     def refresh_facts(self, rates: DataFrame, sources: Collection[str | None] | None = None) -> None:
         """Price the whole master of `sources`, or of all, anew. Other sources keep their facts."""
-        lines = self.master.read()
+        lines = self.master.read() if self.master.exists() else self._opening_lines
         self.facts.store(harmonise(lines if sources is None else lines.where(_in_sources(sources)), rates))
 
     def _slots_won(self, lines: DataFrame) -> DataFrame:
@@ -126,4 +135,8 @@ class SalesBook:
         """Record what is about to change. A repeated save keeps the entries of its first attempt."""
         stored = self.master.read().groupBy(*SLOT).agg(F.count("*").alias("lines_removed"))
         unlogged = slots.join(self.save_log.read().select("upload_id").distinct(), "upload_id", "left_anti")
-        self.save_log.replace(lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0}))
+        entries = lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0})
+        counted = Observation()
+        counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines_removed", "lines_added")]
+        self.save_log.replace(entries.observe(counted, *counts))
+        logger.info("Removing %(lines_removed)d lines and adding %(lines_added)d", counted.get)

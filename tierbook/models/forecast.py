@@ -1,61 +1,82 @@
-"""A year of monthly sales per rep and product line, as proposed objectives."""
+"""A year of monthly sales per rep and product line, as proposed objectives.
+
+The forecast is a level times a season. Most series have a line or two a month, far too few to show a trend
+or a season of their own, so both are believed only as far as the series' size warrants. Otherwise the level
+is the long-run mean, and the season that of the whole product line.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import as_total, total
-from tierbook.functions.periods import MONTH_COLUMNS, every_month, month_index
+from tierbook.functions.money import total
+from tierbook.functions.periods import month_index
 from tierbook.operators.joins import lookup, with_values
-from tierbook.operators.reshape import complete_months, sums_by_month
+from tierbook.operators.reshape import complete_months
+from tierbook.operators.staging import materialize
 
 _SERIES = ("sales_rep", "line_key")
 
-# Each month of a product line starts with this many lines, which flattens the seasons of small ones.
-_SEASON_PRIOR = 30
+# The lines per calendar month at which a product line's season, and a series' own, are believed by half.
+_LINE_SEASON_LINES = 30
+_OWN_SEASON_LINES = 500
+
+# The number of standard errors at which a change from the earlier years to the last is believed by half.
+_TREND_ERRORS = 7
+
 
+def _series_sum(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy(*_SERIES)).cast("double")
 
-def _seasons(history: DataFrame) -> DataFrame:
-    """How busy each calendar month is for each product line, 1 being its average.
 
-    Lines are counted instead of summed, so that a single large sale doesn't make a season.
-    """
-    counts = history.groupBy("line_key", "rev_month").agg(F.count("*").alias("lines"))
-    weight = F.col("lines") + _SEASON_PRIOR
-    season = weight.cast("double") * 12 / F.sum(weight).over(Window.partitionBy("line_key"))
-    return complete_months(counts, ["line_key"], "rev_month", ["lines"]).select(
-        "line_key", "rev_month", season.alias("season")
+def _calendar_months(lines: DataFrame, year: int) -> DataFrame:
+    """Twelve rows per series with lines before `year`: that history by calendar month, and the `actual`."""
+    age = year - F.year("rev_date")
+    sums = {
+        "lines": F.count_if(age > 0),
+        "squares": F.sum(F.when(age > 0, F.col("sales_amount") * F.col("sales_amount"))),
+        "months_back": F.max(year * 12 - month_index("rev_date")),
+        "earlier_years": total("sales_amount", where=age > 1),
+        "last_year": total("sales_amount", where=age == 1),
+        "actual": total("sales_amount", where=age == 0),
+    }
+    months = (
+        with_values(lines, "sales_rep", "rev_date")
+        .groupBy("sales_rep", F.lower("product_line").alias("line_key"), F.month("rev_date").alias("rev_month"))
+        .agg(*[value.alias(name) for name, value in sums.items()])
     )
+    completed = complete_months(months, _SERIES, "rev_month", list(sums))
+    return completed.withColumn("series_lines", _series_sum("lines")).where("series_lines > 0")
 
 
-def seasonal_forecast(lines: DataFrame, year: int) -> DataFrame:
-    """Twelve months of `year` for each series with earlier lines: its mean monthly sales times the season.
+def _line_seasons(months: DataFrame) -> DataFrame:
+    """How busy each month is for each product line, 1 being average. Counting lines keeps one big sale out."""
+    weights = months.groupBy("line_key", "rev_month").agg((F.sum("lines") + _LINE_SEASON_LINES).alias("weight"))
+    season = F.col("weight") / F.avg("weight").over(Window.partitionBy("line_key"))
+    return weights.select("line_key", "rev_month", season.alias("line_season"))
 
-    One rep's months are too sparse to show a season, so that is pooled over the product line. The mean is
-    taken over the agency's whole history, since empty months are real zeros.
-    """
-    dated = with_values(lines, "sales_rep", "rev_date").withColumns(
-        {"line_key": F.lower("product_line"), "rev_month": F.month("rev_date")}
-    )
-    is_history = F.year("rev_date") < year
-    history = dated.where(is_history)
-    history_months = history.agg(year * 12 - F.min(month_index("rev_date"))).scalar()
-    series = (
-        dated.withColumn("actual", F.when(F.year("rev_date") == year, F.col("sales_amount")))
-        .groupBy(*_SERIES)
-        .agg(
-            F.bool_or(is_history).alias("has_history"),
-            total("sales_amount", where=is_history).alias("past_sales"),
-            *sums_by_month("rev_month", "actual"),
-        )
-        .where("has_history")
-        .withColumn("rev_month", every_month())
+
+def _level(history_months: int) -> Column:
+    """The series' mean monthly sales over the agency's history, carried forward by the trend it can prove."""
+    earlier, last = _series_sum("earlier_years"), _series_sum("last_year")
+    mean = (earlier + last) / history_months
+    if history_months <= 12:
+        return mean
+    change = last / 12 - earlier / (history_months - 12)
+    variance = _series_sum("squares") / (12 * (history_months - 12))
+    belief = F.zeroifnull(F.try_divide(change * change, change * change + variance * _TREND_ERRORS**2))
+    return mean + belief * change * (1 + 12 / history_months)
+
+
+def seasonal_forecast(lines: DataFrame, year: int) -> DataFrame:
+    """The `forecast` and `actual` sales of each month of `year`, for each series with earlier lines."""
+    months = materialize(_calendar_months(lines, year), "calendar-months")
+    history_months = months.agg(F.max("months_back")).first()[0] or 1
+    season = (F.col("lines") + F.col("line_season") * _OWN_SEASON_LINES) / (
+        F.col("series_lines") / 12 + _OWN_SEASON_LINES
     )
-    level = F.greatest(F.col("past_sales").cast("double"), F.lit(0.0)) / history_months
-    return lookup(series, _seasons(history), ["line_key", "rev_month"]).select(
-        *_SERIES,
-        "rev_month",
-        as_total(F.element_at(F.array(*MONTH_COLUMNS), F.col("rev_month"))).alias("actual"),
-        (level * F.col("season")).alias("forecast"),
+    levelled = months.withColumn("level", F.greatest(_level(history_months), F.lit(0.0)))
+    return lookup(levelled, _line_seasons(months), ["line_key", "rev_month"]).select(
+        *_SERIES, "rev_month", "actual", (F.col("level") * season).alias("forecast")
     )

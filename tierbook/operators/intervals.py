@@ -79,15 +79,19 @@ def flatten_ranges(ranges: DataFrame, keys: Sequence[str], priority: str, values
         .where(F.col("_node").isNotNull())
     )
     best = [F.min("_claim").alias("_claim"), F.max("_day").alias("_day")]
+    slots_of_node = F.expr("sequence(shiftleft(_node, _level), shiftleft(_node + 1, _level) - 1)")
     slots = (
         nodes.groupBy(*keys, "_level", "_node")
         .agg(*best)
-        .withColumn("_slot", F.expr("explode(sequence(shiftleft(_node, _level), shiftleft(_node + 1, _level) - 1))"))
+        .withColumn("_slot", F.explode(slots_of_node))
         .groupBy(*keys, "_slot")
         .agg(*best)
     )
+    winner = F.col("_claim")[priority]
     return (
-        slots.withColumn("_next_day", F.nullif(F.lead("_day").over(by_day), F.lit(_OPEN_END)))
+        slots.withColumn("_unchanged", winner.eqNullSafe(F.lag(winner).over(by_day)))
+        .where("NOT _unchanged")
+        .withColumn("_next_day", F.nullif(F.lead("_day").over(by_day), F.lit(_OPEN_END)))
         .where(F.col("_claim").isNotNull())
         .select(
             *keys,

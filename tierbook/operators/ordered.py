@@ -130,10 +130,17 @@ def _sorted_once(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
     return materialize(numbered, "sorted")
 
 
+def _as_one_group(rows: DataFrame) -> DataFrame:
+    """Add a constant key. Without one, Spark warns of the window over the few rows that summarise blocks."""
+    return rows.withColumn("_group", F.lit(0))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1, as a bigint. `order_by` should leave no ties."""
+    if not keys:
+        return number_rows(_as_one_group(rows), ["_group"], order_by, name).drop("_group")
     ordered = _sorted_once(rows, [*keys, *order_by])
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
@@ -152,6 +159,8 @@ def rank_rows(
     rows: DataFrame, keys: Sequence[str], by: str, name: str, *, descending: bool = False
 ) -> DataFrame:
     """Give each row 1 plus the number of rows of its group that sort before it; nulls sort last."""
+    if not keys:
+        return rank_rows(_as_one_group(rows), ["_group"], by, name, descending=descending).drop("_group")
     direction = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
     ties = _sorted_once(rows.groupBy(*keys, by).agg(F.count("*").alias("tied")), [*keys, direction])
     ranks = running_totals(ties, RowOrder(tuple(keys), "_sequence"), {"through": "tied"}).select(

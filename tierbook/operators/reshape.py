@@ -19,9 +19,15 @@ def sums_by_month(month: str, amount: str) -> list[Column]:
 
 
 def with_subtotals(rows: DataFrame, keys: Sequence[str], detail: str, *aggregates: Column) -> DataFrame:
-    """Aggregate by `keys` and `detail`, and once more by `keys` alone in rows marked `is_subtotal`."""
-    return rows.groupingSets([[*keys, detail], list(keys)], *keys, detail).agg(
-        (F.grouping(detail) == 1).alias("is_subtotal"), *aggregates
+    """Aggregate by `keys` and `detail`, and once more by `keys` alone in rows marked `is_subtotal`.
+
+    Unlike a rollup, this needs no shuffle if the rows are partitioned by `keys` already.
+    """
+    return (
+        rows.withColumn("is_subtotal", F.explode(F.lit([False, True])))
+        .withColumn(detail, F.when(~F.col("is_subtotal"), F.col(detail)))
+        .groupBy(*keys, detail, "is_subtotal")
+        .agg(*aggregates)
     )
 
 

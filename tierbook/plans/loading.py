@@ -98,6 +98,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     """Take xlsx statements from bytes to cleaned, attributed lines, stored by source and revenue month.
 
     Workbooks that are unreadable, lack headers or are refused by their format go to `workbook_quarantine`.
+    A workbook that is taken again replaces its own earlier lines.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     files = inputs["workbook_files"].withColumnRenamed("workbook_id", "upload_id")
@@ -111,6 +112,11 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     lines = batch.lines().select(*LINE_COLUMNS).withColumnRenamed("upload_id", "workbook_id")
     folders = ["source", "rev_period"]
     dated = lines.withColumn("rev_period", period_of("rev_date")).hint("rebalance", *folders)
-    table = warehouse.table("workbook_lines", dated.schema, key=["source", "workbook_id"], partition_by=folders)
-    table.store(dated)
+    table = warehouse.table("workbook_lines", dated.schema, key=[*folders, "workbook_id"], partition_by=folders)
+    if table.exists():
+        taken_again = files.selectExpr("upload_id AS workbook_id")
+        stored_keys = table.read().select(*table.key).distinct()
+        table.replace(dated, cleared=stored_keys.join(taken_again, "workbook_id", "left_semi"))
+    else:
+        table.store(dated)
     return table.read().select(*lines.columns)

@@ -40,6 +40,15 @@ def rep_commission_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_reports(_payouts(spark, data_dir))
 
 
+def payout_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line earned its rep and when its tier-2 part is paid, to explain a month's payout."""
+    inputs = Inputs(spark, data_dir)
+    facts = price_lines(inputs["master_lines"], effective_rates(inputs["rep_rates"]))
+    return tiers.line_payouts(facts, inputs["tier_thresholds"]).select(
+        "line_id", "sales_rep", "product_line", "comm_period", "tier1_amount", "tier2_diff", "tier2_paid_in", "earned"
+    )
+
+
 def stamp_tier2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the month from which its rep was in tier 2 for its product line, if they were by then."""
     inputs = Inputs(spark, data_dir)

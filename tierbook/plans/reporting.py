@@ -60,6 +60,12 @@ def upload_status_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
     return Warehouse(spark, output_dir).publish("upload_status", ticks)
 
 
+def audit_upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept ticks that disagree with the lines stored for the latest revenue year."""
+    inputs = Inputs(spark, data_dir)
+    return planning.wrong_ticks(inputs["upload_status"], inputs["master_lines"])
+
+
 def sales_history_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, filters: history.Filters = EXPORT_FILTERS
 ) -> DataFrame:
@@ -90,6 +96,12 @@ def user_scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.totals_by_user(_facts(inputs), inputs["user_access"])
 
 
+def audit_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user accounts with a missing or shared email address, an odd permission, or a rep without rates."""
+    inputs = Inputs(spark, data_dir)
+    return explore.account_problems(inputs["user_access"], inputs["rep_rates"])
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, source, product line and rep category."""
     inputs = Inputs(spark, data_dir)

@@ -7,11 +7,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierbook.commission.pricing import effective_rates, harmonise
+from tierbook.commission.pricing import effective_rates
 from tierbook.commission.tiers import with_tier2_period
 from tierbook.functions.money import as_total
 from tierbook.jobs.ingest import IngestJob, close_run
-from tierbook.jobs.sales_book import SalesBook, opening_lines
+from tierbook.jobs.sales_book import SalesBook
 from tierbook.operators.staging import concurrently, scratch_scope
 from tierbook.portfolio import rates
 from tierbook.sources.inputs import Inputs
@@ -56,7 +56,8 @@ def resume_ingest(
     job.save_statements()
     job.refresh_facts()
 
-    live = job.book.facts.read().groupBy("upload_id").agg(F.count("*").alias("facts"), F.sum("tier1_amount").alias("tier1"))
+    facts = job.book.facts.read()
+    live = facts.groupBy("upload_id").agg(F.count("*").alias("facts"), F.sum("tier1_amount").alias("tier1"))
     return (
         job.journal.read()
         .join(live, "upload_id", "left")
@@ -77,17 +78,17 @@ def close_commission_run(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _save_source(source: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Save one source's statements as loaded, without corrections or validation, and read its master."""
-    inputs, book = Inputs(spark, data_dir), SalesBook(Warehouse(spark, output_dir))
-    is_source = F.col("source") == source
+    """Save one source's statements as loaded, and read its master.
+
+    Nothing is corrected or validated here, so the tables are kept apart from those of the upload job.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = inputs["master_lines"].where(F.col("source") == source)
+    book = SalesBook(Warehouse(spark, output_dir), stored, prefix=f"{source}_")
     with scratch_scope(spark):
-        _, lines = concurrently(
-            spark,
-            lambda: book.open(inputs["master_lines"].where(is_source)),
-            lambda: StatementBatch(inputs, [source]).lines(detailed=True),
-        )
+        _, lines = concurrently(spark, book.open, lambda: StatementBatch(inputs, [source]).lines(detailed=True))
         book.save(lines.withColumn("source", F.lit(source)))
-    return book.master.read().where(is_source)
+    return book.master.read()
 
 
 def replace_revenue_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,23 +105,23 @@ def replace_ledger_months(spark: SparkSession, data_dir: str, output_dir: str |
 
 def harmonise_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one fact table of all sources, with each stored line priced at both tiers."""
-    inputs, facts = Inputs(spark, data_dir), SalesBook(Warehouse(spark, output_dir)).facts
-    facts.store(harmonise(opening_lines(inputs["master_lines"]), effective_rates(inputs["rep_rates"])))
+    inputs = Inputs(spark, data_dir)
+    book = SalesBook(Warehouse(spark, output_dir), inputs["master_lines"])
+    book.refresh_facts(effective_rates(inputs["rep_rates"]))
     periods = ("comm_period", "comm_year", "comm_month", "rev_date", "rev_year", "rev_month")
-    return facts.read().select("line_id", "data_source", *periods, "sales_rep", "product_line", *_AMOUNTS, *_PRICES)
+    return book.facts.read().select(
+        "line_id", "data_source", *periods, "sales_rep", "product_line", *_AMOUNTS, *_PRICES
+    )
 
 
 def refresh_source_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "ledger"
 ) -> DataFrame:
     """The fact table after one source is repriced at the uploaded rates; the others keep their amounts."""
-    inputs, facts = Inputs(spark, data_dir), SalesBook(Warehouse(spark, output_dir)).facts
-    lines = opening_lines(inputs["master_lines"])
+    inputs = Inputs(spark, data_dir)
+    book = SalesBook(Warehouse(spark, output_dir), inputs["master_lines"])
+    if not book.facts.exists():
+        book.refresh_facts(effective_rates(inputs["rep_rates"]))
     with scratch_scope(spark):
-        _, new_rates = concurrently(
-            spark,
-            lambda: facts.store(harmonise(lines, effective_rates(inputs["rep_rates"]))),
-            lambda: rates.pending_rates(Sheets(inputs, rates.SHEET), inputs["rep_rates"]),
-        )
-        facts.store(harmonise(lines.where(F.col("source") == source), new_rates))
-    return facts.read().select("line_id", "data_source", "comm_year", "sales_rep", "revenue_amount", *_PRICES)
+        book.refresh_facts(rates.pending_rates(Sheets(inputs, rates.SHEET), inputs["rep_rates"]), [source])
+    return book.facts.read().select("line_id", "data_source", "comm_year", "sales_rep", "revenue_amount", *_PRICES)

@@ -52,7 +52,9 @@ def save_objective_grids(spark: SparkSession, data_dir: str, output_dir: str | N
         table.read().withColumnRenamed(kind, "amount").withColumn("kind", F.lit(kind))
         for kind, table in zip(("objective", "threshold"), tables)
     )
-    return both.select("kind", "office_id", "plan_year", "plan_month", "product_line", "sales_rep", "amount", "upload_id")
+    return both.select(
+        "kind", "office_id", "plan_year", "plan_month", "product_line", "sales_rep", "amount", "upload_id"
+    )
 
 
 def territory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,23 +109,36 @@ def _successors(rows: DataFrame, departed: DataFrame) -> DataFrame:
     """For each `departed` rep, the rep with the most handovers from them; the smallest name on ties.
 
     A handover is a pair of rows for one customer of which one starts the day after the other ends. Rows
-    are counted per rep and day first, and the counts multiplied, so pairs of rows are never formed.
+    are counted per rep and day and the counts multiplied, so rows are never paired. Nor are all reps of a
+    day on which a national account changes hands: on a rep's busiest day only the two leading takers can
+    win, apart from those who also take over on another day.
     """
     change = [*_CUSTOMER, "day"]
+    beginnings = rows.groupBy(*_CUSTOMER, F.col("valid_from").alias("day"), F.col("sales_rep").alias("successor"))
+    beginnings = materialize(beginnings.agg(F.count("*").alias("begun")), "beginnings")
     endings = (
         lookup(rows, departed, "sales_rep", "left_semi")
         .groupBy(*_CUSTOMER, F.date_add("valid_until", 1).alias("day"), "sales_rep")
         .agg(F.count("*").alias("ended"))
     )
-    beginnings = rows.groupBy(*_CUSTOMER, F.col("valid_from").alias("day"), F.col("sales_rep").alias("successor")).agg(
-        F.count("*").alias("begun")
+    endings = materialize(lookup(endings, beginnings.groupBy(*change).count(), change, "inner"), "endings")
+    busiest = endings.groupBy("sales_rep").agg(F.max(F.struct("count", *change, "ended")).alias("busiest"))
+    busiest = busiest.select("sales_rep", "busiest.*")
+
+    other_days = lookup(endings, busiest, ["sales_rep", *change], "left_anti")
+    place = F.row_number().over(Window.partitionBy(*change).orderBy(F.desc("begun"), "successor"))
+    leaders = beginnings.withColumn("place", place).where("place <= 2").select(*change, "successor")
+    handovers = F.zeroifnull(F.col("ended") * F.col("begun"))
+    candidates = (
+        union_all([lookup(other_days, beginnings, change), lookup(busiest, leaders, change)])
+        .where(F.col("sales_rep") != F.col("successor"))
+        .groupBy("sales_rep", "successor")
+        .agg(F.sum(handovers).alias("on_other_days"))
     )
     return (
-        lookup(endings, beginnings, change, "inner", where=F.col("sales_rep") != F.col("successor"))
-        .groupBy("sales_rep", "successor")
-        .agg(F.sum(F.col("ended") * F.col("begun")).alias("handovers"))
+        lookup(lookup(candidates, busiest, "sales_rep"), beginnings, [*change, "successor"])
         .groupBy("sales_rep")
-        .agg(F.min_by("successor", F.struct(-F.col("handovers"), "successor")).alias("successor"))
+        .agg(F.min_by("successor", F.struct(-F.col("on_other_days") - handovers, "successor")).alias("successor"))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.commission.tiers import by_group
@@ -15,28 +15,32 @@ from tierbook.operators.reshape import sums_by_month, with_subtotals
 SUBTOTAL_LABEL = "Sub-total"
 
 
-def _payout_grid(payouts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each `keys`, a row per product line under its smallest spelling, and a subtotal last."""
-    amounts = (*MONTH_COLUMNS, "total")
+def _year_of_payouts() -> list[Column]:
+    """Aggregates for a product line's smallest spelling, its twelve months and their total."""
     spelling = F.min("product_line").alias("product_line")
-    groups = by_group(payouts, spelling, *sums_by_month("comm_month", "payout"), F.sum("payout").alias("total"))
-    threshold = F.sum("threshold").cast(TOTAL).alias("threshold")
-    grid = with_subtotals(groups, keys, "line_key", spelling, threshold, *totals(*amounts))
+    return [spelling, *sums_by_month("comm_month", "payout"), F.sum("payout").alias("total")]
+
+
+def _numbered_with_subtotal(lines: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Number the product lines of each `keys` by name, with a row that sums them last."""
+    grid = with_subtotals(lines, keys, "product_line", *further, *totals(*MONTH_COLUMNS, "total"))
     return grid.select(
         *keys,
         F.row_number().over(Window.partitionBy(*keys).orderBy("is_subtotal", "product_line")).alias("position"),
         F.when(F.col("is_subtotal"), SUBTOTAL_LABEL).otherwise(F.col("product_line")).alias("product_line"),
-        "is_subtotal",
-        "threshold",
-        *amounts,
+        *grid.drop(*keys, "product_line").columns,
     )
 
 
 def agency_report(payouts: DataFrame) -> DataFrame:
     """Each year's monthly payouts by product line, summed over reps."""
-    return _payout_grid(payouts, ["comm_year"]).drop("threshold")
+    months = payouts.groupBy("comm_year", "line_key", "product_line", "comm_month").agg(*totals("payout"))
+    lines = months.repartition("comm_year").groupBy("comm_year", "line_key").agg(*_year_of_payouts())
+    return _numbered_with_subtotal(lines, ["comm_year"])
 
 
 def rep_reports(payouts: DataFrame) -> DataFrame:
     """Each rep's monthly payouts by year and product line, with the thresholds."""
-    return _payout_grid(payouts, ["sales_rep", "comm_year"])
+    rep_year = ["sales_rep", "comm_year"]
+    lines = by_group(payouts, *_year_of_payouts()).repartition(*rep_year)
+    return _numbered_with_subtotal(lines, rep_year, F.sum("threshold").cast(TOTAL).alias("threshold"))

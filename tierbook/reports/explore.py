@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.money import total, totals
 from tierbook.functions.periods import period_year
+from tierbook.functions.text import clean_text
 from tierbook.operators.joins import lookup
 
 
@@ -46,6 +47,27 @@ def totals_by_user(facts: DataFrame, access: DataFrame) -> DataFrame:
     )
 
 
+def account_problems(access: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per user and `problem` that keeps them from signing in or from seeing the right lines.
+
+    An unknown permission matters most, because whatever is not `user` sees everything.
+    """
+    accounts = access.withColumn("address", F.lower(clean_text("email")))
+    shared = accounts.groupBy("address").agg(F.count("*").alias("holders")).where("holders > 1")
+    known_reps = rates.select("sales_rep", F.lit(True).alias("has_rates")).distinct()
+    permission = F.lower("permission")
+    problems = {
+        "no_email": F.isnull("address"),
+        "shared_email": F.isnotnull("holders"),
+        "no_permission": F.isnull("permission"),
+        "unknown_permission": ~permission.isin("admin", "user"),
+        "unknown_rep": (permission == "user") & F.isnull("has_rates"),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
+    checked = lookup(lookup(accounts, shared, "address"), known_reps, "sales_rep")
+    return checked.select("user_id", F.explode(found).alias("problem"))
+
+
 def slice_facts(
     facts: DataFrame, year_column: str, year: int, rep: str | None = None, product_line: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.money import TOTAL, total
 from tierbook.functions.periods import MONTH_COLUMNS
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import lookup, union_all, with_values
 from tierbook.operators.ordered import number_rows, rank_rows
 from tierbook.operators.reshape import sums_by_month, with_subtotals
 from tierbook.portfolio.objectives import SUBTOTAL_LABEL
@@ -42,3 +42,23 @@ def ticked_months(status: DataFrame) -> DataFrame:
     """The hand-kept ticks of loaded months, with unset ones as false and a `position` by product line."""
     ranked = rank_rows(status.fillna(False, list(MONTH_COLUMNS)), [], "product_line", "position")
     return ranked.select(F.col("position").cast("int"), "product_line", *MONTH_COLUMNS)
+
+
+def wrong_ticks(status: DataFrame, lines: DataFrame) -> DataFrame:
+    """The months of a product line that are `ticked` but have no lines, or the reverse.
+
+    Ticks carry no year, so they are read as those of the latest revenue year.
+    """
+    line_key = F.lower("product_line").alias("line_key")
+    latest_year = lines.agg(F.year(F.max("rev_date"))).scalar()
+    loaded = lines.where(F.year("rev_date") == latest_year).select(line_key, F.month("rev_date").alias("month_no"))
+    ticks = with_values(status, "product_line").select(
+        line_key, F.posexplode(F.array(*MONTH_COLUMNS)).alias("place", "tick")
+    )
+    ticked = ticks.where("tick").selectExpr("line_key", "place + 1 AS month_no", "tick")
+    return (
+        union_all([loaded, ticked])
+        .groupBy("line_key", "month_no")
+        .agg((F.count("tick") > 0).alias("ticked"), F.count_if(F.isnull("tick")).alias("line_count"))
+        .where(F.col("ticked") != (F.col("line_count") > 0))
+    )

@@ -19,21 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierbook.operators.joins import lookup, union_all
-from tierbook.sources.folders import create_text, list_names, read_text
+from tierbook.sources.folders import create_text, exists, list_names, read_text
 
 _DEFINITION = "_table.json"
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(name.removeprefix("version=")) for name in list_names(spark, path) if name.startswith("version="))
+    return [int(name.removeprefix("version=")) for name in list_names(spark, path) if name.startswith("version=")]
 
 
-def _finished_writes(spark: SparkSession, path: str) -> Iterator[tuple[str, str, list[str]]]:
-    """The version folder, kind and entries of each finished write, oldest first."""
-    for number in _versions(spark, path):
+def _partitions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if "=" in name]
+
+
+def _finished_writes(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """The version folder and kind of each finished write, newest first."""
+    for number in sorted(_versions(spark, path), reverse=True):
         for kind in ("full", "change"):
-            if "_SUCCESS" in (entries := list_names(spark, f"{path}/version={number}/kind={kind}")):
-                yield f"{path}/version={number}", kind, entries
+            if exists(spark, f"{path}/version={number}/kind={kind}/_SUCCESS"):
+                yield f"{path}/version={number}", kind
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -44,7 +48,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 class Table:
     """A table at `path` in which all rows that are equal in `key` are replaced together.
 
-    The first column of `partition_by`, if any, must be part of the key.
+    The columns of `partition_by`, at most two, must be part of the key.
     """
 
     spark: SparkSession
@@ -56,17 +60,14 @@ class Table:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Table:
         """The table at `path`, with the schema and key of its last write."""
-        versions = [version for version, _, _ in _finished_writes(spark, path)]
-        if not versions:
-            raise FileNotFoundError(f"No table has been written at {path}")
-        found = json.loads(read_text(spark, f"{versions[-1]}/{_DEFINITION}"))
-        return cls(spark, path, StructType.fromJson(found["schema"]), tuple(found["key"]), tuple(found["partition_by"]))
+        for version, _ in _finished_writes(spark, path):
+            found = json.loads(read_text(spark, f"{version}/{_DEFINITION}"))
+            schema = StructType.fromJson(found["schema"])
+            return cls(spark, path, schema, tuple(found["key"]), tuple(found["partition_by"]))
+        raise FileNotFoundError(f"No table has been written at {path}")
 
     def store(self, rows: DataFrame) -> None:
-        """Replace the whole table or, if it is partitioned, each top-level partition that `rows` holds.
-
-        `table.store(table.read())` folds the changes so far into one version, which makes reads cheaper.
-        """
+        """Replace the whole table or, if it is partitioned, each top-level partition that `rows` holds."""
         self._write(self._conformed(rows), "full")
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
@@ -76,26 +77,32 @@ class Table:
             parts.append(cleared.select(*self.key, F.lit(True).alias("key_only")))
         self._write(union_all(parts), "change")
 
+    def fold(self) -> None:
+        """Write the current rows as one full version, so that reads no longer have changes to apply."""
+        self.store(self.read())
+
     def exists(self) -> bool:
         return table_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't show in the returned frame."""
-        folders = self._current_folders()
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        schema = StructType(list(self.schema)).add("key_only", "boolean")
-        schema.add("version", "integer").add("kind", "string")
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if "change" in folders.values():
-            changes = stored.where(F.col("kind") == "change")
-            replaced = changes.groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
+        """The rows as they are now; later writes don't show. Partitions without changes are plain scans."""
+        unchanged, changed = self._current_folders()
+        parts = [self._scan(unchanged)] if unchanged else []
+        if changed:
+            stored = self._scan(changed)
+            replaced = stored.where("kind = 'change'").groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
             outdated = F.col("version") < F.col("replaced_in")
-            stored = lookup(
-                stored.where(~F.col("key_only")), replaced, self.key, "left_anti", match_nulls=True, where=outdated
-            )
-        return stored.select(*self.schema.names)
+            rows = stored.where("NOT key_only")
+            parts.append(lookup(rows, replaced, self.key, "left_anti", match_nulls=True, where=outdated))
+        if not parts:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return union_all(parts).select(*self.schema.names)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema))
+        schema.add("key_only", "boolean").add("version", "integer").add("kind", "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
@@ -108,12 +115,22 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{version}/kind={kind}")
 
-    def _current_folders(self) -> dict[str, str]:
-        """For each top-level partition, its folders from the last full write on, with their kind."""
-        current: dict[str, dict[str, str]] = defaultdict(dict)
-        for version, kind, entries in _finished_writes(self.spark, self.path):
-            for partition in [name for name in entries if "=" in name] if self.partition_by else [""]:
-                if kind == "full":
-                    current[partition].clear()
-                current[partition][f"{version}/kind={kind}/{partition}"] = kind
-        return {folder: kind for folders in current.values() for folder, kind in folders.items()}
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """The folders of each partition from its last full write on: those without changes, and the others."""
+        writes: dict[str, dict[str, str]] = defaultdict(dict)
+        for version, kind in _finished_writes(self.spark, self.path):
+            folder = f"{version}/kind={kind}"
+            for partition in _partitions(self.spark, folder) if self.partition_by else [""]:
+                if "full" not in writes[partition].values():
+                    writes[partition][f"{folder}/{partition}"] = kind
+            if kind == "full" and not self.partition_by:
+                break
+        if len(self.partition_by) > 1:
+            for partition in [name for name, kinds in writes.items() if "change" in kinds.values()]:
+                for folder, kind in writes.pop(partition).items():
+                    for inner in _partitions(self.spark, folder):
+                        writes[f"{partition}/{inner}"][f"{folder}/{inner}"] = kind
+        unchanged, changed = [], []
+        for kinds in writes.values():
+            (changed if "change" in kinds.values() else unchanged).extend(kinds)
+        return unchanged, changed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ LINE_VALUES = ("rev_date", "sales_rep", "product_line", "customer_key", "sales_a
 LINE_COLUMNS = (*LINE_KEY, "office_id", "source", "comm_period", *LINE_VALUES)
 
 # What else the master table keeps of a line, where its format has it.
-_DETAIL_TYPES = {
+_DETAILS = {
     **dict.fromkeys("customer state zip invoice_no item_code description service_line contract".split(), "string"),
     "quantity": MONEY,
     "stated_rate": RATE,
@@ -50,12 +50,17 @@ def _common_shape(statement: StatementFormat, records: DataFrame, detailed: bool
     origins = _origins(statement)
     columns = [*LINE_KEY, *UPLOAD_CONTEXT, *[f"{origins[name]} AS {name}" for name in LINE_VALUES]]
     if detailed:
-        columns += [f"try_cast({origins.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _DETAIL_TYPES.items()]
+        columns += [f"try_cast({origins.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _DETAILS.items()]
         fixed = ["NULL" if name in _correctable(statement) else name for name in statement.hashed]
         columns.append(f"array({_as_texts(fixed)}) AS hash_parts")
     return records.selectExpr(*columns)
 
 
+def _hash_by(column: str, recipes: Mapping[str, Sequence[str]]) -> Column:
+    cases = " ".join(f"WHEN '{value}' THEN concat_ws('', {_as_texts(parts)})" for value, parts in recipes.items())
+    return F.expr(f"sha2(CASE {column} {cases} END, 256)")
+
+
 def row_hash() -> Column:
     """The SHA-256 fingerprint of a detailed line, by the recipe of its format.
 
@@ -63,12 +68,21 @@ def row_hash() -> Column:
     Equal lines have equal hashes, and all of them count: the hash is never used to drop a line.
     """
 
-    def recipe(statement: StatementFormat) -> str:
+    def parts(statement: StatementFormat) -> list[str]:
         current = _correctable(statement)
-        parts = [current.get(name, f"hash_parts[{index}]") for index, name in enumerate(statement.hashed)]
-        return f"WHEN '{statement.name}' THEN concat_ws('', {_as_texts(parts)})"
+        return [current.get(name, f"hash_parts[{index}]") for index, name in enumerate(statement.hashed)]
+
+    return _hash_by("layout", {name: parts(statement) for name, statement in FORMATS.items()})
+
+
+def stored_row_hash() -> Column:
+    """The fingerprint of a line whose statement is gone, from as much of the recipe as a master line keeps."""
+
+    def parts(statement: StatementFormat) -> list[str]:
+        kept = {origin: name for name, origin in _origins(statement).items()} | _correctable(statement)
+        return [kept.get(name, name) for name in statement.hashed if name in kept or name in UPLOAD_CONTEXT]
 
-    return F.expr(f"sha2(CASE layout {' '.join(map(recipe, FORMATS.values()))} END, 256)")
+    return _hash_by("source", {each.source or name: parts(each) for name, each in FORMATS.items()})
 
 
 class StatementBatch:

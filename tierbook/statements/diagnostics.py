@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_date, parse_money
 from tierbook.functions.money import as_total
-from tierbook.functions.text import clean_text
+from tierbook.functions.text import clean_text, trimmed
 from tierbook.operators.joins import lookup, with_values
 from tierbook.operators.ordered import RowOrder, number_rows, running_totals, with_neighbours
 from tierbook.operators.staging import materialize
@@ -35,8 +35,13 @@ def misfiled_statements(uploads: DataFrame, rows: DataFrame) -> DataFrame:
         lambda _, spec: (spec.header_row == F.col("header_row"))
         & (F.size(F.array_except(spec.required, "header")) == 0),
     )
-    fits = header_candidates(rows, HEADED_STATEMENTS).withColumn("fit", F.array_min(F.map_keys(fitting)))
-    best_fit = fits.groupBy("upload_id").agg(F.min("fit").alias("fits_layout"))
+    best_fit = (
+        header_candidates(rows, HEADED_STATEMENTS)
+        .withColumn("header", F.transform("cells", trimmed))
+        .select("upload_id", F.explode(F.map_keys(fitting)).alias("fit"))
+        .groupBy("upload_id")
+        .agg(F.min("fit").alias("fits_layout"))
+    )
     return (
         read_headers(uploads, rows, HEADED_STATEMENTS)
         .join(best_fit, "upload_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_money, parse_us_date
+from tierbook.functions.text import trimmed
 from tierbook.operators.joins import lookup, with_values
 from tierbook.operators.ordered import RowOrder, with_neighbours
 from tierbook.statements.formats.spec import StatementFormat
@@ -42,7 +43,7 @@ def _mark_furniture(rows: DataFrame, order: RowOrder) -> DataFrame:
     closes_banner = ~up3 & up2 & up1 & indented
     heading_or_total = F.col("heading") | F.col("up1.heading") | F.col("first_cell").startswith("Total")
     is_furniture = F.coalesce(opens_banner | inside_banner | closes_banner | heading_or_total, F.lit(False))
-    banner_start = F.regexp_extract(F.when(closes_banner, F.col("leading_cell")), _LEADING_DATE, 0)
+    banner_start = F.regexp_extract(F.when(closes_banner, trimmed("printed_line")), _LEADING_DATE, 0)
     flags = {"indented": F.isnull("first_cell"), "heading": F.col("first_cell").startswith("Name")}
     return (
         with_neighbours(rows.withColumns(flags), order, list(flags), _NEIGHBOURS)
@@ -78,6 +79,7 @@ def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
 FORMAT = StatementFormat(
     LAYOUT,
     clean,
+    source="report",
     ordered=True,
     columns="""rev_date client_name invoice_no item_id net_sales_amount comm_rate comm_amount rep_code state
         zip sales_rep""".split(),

@@ -12,9 +12,9 @@ from tierbook.functions.money import MONEY
 from tierbook.operators.ordered import RowOrder, fill_down, with_neighbours
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
-from tierbook.statements.sheets import Layout
+from tierbook.statements.sheets import Layout, drop_empty_rows
 
-# Clients stand in the first column, which has no header.
+# Clients stand in the first column, which has no header. Rows with nothing but amounts are totals.
 LAYOUT = Layout(
     "payment",
     header_row=4,
@@ -26,14 +26,12 @@ LAYOUT = Layout(
         "Invoiced": "invoiced",
         "Paid": "paid",
     },
+    telling_cells=5,
 )
 
 # The vendor's flat commission on every payment.
 FLAT_RATE = Decimal("0.07")
 
-# Rows that start further right than this hold nothing but totals.
-_LAST_TEXT_COLUMN = 4
-
 
 def _is_pair(first: str, second: str) -> Column:
     return F.col(first).eqNullSafe("Payment") & F.col(second).eqNullSafe("Invoice")
@@ -42,7 +40,7 @@ def _is_pair(first: str, second: str) -> Column:
 def clean(rows: DataFrame, order: RowOrder) -> DataFrame:
     """Fold each payment with the invoice below it. Rows that fit no pair stay, for validation to catch."""
     is_client = F.isnotnull("first_cell")
-    entries = rows.where(F.col("indent") <= _LAST_TEXT_COLUMN).withColumns(
+    entries = drop_empty_rows(rows).withColumns(
         {"entry": F.when(~is_client, F.col("transaction_type")), "client_above": F.col("first_cell")}
     )
     entries = with_neighbours(

@@ -23,6 +23,7 @@ class StatementFormat:
         line_columns: For each column of the common line shape, the record column that it comes from.
             `rev_date`, `sales_rep` and `product_line` always come from their namesakes.
         hashed: The record columns that make up the row hash, in order.
+        source: The source that the statements belong to, if it isn't named like the layout.
         ordered: Whether rows depend on their neighbours; `clean` then also gets their `RowOrder`.
         territory: How the rep is looked up; None if the statement names it or it is entered by hand.
         checked: The columns in which a blank is worth reporting; None for all.
@@ -35,6 +36,7 @@ class StatementFormat:
     product_line: str | None
     line_columns: Mapping[str, str]
     hashed: list[str]
+    source: str | None = None
     ordered: bool = False
     territory: TerritoryRule | None = None
     checked: list[str] | None = None

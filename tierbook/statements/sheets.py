@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierbook.functions.periods import month_number, month_start, period
-from tierbook.functions.text import clean_text_sql, trimmed
-from tierbook.operators.joins import lookup, with_values
+from tierbook.functions.text import WHITE_SPACE, clean_text_sql, trimmed
+from tierbook.operators.joins import lookup
 from tierbook.operators.ordered import RowOrder
 from tierbook.operators.staging import materialize
 from tierbook.sources.inputs import Inputs
@@ -24,13 +24,15 @@ UPLOAD_CONTEXT = ("office_id", "source", "layout", "uploaded_at", "comm_period")
 class Layout:
     """Where a sheet has its header row, counted from 0, and the column name for each header.
 
-    A layout without a header row has its columns in the order given.
+    A layout without a header row has its columns in the order given. With `telling_cells`, a row counts as
+    empty if that many cells from the left are, whatever follows.
     """
 
     name: str
     header_row: int | None
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    telling_cells: int | None = None
 
     @property
     def required(self) -> list[str]:
@@ -43,21 +45,16 @@ def upload_order() -> Column:
 
 
 def layout_specs(layouts: Sequence[Layout]) -> Column:
-    """A constant map from each layout's name to its `header_row`, its `headers` and the `required` ones."""
-    specs = {
-        each.name: {"header_row": each.header_row, "headers": list(each.columns), "required": each.required}
-        for each in layouts
-    }
-    schema = "map<string, struct<header_row bigint, headers array<string>, required array<string>>>"
-    return F.from_json(F.lit(json.dumps(specs)), schema)
+    """A constant map from each layout's name to its numbers, its `headers` and the `required` ones."""
+    specs = {each.name: asdict(each) | {"headers": list(each.columns), "required": each.required} for each in layouts}
+    spec = "header_row bigint, telling_cells int, headers array<string>, required array<string>"
+    return F.from_json(F.lit(json.dumps(specs)), f"map<string, struct<{spec}>>")
 
 
 def header_candidates(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The rows that one of `layouts` would take for its header, as `header_row` and trimmed `header`."""
+    """The rows that one of `layouts` would take for its header, numbered as `header_row`."""
     numbers = sorted({layout.header_row for layout in layouts} - {None})
-    return rows.where(F.col("row_no").isin(numbers)).select(
-        "upload_id", F.col("row_no").alias("header_row"), F.transform("cells", trimmed).alias("header")
-    )
+    return rows.where(F.col("row_no").isin(numbers)).withColumnRenamed("row_no", "header_row")
 
 
 def read_headers(uploads: DataFrame, rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -79,27 +76,33 @@ def read_headers(uploads: DataFrame, rows: DataFrame, layouts: Sequence[Layout])
     position = "if(header_row IS NULL, index, int(array_position(header, name)) - 1)"
     return (
         described.join(header_candidates(rows, layouts), ["upload_id", "header_row"], "left")
+        .withColumn("header", F.transform("cells", trimmed))
         .selectExpr(
             "*",
+            "spec.telling_cells",
             "array_except(spec.required, coalesce(header, array())) AS missing",
             f"transform(spec.headers, (name, index) -> {position}) AS positions",
         )
-        .drop("spec")
+        .drop("spec", "cells")
     )
 
 
-_ROW_COLUMNS = ("upload_id", "row_no", *UPLOAD_CONTEXT, "chosen_rev_date", "indent", "leading_cell")
+_UPLOAD_COLUMNS = ("upload_id", *UPLOAD_CONTEXT, "chosen_rev_date")
+_ROW_COLUMNS = (*_UPLOAD_COLUMNS, "row_no", "first_cell", "is_filled", "printed_line")
 
 
 def _align_cells(rows: DataFrame, uploads: DataFrame, width: int) -> DataFrame:
     """The data rows of `uploads`, with the raw cell of their layout's n-th column in `cell_<n>`."""
-    headers = uploads.select("upload_id", *UPLOAD_CONTEXT, "chosen_rev_date", "header_row", "positions")
-    first_filled = f"array_position(transform(cells, cell -> {clean_text_sql('cell')} IS NULL), false)"
-    indent = f"if({clean_text_sql('get(cells, 0)')} IS NULL, int(nullif({first_filled}, 0)) - 1, 0)"
+    headers = uploads.select(*_UPLOAD_COLUMNS, "header_row", "positions", "telling_cells")
+    line = "concat_ws(' ', if(telling_cells IS NULL, cells, slice(cells, 1, telling_cells)))"
     return (
         lookup(rows, headers, "upload_id", "inner", where=F.expr("header_row IS NULL OR row_no > header_row"))
-        .withColumn("indent", F.expr(indent))
-        .withColumn("leading_cell", F.expr(clean_text_sql("get(cells, indent)")))
+        .withColumn("first_cell", F.expr(clean_text_sql("get(cells, 0)")))
+        .selectExpr(
+            "*",
+            f"first_cell IS NOT NULL OR trim(LEADING '{WHITE_SPACE}' FROM {line}) != '' AS is_filled",
+            f"if(header_row IS NULL, {line}, NULL) AS printed_line",
+        )
         .selectExpr(*_ROW_COLUMNS, *[f"get(cells, get(positions, {n})) AS cell_{n}" for n in range(width)])
     )
 
@@ -140,18 +143,16 @@ class Sheets:
         """The rows below the header in the layout's complete uploads, with trimmed cells and blanks as null.
 
         Besides the layout's columns and the `UPLOAD_CONTEXT`, a row has the same columns untrimmed in the
-        struct `raw`, its `first_cell`, its leftmost filled cell `leading_cell`, and that cell's position
-        `indent`. The last two are null for an empty row.
+        struct `raw`, its `first_cell` and, in a layout without a header row, all cells as a `printed_line`.
         """
         cells = {name: f"cell_{index}" for index, name in enumerate(layout.columns.values())}
         return self._aligned.where(f"layout = '{layout.name}'").selectExpr(
             *_ROW_COLUMNS,
-            "if(indent = 0, leading_cell, NULL) AS first_cell",
             f"struct({', '.join(f'{cell} AS {name}' for name, cell in cells.items())}) AS raw",
             *[f"{clean_text_sql(cell)} AS {name}" for name, cell in cells.items()],
         )
 
 
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
-    """The data rows with a filled cell anywhere, also outside the layout's columns."""
-    return with_values(rows, "indent")
+    """The data rows with a filled cell, be it outside the layout's columns."""
+    return rows.where("is_filled")

@@ -1,17 +1,20 @@
-"""Jobs on the stream of saved lines.
-
-The aggregating ones keep running totals in Spark's state store and get the changed totals, not
-increments, with each batch. Writing a batch twice therefore stores the same rows twice over, harmlessly.
-"""
+"""Jobs on the stream of saved lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierbook.commission.pricing import effective_rates, price_lines, pricing_problem
-from tierbook.commission.tiers import GROUP, apply_tier_rule, effective_thresholds, track_thresholds, with_group
+from tierbook.commission.tiers import (
+    GROUP,
+    apply_tier_rule,
+    effective_thresholds,
+    monthly_sums,
+    track_thresholds,
+    with_group,
+)
 from tierbook.functions.money import MONEY, TOTAL, as_total, attainment, total, totals
 from tierbook.functions.periods import period, period_of
 from tierbook.operators.joins import lookup, union_all, with_values
@@ -19,7 +22,7 @@ from tierbook.operators.ordered import RowOrder, running_totals
 from tierbook.operators.staging import materialize, scratch_scope
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
-from tierbook.streaming.base import StreamingJob
+from tierbook.streaming.base import StreamingJob, fold_now_and_then
 
 _GROUP_SCHEMA = "sales_rep string, line_key string, comm_year int"
 
@@ -47,7 +50,10 @@ class PricedFacts(StreamingJob):
 
 
 class MonthlyAttainment(StreamingJob):
-    """Keeps each rep's sales and attainment per revenue month, upserting the months that a batch changes."""
+    """Keeps each rep's sales and attainment per revenue month, upserting the months that a batch changes.
+
+    Spark's state store hands over totals, not increments, so a replayed batch writes the same rows again.
+    """
 
     name = "monthly_attainment"
     source = "master_lines"
@@ -79,13 +85,19 @@ class MonthlyAttainment(StreamingJob):
             {"objective": as_total("objective"), "attainment": attainment("sales", "objective")}
         )
         self.table.replace(compared)
+        fold_now_and_then(batch_id, self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 class TieredPayout(StreamingJob):
-    """Keeps the monthly payouts. A batch restates the whole year of each group that it touches."""
+    """Keeps the monthly payouts. A batch restates the whole year of each group that it touches.
+
+    The monthly sums live in the payout table and not in Spark's state store, because stateful queries run
+    without adaptive execution, which the rate lookup needs for hot reps. Each group notes the last batch
+    that was added to it, so a replayed batch is not added again.
+    """
 
     name = "current_payouts"
     source = "master_lines"
@@ -93,29 +105,28 @@ class TieredPayout(StreamingJob):
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         super().__init__(inputs, warehouse)
         amounts = ", ".join(f"{name} {TOTAL}" for name in ("sales", "tier1", "tier2_diff", "cum_sales", "payout"))
-        schema = f"{_GROUP_SCHEMA}, comm_month int, phase string, {amounts}"
-        self.table = warehouse.table(self.name, schema, key=GROUP, partition_by=["comm_year"])
+        schema = f"{_GROUP_SCHEMA}, comm_month int, phase string, {amounts}, batch_id bigint"
+        self.table = warehouse.table(self.name, schema, key=GROUP)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        facts = price_lines(with_values(stream, "sales_rep"), effective_rates(self.inputs["rep_rates"]))
-        months = (
-            with_group(facts)
-            .groupBy(*GROUP, "comm_month")
-            .agg(
-                *totals(sales="sales_amount", tier1="tier1_amount", tier2_diff="tier2_diff"),
-            )
-        )
-        return months.writeStream.outputMode("update").foreachBatch(self.save_batch)
+        return stream.writeStream.foreachBatch(self.save_batch)
 
-    def save_batch(self, months: DataFrame, batch_id: int) -> None:
+    def save_batch(self, lines: DataFrame, batch_id: int) -> None:
+        facts = price_lines(with_values(lines, "sales_rep"), effective_rates(self.inputs["rep_rates"]))
         with scratch_scope(self.spark):
-            changed = materialize(months, "changed-months")
-            touched = changed.groupBy(*GROUP).agg(F.collect_set("comm_month").alias("changed_months"))
-            unchanged = self.table.read().join(touched, list(GROUP))
-            unchanged = unchanged.where(~F.array_contains("changed_months", F.col("comm_month")))
-            years = union_all([changed, unchanged.select(*changed.columns)]).withColumn("rep_key", F.lower("sales_rep"))
+            added = materialize(monthly_sums(facts), "added-months")
+            stored = self.table.read().join(added, list(GROUP), "left_semi")
+            is_replayed = F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).over(Window.partitionBy(*GROUP))
+            years = (
+                union_all([added, stored.withColumn("rep_key", F.lower("sales_rep"))])
+                .withColumn("is_replayed", is_replayed)
+                .where("NOT is_replayed")
+                .groupBy("rep_key", *GROUP, "comm_month")
+                .agg(*totals("sales", "tier1", "tier2_diff"))
+            )
             tracked = track_thresholds(years, effective_thresholds(self.inputs["tier_thresholds"]))
-            self.table.replace(apply_tier_rule(tracked))
+            self.table.replace(apply_tier_rule(tracked).withColumn("batch_id", F.lit(batch_id)))
+        fold_now_and_then(batch_id, self.table)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*GROUP, "comm_month", "cum_sales", "phase", "payout")
@@ -133,9 +144,8 @@ class ThresholdAlerts(StreamingJob):
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         super().__init__(inputs, warehouse)
-        self.moments = warehouse.table(
-            "sales_by_moment", f"{_GROUP_SCHEMA}, saved_at timestamp, sales {TOTAL}", [*GROUP, "saved_at"], ["comm_year"]
-        )
+        schema = f"{_GROUP_SCHEMA}, saved_at timestamp, sales {TOTAL}"
+        self.moments = warehouse.table("sales_by_moment", schema, key=[*GROUP, "saved_at"])
         self.alerts = warehouse.table(
             self.name, f"{_GROUP_SCHEMA}, threshold {MONEY}, alert_at timestamp, sales_at_alert {TOTAL}", GROUP
         )
@@ -164,6 +174,7 @@ class ThresholdAlerts(StreamingJob):
                 .agg(F.min("saved_at").alias("alert_at"), F.min_by("sales_so_far", "at").alias("sales_at_alert"))
             )
             self.alerts.replace(alerts, cleared=touched)
+        fold_now_and_then(batch_id, self.moments, self.alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

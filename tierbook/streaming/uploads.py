@@ -10,7 +10,7 @@ from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
 from tierbook.statements.batch import LINE_KEY
 from tierbook.statements.corrections import fold_edits
-from tierbook.streaming.base import StreamingJob
+from tierbook.streaming.base import StreamingJob, fold_now_and_then
 
 
 class StatementIngest(StreamingJob):
@@ -27,7 +27,9 @@ class StatementIngest(StreamingJob):
         return stream.writeStream.foreachBatch(self.save_batch)
 
     def save_batch(self, uploads: DataFrame, batch_id: int) -> None:
-        IngestJob(self.inputs.using(uploads=uploads), self.warehouse).save_statements(price=True)
+        job = IngestJob(self.inputs.using(uploads=uploads), self.warehouse)
+        job.save_statements(price=True)
+        fold_now_and_then(batch_id, job.journal, job.quarantine, job.book.owners, job.book.save_log)
 
     def result(self) -> DataFrame:
         return IngestJob(self.inputs, self.warehouse).book.facts.read()
@@ -48,6 +50,7 @@ class EditState(StreamingJob):
 
     def save_batch(self, corrections: DataFrame, batch_id: int) -> None:
         self.table.replace(corrections)
+        fold_now_and_then(batch_id, self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
