@@ -2,7 +2,6 @@
 
 import datetime
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -93,19 +92,3 @@ def assert_matches_sql(result, folder, name):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

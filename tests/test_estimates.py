@@ -95,6 +95,21 @@ def test_the_forecast_beats_last_year_and_zero_without_seeing_its_year(spark, sa
     assert sorted(blind.drop("actual").collect()) == sorted((*row[:3], row.forecast) for row in rows)
 
 
+def test_the_forecast_follows_a_proven_trend_but_not_a_one_off(spark):
+    def lines(rep, count, first_day, months):
+        return spark.range(count * months).selectExpr(
+            f"'{rep}' AS sales_rep",
+            "'Storage' AS product_line",
+            f"add_months(DATE '{first_day}', int(id % {months})) AS rev_date",
+            "CAST(10 AS decimal(15,2)) AS sales_amount",
+        )
+
+    growing = lines("Ann", 2000, "2023-01-01", 12).union(lines("Ann", 3000, "2024-01-01", 12))
+    steady = lines("Bo", 50, "2023-01-01", 24).union(lines("Bo", 30_000, "2024-03-01", 1))
+    for row in seasonal_forecast(growing.union(steady), 2025).collect():
+        assert row.forecast == pytest.approx({"Ann": 40_000, "Bo": 500}[row.sales_rep], rel=0.2)
+
+
 def test_tier2_chances_rank_well_and_use_nothing_after_june(spark, sample_dir, inputs):
     rows = predictions.predict_tier2(spark, sample_dir).collect()
     _, candidates = run_sql(

@@ -4,18 +4,20 @@ import datetime
 import itertools
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, frame, physical_plan, settings
+from tests.helpers import assert_same_rows, day, frame, physical_plan
 from tierbook.operators.graphs import connected_components, follow_chains
 from tierbook.operators.intervals import flatten_ranges, overlapping_ranges
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import lookup, salted_lookup
 from tierbook.operators.ordered import RowOrder, fill_down, number_rows, rank_rows, running_totals, with_neighbours
 from tierbook.operators.similarity import near_matches
 from tierbook.operators.staging import concurrently, materialize, scratch_folder, scratch_scope
+from tierbook.session import changed_settings
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,7 @@ def test_blockwise_windows_equal_plain_windows(gappy_rows, block_size):
 def test_numbering_and_ranking_across_ranges(spark, gappy_rows):
     by_value = F.desc_nulls_last("value")
     group = Window.partitionBy("name")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(
             number_rows(gappy_rows, ["name"], [by_value, "place"]),
             gappy_rows.withColumn("position", F.row_number().over(group.orderBy(by_value, "place"))),
@@ -79,12 +81,24 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with settings(spark, small_cluster):
+    with changed_settings(spark, small_cluster):
         sums = lookup(rows, table, "rep").groupBy("rep").agg(F.sum(F.col("amount") * F.col("rate")))
         assert len(sums.collect()) == 500
     assert "skew=true" in physical_plan(sums)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
+    rows = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 5000) AS rep", "id AS line_id")
+    table = spark.range(4000).selectExpr("int(id) AS rep", "id * 2 AS rate")
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, no_help | {"spark.sql.shuffle.partitions": "40"}):
+        joined = salted_lookup(rows, table, ["rep"]).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(table, "rep", "left"))
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 10
+    assert "_salt" not in physical_plan(salted_lookup(rows, table, ["rep"]))
+
+
 @pytest.fixture(scope="module")
 def ranges():
     """Ranges with open ends, missing starts, reversed bounds and repeats, and the days that each covers."""

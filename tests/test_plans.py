@@ -2,12 +2,13 @@
 
 import re
 
-from tests.helpers import physical_plan, settings
+from tests.helpers import physical_plan
 from tierbook.plans import analysis, payouts
+from tierbook.session import changed_settings
 
 
 def plan_of(query, spark, folder):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         return physical_plan(query(spark, folder))
 
 

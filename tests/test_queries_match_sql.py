@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from tests.helpers import assert_matches_sql, physical_plan, settings
+from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.ordered import BLOCK_ROWS_SETTING
 from tierbook.plans.catalog import QUERIES, QUERIES_WITH_SQL
+from tierbook.session import changed_settings
 
 # What a large cluster would do: sheets span blocks, nothing is broadcast, and sorts span several ranges.
 AS_IF_LARGE = {
@@ -36,7 +37,7 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, monkeypatch, name):
         return writer.fget(rows)
 
     monkeypatch.setattr(ClassicDataFrame, "write", property(recording_writer))
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         result = QUERIES[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, name)
     for plan in [*written, physical_plan(result)]:

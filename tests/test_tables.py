@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, settings
+from tests.helpers import assert_same_rows, frame
+from tierbook.session import changed_settings
 from tierbook.sources.exports import read_csv, write_csv
 from tierbook.sources.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
 
 def test_csv_files_are_in_order_by_name(spark, tmp_path):
     rows = spark.range(600).selectExpr("string(id % 2) AS source", "(id * 7) % 600 AS line")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(rows, str(tmp_path / "export"), "source", ["line"])
     files = [file.read_text().splitlines() for file in sorted((tmp_path / "export/source=0").glob("*.csv"))]
     assert len(files) > 1 and {lines[0] for lines in files} == {'"line"'}

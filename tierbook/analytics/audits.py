@@ -11,7 +11,7 @@ from tierbook.commission.tiers import GROUP, with_group
 from tierbook.functions.money import TOTAL, totals
 from tierbook.functions.periods import index_period, month_index, period_index, period_year
 from tierbook.functions.text import collapsed
-from tierbook.operators.joins import all_of, lookup, with_values
+from tierbook.operators.joins import all_of, lookup, salted_lookup, with_values
 from tierbook.operators.similarity import near_matches
 from tierbook.operators.staging import materialize
 
@@ -53,7 +53,8 @@ def repeats_of_earlier_lines(lines: DataFrame) -> DataFrame:
     )
     is_copy = F.col("line_id") != F.col("first_line_id")
     later_period = (F.col("month") != F.col("first_month")).alias("later_period")
-    return lookup(lines, repeated, SALE, "inner", match_nulls=True, where=is_copy).select(
+    repeated = materialize(repeated, "repeated-sales")
+    return salted_lookup(lines, repeated, SALE, "inner", match_nulls=True, where=is_copy).select(
         "line_id", "first_line_id", "copies", later_period, "revenue_amount"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierbook.commission.tiers import GROUP, by_group
 from tierbook.functions.money import as_total, total
 from tierbook.functions.periods import period_year
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import lookup, salted_lookup
 from tierbook.operators.staging import materialize
 
 
@@ -38,7 +38,7 @@ def provisional_periods(lines: DataFrame, thresholds: DataFrame, source: str) ->
         .join(thresholds.groupBy(*plan).agg(F.min_by("threshold", "threshold_id").alias("threshold")), plan, "left")
     )
     qualifies = F.col("prior_revenue") + F.col("revenue_amount") >= F.col("threshold")
-    tested = lookup(own_lines, materialize(targets, "prior-revenue"), plan).withColumn(
+    tested = salted_lookup(own_lines, materialize(targets, "prior-revenue"), plan).withColumn(
         "qualifies", F.coalesce(qualifies, F.lit(False))
     )
     group = ["sales_rep", "product_line", "comm_year"]

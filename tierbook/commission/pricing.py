@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierbook.functions import ColumnOrName
 from tierbook.functions.money import MONEY
 from tierbook.functions.periods import period_month, period_year
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import salted_lookup
 
 
 def effective_rates(rates: DataFrame, entry_order: ColumnOrName = "rate_id") -> DataFrame:
@@ -25,7 +25,7 @@ def price_lines(lines: DataFrame, rates: DataFrame) -> DataFrame:
     null without a rep, rates or revenue.
     """
     revenue = F.col("revenue_amount")
-    return lookup(lines, rates, "sales_rep").withColumns(
+    return salted_lookup(lines, rates, ["sales_rep"]).withColumns(
         {
             "tier1_amount": (revenue * F.col("tier1_rate")).cast(MONEY),
             "tier2_diff": (revenue * (F.col("tier2_rate") - F.col("tier1_rate"))).cast(MONEY),

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.money import as_total, totals
 from tierbook.functions.periods import period, period_month, period_year
-from tierbook.operators.joins import lookup, with_values
+from tierbook.operators.joins import salted_lookup, with_values
+from tierbook.operators.staging import materialize
 
 GROUP = ("sales_rep", "line_key", "comm_year")
 
@@ -136,7 +137,8 @@ def by_group(progress: DataFrame, *aggregates: Column) -> DataFrame:
 def _crossings(lines: DataFrame, thresholds: DataFrame, matching: Matching) -> DataFrame:
     """The groups that cross, with that month as `tier2_period`."""
     crossings = threshold_progress(lines, thresholds, matching).where("comm_month = crossing_month")
-    return crossings.select(*GROUP, period("comm_year", "crossing_month").alias("tier2_period"))
+    stamps = crossings.select(*GROUP, period("comm_year", "crossing_month").alias("tier2_period"))
+    return materialize(stamps, "crossings")
 
 
 def with_tier2_period(lines: DataFrame, thresholds: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
@@ -145,7 +147,8 @@ def with_tier2_period(lines: DataFrame, thresholds: DataFrame, matching: Matchin
     The stamp depends on the lines of all sources, so it is applied when reading and never stored.
     """
     stamps = _crossings(lines, thresholds, matching)
-    return lookup(with_group(lines, matching), stamps, GROUP, where=F.col("comm_period") >= F.col("tier2_period"))
+    has_crossed = F.col("comm_period") >= F.col("tier2_period")
+    return salted_lookup(with_group(lines, matching), stamps, GROUP, where=has_crossed)
 
 
 def line_payouts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def line_payouts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     Tier 1 is paid in the line's own period. Its differential is paid then or on crossing, whichever comes
     later, and never if its group doesn't cross.
     """
-    lines = lookup(with_group(with_values(facts, "sales_rep")), _crossings(facts, thresholds, ANY_CASE), GROUP)
+    lines = salted_lookup(with_group(with_values(facts, "sales_rep")), _crossings(facts, thresholds, ANY_CASE), GROUP)
     crosses = F.isnotnull("tier2_period")
     return lines.withColumns(
         {

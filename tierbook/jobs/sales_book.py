@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import harmonise
@@ -135,8 +135,8 @@ class SalesBook:
         """Record what is about to change. A repeated save keeps the entries of its first attempt."""
         stored = self.master.read().groupBy(*SLOT).agg(F.count("*").alias("lines_removed"))
         unlogged = slots.join(self.save_log.read().select("upload_id").distinct(), "upload_id", "left_anti")
-        entries = lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0})
-        counted = Observation()
-        counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines_removed", "lines_added")]
-        self.save_log.replace(entries.observe(counted, *counts))
-        logger.info("Removing %(lines_removed)d lines and adding %(lines_added)d", counted.get)
+        self.save_log.replace(lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0}))
+        if logger.isEnabledFor(logging.INFO):
+            entries = self.save_log.read().join(slots, "upload_id", "left_semi")
+            for totals in entries.groupBy("source").sum("lines_removed", "lines_added").collect():
+                logger.info("Source %s: removing %d lines and adding %d", *totals)

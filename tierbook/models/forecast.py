@@ -25,25 +25,51 @@ _OWN_SEASON_LINES = 500
 # The number of standard errors at which a change from the earlier years to the last is believed by half.
 _TREND_ERRORS = 7
 
+# A month with no more lines than this is never taken for a one-off.
+_UNREMARKABLE_LINES = 20
+
 
 def _series_sum(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy(*_SERIES)).cast("double")
 
 
+def _damped_months(lines: DataFrame, year: int) -> DataFrame:
+    """Each series' revenue months, with the `weight` that history gets; it is null from `year` on.
+
+    A month with far more lines than the series' second busiest is a one-off, such as a bulk order or a
+    statement saved many times over. Its weight brings it down to that size.
+    """
+    months = (
+        with_values(lines, "sales_rep", "rev_date")
+        .groupBy("sales_rep", F.lower("product_line").alias("line_key"), month_index("rev_date").alias("month"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("sales_amount").alias("sales"),
+            F.sum(F.col("sales_amount") * F.col("sales_amount")).alias("sum_of_squares"),
+        )
+        .withColumn("age", year * 12 - F.col("month"))
+        .withColumn("past_count", F.when(F.col("age") > 0, F.col("count")))
+    )
+    by_size = Window.partitionBy(*_SERIES).orderBy(F.desc("past_count"))
+    second_busiest = F.nth_value("past_count", 2).over(by_size.rowsBetween(Window.unboundedPreceding, 1))
+    usual = 2 * F.zeroifnull(second_busiest) + _UNREMARKABLE_LINES
+    return months.withColumn("weight", (F.least("past_count", usual) / F.col("past_count")).cast("decimal(10,9)"))
+
+
 def _calendar_months(lines: DataFrame, year: int) -> DataFrame:
     """Twelve rows per series with lines before `year`: that history by calendar month, and the `actual`."""
-    age = year - F.year("rev_date")
+    age, weight = F.col("age"), F.col("weight")
     sums = {
-        "lines": F.count_if(age > 0),
-        "squares": F.sum(F.when(age > 0, F.col("sales_amount") * F.col("sales_amount"))),
-        "months_back": F.max(year * 12 - month_index("rev_date")),
-        "earlier_years": total("sales_amount", where=age > 1),
-        "last_year": total("sales_amount", where=age == 1),
-        "actual": total("sales_amount", where=age == 0),
+        "lines": F.sum(weight * F.col("count")),
+        "squares": F.sum(weight * F.col("sum_of_squares")),
+        "months_back": F.max(age),
+        "earlier_years": F.sum(F.when(age > 12, weight * F.col("sales"))),
+        "last_year": F.sum(F.when(age <= 12, weight * F.col("sales"))),
+        "actual": total("sales", where=age.between(-11, 0)),
     }
     months = (
-        with_values(lines, "sales_rep", "rev_date")
-        .groupBy("sales_rep", F.lower("product_line").alias("line_key"), F.month("rev_date").alias("rev_month"))
+        _damped_months(lines, year)
+        .groupBy(*_SERIES, (F.col("month") % 12 + 1).alias("rev_month"))
         .agg(*[value.alias(name) for name, value in sums.items()])
     )
     completed = complete_months(months, _SERIES, "rev_month", list(sums))

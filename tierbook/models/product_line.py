@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.operators.joins import lookup
 from tierbook.operators.staging import materialize
 
-# A word is trusted as if it had been seen this many more times, in lines of the usual mix.
-_SMOOTHING = 2
+# Single words carry over to new items, while runs of up to this many recognise known ones.
+_PHRASE_WORDS = 4
 
+# A phrase that was seen in this many lines is trusted by half.
+_DOUBT = 5
 
-def _words() -> Column:
-    """A generator of the distinct words of the whole `text`."""
-    return F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))))
 
+def _with_phrases(texts: DataFrame) -> DataFrame:
+    """Repeat each row for the distinct runs of words in its whole `text`, each hashed as `phrase`."""
+    runs_from_here = f"transform(sequence(1, {_PHRASE_WORDS}), size -> xxhash64(slice(words, place + 1, size)))"
+    phrases = F.expr(f"array_distinct(flatten(transform(words, (word, place) -> {runs_from_here})))")
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    return texts.withColumn("words", words).withColumn("phrase", F.explode(phrases)).drop("text", "words")
 
-def _word_evidence(examples: DataFrame, priors: DataFrame) -> DataFrame:
-    """How much each word speaks for each label: p log(p / prior), where p is the label's share of the word.
 
-    Words that occur everywhere score near 0, so pages of boilerplate don't drown the one that matters.
-    Scores are whole numbers, so that their sums don't depend on the order of adding.
+def _phrase_votes(examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each phrase's `vote` for each label: the label's share of it, weighted by how telling the phrase is.
+
+    A phrase is the more telling the further its labels are from the usual mix (Kullback-Leibler
+    divergence), so pages of boilerplate don't drown the one word that matters. Votes are whole numbers, so
+    that their sums don't depend on the order of adding.
     """
-    counts = examples.withColumn("word", _words()).groupBy("word", "label").agg(F.sum("lines").alias("lines"))
-    counts = counts.withColumn("word_lines", F.sum("lines").over(Window.partitionBy("word")))
-    share = (F.col("lines") + F.col("prior") * _SMOOTHING) / (F.col("word_lines") + _SMOOTHING)
-    evidence = (share * F.log(share / F.col("prior")) * 1e6).cast("bigint")
-    return lookup(counts, priors, "label").select("word", "label", evidence.alias("evidence")).where("evidence > 0")
+    by_phrase = Window.partitionBy("phrase")
+    counts = _with_phrases(examples).groupBy("phrase", "label").agg(F.sum("lines").alias("lines"))
+    seen = F.col("phrase_lines")
+    share = F.col("lines") / seen
+    divergence = (share * F.log(share / F.col("prior")) * 1e9).cast("bigint")
+    weight = F.greatest(F.sum(divergence).over(by_phrase), F.lit(1000)) * seen / (seen + _DOUBT)
+    return (
+        lookup(counts, priors, "label")
+        .withColumn("phrase_lines", F.sum("lines").over(by_phrase).cast("double"))
+        .select("phrase", "label", (weight * share).cast("bigint").alias("vote"))
+    )
 
 
 def predict_product_lines(labelled: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to `lines` the lower-cased `predicted_line` that their words point to in the `labelled` lines.
+    """Add to `lines` the lower-cased `predicted_line` that their phrases point to in the `labelled` lines.
 
     Each distinct description is scored once. One without a known word gets the most common label.
     """
@@ -44,13 +57,13 @@ def predict_product_lines(labelled: DataFrame, lines: DataFrame) -> DataFrame:
 
     # Descriptions can run to pages, so they are joined by their hash.
     keyed = lines.withColumn("text_id", F.unhex(F.sha2(F.lower("description"), 256)))
-    words = keyed.select("text_id", text).distinct().select("text_id", _words().alias("word"))
+    phrases = _with_phrases(keyed.select("text_id", text).distinct())
     predictions = (
-        lookup(words, _word_evidence(examples, priors), "word", "inner")
+        lookup(phrases, _phrase_votes(examples, priors), "phrase", "inner")
         .groupBy("text_id", "label")
-        .agg(F.sum("evidence").alias("score"))
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("text_id")
-        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("best_label"))
+        .agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("best_label"))
     )
     return lookup(keyed, predictions, "text_id").select(
         *lines.columns, F.coalesce("best_label", commonest).alias("predicted_line")

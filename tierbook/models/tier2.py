@@ -7,15 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierbook.commission.tiers import by_group, threshold_progress
+from tierbook.commission.tiers import by_group, threshold_progress, with_group
 from tierbook.functions.money import total
+from tierbook.operators.joins import lookup
 from tierbook.operators.staging import materialize
 
 LAST_KNOWN_MONTH = 6
 
+# Each half-year of a product line starts with this many lines, which flattens the seasons of small ones.
+_SEASON_LINES = 50
+
 
 def _features() -> list[Column]:
-    """What is known in June: how far the group has come, how steadily, and how far it got the year before."""
+    """What is known in June: how far the group has come and how steadily, its last year, and the season ahead."""
     threshold = F.greatest(F.col("threshold").cast("double"), F.lit(1.0))
 
     def progress(sales: str) -> Column:
@@ -28,6 +32,7 @@ def _features() -> list[Column]:
         F.sqrt(progress("last_year_sales")),
         F.isnull("last_year_sales").cast("double"),
         F.log10(threshold),
+        F.zeroifnull("season_ahead"),
     ]
 
 
@@ -49,6 +54,14 @@ def _candidates(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+def _seasons_ahead(lines: DataFrame, year: int) -> DataFrame:
+    """How much busier than the first half each product line's second half-years were before `year`, as a log."""
+    first_half = F.col("comm_month") <= LAST_KNOWN_MONTH
+    ratio = (F.count_if(~first_half) + _SEASON_LINES) / (F.count_if(first_half) + _SEASON_LINES)
+    earlier = with_group(lines).where(F.col("comm_year") < year)
+    return earlier.groupBy("line_key").agg(F.log(ratio).alias("season_ahead"))
+
+
 def _fit(examples: DataFrame) -> Column:
     """A logistic regression as a column expression; a smoothed base rate if there is nothing to tell apart."""
     count, crossed = examples.agg(F.count("*"), F.count_if("crossed")).first()
@@ -67,7 +80,8 @@ def _fit(examples: DataFrame) -> Column:
 
 def crossing_chances(lines: DataFrame, thresholds: DataFrame, year: int) -> DataFrame:
     """The `probability` of each candidate of `year`, learnt from earlier years, and whether it `crossed`."""
-    candidates = materialize(_candidates(lines, thresholds), "tier2-candidates")
+    candidates = lookup(_candidates(lines, thresholds), _seasons_ahead(lines, year), "line_key")
+    candidates = materialize(candidates, "tier2-candidates")
     probability = _fit(candidates.where(F.col("comm_year") < year))
     return candidates.where(F.col("comm_year") == year).select(
         "sales_rep", "line_key", "threshold", "half_year_sales", "crossed", probability.alias("probability")

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The search for hot keys returns at most 1 / HOT_KEY_SHARE of them.
+HOT_KEY_SHARE = 0.002
+
+_ID_COLUMNS = ("line_id", "upload_id", "row_no")
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +44,35 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimated_bytes)) <= limit
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options: bool | Column
+) -> DataFrame:
+    """A `lookup` for whole tables of lines or sheet rows, which doesn't leave hot keys to Spark.
+
+    If `table` is too large to broadcast, one pass over the key columns finds every key with more than
+    `HOT_KEY_SHARE` of the rows. Their rows are dealt out over all shuffle partitions by id, and only their
+    entries of `table` are copied to match. That pass reads `rows` again, so they should be cheap to produce.
+    """
+    if rows.isStreaming or _fits_broadcast(table):
+        return lookup(rows, table, on, how, **options)
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    if not hot_hashes:
+        return lookup(rows, table, on, how, **options)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {partitions}, 1)"
+    identity = [name for name in _ID_COLUMNS if name in rows.columns] or rows.columns
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), F.expr(salts)))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return lookup(salted, copied, [*on, "_salt"], how, **options).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

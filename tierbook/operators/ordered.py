@@ -7,7 +7,7 @@ positions, windows run within blocks, and only a row or two per block carries st
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,14 +26,13 @@ _BLOCK = "_block"
 class RowOrder:
     """Rows grouped by `keys` and ordered by a whole-numbered `position` that is unique in its group.
 
-    A block spans `block_size` positions, by default the session's `spark.tierbook.blockRows`. If positions
-    are known to run from 0 to a `last_position` within the first block, nothing needs to be carried.
+    A block spans `block_size` positions, by default the session's `spark.tierbook.blockRows`.
     """
 
     keys: tuple[str, ...]
     position: str
     block_size: int | None = None
-    last_position: int | None = None
+    spans_blocks: bool = True
 
     def _size(self, rows: DataFrame) -> int:
         return self.block_size or int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
@@ -41,8 +40,13 @@ class RowOrder:
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BLOCK, F.expr(f"floor({self.position} / {self._size(rows)})"))
 
-    def spans_blocks(self, rows: DataFrame) -> bool:
-        return self.last_position is None or self.last_position >= self._size(rows)
+    def fitted_to(self, rows: DataFrame) -> RowOrder:
+        """This order for `rows` or any part of them, carrying nothing if they all lie in the first block.
+
+        On a stored table, Parquet's statistics answer that without reading the rows.
+        """
+        beyond = rows.where(f"{self.position} < 0 OR {self.position} >= {self._size(rows)}")
+        return replace(self, spans_blocks=not beyond.isEmpty())
 
     @property
     def within_block(self) -> WindowSpec:
@@ -68,7 +72,7 @@ def fill_down(rows: DataFrame, order: RowOrder, columns: Sequence[str]) -> DataF
     """Replace each null in `columns` by the nearest value above it in its group."""
     blocks, so_far = order.in_blocks(rows), order.block_so_far
     filled = blocks.withColumns({name: F.last(name, True).over(so_far) for name in columns})
-    if order.spans_blocks(rows):
+    if order.spans_blocks:
         last_values = blocks.groupBy(*order.keys, _BLOCK).agg(
             *[F.max_by(name, F.when(F.isnotnull(name), F.col(order.position))).alias(name) for name in columns]
         )
@@ -84,7 +88,7 @@ def running_totals(rows: DataFrame, order: RowOrder, sums: Mapping[str, ColumnOr
     """Add each of `sums` as the total of its values up to and including the row; nulls add 0."""
     blocks, so_far = order.in_blocks(rows), order.block_so_far
     summed = blocks.withColumns({name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in sums.items()})
-    if order.spans_blocks(rows):
+    if order.spans_blocks:
         block_sums = blocks.groupBy(*order.keys, _BLOCK).agg(
             *[F.sum(value).alias(name) for name, value in sums.items()]
         )
@@ -109,7 +113,7 @@ def with_neighbours(
         .withColumn("_own", F.struct(*columns))
         .withColumns({name: F.lead("_own", offset).over(within) for name, offset in offsets.items()})
     )
-    if order.spans_blocks(rows):
+    if order.spans_blocks:
         reach = max(abs(offset) for offset in offsets.values())
         is_inside = all_of(F.lead(order.position, offset).over(within).isNotNull() for offset in (-reach, reach))
         linked = linked.withColumn(_BLOCK, F.when(is_inside, F.col(_BLOCK))).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.text import clean_text, is_blank, trimmed, without_leading_zeros
 from tierbook.operators.intervals import covers, flatten_ranges
-from tierbook.operators.joins import lookup, with_values
+from tierbook.operators.joins import lookup, salted_lookup, with_values
 
 # These sources name their own reps, or get them by hand.
 SOURCES_WITHOUT_TERRITORIES = ("report", "ledger", "project")
@@ -31,23 +31,18 @@ class TerritoryRule:
     ignore_leading_zeros: bool = False
 
 
-def _first_owner(lines: DataFrame, territories: DataFrame) -> DataFrame:
-    """Add the first territory with each line's `account`, whatever its dates."""
+def _first_owners(territories: DataFrame) -> DataFrame:
+    """The first territory of each `account`, whatever its dates."""
     territory = F.struct(
         "territory_id", F.col("source").alias("territory_source"), F.col("sales_rep").alias("territory_rep")
     )
-    owners = territories.groupBy("account").agg(F.min(territory).alias("first")).select("account", "first.*")
-    return lookup(lines, owners, "account")
+    return territories.groupBy("account").agg(F.min(territory).alias("first")).select("account", "first.*")
 
 
-def _owner_on_revenue_date(lines: DataFrame, territories: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the first territory with each line's `keys` that covers its revenue date.
-
-    Overlaps are settled among the territories beforehand, so the join gives at most one row per line.
-    """
+def _dated_owners(territories: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first territory of each `keys` on each day, as ranges that don't overlap and so multiply no line."""
     candidates = with_values(territories, *keys).withColumnRenamed("sales_rep", "territory_rep")
-    owners = flatten_ranges(candidates, keys, "territory_id", ["territory_rep"])
-    return lookup(lines, owners, keys, where=covers("rev_date")).drop("valid_from", "valid_until")
+    return flatten_ranges(candidates, keys, "territory_id", ["territory_rep"])
 
 
 def attribute_rep(records: DataFrame, territories: DataFrame, rule: TerritoryRule) -> DataFrame:
@@ -59,8 +54,11 @@ def attribute_rep(records: DataFrame, territories: DataFrame, rule: TerritoryRul
     if rule.ignore_leading_zeros:
         entered, printed = without_leading_zeros(entered), without_leading_zeros(printed)
     lines, candidates = records.withColumn("account", printed), candidates.withColumn("account", entered)
-    owned = _owner_on_revenue_date(lines, candidates, ["account"]) if rule.dated else _first_owner(lines, candidates)
-    return owned.withColumnRenamed("territory_rep", "sales_rep").drop("account", "territory_id", "territory_source")
+    if rule.dated:
+        owned = lookup(lines, _dated_owners(candidates, ["account"]), "account", where=covers("rev_date"))
+    else:
+        owned = lookup(lines, _first_owners(candidates), "account")
+    return owned.selectExpr(*records.columns, "territory_rep AS sales_rep")
 
 
 def effective_services(service_map: DataFrame) -> DataFrame:
@@ -75,12 +73,11 @@ def map_product_line(records: DataFrame, service_map: DataFrame) -> DataFrame:
 
 def with_dated_territory(lines: DataFrame, territories: DataFrame) -> DataFrame:
     """Add the `territory_id` and `territory_rep` that owned each stored line's customer on its revenue date."""
-    territories = territories.where(~F.col("source").isin(*SOURCES_WITHOUT_TERRITORIES))
-    return _owner_on_revenue_date(
-        lines.withColumn("account", without_leading_zeros(trimmed("customer_key"))),
-        territories.withColumn("account", without_leading_zeros(trimmed("field_value"))),
-        ["source", "account"],
-    ).drop("account")
+    keys = ["source", "account"]
+    candidates = territories.where(~F.col("source").isin(*SOURCES_WITHOUT_TERRITORIES))
+    owners = _dated_owners(candidates.withColumn("account", without_leading_zeros(trimmed("field_value"))), keys)
+    accounts = lines.withColumn("account", without_leading_zeros(trimmed("customer_key")))
+    return salted_lookup(accounts, owners, keys, where=covers("rev_date")).drop("account", "valid_from", "valid_until")
 
 
 def reattribution(lines: DataFrame, territories: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def reattribution(lines: DataFrame, territories: DataFrame) -> DataFrame:
 
 def owners_at_any_source(lines: DataFrame, territories: DataFrame) -> DataFrame:
     """For each line, the first territory of whichever source that names its customer."""
-    return _first_owner(
-        lines.withColumn("account", clean_text("customer")),
-        territories.withColumn("account", clean_text("field_value")),
-    ).select("line_id", "sales_rep", "territory_id", "territory_source", "territory_rep")
+    owners = _first_owners(territories.withColumn("account", clean_text("field_value")))
+    return salted_lookup(lines.withColumn("account", clean_text("customer")), owners, ["account"]).select(
+        "line_id", "sales_rep", "territory_id", "territory_source", "territory_rep"
+    )

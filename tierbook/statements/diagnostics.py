@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierbook.functions.cells import parse_date, parse_money
 from tierbook.functions.money import as_total
 from tierbook.functions.text import clean_text, trimmed
-from tierbook.operators.joins import lookup, with_values
+from tierbook.operators.joins import salted_lookup, with_values
 from tierbook.operators.ordered import RowOrder, number_rows, running_totals, with_neighbours
 from tierbook.operators.staging import materialize
 from tierbook.statements.batch import LINE_KEY, StatementBatch
@@ -86,7 +86,7 @@ def column_profiles(uploads: DataFrame, rows: DataFrame, layouts: Sequence[Layou
     headers = read_headers(uploads, rows, layouts).select("upload_id", "layout", "header_row", columns.alias("columns"))
     below_header = F.col("row_no") > F.col("header_row")
     cells = (
-        lookup(rows, materialize(headers, "headers"), "upload_id", "inner", where=below_header)
+        salted_lookup(rows, materialize(headers, "headers"), ["upload_id"], "inner", where=below_header)
         .select("layout", "upload_id", "cells", F.inline("columns"))
         .withColumn("cell", F.try_element_at("cells", F.col("place").cast("int")))
         .withColumn("cell", clean_text("cell"))
@@ -159,7 +159,8 @@ def changes_between_versions(batch: StatementBatch) -> DataFrame:
     # A line counts in up to two comparisons: with the version before its own, and with the one after.
     comparisons = F.expr("stack(2, upload_id, previous, true, next, upload_id, false)")
     content = ("customer_key", "rev_date", "sales_amount", "revenue_amount")
-    compared = lookup(lines, linked.dropna(how="all", subset=["previous", "next"]), "upload_id", "inner").select(
+    resent = materialize(linked.dropna(how="all", subset=["previous", "next"]), "resent-statements")
+    compared = salted_lookup(lines, resent, ["upload_id"], "inner").select(
         *content, comparisons.alias("upload_id", "previous_id", "is_after")
     )
     return (

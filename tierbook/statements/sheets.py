@@ -6,12 +6,12 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.periods import month_number, month_start, period
 from tierbook.functions.text import WHITE_SPACE, clean_text_sql, trimmed
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import salted_lookup
 from tierbook.operators.ordered import RowOrder
 from tierbook.operators.staging import materialize
 from tierbook.sources.inputs import Inputs
@@ -95,8 +95,9 @@ def _align_cells(rows: DataFrame, uploads: DataFrame, width: int) -> DataFrame:
     """The data rows of `uploads`, with the raw cell of their layout's n-th column in `cell_<n>`."""
     headers = uploads.select(*_UPLOAD_COLUMNS, "header_row", "positions", "telling_cells")
     line = "concat_ws(' ', if(telling_cells IS NULL, cells, slice(cells, 1, telling_cells)))"
+    below_header = F.expr("header_row IS NULL OR row_no > header_row")
     return (
-        lookup(rows, headers, "upload_id", "inner", where=F.expr("header_row IS NULL OR row_no > header_row"))
+        salted_lookup(rows, headers, ["upload_id"], "inner", where=below_header)
         .withColumn("first_cell", F.expr(clean_text_sql("get(cells, 0)")))
         .selectExpr(
             "*",
@@ -119,13 +120,8 @@ class Sheets:
         rows = inputs["statement_rows"]
         self.uploads = materialize(read_headers(inputs["uploads"], rows, layouts), "headers")
         self._aligned = _align_cells(rows, self.complete_uploads, max(len(each.columns) for each in layouts))
-        self._last_rows: dict[str, int] = {}
         if not read_once:
-            lengths = Observation()
-            last_rows = [F.expr(f"max(if(layout = '{each.name}', row_no, 0)) AS {each.name}") for each in layouts]
-            folders = ["layout"] if len(layouts) > 1 else []
-            self._aligned = materialize(self._aligned.observe(lengths, *last_rows), "sheet-rows", folders)
-            self._last_rows = lengths.get
+            self._aligned = materialize(self._aligned, "sheet-rows", ["layout"] if len(layouts) > 1 else [])
 
     @property
     def complete_uploads(self) -> DataFrame:
@@ -136,8 +132,8 @@ class Sheets:
         return self.uploads.withColumn("column_name", F.explode("missing"))
 
     def order(self, layout: Layout) -> RowOrder:
-        """The order of the rows within each upload of a layout."""
-        return RowOrder(("upload_id",), "row_no", last_position=self._last_rows.get(layout.name))
+        """The order of the rows within each upload of a layout, after a look at whether any sheet is long."""
+        return RowOrder(("upload_id",), "row_no").fitted_to(self._aligned.where(f"layout = '{layout.name}'"))
 
     def data_rows(self, layout: Layout) -> DataFrame:
         """The rows below the header in the layout's complete uploads, with trimmed cells and blanks as null.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierbook.operators.staging import scratch_folder
+from tierbook.session import changed_settings
 from tierbook.sources.folders import hadoop_path, list_names
 from tierbook.sources.inputs import SCHEMAS, Inputs
 from tierbook.sources.tables import Table
@@ -17,6 +18,8 @@ from tierbook.sources.warehouse import Warehouse
 
 BATCHES_BETWEEN_FOLDS = 32
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def fold_now_and_then(batch_id: int, *tables: Table) -> None:
     """Keep the number of changes that a read of `tables` has to apply from growing with the stream's age."""
@@ -69,9 +72,15 @@ class StreamingJob(ABC):
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         for deliveries in ([0, 1], [2]):
             files = sum(self._deliver(folder, number) for number in deliveries)
-            self.start(f"{folder}/inbox", math.ceil(files / len(deliveries))).awaitTermination()
+            with changed_settings(self.spark, {_PARTITIONS: str(self._partitions_for(files))}):
+                query = self.start(f"{folder}/inbox", math.ceil(files / len(deliveries)))
+            query.awaitTermination()
         return self.result()
 
+    def _partitions_for(self, files: int) -> int:
+        """The session's shuffle partitions, but no more than a small table needs: each is a state store."""
+        return min(int(self.spark.conf.get(_PARTITIONS)), max(files, self.spark.sparkContext.defaultParallelism))
+
     def _deliver(self, folder: str, number: int) -> int:
         """Move one delivery into the inbox and return its number of files."""
         waiting = f"{folder}/waiting/delivery={number}"
