@@ -1,14 +1,15 @@
-"""Every query with an exact result gives the rows of its plain SQL, by a plan that can scale."""
+"""Every query with an exact result gives the rows of its plain SQL, by plans that can scale."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.ordered import BLOCK_ROWS_SETTING
 from tierbook.plans.catalog import QUERIES, QUERIES_WITH_SQL
-from tierbook.session import changed_settings
 
 # What a large cluster would do: sheets span blocks, nothing is broadcast, and sorts span several ranges.
 AS_IF_LARGE = {
@@ -23,22 +24,42 @@ AS_IF_LARGE = {
 UNSCALABLE = re.compile(r"CartesianProduct|Broadcast|EvalPython|Sort \[[^\n]*\n[^\n]*Exchange SinglePartition")
 
 
-@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
-
-
-@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_awkward_tables_as_if_large(spark, awkward_dir, monkeypatch, name):
-    written, writer = [], ClassicDataFrame.write
+@pytest.fixture(scope="module")
+def written_frames():
+    """The DataFrames that each session writes, so that the plans of intermediate results are checked too."""
+    written, writer = defaultdict(list), DataFrame.write
 
     def recording_writer(rows):
-        written.append(physical_plan(rows))
+        written[rows.sparkSession].append(rows)
         return writer.fget(rows)
 
-    monkeypatch.setattr(ClassicDataFrame, "write", property(recording_writer))
-    with changed_settings(spark, AS_IF_LARGE):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, name)
-    for plan in [*written, physical_plan(result)]:
-        assert not UNSCALABLE.search(plan), plan
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording_writer))
+        yield written
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, written_frames):
+    """Run the selected cases a few at a time, each in a session of its own: small jobs leave most cores idle."""
+
+    def compare(name, tables):
+        folder, settings = (sample_dir, {}) if tables == "sample" else (awkward_dir, AS_IF_LARGE)
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folder)
+        assert_matches_sql(result, folder, name)
+        frames = [result, *written_frames.pop(session, [])]
+        if settings:
+            assert [plan for plan in map(physical_plan, frames) if UNSCALABLE.search(plan)] == []
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
