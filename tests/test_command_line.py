@@ -21,3 +21,8 @@ def test_a_result_is_saved_and_the_tables_go_to_the_warehouse(spark, sample_dir,
 def test_a_warehouse_is_refused_where_nothing_is_stored(sample_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "sales_cube", sample_dir, "--warehouse", str(tmp_path)])
+
+
+def test_a_mistyped_warehouse_does_not_fall_back_to_the_inputs(spark, sample_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["run", "sales_cube", sample_dir, "--read-from", str(tmp_path / "elsewhere")])

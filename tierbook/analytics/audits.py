@@ -73,7 +73,7 @@ def returned_sales(lines: DataFrame) -> DataFrame:
     returned_items = lines.where(is_return).select(*item).distinct()
     sale = F.struct("line_id", "rev_date", "sales_rep", "comm_period")
     latest_sales = (
-        lookup(with_values(lines, "rev_date").where(is_sale | is_return), returned_items, item, "left_semi")
+        salted_lookup(with_values(lines, "rev_date").where(is_sale | is_return), returned_items, item, "left_semi")
         .withColumn("amount", F.explode(F.array(F.abs("sales_amount"), F.lit(None))))
         .groupBy(*day)
         .agg(F.max(F.when(is_sale, sale)).alias("sale"), F.bool_or(is_return).alias("has_return"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierbook.operators.joins import with_values
 from tierbook.operators.ordered import number_rows
+from tierbook.sources.folders import exists
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
 
@@ -37,6 +38,8 @@ class CurrentInputs(Inputs):
     """
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
+        if not exists(inputs.spark, warehouse.folder):
+            raise FileNotFoundError(f"There is no warehouse at {warehouse.folder}")
         super().__init__(inputs.spark, inputs)
         self._warehouse = warehouse
 

@@ -31,16 +31,20 @@ class IngestJob:
     All its state is in the warehouse. The `journal` notes each stage of an upload after that stage has
     finished, and every stage can be repeated, so a new job finishes whatever a failed one left.
 
+    Overwrites need confirming where the input `master_lines` has lines. Callers that run many small jobs can
+    pass its `month_totals` as `stored_months`, so that the table isn't scanned for each.
+
     Attributes:
         book: The master and fact tables.
         journal: Each upload's status, stage and the number of the run that first got it.
         quarantine: The refused uploads, with the findings against them.
     """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, stored_months: DataFrame | None = None):
         self._spark = inputs.spark
         self._inputs = inputs
         self._warehouse = warehouse
+        self._stored_months = inputs["master_lines"] if stored_months is None else stored_months
         self._rates = effective_rates(inputs["rep_rates"])
         self.book = SalesBook(warehouse, inputs["master_lines"])
         self.journal = warehouse.table(
@@ -72,15 +76,18 @@ class IngestJob:
         settled = journal.where(F.col("stage") != REFUSED) if retry_refused else journal
         statements = self._inputs["uploads"].where(F.col("layout").isin(list(FORMATS)))
         pending = statements.join(settled, "upload_id", "left_anti")
-        if pending.isEmpty():
+        lowest, highest = pending.agg(F.min("upload_id"), F.max("upload_id")).first()
+        if lowest is None:
             logger.info("No new statements")
             self.book.open()
             return
+        # The range of ids lets Parquet skip the rows and edits of uploads that were settled long ago.
+        may_be_pending = F.col("upload_id").between(lowest, highest)
+        their_rows = {name: self._inputs[name].where(may_be_pending) for name in ("statement_rows", "row_edits")}
+        batch = self._inputs.using(uploads=pending, master_lines=self._stored_months, **their_rows)
         with scratch_scope(self._spark):
             _, validation = concurrently(
-                self._spark,
-                self.book.open,
-                lambda: validate_statements(self._inputs.using(uploads=pending), detailed=True),
+                self._spark, self.book.open, lambda: validate_statements(batch, detailed=True)
             )
             concurrently(
                 self._spark,

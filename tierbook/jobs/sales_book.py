@@ -133,7 +133,8 @@ class SalesBook:
 
     def _log(self, slots: DataFrame) -> None:
         """Record what is about to change. A repeated save keeps the entries of its first attempt."""
-        stored = self.master.read().groupBy(*SLOT).agg(F.count("*").alias("lines_removed"))
+        recent = self.master.read().where(F.col("rev_year") >= slots.agg(F.min("rev_year")).first()[0])
+        stored = recent.groupBy(*SLOT).agg(F.count("*").alias("lines_removed"))
         unlogged = slots.join(self.save_log.read().select("upload_id").distinct(), "upload_id", "left_anti")
         self.save_log.replace(lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0}))
         if logger.isEnabledFor(logging.INFO):

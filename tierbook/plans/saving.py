@@ -27,11 +27,16 @@ _PRICES = ("tier1_amount", "tier2_diff")
 _FIRST_RUN_UNTIL = datetime.datetime(2026, 5, 1, tzinfo=datetime.timezone.utc)
 
 
-def ingest_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole upload job and return every resulting fact, priced and with its tier-2 date."""
+def ingest_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retry_refused: bool = False
+) -> DataFrame:
+    """Run the whole upload job and return every resulting fact, priced and with its tier-2 date.
+
+    Uploads that an earlier run has saved or refused are skipped; `retry_refused` judges the latter again.
+    """
     inputs = Inputs(spark, data_dir)
     job = IngestJob(inputs, Warehouse(spark, output_dir))
-    job.run()
+    job.run(retry_refused=retry_refused)
     return with_tier2_period(job.book.facts.read(), inputs["tier_thresholds"]).select(
         *_ORIGIN, "source", "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS, *_PRICES, "tier2_period"
     )

@@ -41,6 +41,12 @@ def reps_without_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     return lookup(named, rates.select("sales_rep").distinct(), "sales_rep", "left_anti")
 
 
+def month_totals(lines: DataFrame) -> DataFrame:
+    """One line per office, source and revenue month, which is all that validation needs of the stored lines."""
+    first_day = F.trunc("rev_date", "month").alias("rev_date")
+    return lines.groupBy("office_id", "source", first_day).agg(total("sales_amount").alias("sales_amount"))
+
+
 def overwritten_months(lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """The revenue months of each upload in which its office and source already have `stored_lines`."""
     stored = (
