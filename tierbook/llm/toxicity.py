@@ -15,22 +15,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.llm.columns import whole_text, words_of
+from tierbook.llm.columns import let, whole_text, words_of
 from tierbook.llm.training import SampleBounds, training_sample
 
 _UPDATES = 24_000
 _MAX_EPOCHS = 30
-_LEARNING_RATE = 0.2
-_WEIGHT_PENALTY = 0.001
+_LEARNING_RATE = 0.3
+_WEIGHT_PENALTY = 0.0003
 _FACTOR_PENALTY = 0.01
 
 # Before seeing the labels, about one term in this many is expected to bear on them.
-_PRIOR_ODDS = 300
+_PRIOR_ODDS = 1000
+
+# The value with which a term enters once it is certain to bear on them.
+_FULL_RELEVANCE = 4.0
+
+_STEM_CHARS = 5
 
 
 def hashed_terms(text: Column) -> Column:
-    """The distinct 32-bit hashes of a text's lower-cased runs of letters and digits."""
-    return F.array_distinct(F.transform(words_of(F.lower(text), r"[\p{L}\p{M}\p{N}]+"), lambda term: F.hash(term)))
+    """The distinct 32-bit hashes of a text's lower-cased words and of their stems, which inflected forms share."""
+
+    def terms(words: Column) -> Column:
+        stems = F.transform(words, lambda word: F.hash(F.substring(word, 1, _STEM_CHARS)))
+        return F.array_union(F.transform(words, lambda word: F.hash(word)), stems)
+
+    return let(F.array_distinct(words_of(F.lower(text), r"[\p{L}\p{M}\p{N}]+")), terms)
 
 
 def _logistic(value: np.ndarray | float) -> np.ndarray | float:
@@ -38,12 +48,12 @@ def _logistic(value: np.ndarray | float) -> np.ndarray | float:
 
 
 def _relevance(in_toxic: np.ndarray, in_all: np.ndarray, toxic_share: float) -> np.ndarray:
-    """How probable it is, by a likelihood ratio, that each term's share of toxic texts departs from the usual."""
+    """In proportion to how probable it is that each term's share of toxic texts departs from the usual."""
     evidence = sum(
         count * np.log(np.maximum(count, 1) / (in_all * share))
         for count, share in ((in_toxic, toxic_share), (in_all - in_toxic, 1 - toxic_share))
     )
-    return _logistic(evidence - np.log(_PRIOR_ODDS))
+    return _FULL_RELEVANCE * _logistic(evidence - np.log(_PRIOR_ODDS))
 
 
 @dataclass
@@ -74,9 +84,9 @@ class ToxicityModel:
 
         inputs = [model._inputs(example) for example in examples]
         draws = min(_UPDATES, _MAX_EPOCHS * len(examples)) // 2
-        turns = np.column_stack([np.resize(random.permutation(np.flatnonzero(side)), draws) for side in (toxic, ~toxic)])
+        sides = [np.resize(random.permutation(np.flatnonzero(side)), draws) for side in (toxic, ~toxic)]
         squares, bias_squares = np.ones_like(start), 1.0
-        for number in turns.ravel():
+        for number in np.column_stack(sides).ravel():
             rows, values = inputs[number]
             margin, slopes = model._margin(rows, values)
             error = _logistic(margin) - toxic[number]

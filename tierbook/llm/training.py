@@ -42,7 +42,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, features: Column, bounds
     """The `label` and `features` of a sample of the documents that `labels`, rows of `doc_id` and `label`, name.
 
     Sample and order follow from hashes, not from partitioning. Null ids and labels, and labels of no document, are
-    left out. A repeated label counts once, and a document with two labels is an example of each.
+    left out. Repeated labels and copies of a text count once; a text with two labels is an example of each.
     """
     usable = with_values(labels.select("doc_id", "label"), "doc_id", "label").distinct()
     present = materialize(lookup(usable, docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
@@ -52,7 +52,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, features: Column, bounds
         .where(F.col("n_bytes") <= bounds.max_bytes // 16)
         .select("priority", F.xxhash64("text").alias("text_hash"), "n_bytes", "label", features.alias("features"))
     )
-    examples = materialize(examples.distinct(), "examples")
+    one_of_each = F.min("priority").alias("priority"), *[F.first(name).alias(name) for name in ("n_bytes", "features")]
+    examples = materialize(examples.groupBy("text_hash", "label").agg(*one_of_each), "examples")
 
     cutoff, total = 1.0, 0
     sizes = examples.select("priority", "n_bytes").orderBy("priority").take(bounds.max_rows + 1)
