@@ -66,8 +66,9 @@ def test_without_examples_nothing_is_toxic_and_no_language_is_known(spark):
 
 def test_close_languages_are_told_apart_within_their_family(spark):
     rows = [(doc_id, spoken(language, doc_id), language) for doc_id, language in enumerate([*SYLLABLES] * 20)]
-    model = train_languages(documents(spark, [*rows, rows[0], (500, None, "fi"), (501, "text", None), (None, "x", "et")]))
-    assert {family.name: family.machines.shape[1] for family in model.families} == {"germanic": 3, "romance": 0, "xx": 0}
+    rows += [rows[0], (500, None, "fi"), (501, "text", None), (None, "x", "et")]
+    model = train_languages(documents(spark, rows))
+    assert {each.name: each.machines.shape[1] for each in model.families} == {"germanic": 3, "romance": 0, "xx": 0}
     tried = [(spoken(language, seed), language) for language in SYLLABLES for seed in range(900, 905)]
     tried += [(None, "und"), ("", "und"), ("12 -- 😀\u0301", "und"), ("1 " * 600_000 + spoken("sv", 1).upper(), "sv")]
     found = identify_languages(documents(spark, [(i, text, "wrong") for i, (text, _) in enumerate(tried)] * 2), model)

@@ -45,6 +45,7 @@ def test_sources_come_within_half_a_document_of_their_targets_and_reruns_agree(s
 
 def test_repeated_rows_long_texts_and_unweighted_sources(spark):
     rows = [(1, "w " * 200_000, "en", "a")] * 2 + [(2, "w " * 400_000, "en", "unlisted")]
-    weights = frame(spark, "source string, weight double", [("a", 1.0), ("a", 1.0), ("absent", 5.0), ("unlisted", None)])
+    listed = [("a", 1.0), ("a", 1.0), ("absent", 5.0), ("unlisted", None)]
+    weights = frame(spark, "source string, weight double", listed)
     assert_same_rows(Mix(weights).allot(documents(spark, rows)).select("doc_id", "copies"), [(1, 2), (1, 2), (2, 0)])
     assert Mix(weights).allot(documents(spark, [])).collect() == []

@@ -60,7 +60,8 @@ def test_groups_equal_a_comparison_of_all_pairs_and_one_row_of_each_stays(spark)
         return min((row[0] for row, own in zip(rows, prints) if own in group and row[0] is not None), default=None)
 
     docs = documents(spark, rows)
-    assert_same_rows(near_duplicate_groups(docs), [(row[0], own, least_id(groups[own])) for row, own in zip(rows, prints)])
+    expected = [(row[0], own, least_id(groups[own])) for row, own in zip(rows, prints)]
+    assert_same_rows(near_duplicate_groups(docs), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(least_id(group),) for group in set(groups.values())])

@@ -53,7 +53,8 @@ def test_dictionary_and_parse_combine_into_the_suffix_order(parts, depth, trigge
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 3000])
 def test_removal_equals_counting_every_string(spark, shard_bytes):
     generator, passage = random.Random(1), prose(0, 200)
-    texts = [*ODD_TEXTS, "a" * 400, "b" * 401, "é😀" * 5000, f"<{passage[:399]}>", f"[{prose(1, 90)[:400]}]", prose(1, 90)]
+    texts = [*ODD_TEXTS, "a" * 400, "b" * 401, "é😀" * 5000]
+    texts += [f"<{passage[:399]}>", f"[{prose(1, 90)[:400]}]", prose(1, 90)]
     texts += [f"{prose(2, 100)} and again {prose(2, 100)}", prose(3, 40), prose(3, 40), prose(4, 50_000) + passage]
     texts += [prose(4, 50_000)[(1 << 18) - 200 :][:420]]
     for seed in range(10, 70):

@@ -168,7 +168,7 @@ class LanguageModel:
 def train_languages(
     docs: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, bounds: SampleBounds = SampleBounds()
 ) -> LanguageModel:
-    """Fit the machines to the `text` and `lang` of a sample of `docs`. Rows without id, `lang` or letter don't count."""
+    """Fit the machines to `text` and `lang` in a sample of `docs`. Rows without id, `lang` or letter don't count."""
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = training_sample(docs, labels, whole_text(), bounds)
     profiles: dict[str, list[Profile]] = {}

@@ -53,7 +53,7 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _body(lines: Column, separator: str = "") -> Column:
-    """Canonical lines joined without the reservation of rights, which belongs to the copyright line, unless it is all."""
+    """Canonical lines joined. A reservation of rights goes with the copyright line, unless there is nothing else."""
     body = F.array_join(F.array_remove(lines, _RESERVATION), separator)
     return let(body, lambda rest: F.when(rest == "", F.array_join(lines, separator)).otherwise(rest))
 
@@ -79,7 +79,7 @@ def _passages(lines: Column) -> Column:
 
 
 def license_digests(catalogue: DataFrame) -> DataFrame:
-    """The `digest`, `license_id` and `terms` of each `text` in a catalogue. Entries without id or letters are ignored."""
+    """The `digest`, `license_id` and `terms` of each `text` in a catalogue, unless it lacks an id or letters."""
     canonical = let(_canonical_lines(whole_text()), _body).alias("canonical")
     usable = catalogue.select("license_id", "terms", canonical).where("license_id IS NOT NULL AND canonical != ''")
     digests = usable.select(_digest(F.col("canonical")).alias("digest"), "license_id", "terms").distinct()

@@ -99,7 +99,7 @@ class LineIndex:
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
         """Merge from the newest run to the oldest, so that only the smaller side of a merge is ever shuffled.
 
-        Grouping their union would be wrong: Spark 4.1 drops its shuffle because of the buckets, then scans without them.
+        Grouping their union would be wrong: Spark 4.1 drops its shuffle for the buckets, then scans without them.
         """
         merged = self._read(runs[-1])
         for run in reversed(runs[:-1]):

@@ -106,13 +106,14 @@ def _repeats(pieces: DataFrame, length: int, slack: int, shard_bytes: int) -> It
 
 @F.arrow_udf(from_arrow_type(_REMAINDER))
 def _without_spans(texts: pa.Array, covers: pa.Array) -> pa.Array:
-    def remainder(text: bytes, cover: list[list[int]]) -> tuple:
+    def remainder(text: bytes | None, cover: list[list[int]] | None) -> tuple:
+        if cover is None:
+            return [], None
         spans = merge_spans(map(tuple, cover))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         return spans, b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
-    rows = (remainder(text.as_py(), cover.as_py()) if cover.is_valid else ([], None) for text, cover in zip(texts, covers))
-    return pa.array(rows, _REMAINDER)
+    return pa.array([remainder(text.as_py(), cover.as_py()) for text, cover in zip(texts, covers)], _REMAINDER)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -132,9 +133,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
         span = F.array(F.col("piece.offset") + F.col("start"), F.col("piece.offset") + F.col("stop"))
         covers = repeats.groupBy(F.col("piece.row_key").alias("row_key")).agg(F.collect_set(span).alias("cover"))
         covers = materialize(covers, "repeated-spans")
+    # Only the texts that lose something make the trip to Python.
     remainder = _without_spans(F.when(F.isnotnull("cover"), F.col("bytes")), "cover")
     return (
         lookup(texts, covers, "row_key")
         .select("row_key.doc_id", "bytes", F.inline(F.array(remainder)))
-        .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", F.nvl("kept", "bytes").alias("kept"))
+        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "coalesce(kept, bytes) AS kept")
     )
