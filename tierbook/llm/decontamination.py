@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tierbook.llm.columns import ascii_lower, let, packed, row_key, whole_text, word_window, words_of
+from tierbook.llm.shipping import ship_library
 from tierbook.llm.spans import merge_spans
 from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.staging import materialize
@@ -124,6 +125,7 @@ def _scanned(rows: DataFrame, matcher: Broadcast) -> DataFrame:
 
 def _findings(docs: DataFrame, windows: DataFrame, percent: float, max_automaton_bytes: int) -> DataFrame:
     """One automaton needs one scan and no shuffle. A benchmark too large for one takes a further scan per part."""
+    ship_library(docs.sparkSession)
     rows = packed(docs, row_key(), F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS))).alias("earlier"))
     *further, last = _parts(windows, max_automaton_bytes)
     partial = []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tierbook.llm.columns import whole_text
+from tierbook.llm.shipping import ship_library
 from tierbook.llm.training import SampleBounds, training_sample
 
 UNDETERMINED = "und"
@@ -185,6 +186,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is `und` with score 0, and so is every text if the model has learned no language.
     A full tie goes to the first label in order.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(from_arrow_type(_PREDICTION))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.llm.columns import packed, row_key, whole_text
+from tierbook.llm.shipping import ship_library
 from tierbook.llm.trie_join import near_links
 from tierbook.operators.graphs import connected_components
 from tierbook.operators.joins import lookup
@@ -52,6 +53,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     Equal fingerprints are joined and linked only once, so any number of exact copies is a single node.
     """
+    ship_library(docs.sparkSession)
     prints = docs.select(row_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("row_key").alias("first")), "distinct-fingerprints")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tierbook.llm.columns import row_key, whole_text
 from tierbook.llm.prefix_free import Parsing
 from tierbook.llm.segments import cut_segments
+from tierbook.llm.shipping import ship_library
 from tierbook.llm.spans import merge_spans
 from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.staging import materialize
@@ -104,7 +105,6 @@ def _repeats(pieces: DataFrame, length: int, slack: int, shard_bytes: int) -> It
         yield from _repeats(rivals.where(is_crowded), length, slack // _SLACK_DIVISOR, shard_bytes)
 
 
-@F.arrow_udf(from_arrow_type(_REMAINDER))
 def _without_spans(texts: pa.Array, covers: pa.Array) -> pa.Array:
     def remainder(text: bytes | None, cover: list[list[int]] | None) -> tuple:
         if cover is None:
@@ -126,6 +126,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    ship_library(docs.sparkSession)
     texts = docs.select(row_key(), whole_text().cast("binary").alias("bytes"))
     pieces = texts.select(F.struct("row_key", F.lit(0).cast("long").alias("offset")).alias("piece"), "bytes")
     with changed_settings(docs.sparkSession, _FREE_SHUFFLES):
@@ -134,7 +135,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
         covers = repeats.groupBy(F.col("piece.row_key").alias("row_key")).agg(F.collect_set(span).alias("cover"))
         covers = materialize(covers, "repeated-spans")
     # Only the texts that lose something make the trip to Python.
-    remainder = _without_spans(F.when(F.isnotnull("cover"), F.col("bytes")), "cover")
+    cut_text = F.when(F.isnotnull("cover"), F.col("bytes"))
+    remainder = F.arrow_udf(_without_spans, from_arrow_type(_REMAINDER))(cut_text, "cover")
     return (
         lookup(texts, covers, "row_key")
         .select("row_key.doc_id", "bytes", F.inline(F.array(remainder)))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.llm.columns import let, whole_text, words_of
+from tierbook.llm.shipping import ship_library
 from tierbook.llm.training import SampleBounds, training_sample
 
 _UPDATES = 24_000
@@ -136,6 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the score of a text without known terms. The model's size is bounded by its sample's.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierbook.llm.shipping import ship_library
 from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.staging import materialize
 
@@ -148,6 +149,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, task_fingerprints: in
     """Edges `(a, b)` that connect the stored, distinct values of `fingerprint` just as all links would."""
     if not 0 <= max_distance < _BITS or task_fingerprints < 2:
         raise ValueError("max_distance must be from 0 to 63, and task_fingerprints at least 2")
+    ship_library(fingerprints.sparkSession)
     depth = _BITS // (max_distance + 1)
     rotations = [
         F.shiftleft("fingerprint", trie * depth).bitwiseOR(F.shiftrightunsigned("fingerprint", -trie * depth % _BITS))
