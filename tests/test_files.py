@@ -115,19 +115,23 @@ def pdf(*pages):
 def test_text_operators_and_fonts():
     page = r"""q 2 0 0 2 0 0 cm BT /F1 5 Tf 10 300 Td [(Cl\355) 20 (nica) -300 (\(A\))] TJ (.) Tj ET Q
         BT /F2 10 Tf 12 TL 1 0 0 1 50 500 Tm T* <000100020003> Tj ET"""
-    assert list(pdf_text.read_text(pdf(page))) == [(0, 20, 600, 10, "Clínica (A)."), (0, 50, 488, 10, "Łab")]
+    pieces = [(round(start, 1), *rest) for _, start, _, *rest in pdf_text.read_text(pdf(page))]
+    line = [(20, "Clí"), (37.8, "nica"), (64.8, "(A)"), (82.8, ".")]
+    assert pieces == [*[(start, 600, 10, text) for start, text in line], (50, 488, 10, "Łab")]
 
 
-def test_a_table_is_rebuilt_across_pages_and_files(spark):
-    def page(*pieces):
-        return " ".join(f"BT /F1 10 Tf {x} {y} Td ({text}) Tj ET" for x, y, text in pieces)
+def printed(*pieces):
+    return " ".join(f"BT /F1 10 Tf {x} {y} Td ({text}) Tj ET" for x, y, text in pieces)
 
+
+def test_a_table_is_rebuilt_across_pages(spark):
     # Pieces come in no order, amounts are right-aligned, baselines wobble, and one name is set word by word.
-    first = page((322, 680.4, "9.00"), (20, 680, "Clinic"), (56, 680, "A"), (150, 679.7, "K-1"), (150, 700, "Banner"))
-    second = page((20, 700, "MN 55101"), (20, 680, "Lab"), (150, 680, "K-2"), (311, 680, "120.00"))
-    third = page((20, 700, "Total"), (295, 700, "10,129.00"))
-    files = [(1, 1, pdf(third)), (1, 0, pdf(first, second)), (2, 0, pdf(first)[:200]), (3, 0, None), (4, 0, pdf(""))]
-    decoded = decode_pdf_tables(frame(spark, "upload_id bigint, part int, content binary", files), column_count=3)
+    first = printed((322, 680.4, "9.00"), (20, 680, "Clinic"), (62, 680, "A"), (150, 679.7, "K-1"))
+    first += " " + printed((150, 700, "Banner"))
+    second = printed((20, 700, "MN 55101"), (20, 680, "Lab"), (150, 680, "K-2"), (311, 680, "120.00"))
+    third = printed((60, 700, "Total"), (335, 700, "10,129.00"))
+    files = [(1, pdf(first, second, third)), (2, pdf(first)[:200]), (3, None), (4, pdf(""))]
+    decoded = decode_pdf_tables(frame(spark, "upload_id bigint, content binary", files), "upload_id", min_columns=3)
     expected = [
         [None, "Banner", None],
         ["Clinic A", "K-1", "9.00"],
@@ -137,3 +141,29 @@ def test_a_table_is_rebuilt_across_pages_and_files(spark):
     ]
     assert_same_rows(decoded.rows, [(1, row_no, cells) for row_no, cells in enumerate(expected)])
     assert_same_rows(decoded.unreadable.select("upload_id"), [(2,), (3,), (4,)])
+
+
+def test_every_printed_line_gives_its_cells_or_is_listed_as_unreadable(spark, tmp_path):
+    banner = "          A banner over three columns"
+    heading = "Name      Invoice  Item      Net  Rate    Comm"
+    record = "Clinic A  9001     K-1     12.00          1.80  paid late"
+    top, body = printed((20, 720, banner), (20, 700, heading)), printed((20, 680, record))
+    by_offsets = "BT /F1 10 Tf 20 680 Td [({})] TJ ET".format(record.replace(" ", ") -600 ("))
+    form = b"8 0 obj << /Subtype /Form /Matrix [1 0 0 1 0 -20] >> stream\n%s\nendstream endobj\n" % body.encode()
+    in_form = pdf(f"{top} 1 0 0 1 0 20 cm /Body Do").replace(b"trailer", form + b"trailer")
+    readable = [
+        pdf(f"{top} {body}"),
+        pdf(f"{top} {by_offsets}"),
+        in_form.replace(b"/Font 4 0 R", b"/Font 4 0 R /XObject << /Body 8 0 R >>"),
+        pdf(f"0 1 -1 0 800 0 cm {top} {body}").replace(b"/Type /Pages", b"/Type /Pages /Rotate 90"),
+        pdf(top, "", body),
+    ]
+    unreadable = [pdf(body.replace("paid late", "")), pdf(f"0 1 -1 0 800 0 cm {top}"), pdf(f"2 Tc {top}")]
+    files = [{"pdf_id": pdf_id, "content": content} for pdf_id, content in enumerate(readable + unreadable)]
+    rows = loading.extract_pdf_grids(spark, write_tables(tmp_path / "in", pdf_files=files), str(tmp_path / "out"))
+
+    grid = [[None, banner.strip(), *[None] * 4], heading.split()]
+    grid.append(["Clinic A", "9001", "K-1", "12.00", None, "1.80", "paid late"])
+    assert_same_rows(rows, [(pdf_id, *row) for pdf_id in range(len(readable)) for row in enumerate(grid)])
+    listed = Warehouse(spark, str(tmp_path / "out")).read("unreadable_pdfs")
+    assert_same_rows(listed.select("pdf_id", "page"), [(4, 2), (5, None), (6, None), (7, None)])

@@ -28,9 +28,9 @@ class Decoded:
     unreadable: DataFrame
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, pattern: str, *, recursive: bool = True) -> DataFrame:
     """The `path` and `content` of the files under a folder whose names match a pattern such as `*.xlsx`."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
     return reader.load(folder).select("path", "content")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierbook.functions.money import MONEY, RATE
 from tierbook.functions.periods import MONTH_COLUMNS
 
-_UPLOAD_DETAILS = """
+UPLOAD_DETAILS = """
     office_id bigint, layout string, source string, file_name string, period_year int, period_month string,
     rev_year int, rev_month string, confirmed boolean, uploaded_by bigint, uploaded_at timestamp"""
 
@@ -20,10 +20,14 @@ SCHEMAS = {
         quantity {MONEY}, sales_amount {MONEY}, stated_rate {RATE}, revenue_amount {MONEY},
         saved_at timestamp""",
     # Files waiting to be saved, and their sheets as raw text.
-    "uploads": f"upload_id bigint, {_UPLOAD_DETAILS}",
+    "uploads": f"upload_id bigint, {UPLOAD_DETAILS}",
     "statement_rows": "upload_id bigint, row_no bigint, cells array<string>",
     # Statements that are still xlsx bytes.
-    "workbook_files": f"workbook_id bigint, {_UPLOAD_DETAILS}, content binary",
+    "workbook_files": f"workbook_id bigint, {UPLOAD_DETAILS}, content binary",
+    # Paged statements that are still PDF bytes. They state their own revenue month.
+    "pdf_files": """
+        pdf_id bigint, office_id bigint, layout string, source string, file_name string, period_year int,
+        period_month string, confirmed boolean, uploaded_by bigint, uploaded_at timestamp, content binary""",
     # Manual changes to the cleaned lines of an upload; null leaves a field as it is.
     "row_edits": f"""
         edit_id bigint, upload_id bigint, row_no bigint, deleted boolean, sales_rep string,

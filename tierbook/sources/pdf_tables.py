@@ -1,73 +1,118 @@
 """Rebuilding the table of a printed report from where its text stands on the pages.
 
-Python only lists the pieces of text. Spark gathers them into lines page by page, learns each report's
-columns from its full lines, and sorts every piece into its cell.
+Python only lists the pieces of text. Spark gathers them into lines page by page, finds each page's headings, and
+sorts every phrase into the cell under its heading. No text is left out without being listed as unreadable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierbook.functions.text import is_blank
-from tierbook.operators.joins import lookup
-from tierbook.operators.ordered import number_rows
+from tierbook.operators.joins import lookup, union_all, with_values
+from tierbook.operators.staging import materialize
 from tierbook.sources import pdf_text
 from tierbook.sources.files import Decoded, decode_files
 
-_PAGE = ("upload_id", "part", "page")
+_PAGE = ("file", "page")
 
-# In font sizes: the assumed width of a character, the drop that starts a new line, and the widest gap
-# between the words of one cell.
-_CHARACTER_WIDTH = 0.55
+# In font sizes: the drop that starts a new line, the narrowest gap between two words, the widest gap within one
+# cell, and how far two edges may be apart and still be aligned.
 _LINE_DROP = 0.5
-_WORD_GAP = 0.8
+_WORD_GAP = 0.2
+_CELL_GAP = 0.9
+_ALIGNED = 0.3
 
 
 def _lines(pieces: DataFrame) -> DataFrame:
-    """One row per `line` of a page, with its `phrases` as `(start, stop, text)` from left to right."""
+    """One row per `line` of a page, with its `phrases` as `(start, stop, size, text)` from left to right."""
     downwards = Window.partitionBy(*_PAGE).orderBy(F.desc("y"))
-    rightwards = Window.partitionBy(*_PAGE, "line").orderBy("x")
-    size = F.col("size")
-    words = F.sort_array(F.collect_list(F.struct("x", "text")))
+    rightwards = Window.partitionBy(*_PAGE, "line").orderBy("start")
+    text = F.ltrim(F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], ""))
     return (
-        pieces.where(~is_blank("text"))
-        .withColumn("stop", F.col("x") + F.length("text") * size * _CHARACTER_WIDTH)
-        .withColumn("opens_line", F.lag("y").over(downwards) - F.col("y") > size * _LINE_DROP)
+        pieces.withColumn("opens_line", F.lag("y").over(downwards) - F.col("y") > F.col("size") * _LINE_DROP)
         .withColumn("line", F.count_if("opens_line").over(downwards))
-        .withColumn("opens_phrase", F.col("x") - F.lag("stop").over(rightwards) > size * _WORD_GAP)
-        .withColumn("phrase", F.count_if("opens_phrase").over(rightwards))
+        .withColumn("gap", (F.col("start") - F.lag("stop").over(rightwards)) / F.col("size"))
+        .withColumn("phrase", F.count_if(F.col("gap") > _CELL_GAP).over(rightwards))
+        .withColumn("text", F.concat(F.when(F.col("gap") >= _WORD_GAP, " ").otherwise(""), "text"))
         .groupBy(*_PAGE, "line", "phrase")
-        .agg(F.min("x").alias("start"), F.max("stop").alias("stop"), F.array_join(words["text"], " ").alias("text"))
+        .agg(F.min("start").alias("start"), *[F.max(name).alias(name) for name in ("stop", "size")], text.alias("text"))
         .groupBy(*_PAGE, "line")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "text"))).alias("phrases"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "size", "text"))).alias("phrases"))
     )
 
 
-def _column_borders(lines: DataFrame, column_count: int) -> DataFrame:
-    """Each report's `borders`, in the middle of the gaps between the columns of its full lines."""
-    borders = []
-    for column in range(1, column_count):
-        left, right = F.max(F.col("phrases")[column - 1]["stop"]), F.min(F.col("phrases")[column]["start"])
-        borders.append((F.least(left, right) + right) / 2)
-    full_lines = lines.where(F.size("phrases") == column_count)
-    return full_lines.groupBy("upload_id").agg(F.array(*borders).alias("borders"))
+def _pages(lines: DataFrame, min_columns: int) -> DataFrame:
+    """Each page's `headings`, and the number of `rows_before` it.
 
+    A report's headings are its first line with enough phrases. A page that doesn't repeat them has those of the first,
+    moved by the `shift` of its margin.
+    """
+    pages = lines.groupBy(*_PAGE).agg(
+        F.count("*").alias("rows"),
+        F.min(F.col("phrases")[0].start).alias("margin"),
+        F.min_by("phrases", F.when(F.size("phrases") >= min_columns, F.col("line"))).alias("headings"),
+    )
+    in_order = Window.partitionBy("file").orderBy("page")
+    own = F.when(F.isnotnull("headings"), F.struct("headings", "margin"))
+    first = F.first(own, True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    guide = F.when(F.col("headings.text") == F.col("first.headings.text"), own).otherwise(F.col("first"))
+    guided = pages.withColumn("first", first).withColumn("guide", guide)
+    return guided.select(
+        *_PAGE,
+        "guide.headings",
+        (F.col("margin") - F.col("guide.margin")).alias("shift"),
+        (F.sum("rows").over(in_order) - F.col("rows")).alias("rows_before"),
+    )
 
-def decode_pdf_tables(files: DataFrame, column_count: int) -> Decoded:
-    """Turn PDF reports `(upload_id, part, content)` into statement rows `(upload_id, row_no, cells)`.
 
-    A long report may come in several files, whose `part` numbers give their order. Each printed line
-    becomes a row of `column_count` cells, null where nothing is printed. In a report without any full line
-    the columns can't be told apart, and all text is in the first cell.
+def _column_of(phrase: Column) -> Column:
+    """The heading that a phrase is aligned with, left or right, or else the one that it lies beneath or follows.
+
+    What lies behind the last heading is a further column.
+    """
+    start, stop = phrase.start - F.col("shift"), phrase.stop - F.col("shift")
+    aligned = F.transform(
+        "headings", lambda each: F.least(F.abs(each.start - start), F.abs(each.stop - stop)) < each.size * _ALIGNED
+    )
+    passed = F.size(F.filter("headings", lambda each: each.stop <= start))
+    reached = F.size(F.filter("headings", lambda each: each.start < stop))
+    beneath = F.greatest(F.least(passed, reached - 1), F.lit(0))
+    unaligned = F.when(passed == F.size("headings"), passed).otherwise(beneath)
+    return F.coalesce(F.nullif(F.array_position(aligned, True), F.lit(0)) - 1, unaligned).cast("int")
+
+
+def decode_pdf_tables(files: DataFrame, identity: str, min_columns: int) -> Decoded:
+    """Turn the PDF `content` of reports with at least `min_columns` into rows `(identity, row_no, cells)`.
+
+    Each printed line becomes a row with a cell per heading, null where nothing is printed. `unreadable` lists the
+    files that can't be read or whose columns can't be found, and, with its `page`, each page without text.
     """
     pieces = decode_files(
-        files, ["upload_id", "part"], pdf_text.read_text, "page int, x double, y double, size double, text string"
+        files.select(F.col(identity).alias("file"), "content"),
+        ["file"],
+        pdf_text.read_text,
+        "page int, start double, stop double, y double, size double, text string",
     )
-    lines = number_rows(_lines(pieces.rows), ["upload_id"], ["part", "page", "line"])
-    column_of_phrase = "coalesce(array_size(filter(borders, border -> border <= phrase.start)), 0)"
-    cell = f"nullif(array_join(filter(phrases, phrase -> {column_of_phrase} = place).text, ' '), '')"
-    rows = lookup(lines, _column_borders(lines, column_count), "upload_id").selectExpr(
-        "upload_id", "position - 1 AS row_no", f"transform(sequence(0, {column_count - 1}), place -> {cell}) AS cells"
+    lines = materialize(_lines(with_values(pieces.rows, "text")), "printed-lines")
+    pages = materialize(_pages(lines, min_columns), "printed-pages")
+
+    def cell(place: Column) -> Column:
+        texts = F.filter(F.col("phrases.text"), lambda _, index: F.col("places")[index] == place)
+        return F.nullif(F.array_join(texts, " "), F.lit(""))
+
+    last_place = F.greatest(F.size("headings") - 1, F.array_max("places"))
+    rows = (
+        lookup(lines, with_values(pages, "headings"), _PAGE, "inner")
+        .withColumn("places", F.transform("phrases", _column_of))
+        .withColumns({"row_no": F.col("rows_before") + F.col("line"), "cells": F.sequence(F.lit(0), last_place)})
+        .select(F.col("file").alias(identity), "row_no", F.transform("cells", cell).alias("cells"))
     )
-    return Decoded(rows, pieces.unreadable)
+    no_table = pages.where(F.isnull("headings")).select("file").distinct()
+    no_text = pieces.rows.where(F.isnull("text")).select(*_PAGE)
+    unreadable = [
+        pieces.unreadable,
+        no_table.withColumn("reason", F.lit(f"no line with {min_columns} columns")),
+        no_text.withColumn("reason", F.lit("no text on the page; it may be a scanned image")),
+    ]
+    return Decoded(rows, union_all(unreadable).withColumnRenamed("file", identity))
