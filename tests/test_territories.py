@@ -6,11 +6,13 @@ import random
 import pytest
 
 from tests.helpers import assert_matches_sql, write_tables
+from tierbook.operators.joins import pair_up
 from tierbook.plans import upkeep
 
 
 @pytest.mark.parametrize("name", ["rep_successors", "territory_timeline", "territory_conflicts"])
-def test_a_national_account_that_many_reps_hand_over_on_the_same_days(spark, tmp_path, name):
+def test_a_national_account_that_many_reps_hand_over_on_the_same_days(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tierbook.operators.joins.PAIRS_PER_TASK", 20)
     draw = random.Random(13)
     territories = []
     for territory_id in range(400):
@@ -20,3 +22,29 @@ def test_a_national_account_that_many_reps_hand_over_on_the_same_days(spark, tmp
         territories.append((territory_id, 1, "direct", None, customer, f"Rep {rep}", datetime.date(year, 1, 1), until))
     folder = write_tables(tmp_path, territories=territories)
     assert_matches_sql(getattr(upkeep, name)(spark, folder), folder, name)
+
+
+def test_twice_the_reps_on_two_national_accounts_make_twice_the_pairs(spark, tmp_path, monkeypatch):
+    pairs = []
+
+    def counting_pair_up(*arguments):
+        joined = pair_up(*arguments)
+        pairs[-1] += joined.count()
+        return joined
+
+    monkeypatch.setattr("tierbook.portfolio.territories.pair_up", counting_pair_up)
+    terms = {"Old": (datetime.date(2020, 1, 1), datetime.date(2022, 12, 31)), "New": (datetime.date(2023, 1, 1), None)}
+    for reps in (100, 200):
+        rows = [(account, f"{age} {rep}", *terms[age]) for account in "AB" for age in terms for rep in range(reps)]
+        territories = [(territory_id, 1, "direct", None, *row) for territory_id, row in enumerate(rows)]
+        pairs.append(0)
+        found = upkeep.rep_successors(spark, write_tables(tmp_path / str(reps), territories=territories))
+        assert [row.successor for row in found.collect()] == ["New 0"] * reps
+    assert pairs == [200, 400]
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tierbook.operators.joins.PAIRS_PER_TASK", 1000)
+    left, right = (spark.range(201).selectExpr("id DIV 200 AS key", f"id AS {name}") for name in "ab")
+    tasks = pair_up(left, right, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 40_001 and len(tasks) > 3

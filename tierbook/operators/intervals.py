@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.functions import ColumnOrName, as_column
-from tierbook.operators.joins import lookup
+from tierbook.operators.joins import lookup, pair_up
 from tierbook.operators.staging import materialize
 
 _OPEN_END = 2**31 - 1
@@ -143,10 +143,11 @@ def overlapping_ranges(ranges: DataFrame, keys: Sequence[str], identity: str, ow
         .select(*node, F.col(owner).alias("later_owner"), F.struct(*ranges.columns).alias("later"))
     )
     rivals = starting.select(*node, "later_owner").distinct()
-    challenged = lookup(spanning, rivals, node, "inner", where=F.col("earlier_owner") != F.col("later_owner"))
+    challenged = pair_up(spanning, rivals, node).where(F.col("earlier_owner") != F.col("later_owner"))
 
     def start_order(side: str) -> Column:
         return F.struct(f"{side}.valid_from", f"{side}.{identity}")
 
     in_order = start_order("earlier") < start_order("later")
-    return lookup(challenged, starting, [*node, "later_owner"], "inner", where=in_order).select("earlier", "later")
+    pairs = pair_up(materialize(challenged, "challenged-ranges"), starting, [*node, "later_owner"])
+    return pairs.where(in_order).select("earlier", "later")

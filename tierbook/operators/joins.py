@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierbook.operators.staging import materialize
+
 # The search for hot keys returns at most 1 / HOT_KEY_SHARE of them.
 HOT_KEY_SHARE = 0.002
 
+# A key whose join gives more rows than this is spread over several tasks.
+PAIRS_PER_TASK = 1_000_000
+
+# The hot keys of the plans seen last. An outdated entry could cost time but never change a result.
+_known_hot_keys: dict[tuple[str, int], dict[int, float]] = {}
+_PLANS_REMEMBERED = 64
+
 _ID_COLUMNS = ("line_id", "upload_id", "row_no")
 
 
@@ -50,29 +60,64 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimated_bytes)) <= limit
 
 
+def _hot_keys(keys: DataFrame) -> dict[int, float]:
+    """The values of `key` that more than `HOT_KEY_SHARE` of the rows have, with their shares."""
+    plan = keys.sparkSession.sparkContext.applicationId, keys.semanticHash()
+    if (shares := _known_hot_keys.get(plan)) is None:
+        frequent, rows = keys.selectExpr(f"approx_top_k(key, {round(1 / HOT_KEY_SHARE)})", "count(*)").first()
+        shares = {key: count / rows for key, count in frequent if count > max(1, HOT_KEY_SHARE * rows)}
+        if len(_known_hot_keys) >= _PLANS_REMEMBERED:
+            _known_hot_keys.clear()
+        _known_hot_keys[plan] = shares
+    return shares
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options: bool | Column
 ) -> DataFrame:
     """A `lookup` for whole tables of lines or sheet rows, which doesn't leave hot keys to Spark.
 
     If `table` is too large to broadcast, one pass over the key columns finds every key with more than
-    `HOT_KEY_SHARE` of the rows. Their rows are dealt out over all shuffle partitions by id, and only their
-    entries of `table` are copied to match. That pass reads `rows` again, so they should be cheap to produce.
+    `HOT_KEY_SHARE` of the rows. Their rows are dealt out by id, over the more shuffle partitions the more they are,
+    and only their entries of `table` are copied to match. That pass reads `rows` again, so they should be cheap to
+    produce.
     """
     if rows.isStreaming or _fits_broadcast(table):
         return lookup(rows, table, on, how, **options)
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    if not hot_hashes:
-        return lookup(rows, table, on, how, **options)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {partitions}, 1)"
+    shares = _hot_keys(rows.selectExpr(f"{key_hash} AS key"))
+    spreads = {key: min(partitions, math.ceil(4 * share * partitions)) for key, share in shares.items()}
+    cases = " ".join(f"WHEN {key} THEN {spread}" for key, spread in spreads.items() if spread > 1)
+    if not cases:
+        return lookup(rows, table, on, how, **options)
+    salts = f"CASE {key_hash} {cases} ELSE 1 END"
     identity = [name for name in _ID_COLUMNS if name in rows.columns] or rows.columns
     salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), F.expr(salts)))
     copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return lookup(salted, copied, [*on, "_salt"], how, **options).drop("_salt")
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of tables that may both have many rows per key, and are cheap to read twice.
+
+    Adaptive execution goes by the size of a join's input, so it leaves a key with few rows but very many pairs to
+    one task. Here the left rows of such a key are dealt over several tasks, each with a copy of the right ones.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = union_all([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
+    tasks = F.ceil(F.count("_left") / PAIRS_PER_TASK * F.count("_right"))
+    spreads = sides.groupBy(*on).agg(F.least(tasks, F.count("_left"), F.lit(partitions)).alias("_salts"))
+    hot = materialize(spreads.where("_salts > 1"), "hot-pairs")
+    if hot.isEmpty():
+        return lookup(left, right, on, "inner")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = lookup(left, hot, on).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    copied = lookup(right, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted, copied = (side.drop("_salts").repartition(partitions, *on, "_salt") for side in (salted, copied))
+    return salted.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -82,6 +127,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(lambda left, right: left | right, conditions)
+
+
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null; unlike `dropna`, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -11,11 +11,14 @@ from tierbook.functions.cells import parse_iso_date
 from tierbook.functions.text import trimmed
 from tierbook.operators.graphs import follow_chains
 from tierbook.operators.intervals import flatten_ranges, overlapping_ranges
-from tierbook.operators.joins import lookup, union_all, with_values
+from tierbook.operators.joins import lookup, pair_up, union_all, with_values
 from tierbook.operators.staging import materialize
 from tierbook.portfolio.uploads import header_findings, row_findings
 from tierbook.statements.sheets import Layout, Sheets, drop_empty_rows
 
+# A customer's day with more reps than this both leaving and taking over is a mass handover.
+_FEW_REPS = 8
+
 SHEET = Layout(
     "territory_sheet",
     header_row=0,
@@ -105,40 +108,53 @@ def ownership_history(territories: DataFrame) -> DataFrame:
     )
 
 
+def _changes_of_hands(rows: DataFrame, departed: DataFrame) -> DataFrame:
+    """Per rep, the rows that have `ended` before and `begun` on each customer's day on which there are both."""
+    endings = lookup(rows, departed, "sales_rep", "left_semi").withColumn("day", F.date_add("valid_until", 1))
+    events = [endings.withColumn("ended", F.lit(1)), rows.withColumns({"day": F.col("valid_from"), "begun": F.lit(1)})]
+    by_rep = (
+        with_values(union_all(events), "day")
+        .groupBy(F.struct(*_CUSTOMER, "day").alias("change"), "sales_rep")
+        .agg(F.sum("ended").alias("ended"), F.sum("begun").alias("begun"))
+    )
+    fewer_side = by_rep.groupBy("change").agg(F.least(F.count("ended"), F.count("begun")).alias("reps"))
+    changes = fewer_side.where("reps > 0").select("change", (F.col("reps") > _FEW_REPS).alias("is_mass"))
+    return materialize(lookup(by_rep, changes, "change", "inner"), "changes-of-hands")
+
+
+def _handovers(leavers: DataFrame, takers: DataFrame, leaver: str) -> DataFrame:
+    pairs = pair_up(leavers, takers, ["change"]).groupBy(leaver, "successor")
+    return pairs.agg(F.sum(F.col("ended") * F.col("begun")).alias("handovers"))
+
+
 def _successors(rows: DataFrame, departed: DataFrame) -> DataFrame:
     """For each `departed` rep, the rep with the most handovers from them; the smallest name on ties.
 
-    A handover is a pair of rows for one customer of which one starts the day after the other ends. Rows
-    are counted per rep and day and the counts multiplied, so rows are never paired. Nor are all reps of a
-    day on which a national account changes hands: on a rep's busiest day only the two leading takers can
-    win, apart from those who also take over on another day.
+    A handover is a pair of rows for one customer of which one starts the day after the other ends. Rows are
+    counted per rep and day and the counts multiplied, so rows are never paired. Nor are the reps of mass handovers,
+    as when national accounts change hands: the leavers with the same part in those form a *cohort*, whose takers
+    are ranked once. Only its two leading takers can win, apart from those who take something else from a rep too.
     """
-    change = [*_CUSTOMER, "day"]
-    beginnings = rows.groupBy(*_CUSTOMER, F.col("valid_from").alias("day"), F.col("sales_rep").alias("successor"))
-    beginnings = materialize(beginnings.agg(F.count("*").alias("begun")), "beginnings")
-    endings = (
-        lookup(rows, departed, "sales_rep", "left_semi")
-        .groupBy(*_CUSTOMER, F.date_add("valid_until", 1).alias("day"), "sales_rep")
-        .agg(F.count("*").alias("ended"))
-    )
-    endings = materialize(lookup(endings, beginnings.groupBy(*change).count(), change, "inner"), "endings")
-    busiest = endings.groupBy("sales_rep").agg(F.max(F.struct("count", *change, "ended")).alias("busiest"))
-    busiest = busiest.select("sales_rep", "busiest.*")
-
-    other_days = lookup(endings, busiest, ["sales_rep", *change], "left_anti")
-    place = F.row_number().over(Window.partitionBy(*change).orderBy(F.desc("begun"), "successor"))
-    leaders = beginnings.withColumn("place", place).where("place <= 2").select(*change, "successor")
-    handovers = F.zeroifnull(F.col("ended") * F.col("begun"))
-    candidates = (
-        union_all([lookup(other_days, beginnings, change), lookup(busiest, leaders, change)])
-        .where(F.col("sales_rep") != F.col("successor"))
-        .groupBy("sales_rep", "successor")
-        .agg(F.sum(handovers).alias("on_other_days"))
-    )
+    changes = _changes_of_hands(rows, departed)
+    leavers = with_values(changes, "ended").drop("begun")
+    takers = with_values(changes, "begun").select("change", F.col("sales_rep").alias("successor"), "begun")
+
+    parts = F.sort_array(F.collect_list(F.struct("change", "ended"))).alias("parts")
+    members = leavers.where("is_mass").groupBy("sales_rep").agg(parts)
+    members = materialize(members.withColumn("cohort", F.sha2(F.to_json("parts"), 256)), "cohorts")
+    cohorts = members.dropDuplicates(["cohort"]).select("cohort", F.inline("parts"))
+    shared = materialize(_handovers(cohorts, takers, "cohort").withColumnRenamed("handovers", "shared"), "handovers")
+    place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("shared"), "successor"))
+    leaders = shared.withColumn("place", place).where("place <= 2").select("cohort", "successor")
+
+    members = members.drop("parts")
+    own = _handovers(leavers.where("NOT is_mass"), takers, "sales_rep")
+    candidates = union_all([lookup(own, members, "sales_rep"), lookup(members, leaders, "cohort")])
+    handovers = F.zeroifnull("handovers") + F.zeroifnull("shared")
     return (
-        lookup(lookup(candidates, busiest, "sales_rep"), beginnings, [*change, "successor"])
+        lookup(candidates.where("sales_rep != successor"), shared, ["cohort", "successor"])
         .groupBy("sales_rep")
-        .agg(F.min_by("successor", F.struct(-F.col("on_other_days") - handovers, "successor")).alias("successor"))
+        .agg(F.min_by("successor", F.struct(-handovers, "successor")).alias("successor"))
     )
 
 
