@@ -8,7 +8,8 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, moment, sheet, upload, write_tables
 from tierbook.jobs.current import CurrentInputs
 from tierbook.jobs.ingest import IngestJob
-from tierbook.plans import payouts, upkeep
+from tierbook.plans import payouts, saving, upkeep
+from tierbook.reports.history import source_history
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.tables import Table
 from tierbook.sources.warehouse import Warehouse
@@ -63,7 +64,10 @@ def assert_fully_saved(warehouse):
     expected = [(line_id, None, None) for line_id in (13, 23, 31, 32, 33, 99)]
     expected += [(None, 1, 5), (None, 2, 5), (None, 4, 3)]
     for name in ("master_lines", "facts"):
-        assert_same_rows(warehouse.read(name).select("line_id", "upload_id", "row_no"), expected)
+        origins = warehouse.read(name).selectExpr("nvl2(upload_id, NULL, line_id)", "upload_id", "row_no")
+        assert_same_rows(origins, expected)
+    log = warehouse.read("save_log").groupBy("upload_id").sum("lines_removed", "lines_added")
+    assert_same_rows(log, [(None, 0, 10), (1, 4, 2), (2, 1, 1), (4, 0, 1)])
 
 
 def test_a_run_writes_every_table_and_a_rerun_saves_nothing(inputs, warehouse, tmp_path):
@@ -74,17 +78,14 @@ def test_a_run_writes_every_table_and_a_rerun_saves_nothing(inputs, warehouse, t
     assert set((tmp_path / "master_lines").rglob("*")) == master_files
     assert_fully_saved(warehouse)
     assert_same_rows(warehouse.read("statement_quarantine"), [(3, "unknown_rep", "unknown_rep", None, "Bo")])
-    log = warehouse.read("save_log").groupBy("upload_id").sum("lines_removed", "lines_added")
-    assert_same_rows(log, [(1, 3, 1), (2, 1, 1), (4, 0, 1)])
     assert_same_rows(warehouse.read("threshold_notices").select("notice").distinct(), [("missing",)])
     corrected = warehouse.read("master_lines").where("upload_id = 2").select("row_hash", "service_line")
     assert_same_rows(corrected, [(hashlib.sha256(b"2025-02-10YyLabAnn").hexdigest(), "y")])
-    current = CurrentInputs(inputs, warehouse)["master_lines"]
-    assert_same_rows(current.select("line_id"), zip([13, 23, 31, 32, 33, 99, 100, 101, 102]))
+    history = source_history(warehouse.read("master_lines"), "ledger", service_line=["x"], num=[])
+    assert_same_rows(history.select("upload_id", "quantity"), [(1, Decimal("1.00"))])
 
 
-@pytest.mark.parametrize("failing_table", ["master_lines", "upload_journal"])
-def test_a_new_job_finishes_what_a_failed_one_left(inputs, warehouse, monkeypatch, failing_table):
+def run_until_a_write_fails(job, failing_table, monkeypatch):
     replace = Table.replace
 
     def failing_replace(table, *arguments, **options):
@@ -94,11 +95,46 @@ def test_a_new_job_finishes_what_a_failed_one_left(inputs, warehouse, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
         patch.setattr(Table, "replace", failing_replace)
-        IngestJob(inputs, warehouse).run()
-    IngestJob(inputs, warehouse).run()
+        job.run()
 
+
+@pytest.mark.parametrize("failing_table", ["master_lines", "upload_journal"])
+def test_a_new_job_finishes_what_a_failed_one_left(inputs, warehouse, monkeypatch, failing_table):
+    run_until_a_write_fails(IngestJob(inputs, warehouse), failing_table, monkeypatch)
+    IngestJob(inputs, warehouse).run()
     assert_fully_saved(warehouse)
-    assert_same_rows(warehouse.read("save_log").groupBy().sum("lines_removed", "lines_added"), [(4, 3)])
+
+
+def test_a_later_run_protects_the_months_and_ids_of_an_earlier_one(spark, inputs, warehouse, monkeypatch):
+    dates = {7: "6/1/2025", 8: "7/1/2025", 5: "6/2/2025", 9: "7/2/2025"}
+    rows = [row for number, date in dates.items() for row in sheet(number, ledger.LAYOUT, ledger_line(date, "x"))]
+
+    def job(*uploads):
+        given = {"uploads": frame(spark, "uploads", uploads), "statement_rows": frame(spark, "statement_rows", rows)}
+        return IngestJob(inputs.using(**given), warehouse)
+
+    def ids_by_date():
+        lines = CurrentInputs(inputs, warehouse)["master_lines"].where("month(rev_date) > 3")
+        return {str(row.rev_date): row.line_id for row in lines.collect()}
+
+    into_empty_months = [upload(7, "ledger", confirmed=False), upload(8, "ledger", confirmed=False)]
+    run_until_a_write_fails(job(*into_empty_months), "upload_journal", monkeypatch)
+    job(*into_empty_months).save_statements()
+    before = ids_by_date()
+    job(upload(5, "ledger", confirmed=False), upload(9, "ledger")).save_statements()
+    after = ids_by_date()
+
+    verdicts = warehouse.read("upload_journal").select("upload_id", "status")
+    assert_same_rows(verdicts, [(7, "accepted"), (8, "accepted"), (5, "needs_confirmation"), (9, "accepted")])
+    assert sorted(after) == ["2025-06-01", "2025-07-02"]
+    assert after["2025-06-01"] == before["2025-06-01"] and after["2025-07-02"] not in before.values()
+
+
+@pytest.mark.parametrize("refresh", [saving.harmonise_facts, saving.refresh_source_facts])
+def test_a_source_that_has_lost_its_lines_loses_its_facts(spark, inputs, warehouse, refresh):
+    saving.harmonise_facts(spark, inputs, warehouse.folder)
+    emptied = inputs.using(master_lines=inputs["master_lines"].where("source != 'ledger'"))
+    assert_same_rows(refresh(spark, emptied, warehouse.folder).select("line_id"), [(99,)])
 
 
 def test_a_retried_upload_reprices_only_its_own_source(spark, inputs, warehouse):
@@ -109,7 +145,7 @@ def test_a_retried_upload_reprices_only_its_own_source(spark, inputs, warehouse)
     assert warehouse.read("statement_quarantine").isEmpty()
     assert_same_rows(warehouse.read("upload_journal").select("run_no", "stage").distinct(), [(1, "priced")])
     facts = warehouse.read("facts").where("line_id IN (13, 33, 99) OR upload_id = 3")
-    assert_same_rows(facts.select("line_id", "tier1_amount"), [(13, 5), (99, 1), (None, 50)])
+    assert_same_rows(facts.selectExpr("coalesce(upload_id, line_id)", "tier1_amount"), [(13, 5), (99, 1), (3, 50)])
 
 
 def test_a_late_upload_never_overwrites_a_newer_one(inputs, warehouse):

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_same_rows, moment, write_tables
+from tests.helpers import arrow_table, assert_same_rows, frame, moment, write_tables
 from tierbook.sources.inputs import SCHEMAS, Inputs
+from tierbook.sources.tables import Table
 from tierbook.sources.warehouse import Warehouse
 from tierbook.streaming.lines import ThresholdAlerts, TieredPayout
 from tierbook.streaming.uploads import EditState
@@ -22,7 +23,7 @@ def deliver(spark, tmp_path, monkeypatch):
         rep_rates=[(1, 1, "Ann", None, Decimal("0.1"), Decimal("0.3"))],
         tier_thresholds=[(1, 1, "Storage", "Ann", 2025, Decimal(100))],
     )
-    monkeypatch.setattr("tierbook.streaming.base.BATCHES_BETWEEN_FOLDS", 2)
+    monkeypatch.setattr("tierbook.sources.tables.MAX_WRITES", 2)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -65,6 +66,22 @@ def test_only_lines_saved_earlier_move_or_remove_an_alert(deliver):
     assert_same_rows(alerts(sale(1, -31, "2025-01-01")), [])
 
 
+@pytest.mark.parametrize("job_type", [TieredPayout, ThresholdAlerts])
+def test_a_one_line_batch_reads_only_its_own_partition_and_may_be_replayed(spark, tmp_path, monkeypatch, job_type):
+    folder = write_tables(tmp_path / "inputs", tier_thresholds=[(1, 1, "Storage", "Ann", 2025, Decimal(100))])
+    job = job_type(Inputs(spark, folder), Warehouse(spark, str(tmp_path / "warehouse")))
+    others = [sale(1, 5) | {"sales_rep": f"Rep {n}", "comm_period": f"202{4 + n % 2}-01"} for n in range(20)]
+    job.save_batch(frame(spark, "master_lines", [sale(1, 60), *others]), 0)
+
+    scanned, scan = [], Table._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+        for _ in range(2):
+            job.save_batch(frame(spark, "master_lines", [sale(1, 50)]), 1)
+    assert len({folder.partition("/comm_year=")[2] for folder in scanned}) == 1
+    assert 110 in tuple(job.result().where("sales_rep = 'Ann'").first())
+
+
 def test_an_edit_counts_once_and_in_its_place_whenever_it_arrives(deliver):
     line = {"upload_id": 1, "row_no": 5}
     restoring = line | {"edit_id": 1, "deleted": False, "sales_rep": "Ann", "edited_at": moment("2026-05-02")}

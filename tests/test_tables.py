@@ -1,5 +1,7 @@
 """Stored tables and CSV exports."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -31,17 +33,27 @@ def test_replacing_takes_whole_keys_and_removes_no_file(spark, table, tmp_path):
     assert files < set(tmp_path.rglob("*"))
 
 
-def test_storing_replaces_the_table_or_the_partitions_given(spark, table):
+def test_storing_replaces_the_whole_table(spark, table):
     table.replace(frame(spark, SCHEMA, [("a", 3, 5), ("b/c", 1, 31)]))
     table.store(frame(spark, SCHEMA, [("a", 9, 1)]))
-    others = [("b/c", 1, 31), (None, None, 40)] if table.partition_by else []
-    assert_same_rows(table.read(), [("a", 9, 1), *others])
+    assert_same_rows(table.read(), [("a", 9, 1)])
+
+
+def test_storing_some_partitions_empties_those_without_rows_and_keeps_the_others(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("sales", SCHEMA, ["source", "office"], ["source"])
+    table.store(frame(spark, SCHEMA, [*STORED, ("d", 1, 50)]))
+    table.store(frame(spark, SCHEMA, [("a", 9, 1)]), partitions=[("a",), ("b/c",), (None,)])
+    assert_same_rows(table.read(), [("a", 9, 1), ("d", 1, 50)])
+    assert_same_rows(table.read([("d",)]), [("d", 1, 50)])
 
 
-def test_folding_changes_keeps_the_rows(spark, table):
-    table.replace(frame(spark, SCHEMA, []), cleared=frame(spark, SCHEMA, [("b/c", 1, 0), ("a", 2, 0)]))
-    table.fold()
-    assert_same_rows(table.read(), [("a", 1, 10), ("a", 1, 10), (None, None, 40)])
+def test_a_read_after_many_changes_opens_a_bounded_number_of_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("tierbook.sources.tables.MAX_WRITES", 2)
+    for amount in range(6):
+        table.replace(frame(spark, SCHEMA, [("a", 1, amount)]), cleared=frame(spark, SCHEMA, [("b/c", 1, 0)]))
+        folders = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+        assert max(Counter(folder.partition("/source=")[2] for folder in folders).values()) <= 2
+    assert_same_rows(table.read(), [("a", 1, 5), ("a", 2, 20), (None, None, 40)])
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -57,8 +69,8 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     texts += ["#1", "null", "Zoë", "x" * 99_999]
     entries = [("a", line, note) for line, note in enumerate([*texts, "", None])]
     rows = frame(spark, "source string, line int, note string", entries)
-    write_csv(rows, str(tmp_path / "export"), "source", ["line"])
-    stored = read_csv(spark, str(tmp_path / "export"), rows.schema)
+    schema = write_csv(rows, str(tmp_path / "export"), "source", ["line"])
+    stored = read_csv(spark, str(tmp_path / "export"), schema)
     assert [row.note for row in stored.orderBy("line").collect()] == [*texts, None, None]
     with pytest.raises(AnalysisException):
         write_csv(rows, str(tmp_path / "export"), "source", ["line"])
@@ -69,5 +81,5 @@ def test_csv_files_are_in_order_by_name(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(rows, str(tmp_path / "export"), "source", ["line"])
     files = [file.read_text().splitlines() for file in sorted((tmp_path / "export/source=0").glob("*.csv"))]
-    assert len(files) > 1 and {lines[0] for lines in files} == {'"line"'}
-    assert [int(line.strip('"')) for lines in files for line in lines[1:]] == list(range(0, 600, 2))
+    assert len(files) > 1 and {lines[0] for lines in files} == {'"line","position"'}
+    assert [line for lines in files for line in lines[1:]] == [f'"{2 * n}","{n + 1}"' for n in range(300)]

@@ -15,7 +15,6 @@ from tierbook.sources.warehouse import Warehouse
 
 # The id column of each table that has one, and the order in which rows without an id get theirs.
 _ENTRY_ORDER = {
-    "master_lines": ("line_id", ["saved_at", "upload_id", "row_no"]),
     "tier_thresholds": ("threshold_id", ["upload_id", "row_no"]),
     "territories": ("territory_id", ["office_id", "position"]),
     "rep_rates": ("rate_id", ["office_id", "position"]),

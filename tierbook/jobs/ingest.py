@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tierbook.commission.pricing import effective_rates, price_lines
 from tierbook.commission.scenarios import payout_adjustments
 from tierbook.commission.tiers import group_notices, monthly_payouts
+from tierbook.functions.money import TOTAL
 from tierbook.jobs.sales_book import SalesBook
 from tierbook.operators.joins import lookup
 from tierbook.operators.staging import concurrently, scratch_scope
@@ -25,14 +28,22 @@ logger = logging.getLogger(__name__)
 REFUSED, SAVED, PRICED = "refused", "saved", "priced"
 
 
+class Protect(Enum):
+    """Whose months an upload may replace only if it is confirmed; each includes those before it."""
+
+    OPENING_LINES = auto()
+    EARLIER_RUNS = auto()
+    EARLIER_UPLOADS = auto()
+
+
 class IngestJob:
     """Takes the statements of `inputs` into a warehouse.
 
     All its state is in the warehouse. The `journal` notes each stage of an upload after that stage has
     finished, and every stage can be repeated, so a new job finishes whatever a failed one left.
 
-    Overwrites need confirming where the input `master_lines` has lines. Callers that run many small jobs can
-    pass its `month_totals` as `stored_months`, so that the table isn't scanned for each.
+    By default, overwrites need confirming where the warehouse had lines as the run began. With
+    `Protect.OPENING_LINES`, a verdict depends neither on the order of the uploads nor on how they are batched.
 
     Attributes:
         book: The master and fact tables.
@@ -40,16 +51,17 @@ class IngestJob:
         quarantine: The refused uploads, with the findings against them.
     """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, stored_months: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, protect: Protect = Protect.EARLIER_RUNS):
         self._spark = inputs.spark
         self._inputs = inputs
         self._warehouse = warehouse
-        self._stored_months = inputs["master_lines"] if stored_months is None else stored_months
+        self._protect = protect
         self._rates = effective_rates(inputs["rep_rates"])
         self.book = SalesBook(warehouse, inputs["master_lines"])
         self.journal = warehouse.table(
             "upload_journal",
-            "upload_id bigint, source string, run_no int, status string, line_count bigint, stage string",
+            f"""upload_id bigint, source string, run_no int, status string, line_count bigint, sales {TOTAL},
+                stage string""",
             key=["upload_id"],
         )
         self.quarantine = warehouse.table(
@@ -74,21 +86,26 @@ class IngestJob:
         """
         journal = self.journal.read()
         settled = journal.where(F.col("stage") != REFUSED) if retry_refused else journal
-        statements = self._inputs["uploads"].where(F.col("layout").isin(list(FORMATS)))
-        pending = statements.join(settled, "upload_id", "left_anti")
+        pending = self._statements().join(settled, "upload_id", "left_anti")
         lowest, highest = pending.agg(F.min("upload_id"), F.max("upload_id")).first()
         if lowest is None:
             logger.info("No new statements")
-            self.book.open()
+            concurrently(self._spark, self.book.open_master, self.book.open_log)
             return
-        # The range of ids lets Parquet skip the rows and edits of uploads that were settled long ago.
-        may_be_pending = F.col("upload_id").between(lowest, highest)
-        their_rows = {name: self._inputs[name].where(may_be_pending) for name in ("statement_rows", "row_edits")}
-        batch = self._inputs.using(uploads=pending, master_lines=self._stored_months, **their_rows)
-        with scratch_scope(self._spark):
-            _, validation = concurrently(
-                self._spark, self.book.open, lambda: validate_statements(batch, detailed=True)
+
+        def validate() -> Validation:
+            batch, findings = self._batch(pending, lowest, highest)
+            return validate_statements(
+                batch,
+                detailed=True,
+                filled_months=partial(self._protected_months, pending),
+                in_turn=self._protect is Protect.EARLIER_UPLOADS,
+                known_findings=findings,
             )
+
+        self.book.open_log()
+        with scratch_scope(self._spark):
+            _, validation = concurrently(self._spark, self.book.open_master, validate)
             concurrently(
                 self._spark,
                 lambda: self._quarantine(validation),
@@ -108,6 +125,32 @@ class IngestJob:
         if sources:
             self.journal.replace(waiting.withColumn("stage", F.lit(PRICED)))
 
+    def publish_payouts(self) -> DataFrame:
+        """Write the monthly payouts of the facts and the commission report, and return the former."""
+        payouts = monthly_payouts(self.book.facts.read(), self._inputs["tier_thresholds"])
+        payouts = self._warehouse.publish("payouts", payouts)
+        self._warehouse.publish("commission_report", agency_report(payouts))
+        return payouts
+
+    def _statements(self) -> DataFrame:
+        return self._inputs["uploads"].where(F.col("layout").isin(list(FORMATS)))
+
+    def _batch(self, pending: DataFrame, lowest: int, highest: int) -> tuple[Inputs, DataFrame | None]:
+        """The inputs that hold the `pending` uploads, and what is known to speak against them already.
+
+        The range of their ids lets Parquet skip the rows and edits of uploads that were settled long ago.
+        """
+        may_be_pending = F.col("upload_id").between(lowest, highest)
+        their_rows = {name: self._inputs[name].where(may_be_pending) for name in ("statement_rows", "row_edits")}
+        return self._inputs.using(uploads=pending, **their_rows), None
+
+    def _protected_months(self, pending: DataFrame, lines: DataFrame) -> DataFrame:
+        """What a failed run has half saved belongs to uploads that are still `pending`, and protects nothing."""
+        months = self.book.filled_months(lines)
+        if self._protect is Protect.OPENING_LINES:
+            return months.where(F.isnull("upload_id"))
+        return lookup(months, pending.select("upload_id"), "upload_id", "left_anti")
+
     def _quarantine(self, validation: Validation) -> None:
         findings = lookup(validation.findings, validation.verdicts.select("upload_id", "status"), "upload_id")
         self.quarantine.replace(findings, cleared=validation.verdicts)
@@ -133,6 +176,4 @@ def close_run(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     job.run()
     thresholds = inputs["tier_thresholds"]
     before = monthly_payouts(price_lines(inputs["master_lines"], effective_rates(inputs["rep_rates"])), thresholds)
-    after = warehouse.publish("payouts", monthly_payouts(job.book.facts.read(), thresholds))
-    warehouse.publish("commission_report", agency_report(after))
-    return warehouse.publish("payout_adjustments", payout_adjustments(before, after))
+    return warehouse.publish("payout_adjustments", payout_adjustments(before, job.publish_payouts()))

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import harmonise
 from tierbook.functions.money import MONEY
 from tierbook.functions.periods import period_of, period_year
-from tierbook.operators.joins import lookup, union_all
+from tierbook.operators.joins import lookup, union_all, with_values
 from tierbook.operators.staging import concurrently, materialize
 from tierbook.sources.inputs import SCHEMAS
 from tierbook.sources.warehouse import Warehouse
-from tierbook.statements.batch import row_hash, stored_row_hash
+from tierbook.statements.batch import OWN_STRUCTS, own_structs, row_hash, stored_row_hash
 from tierbook.statements.sheets import upload_order
 
 logger = logging.getLogger(__name__)
@@ -31,12 +32,17 @@ SLOT = ("source", "rev_year", "rev_period", "office_id", "slot_part")
 # Exports of this source cover only some product lines, and leave the others alone.
 SOURCE_REPLACED_BY_LINE = "ledger"
 
+# Uploaded lines get their ids from here on, so the opening lines' ids must be lower.
+FIRST_UPLOADED_LINE_ID = 1 << 62
+_UPLOAD_BITS, _ROW_BITS = 35, 26
+
 _FOLDERS = ("source", "rev_year")
 _ORIGIN = "upload_id bigint, row_no bigint, rev_year int, rev_period string, slot_part string"
-_SLOT_SCHEMA = "source string, rev_year int, rev_period string, office_id bigint, slot_part string"
-_OWNER_SCHEMA = f"{_SLOT_SCHEMA}, upload_id bigint, uploaded_at timestamp"
-_LOG_SCHEMA = f"upload_id bigint, {_SLOT_SCHEMA}, lines_removed bigint, lines_added bigint"
-_MASTER_SCHEMA = f"{SCHEMAS['master_lines']}, {_ORIGIN}, row_hash string"
+_LOG_SCHEMA = """
+    upload_id bigint, uploaded_at timestamp, source string, rev_year int, rev_period string, office_id bigint,
+    slot_part string, lines_removed bigint, lines_added bigint"""
+_OWN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in OWN_STRUCTS.items())
+_MASTER_SCHEMA = f"{SCHEMAS['master_lines']}, {_ORIGIN}, layout string, row_hash string, {_OWN_SCHEMA}"
 _FACT_SCHEMA = f"""
     line_id bigint, office_id bigint, source string, data_source string, comm_period string, comm_year int,
     comm_month int, rev_date date, rev_month int, sales_rep string, product_line string,
@@ -51,6 +57,18 @@ def _with_slot(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"rev_year": F.year("rev_date"), "rev_period": period_of("rev_date"), "slot_part": part})
 
 
+def _uploaded_line_id() -> Column:
+    """An id made of the upload and row, so that it never changes and is never given to another line.
+
+    Numbers too wide to be put side by side are hashed into a range of their own.
+    """
+    width = _UPLOAD_BITS + _ROW_BITS
+    fits = (F.shiftright("upload_id", _UPLOAD_BITS) == 0) & (F.shiftright("row_no", _ROW_BITS) == 0)
+    side_by_side = F.shiftleft("upload_id", _ROW_BITS) + F.col("row_no")
+    hashed = F.shiftrightunsigned(F.xxhash64("upload_id", "row_no"), 64 - width) + (1 << width)
+    return F.when(fits, side_by_side).otherwise(hashed) + FIRST_UPLOADED_LINE_ID
+
+
 def _claims(lines: DataFrame) -> DataFrame:
     """The slots that each upload claims, with the number of `lines_added` to each.
 
@@ -81,63 +99,90 @@ class SalesBook:
     Several books can share a warehouse if their tables get a `prefix`.
 
     Attributes:
-        master: The cleaned lines, in one partition per source and revenue year.
+        master: The cleaned lines, in one partition per source and revenue year. An uploaded line also has the
+            further columns of its format, in the struct `<source>_fields`.
         facts: The same lines, priced. One source can be replaced without touching the others.
-        owners: The upload that each slot belongs to.
-        save_log: How many lines each upload removed from and added to each slot that it took.
+        save_log: How many lines each upload, taken in upload order, removed from and added to each slot. It starts
+            with the opening lines, under no upload, so saving never has to read the master.
     """
 
     def __init__(self, warehouse: Warehouse, opening_lines: DataFrame, prefix: str = ""):
         self._spark = warehouse.spark
-        from_no_upload = dict.fromkeys(("upload_id", "row_no"), F.lit(None))
+        from_no_upload = dict.fromkeys(("upload_id", "uploaded_at", "row_no", "layout"), F.lit(None))
         self._opening_lines = _with_slot(opening_lines.withColumns(from_no_upload | {"row_hash": stored_row_hash()}))
-        self.master = warehouse.table(f"{prefix}master_lines", _MASTER_SCHEMA, SLOT, _FOLDERS)
+        master = warehouse.table(f"{prefix}master_lines", _MASTER_SCHEMA, SLOT, _FOLDERS)
+        self.master = replace(master, optional=tuple(OWN_STRUCTS))
         self.facts = warehouse.table(f"{prefix}facts", _FACT_SCHEMA, SLOT, _FOLDERS)
-        self.owners = warehouse.table(f"{prefix}slot_owners", _OWNER_SCHEMA, SLOT)
-        self.save_log = warehouse.table(f"{prefix}save_log", _LOG_SCHEMA, ["upload_id"])
+        self.save_log = warehouse.table(f"{prefix}save_log", _LOG_SCHEMA, SLOT, ["rev_year"])
+
+    def open_log(self) -> None:
+        """Log the opening lines, unless there is a log already."""
+        if not self.save_log.exists():
+            slots = self._opening_lines.groupBy(*SLOT, "upload_id", "uploaded_at")
+            self.save_log.store(slots.agg(F.lit(0).alias("lines_removed"), F.count("*").alias("lines_added")))
 
-    def open(self) -> None:
+    def open_master(self) -> None:
         """Write the opening lines as the master table, unless that exists already."""
         if not self.master.exists():
             self.master.store(self._opening_lines)
 
+    def filled_months(self, lines: DataFrame) -> DataFrame:
+        """In the years of `lines`, the `rev_month`s to which each `upload_id` has added lines, by office and source."""
+        entries = self.save_log.read(self.save_log.partitions_of(_with_slot(lines)))
+        month = F.to_date(F.concat("rev_period", F.lit("-01"))).alias("rev_month")
+        return with_values(entries, "rev_period").select("upload_id", "office_id", "source", month)
+
     def save(self, statement_lines: DataFrame, rates: DataFrame | None = None) -> None:
         """Save detailed statement lines in place of those in the slots that their uploads win.
 
-        Only the new lines are written; other offices, months and product lines are not even rewritten.
+        Only the new lines are written; other offices, months and product lines are not even read.
         Given `rates`, the same slots are also replaced in the facts, and no other line is repriced.
         """
-        self.open()
+        concurrently(self._spark, self.open_log, self.open_master)
         lines = _with_slot(statement_lines)
-        slots = self._slots_won(lines)
-        self._log(slots)
+        entries = self._log_entries(lines)
+        slots = entries.where("is_new AND is_latest")
         kept = lookup(lines, slots, [*SLOT, "upload_id"], "left_semi", match_nulls=True).withColumns(
-            {"line_id": F.lit(None), "saved_at": F.col("uploaded_at"), "row_hash": row_hash()}
+            {"line_id": _uploaded_line_id(), "saved_at": F.col("uploaded_at")}
         )
-        writes = [lambda: self.owners.replace(slots), lambda: self.master.replace(kept, cleared=slots)]
+        with_details = kept.withColumns({"row_hash": row_hash(), **own_structs()})
+        writes = [lambda: self.save_log.replace(entries), lambda: self.master.replace(with_details, cleared=slots)]
         if rates is not None:
             writes.append(lambda: self.facts.replace(harmonise(kept, rates), cleared=slots))
         concurrently(self._spark, *writes)
+        if logger.isEnabledFor(logging.INFO):
+            for totals in entries.where("is_new").groupBy("source").sum("lines_removed", "lines_added").collect():
+                logger.info("Source %s: removed %d lines and added %d", *totals)
 
     def refresh_facts(self, rates: DataFrame, sources: Collection[str | None] | None = None) -> None:
         """Price the whole master of `sources`, or of all, anew. Other sources keep their facts."""
-        lines = self.master.read() if self.master.exists() else self._opening_lines
-        self.facts.store(harmonise(lines if sources is None else lines.where(_in_sources(sources)), rates))
-
-    def _slots_won(self, lines: DataFrame) -> DataFrame:
-        """The slots whose latest claim is among `lines`. An upload that is saved again wins its own back."""
-        latest = F.max(F.struct(upload_order().alias("order"), "lines_added")).alias("latest")
-        winners = union_all([_claims(lines), self.owners.read()]).groupBy(*SLOT).agg(latest)
-        won = winners.select(*SLOT, "latest.order.*", "latest.lines_added").where(F.isnotnull("lines_added"))
-        return materialize(won, "slots")
-
-    def _log(self, slots: DataFrame) -> None:
-        """Record what is about to change. A repeated save keeps the entries of its first attempt."""
-        recent = self.master.read().where(F.col("rev_year") >= slots.agg(F.min("rev_year")).first()[0])
-        stored = recent.groupBy(*SLOT).agg(F.count("*").alias("lines_removed"))
-        unlogged = slots.join(self.save_log.read().select("upload_id").distinct(), "upload_id", "left_anti")
-        self.save_log.replace(lookup(unlogged, stored, SLOT, match_nulls=True).fillna({"lines_removed": 0}))
-        if logger.isEnabledFor(logging.INFO):
-            entries = self.save_log.read().join(slots, "upload_id", "left_semi")
-            for totals in entries.groupBy("source").sum("lines_removed", "lines_added").collect():
-                logger.info("Source %s: removing %d lines and adding %d", *totals)
+        partitions = None if sources is None else [(source,) for source in sources]
+        lines = self.master.read(partitions) if self.master.exists() else self._opening_lines
+        self.facts.store(harmonise(lines if sources is None else lines.where(_in_sources(sources)), rates), partitions)
+
+    def _log_entries(self, lines: DataFrame) -> DataFrame:
+        """The whole log of each slot that `lines` claim. An upload removes what the one before it added.
+
+        A late upload takes its place in the order, and one that is saved again takes that of its first attempt.
+        """
+        claims = _claims(lines)
+        logged = self.save_log.read(self.save_log.partitions_of(lines)).withColumn("is_new", F.lit(False))
+        newest = F.max(F.struct("is_new", "lines_added")).alias("newest")
+        in_slot = Window.partitionBy(*SLOT)
+        in_turn = in_slot.orderBy(upload_order())
+        entries = (
+            union_all([claims.withColumn("is_new", F.lit(True)), logged])
+            .repartition(*SLOT)
+            .groupBy(*SLOT, "upload_id", "uploaded_at")
+            .agg(newest)
+            .select(
+                *SLOT,
+                "upload_id",
+                "uploaded_at",
+                "newest.*",
+                F.zeroifnull(F.lag("newest.lines_added").over(in_turn)).alias("lines_removed"),
+                F.isnull(F.lead("newest.lines_added").over(in_turn)).alias("is_latest"),
+                F.bool_or("newest.is_new").over(in_slot).alias("is_claimed"),
+            )
+        )
+        return materialize(entries.where("is_claimed"), "log-entries")

@@ -11,8 +11,9 @@ from tierbook.sources.warehouse import Warehouse
 from tierbook.statements import diagnostics
 from tierbook.statements.batch import StatementBatch
 from tierbook.statements.formats import grouped, ledger
+from tierbook.statements.overwrites import overwritten_months
 from tierbook.statements.sheets import Sheets
-from tierbook.statements.validation import overwritten_months, reps_without_rates, validate_statements
+from tierbook.statements.validation import reps_without_rates, validate_statements
 
 
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

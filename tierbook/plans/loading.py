@@ -8,9 +8,11 @@ from tierbook.functions.periods import period_of
 from tierbook.operators.joins import union_all
 from tierbook.sources.files import decode_workbooks
 from tierbook.sources.inputs import Inputs
+from tierbook.sources.pdf_tables import decode_pdf_tables
 from tierbook.sources.warehouse import Warehouse
 from tierbook.statements.batch import LINE_COLUMNS, LINE_KEY, StatementBatch, row_hash
-from tierbook.statements.corrections import correct_lines
+from tierbook.statements.corrections import corrected_lines, merge_edits
+from tierbook.statements.formats import paged
 
 
 def _load(layout: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -78,7 +80,9 @@ def map_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines of all layouts after manual changes, additions and deletions."""
     inputs = Inputs(spark, data_dir)
-    return correct_lines(StatementBatch(inputs).lines(), inputs["row_edits"]).select(*LINE_COLUMNS, "correction")
+    batch = StatementBatch(inputs)
+    merged = merge_edits(batch.lines(), batch.sheets.uploads, inputs["row_edits"])
+    return corrected_lines(merged).select(*LINE_COLUMNS, "correction")
 
 
 def statement_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +98,13 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     return decoded.rows
 
 
+def extract_pdf_grids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The printed lines of every PDF statement as rows of cells. What can't be read is listed in `unreadable_pdfs`."""
+    decoded = decode_pdf_tables(Inputs(spark, data_dir)["pdf_files"], "pdf_id", len(paged.LAYOUT.columns))
+    Warehouse(spark, output_dir).publish("unreadable_pdfs", decoded.unreadable)
+    return decoded.rows
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take xlsx statements from bytes to cleaned, attributed lines, stored by source and revenue month.
 

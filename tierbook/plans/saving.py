@@ -9,24 +9,32 @@ from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import effective_rates
 from tierbook.commission.tiers import with_tier2_period
+from tierbook.functions import ColumnOrName
 from tierbook.functions.money import as_total
-from tierbook.jobs.ingest import IngestJob, close_run
+from tierbook.jobs.files import FileIngestJob, files_in_folder, files_in_tables
+from tierbook.jobs.ingest import IngestJob, Protect, close_run
 from tierbook.jobs.sales_book import SalesBook
-from tierbook.operators.staging import concurrently, scratch_scope
+from tierbook.operators.staging import concurrently, materialize, scratch_scope
 from tierbook.portfolio import rates
+from tierbook.reports.history import own_fields
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
-from tierbook.statements.batch import StatementBatch
+from tierbook.statements.batch import LINE_VALUES, StatementBatch
 from tierbook.statements.sheets import Sheets
 from tierbook.statements.validation import ACCEPTED
 
-_ORIGIN = ("line_id", "upload_id", "row_no", "office_id")
 _AMOUNTS = ("sales_amount", "revenue_amount")
 _PRICES = ("tier1_amount", "tier2_diff")
 
 _FIRST_RUN_UNTIL = datetime.datetime(2026, 5, 1, tzinfo=datetime.timezone.utc)
 
 
+def _by_origin(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Name an opening line by its id alone and an uploaded one by its upload and row, before further `columns`."""
+    opening_id = F.when(F.isnull("upload_id"), F.col("line_id")).alias("line_id")
+    return lines.select(opening_id, "upload_id", "row_no", "office_id", *columns)
+
+
 def ingest_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retry_refused: bool = False
 ) -> DataFrame:
@@ -37,11 +45,37 @@ def ingest_statements(
     inputs = Inputs(spark, data_dir)
     job = IngestJob(inputs, Warehouse(spark, output_dir))
     job.run(retry_refused=retry_refused)
-    return with_tier2_period(job.book.facts.read(), inputs["tier_thresholds"]).select(
-        *_ORIGIN, "source", "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS, *_PRICES, "tier2_period"
+    facts = with_tier2_period(job.book.facts.read(), inputs["tier_thresholds"])
+    return _by_origin(
+        facts, "source", "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS, *_PRICES, "tier2_period"
     )
 
 
+def pay_statement_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Take xlsx and PDF statements from bytes to saved lines and payouts, and account for every file.
+
+    The files are those of the input tables or, given `files_dir`, those that its `manifest.csv` lists.
+    """
+    inputs = Inputs(spark, data_dir)
+    files = files_in_folder(spark, files_dir) if files_dir else files_in_tables(inputs)
+    job = FileIngestJob(files, inputs, Warehouse(spark, output_dir))
+    job.run()
+    job.publish_payouts()
+    return job.account()
+
+
+def source_master_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the pending statements, and return every master line with its source's own columns as `name=value`.
+
+    `reports.history.source_history` gives one source's lines with those columns typed, and filters on them.
+    """
+    job = IngestJob(Inputs(spark, data_dir), Warehouse(spark, output_dir))
+    job.save_statements()
+    return _by_origin(job.book.master.read(), "source", "comm_period", *LINE_VALUES, own_fields().alias("own_fields"))
+
+
 def resume_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -55,9 +89,9 @@ def resume_ingest(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     early_uploads = inputs["uploads"].where(F.col("uploaded_at") < first_run_until)
-    IngestJob(inputs.using(uploads=early_uploads), warehouse).save_statements()
+    IngestJob(inputs.using(uploads=early_uploads), warehouse, Protect.OPENING_LINES).save_statements()
 
-    job = IngestJob(inputs, warehouse)
+    job = IngestJob(inputs, warehouse, Protect.OPENING_LINES)
     job.save_statements()
     job.refresh_facts()
 
@@ -91,7 +125,8 @@ def _save_source(source: str, spark: SparkSession, data_dir: str, output_dir: st
     stored = inputs["master_lines"].where(F.col("source") == source)
     book = SalesBook(Warehouse(spark, output_dir), stored, prefix=f"{source}_")
     with scratch_scope(spark):
-        _, lines = concurrently(spark, book.open, lambda: StatementBatch(inputs, [source]).lines(detailed=True))
+        loaded = StatementBatch(inputs, [source]).lines(detailed=True)
+        *_, lines = concurrently(spark, book.open_master, book.open_log, lambda: materialize(loaded, "lines"))
         book.save(lines.withColumn("source", F.lit(source)))
     return book.master.read()
 
@@ -99,13 +134,13 @@ def _save_source(source: str, spark: SparkSession, data_dir: str, output_dir: st
 def replace_revenue_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shipment master after each statement has replaced its office's lines in the months that it holds."""
     lines = _save_source("shipment", spark, data_dir, output_dir)
-    return lines.select(*_ORIGIN, "comm_period", "rev_date", "sales_rep", *_AMOUNTS)
+    return _by_origin(lines, "comm_period", "rev_date", "sales_rep", *_AMOUNTS)
 
 
 def replace_ledger_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ledger master after each export has replaced its own product lines in the months that it holds."""
     lines = _save_source("ledger", spark, data_dir, output_dir)
-    return lines.select(*_ORIGIN, "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS)
+    return _by_origin(lines, "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS)
 
 
 def harmonise_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

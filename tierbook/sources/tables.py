@@ -2,17 +2,17 @@
 
 Overwriting Parquet in place is not atomic, destroys the figures that past payouts were based on, and
 rewrites a month of every office to change a month of one. So each write goes to a folder of its own,
-`version=<n>/kind=<full|change>`, and counts once Spark has marked it with `_SUCCESS`. Reading leaves out
-the rows whose key a later change has replaced. A job that dies halfway therefore changes nothing, and a
-job may read the table that it writes.
+`version=<n>/kind=<full|change>`, and counts once Spark has marked it with `_SUCCESS`. It notes which earlier
+writes still count for each partition, and reading leaves out the rows whose key a later change has replaced.
+A job that dies halfway therefore changes nothing, and a job may read the table that it writes.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +21,53 @@ from pyspark.sql.types import StructType
 from tierbook.operators.joins import lookup, union_all
 from tierbook.sources.folders import create_text, exists, list_names, read_text
 
+# A partition with more writes than this is rewritten as one, so reads don't slow down with a table's age.
+MAX_WRITES = 16
+
 _DEFINITION = "_table.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Some partitions, each as the values of the first partition columns.
+Partitions = Collection[Sequence[object]]
+
+# For each partition's folder, the writes that hold its current rows.
+Writes = dict[str, list[str]]
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     return [int(name.removeprefix("version=")) for name in list_names(spark, path) if name.startswith("version=")]
 
 
-def _partitions(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in list_names(spark, folder) if "=" in name]
+def _last_write(spark: SparkSession, path: str) -> tuple[str, dict] | None:
+    """The folder of the last finished write, and the definition of the table that came with it."""
+    for number in sorted(_versions(spark, path), reverse=True):
+        for write in (f"version={number}/kind=full", f"version={number}/kind=change"):
+            if exists(spark, f"{path}/{write}/_SUCCESS"):
+                return write, json.loads(read_text(spark, f"{path}/version={number}/{_DEFINITION}"))
+    return None
 
 
-def _finished_writes(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
-    """The version folder and kind of each finished write, newest first."""
-    for number in sorted(_versions(spark, path), reverse=True):
-        for kind in ("full", "change"):
-            if exists(spark, f"{path}/version={number}/kind={kind}/_SUCCESS"):
-                yield f"{path}/version={number}", kind
+def _among(writes: Writes, partitions: Partitions | None) -> Writes:
+    if partitions is None:
+        return writes
+    wanted = {tuple(_NULL_PARTITION if value in (None, "") else str(value) for value in each) for each in partitions}
+
+    def is_wanted(folder: str) -> bool:
+        values = tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
+        return any(values[:length] in wanted for length in range(len(values) + 1))
+
+    return {folder: held for folder, held in writes.items() if is_wanted(folder)}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return any(_finished_writes(spark, path))
+    return _last_write(spark, path) is not None
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path` in which all rows that are equal in `key` are replaced together.
 
-    The columns of `partition_by`, at most two, must be part of the key.
+    The columns of `partition_by` must be part of the key. Rows may be written without the `optional` columns.
     """
 
     spark: SparkSession
@@ -56,38 +75,48 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Table:
         """The table at `path`, with the schema and key of its last write."""
-        for version, _ in _finished_writes(spark, path):
-            found = json.loads(read_text(spark, f"{version}/{_DEFINITION}"))
-            schema = StructType.fromJson(found["schema"])
-            return cls(spark, path, schema, tuple(found["key"]), tuple(found["partition_by"]))
-        raise FileNotFoundError(f"No table has been written at {path}")
+        if not (last := _last_write(spark, path)):
+            raise FileNotFoundError(f"No table has been written at {path}")
+        found = last[1]
+        return cls(spark, path, StructType.fromJson(found["schema"]), tuple(found["key"]), tuple(found["partition_by"]))
 
-    def store(self, rows: DataFrame) -> None:
-        """Replace the whole table or, if it is partitioned, each top-level partition that `rows` holds."""
-        self._write(self._conformed(rows), "full")
+    def store(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Make `rows` the whole table, or the whole of `partitions`, be it by emptying some of them."""
+        writes = self._writes()
+        self._write(self._conformed(rows), "full", writes, superseded=_among(writes, partitions))
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with the same keys, or with a key listed in `cleared`."""
         parts = [self._conformed(rows)]
         if cleared is not None:
             parts.append(cleared.select(*self.key, F.lit(True).alias("key_only")))
-        self._write(union_all(parts), "change")
-
-    def fold(self) -> None:
-        """Write the current rows as one full version, so that reads no longer have changes to apply."""
-        self.store(self.read())
+        self._write(union_all(parts), "change", self._writes())
+        writes = self._writes()
+        if crowded := {folder: held for folder, held in writes.items() if len(held) > MAX_WRITES}:
+            self._write(self._conformed(self._current_rows(crowded)), "full", writes, superseded=crowded)
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't show. Partitions without changes are plain scans."""
-        unchanged, changed = self._current_folders()
-        parts = [self._scan(unchanged)] if unchanged else []
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows as they are now, of all or of some `partitions`; later writes don't show."""
+        return self._current_rows(_among(self._writes(), partitions))
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that `rows` fall in."""
+        return rows.select(*self.partition_by).distinct().collect()
+
+    def _current_rows(self, writes: Writes) -> DataFrame:
+        """Partitions with a single write are plain scans."""
+        settled, changed = [], []
+        for folder, held in writes.items():
+            (changed if len(held) > 1 else settled).extend(f"{self.path}/{write}{folder}" for write in held)
+        parts = [self._scan(settled).where("NOT key_only")] if settled else []
         if changed:
             stored = self._scan(changed)
             replaced = stored.where("kind = 'change'").groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
@@ -105,32 +134,26 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+        fields = [field for field in self.schema if field.name in rows.columns or field.name not in self.optional]
+        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         return rows.selectExpr(*typed, "false AS key_only")
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, writes: Writes, superseded: Collection[str] = ()) -> None:
         version = f"{self.path}/version={max(_versions(self.spark, self.path), default=0) + 1}"
         definition = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        definition["earlier_writes"] = {folder: held for folder, held in writes.items() if folder not in superseded}
         create_text(self.spark, f"{version}/{_DEFINITION}", json.dumps(definition))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{version}/kind={kind}")
 
-    def _current_folders(self) -> tuple[list[str], list[str]]:
-        """The folders of each partition from its last full write on: those without changes, and the others."""
-        writes: dict[str, dict[str, str]] = defaultdict(dict)
-        for version, kind in _finished_writes(self.spark, self.path):
-            folder = f"{version}/kind={kind}"
-            for partition in _partitions(self.spark, folder) if self.partition_by else [""]:
-                if "full" not in writes[partition].values():
-                    writes[partition][f"{folder}/{partition}"] = kind
-            if kind == "full" and not self.partition_by:
-                break
-        if len(self.partition_by) > 1:
-            for partition in [name for name, kinds in writes.items() if "change" in kinds.values()]:
-                for folder, kind in writes.pop(partition).items():
-                    for inner in _partitions(self.spark, folder):
-                        writes[f"{partition}/{inner}"][f"{folder}/{inner}"] = kind
-        unchanged, changed = [], []
-        for kinds in writes.values():
-            (changed if "change" in kinds.values() else unchanged).extend(kinds)
-        return unchanged, changed
+    def _writes(self) -> Writes:
+        """Only the last write is looked at, however many there have been."""
+        if not (last := _last_write(self.spark, self.path)):
+            return {}
+        write, definition = last
+        folders = [""]
+        for _ in self.partition_by:
+            listed = {folder: list_names(self.spark, f"{self.path}/{write}{folder}") for folder in folders}
+            folders = [f"{folder}/{name}" for folder, names in listed.items() for name in names if "=" in name]
+        earlier = definition["earlier_writes"]
+        return earlier | {folder: [*earlier.get(folder, []), write] for folder in folders}

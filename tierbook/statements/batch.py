@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierbook.functions.money import MONEY, RATE
 from tierbook.operators.joins import lookup, union_all, with_values
-from tierbook.operators.staging import concurrently, materialize
+from tierbook.operators.staging import concurrently
 from tierbook.portfolio.attribution import attribute_rep, map_product_line
 from tierbook.sources.inputs import Inputs
 from tierbook.statements.formats import FORMATS
@@ -25,7 +25,7 @@ LINE_VALUES = ("rev_date", "sales_rep", "product_line", "customer_key", "sales_a
 LINE_COLUMNS = (*LINE_KEY, "office_id", "source", "comm_period", *LINE_VALUES)
 
 # What else the master table keeps of a line, where its format has it.
-_DETAILS = {
+DETAILS = {
     **dict.fromkeys("customer state zip invoice_no item_code description service_line contract".split(), "string"),
     "quantity": MONEY,
     "stated_rate": RATE,
@@ -42,6 +42,32 @@ def _correctable(statement: StatementFormat) -> dict[str, str]:
     return {_origins(statement)[name]: name for name in LINE_VALUES}
 
 
+def own_columns(statement: StatementFormat) -> dict[str, str]:
+    """The names and types of the record columns that play no part in the commission, such as addresses."""
+    names = [name for name in statement.columns if name not in _correctable(statement)]
+    return {name: statement.own_types.get(name, "string") for name in names}
+
+
+def own_struct(statement: StatementFormat) -> str:
+    """The column of the master table that holds a format's `own_columns`."""
+    return f"{statement.source or statement.name}_fields"
+
+
+OWN_STRUCTS = {
+    own_struct(statement): f"struct<{', '.join(map(' '.join, own_columns(statement).items()))}>"
+    for statement in FORMATS.values()
+}
+
+
+def own_structs() -> dict[str, Column]:
+    """The `OWN_STRUCTS` of a detailed line. Until it is saved, they travel as one array of texts, `own_values`."""
+    cases: dict[str, list[str]] = {name: [] for name in OWN_STRUCTS}
+    for layout, statement in FORMATS.items():
+        values = ", ".join(f"own_values[{index}]" for index in range(len(own_columns(statement))))
+        cases[own_struct(statement)].append(f"WHEN layout = '{layout}' AND isnotnull(own_values) THEN struct({values})")
+    return {name: F.expr(f"CAST(CASE {' '.join(cases[name])} END AS {kind})") for name, kind in OWN_STRUCTS.items()}
+
+
 def _as_texts(expressions: Sequence[str]) -> str:
     return ", ".join(f"string({expression})" for expression in expressions)
 
@@ -50,9 +76,8 @@ def _common_shape(statement: StatementFormat, records: DataFrame, detailed: bool
     origins = _origins(statement)
     columns = [*LINE_KEY, *UPLOAD_CONTEXT, *[f"{origins[name]} AS {name}" for name in LINE_VALUES]]
     if detailed:
-        columns += [f"try_cast({origins.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _DETAILS.items()]
-        fixed = ["NULL" if name in _correctable(statement) else name for name in statement.hashed]
-        columns.append(f"array({_as_texts(fixed)}) AS hash_parts")
+        columns += [f"try_cast({origins.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in DETAILS.items()]
+        columns.append(f"array({_as_texts(list(own_columns(statement)))}) AS own_values")
     return records.selectExpr(*columns)
 
 
@@ -64,13 +89,13 @@ def _hash_by(column: str, recipes: Mapping[str, Sequence[str]]) -> Column:
 def row_hash() -> Column:
     """The SHA-256 fingerprint of a detailed line, by the recipe of its format.
 
-    Values that can be corrected are taken from the line as it is now, the others from its `hash_parts`.
+    Values that can be corrected are taken from the line as it is now, the others from its `own_values`.
     Equal lines have equal hashes, and all of them count: the hash is never used to drop a line.
     """
 
     def parts(statement: StatementFormat) -> list[str]:
-        current = _correctable(statement)
-        return [current.get(name, f"hash_parts[{index}]") for index, name in enumerate(statement.hashed)]
+        places = {name: f"own_values[{index}]" for index, name in enumerate(own_columns(statement))}
+        return [(places | _correctable(statement)).get(name, name) for name in statement.hashed]
 
     return _hash_by("layout", {name: parts(statement) for name, statement in FORMATS.items()})
 
@@ -108,12 +133,12 @@ class StatementBatch:
         return self.gather(partial(_common_shape, detailed=detailed))
 
     def gather(self, shape: Callable[[StatementFormat, DataFrame], DataFrame]) -> DataFrame:
-        """Load all layouts side by side, `shape` their records alike, and return the staged results."""
+        """The records of all layouts, each given the same `shape`, as one plan that should be read only once."""
 
-        def stage(statement: StatementFormat) -> DataFrame:
-            return materialize(shape(statement, self._load(statement)), f"{statement.name}-lines")
+        def shaped(statement: StatementFormat) -> DataFrame:
+            return shape(statement, self._load(statement))
 
-        return union_all(concurrently(self._inputs.spark, *[partial(stage, each) for each in self._formats]))
+        return union_all(concurrently(self._inputs.spark, *[partial(shaped, each) for each in self._formats]))
 
     def refusals(self) -> DataFrame:
         """Why uploads can't be loaded at all, as `(upload_id, reason, row_no, detail)`."""

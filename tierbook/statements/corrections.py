@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.operators.joins import lookup
+from tierbook.operators.staging import materialize
 from tierbook.statements.batch import LINE_KEY
 from tierbook.statements.sheets import UPLOAD_CONTEXT
 
@@ -31,22 +32,27 @@ def fold_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def correct_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply `edits` to cleaned lines and tell in `correction` whether a line was `added` or `edited`.
+def merge_edits(lines: DataFrame, uploads: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply `edits` to the cleaned lines of `uploads` in one pass, and stage the result.
 
-    Edited values count as written, and nothing is looked up again. An edit of a row that has no line adds
-    one, unless its upload has no lines at all.
+    Edited values count as written, and nothing is looked up again. `correction` tells whether a line was `added`
+    or `edited`. Lines that are `deleted` stay, with their `loaded_rep`, since validation looks at them too.
     """
-    loaded_uploads = lines.select("upload_id", *UPLOAD_CONTEXT).distinct()
     merged = (*UPLOAD_CONTEXT, *EDITED_FIELDS)
-    corrections = lookup(fold_edits(edits), loaded_uploads, "upload_id", "inner").select(
-        *LINE_KEY, F.struct("deleted", *merged).alias("edit")
-    )
-    correction = F.when(F.isnull("edit"), "none").when(F.col("loaded"), "edited").otherwise("added")
-    return (
-        lines.withColumn("loaded", F.lit(True))
-        .join(corrections, list(LINE_KEY), "full")
-        .where(~F.col("edit.deleted").eqNullSafe(True))
-        .withColumns({name: F.coalesce(f"edit.{name}", name) for name in merged} | {"correction": correction})
-        .drop("edit", "loaded")
+    corrections = lookup(fold_edits(edits), uploads.select("upload_id", *UPLOAD_CONTEXT), "upload_id", "inner")
+    outcome = {
+        "correction": F.when(F.isnull("edit"), "none").when(F.col("loaded"), "edited").otherwise("added"),
+        "deleted": F.col("edit.deleted").eqNullSafe(True),
+    }
+    edited = (
+        lines.withColumns({"loaded": F.lit(True), "loaded_rep": F.col("sales_rep")})
+        .join(corrections.select(*LINE_KEY, F.struct("deleted", *merged).alias("edit")), list(LINE_KEY), "full")
+        .withColumns({name: F.coalesce(f"edit.{name}", name) for name in merged} | outcome)
     )
+    return materialize(edited.drop("edit"), "corrected-lines")
+
+
+def corrected_lines(merged: DataFrame) -> DataFrame:
+    """The lines of `merge_edits` that count. An edit adds no line to an upload that has none of its own."""
+    loaded_uploads = merged.where("loaded").select("upload_id").distinct()
+    return lookup(merged.where("NOT deleted"), loaded_uploads, "upload_id", "left_semi")

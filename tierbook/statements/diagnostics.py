@@ -148,7 +148,7 @@ def changes_between_versions(batch: StatementBatch) -> DataFrame:
 
     Uploads with lines are versions of one statement if office, layout, file name and period agree.
     """
-    lines = batch.lines()
+    lines = materialize(batch.lines(), "lines")
     statement = ("office_id", "layout", "file_name", "comm_period")
     loaded = batch.sheets.uploads.join(lines.select("upload_id").distinct(), "upload_id")
     order = ["uploaded_at", "upload_id"]

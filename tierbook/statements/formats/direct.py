@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierbook.functions.cells import infer_rate, money_or_zero, parse_date
+from tierbook.functions.money import MONEY, RATE
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
 from tierbook.statements.sheets import Layout
@@ -71,6 +72,11 @@ FORMAT = StatementFormat(
         "stated_rate": "commission_rate",
         "revenue_amount": "commission_amount",
     },
+    own_types={
+        **dict.fromkeys(["quantity_ordered", "qty_shipped", "quantity_backordered", "unit_price"], MONEY),
+        "order_date": "date",
+        "commission_rate": RATE,
+    },
     hashed="customer_number invoice_number sales_rep rev_date extension item_code".split(),
     territory=TerritoryRule("direct", key="customer_number", customer_field="Customer Number"),
     checked="customer_number qty_shipped unit_price extension commission_rate commission_amount".split(),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import clean_id, parse_date, parse_integer, parse_money, parse_rate
+from tierbook.functions.money import RATE
 from tierbook.functions.text import mentions
 from tierbook.operators.ordered import RowOrder, fill_down
 from tierbook.portfolio.attribution import TerritoryRule
@@ -73,6 +74,7 @@ FORMAT = StatementFormat(
         "stated_rate": "rep_rate",
         "revenue_amount": "total_rep_due",
     },
+    own_types={"inv_date": "date", "due_date": "date", "days_past": "int", "rep_rate": RATE},
     hashed="sales_rep invoice sku inv_date due_date rev_date invoice_total".split(),
     territory=TerritoryRule("grouped", key="name"),
 )

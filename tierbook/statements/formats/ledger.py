@@ -83,5 +83,6 @@ FORMAT = StatementFormat(
         "sales_amount": "amount_line",
         "revenue_amount": "margin",
     },
+    own_types={"purchase_price": MONEY, "quantity": MONEY},
     hashed="rev_date product_line service_line customer sales_rep".split(),
 )

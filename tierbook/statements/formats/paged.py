@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_money, parse_us_date
+from tierbook.functions.money import MONEY
 from tierbook.functions.text import trimmed
 from tierbook.operators.joins import lookup, with_values
 from tierbook.operators.ordered import RowOrder, with_neighbours
@@ -95,5 +96,6 @@ FORMAT = StatementFormat(
         "stated_rate": "comm_rate",
         "revenue_amount": "comm_amount",
     },
+    own_types={"comm_rate": MONEY},
     hashed="client_name invoice_no item_id sales_rep rev_date zip".split(),
 )

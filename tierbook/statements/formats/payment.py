@@ -88,6 +88,7 @@ FORMAT = StatementFormat(
         "sales_amount": "invoiced",
         "revenue_amount": "paid",
     },
+    own_types={"invoice_date": "date", "comm_amount": MONEY},
     hashed="client_name num product_line memo invoiced paid rev_date sales_rep".split(),
     territory=TerritoryRule("payment", key="client_name", customer_field="Client Name", dated=True),
 )

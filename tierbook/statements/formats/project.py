@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import parse_money, parse_rate, parse_us_date
+from tierbook.functions.money import MONEY, RATE
 from tierbook.functions.text import collapsed
 from tierbook.operators.joins import with_values
 from tierbook.statements.formats.spec import StatementFormat
@@ -64,6 +65,7 @@ FORMAT = StatementFormat(
         "stated_rate": "commission_rate",
         "revenue_amount": "formula",
     },
+    own_types={"quantity": MONEY, "commission_rate": RATE},
     hashed="customer_project item_name description quantity total commission_rate formula".split(),
     bad_date=bad_date,
 )

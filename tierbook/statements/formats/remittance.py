@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import clean_id, parse_money, parse_rate, parse_us_date
+from tierbook.functions.money import RATE
 from tierbook.functions.text import mentions
 from tierbook.operators.ordered import RowOrder, fill_down
 from tierbook.portfolio.attribution import TerritoryRule
@@ -78,6 +79,7 @@ FORMAT = StatementFormat(
         "stated_rate": "comm_rate",
         "revenue_amount": "comm_amt",
     },
+    own_types={"comm_rate": RATE},
     hashed="territory_key sales_rep po_number customer ship_to_zip rev_date".split(),
     territory=TerritoryRule("remittance", key="territory_key", dated=True, ignore_leading_zeros=True),
 )

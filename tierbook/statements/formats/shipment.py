@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.cells import money_or_zero, parse_date, parse_money, parse_rate
+from tierbook.functions.money import MONEY, RATE
 from tierbook.functions.text import is_blank
 from tierbook.portfolio.attribution import TerritoryRule
 from tierbook.statements.formats.spec import StatementFormat
@@ -71,6 +72,7 @@ FORMAT = StatementFormat(
         "stated_rate": "commission_rate",
         "revenue_amount": "commission_amount",
     },
+    own_types={"unit_price": MONEY, "ship_qty": MONEY, "commission_rate": RATE},
     hashed="invoice_id item_id sales_rep rev_date line_amount ship_qty".split(),
     territory=TerritoryRule("shipment", key="customer_id"),
 )

@@ -22,6 +22,7 @@ class StatementFormat:
         product_line: The product line of all records, or None to look it up by their `service_line`.
         line_columns: For each column of the common line shape, the record column that it comes from.
             `rev_date`, `sales_rep` and `product_line` always come from their namesakes.
+        own_types: The type of each record column that is no text and has no part in the commission.
         hashed: The record columns that make up the row hash, in order.
         source: The source that the statements belong to, if it isn't named like the layout.
         ordered: Whether rows depend on their neighbours; `clean` then also gets their `RowOrder`.
@@ -35,6 +36,7 @@ class StatementFormat:
     columns: list[str]
     product_line: str | None
     line_columns: Mapping[str, str]
+    own_types: Mapping[str, str]
     hashed: list[str]
     source: str | None = None
     ordered: bool = False

@@ -74,6 +74,7 @@ FORMAT = StatementFormat(
         "stated_rate": "comm_rate",
         "revenue_amount": "commission",
     },
+    own_types=dict.fromkeys(["qty_shipped", "sales_price", "unit_price", "comm_rate"], MONEY),
     hashed="source_id account_number part_no rev_date comm_period sales_total".split(),
     territory=TerritoryRule("tracing", key="source_id", customer_field="Source ID", ignore_leading_zeros=True),
     checked=[name for name in _COLUMNS if name not in ("rev_date", "comm_rate", "agreement")],

@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.functions.money import total
+from tierbook.functions.money import as_total, total
 from tierbook.functions.periods import period_of
 from tierbook.functions.text import is_blank
-from tierbook.operators.joins import lookup, union_all, with_values
+from tierbook.operators.joins import lookup, union_all
 from tierbook.operators.staging import materialize
 from tierbook.sources.inputs import Inputs
 from tierbook.statements.batch import LINE_VALUES, StatementBatch
-from tierbook.statements.corrections import correct_lines
+from tierbook.statements.corrections import corrected_lines, merge_edits
+from tierbook.statements.overwrites import by_revenue_month, month_claims, overwrites_in_turn, unconfirmed_overwrites
 
 ACCEPTED = "accepted"
 
 # The reasons for refusing an upload. The first one that applies is its status.
-REFUSALS = ("missing_columns", "bad_date", "empty", "unknown_rep", "blank_cells", "needs_confirmation")
+REFUSALS = ("no_rows", "missing_columns", "bad_date", "empty", "unknown_rep", "blank_cells", "needs_confirmation")
 
 # The layouts whose lines may be saved without a value.
 _MAY_BE_BLANK = {"sales_rep": ["direct"], "rev_date": ["direct", "tracing"]}
 
-_OFFICE_MONTH = ("office_id", "source", "rev_month")
-
-
-def _by_revenue_month(lines: DataFrame) -> DataFrame:
-    return with_values(lines, "rev_date").withColumn("rev_month", F.trunc("rev_date", "month"))
-
 
 def reps_without_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """The reps of each upload whose exact name has no rates, with their lines and revenue."""
@@ -41,34 +37,6 @@ def reps_without_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     return lookup(named, rates.select("sales_rep").distinct(), "sales_rep", "left_anti")
 
 
-def month_totals(lines: DataFrame) -> DataFrame:
-    """One line per office, source and revenue month, which is all that validation needs of the stored lines."""
-    first_day = F.trunc("rev_date", "month").alias("rev_date")
-    return lines.groupBy("office_id", "source", first_day).agg(total("sales_amount").alias("sales_amount"))
-
-
-def overwritten_months(lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    """The revenue months of each upload in which its office and source already have `stored_lines`."""
-    stored = (
-        _by_revenue_month(stored_lines)
-        .groupBy(*_OFFICE_MONTH)
-        .agg(F.count("*").alias("stored_lines"), total("sales_amount").alias("stored_sales"))
-    )
-    new = (
-        _by_revenue_month(lines)
-        .groupBy("upload_id", *_OFFICE_MONTH)
-        .agg(F.count("*").alias("new_lines"), total("sales_amount").alias("new_sales"))
-    )
-    return lookup(new, stored, _OFFICE_MONTH, "inner").select(
-        "upload_id",
-        period_of("rev_month").alias("rev_period"),
-        "stored_lines",
-        "stored_sales",
-        "new_lines",
-        "new_sales",
-    )
-
-
 def _blank_values(lines: DataFrame) -> DataFrame:
     """One row per line and value that it must not lack, named in `detail`."""
     blanks = [
@@ -78,21 +46,27 @@ def _blank_values(lines: DataFrame) -> DataFrame:
     return lines.select("upload_id", "row_no", F.explode(F.array_compact(F.array(*blanks))).alias("detail"))
 
 
-def _verdicts(uploads: DataFrame, lines: DataFrame, findings: DataFrame) -> DataFrame:
+def _needing_confirmation(claims: DataFrame) -> DataFrame:
+    months = claims.select("upload_id", period_of("rev_month").alias("detail"))
+    return months.withColumn("reason", F.lit("needs_confirmation"))
+
+
+def _verdicts(uploads: DataFrame, merged: DataFrame, findings: DataFrame) -> DataFrame:
+    is_loaded, counts = F.bool_or("loaded"), ~F.col("deleted")
     evidence = (
-        union_all([lines.select("upload_id"), findings.select("upload_id", "reason")])
+        union_all([merged.select("upload_id", "loaded", "deleted", "sales_amount"), findings])
         .groupBy("upload_id")
         .agg(
-            F.count_if(F.isnull("reason")).alias("line_count"),
+            F.when(is_loaded, F.count_if(counts)).alias("line_count"),
+            F.when(is_loaded, total("sales_amount", where=counts)).alias("sales"),
             F.min(F.find_in_set("reason", F.lit(",".join(REFUSALS)))).alias("first_reason"),
         )
     )
     line_count = F.zeroifnull("line_count")
     first_reason = F.least("first_reason", F.when(line_count == 0, REFUSALS.index("empty") + 1))
     status = F.coalesce(F.elt(first_reason, *map(F.lit, REFUSALS)), F.lit(ACCEPTED))
-    return uploads.join(evidence, "upload_id", "left").select(
-        "upload_id", "layout", "source", status.alias("status"), line_count.alias("line_count")
-    )
+    figures = status.alias("status"), line_count.alias("line_count"), as_total("sales").alias("sales")
+    return uploads.join(evidence, "upload_id", "left").select("upload_id", "layout", "source", *figures)
 
 
 @dataclass(frozen=True)
@@ -100,41 +74,63 @@ class Validation:
     """The staged outcome of validating statements.
 
     Attributes:
-        verdicts: `upload_id`, `layout`, `source`, `status` and `line_count` of every statement.
+        verdicts: `upload_id`, `layout`, `source`, `status`, `line_count` and `sales` of every statement.
         findings: `upload_id`, `reason`, `row_no` and `detail` of everything that speaks against one.
-        lines: The corrected lines of all of them.
+        merged: The lines of all of them, as `merge_edits` gives them.
     """
 
     verdicts: DataFrame
     findings: DataFrame
-    lines: DataFrame
+    merged: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        return corrected_lines(self.merged)
 
     @property
     def accepted_lines(self) -> DataFrame:
         accepted = self.verdicts.where(F.col("status") == ACCEPTED).select("upload_id")
-        return lookup(self.lines, accepted, "upload_id", "left_semi")
+        return lookup(self.merged.where("NOT deleted"), accepted, "upload_id", "left_semi")
 
 
-def validate_statements(inputs: Inputs, *, detailed: bool = False) -> Validation:
+def validate_statements(
+    inputs: Inputs,
+    *,
+    detailed: bool = False,
+    filled_months: Callable[[DataFrame], DataFrame] | None = None,
+    in_turn: bool = False,
+    known_findings: DataFrame | None = None,
+) -> Validation:
     """Load, correct and judge every statement upload, without changing any stored table.
 
-    Each is compared with the input `master_lines` alone, so its status depends neither on other uploads
-    nor on how uploads are batched. Zero and negative amounts never block.
+    An upload needs confirming if it has lines in one of the `filled_months`, which are given the new lines and are by
+    default those of the input `master_lines`. Its status then depends on no other upload, unless they are judged
+    `in_turn`, where the months of earlier accepted ones count too. Zero and negative amounts never block.
     """
     batch = StatementBatch(inputs)
     uploads = batch.sheets.uploads
-    loaded = batch.lines(detailed=detailed)
-    lines = materialize(correct_lines(loaded, inputs["row_edits"]), "corrected-lines")
+    merged = merge_edits(batch.lines(detailed=detailed), uploads, inputs["row_edits"])
+    lines = merged.where("NOT deleted")
 
-    unknown = reps_without_rates(union_all([loaded, lines]), inputs["rep_rates"])
-    unconfirmed = overwritten_months(lines, inputs["master_lines"]).join(uploads.where("NOT confirmed"), "upload_id")
+    either_rep = F.explode(F.array("loaded_rep", F.when(~F.col("deleted"), F.col("sales_rep"))))
+    unknown = reps_without_rates(merged.withColumn("sales_rep", either_rep), inputs["rep_rates"])
+    claims = month_claims(lines, uploads)
+    filled = filled_months(lines) if filled_months else by_revenue_month(inputs["master_lines"])
     checks = [
         batch.refusals(),
         unknown.selectExpr("upload_id", "'unknown_rep' AS reason", "sales_rep AS detail"),
         _blank_values(lines).selectExpr("*", "'blank_cells' AS reason"),
-        unconfirmed.selectExpr("upload_id", "'needs_confirmation' AS reason", "rev_period AS detail"),
+        _needing_confirmation(unconfirmed_overwrites(claims, filled)),
     ]
-    findings = materialize(union_all(checks), "findings")
-    verdicts = materialize(_verdicts(uploads, lines, findings), "verdicts")
-    empty = verdicts.where("status = 'empty'").selectExpr("upload_id", "status AS reason")
-    return Validation(verdicts, union_all([findings, empty]), lines)
+    findings = materialize(union_all(checks if known_findings is None else [*checks, known_findings]), "findings")
+    if in_turn:
+        faulty = findings.select("upload_id").distinct()
+        sound = month_claims(corrected_lines(merged), uploads.join(faulty, "upload_id", "left_anti"))
+        findings = union_all([findings, _needing_confirmation(overwrites_in_turn(sound))])
+    verdicts = materialize(_verdicts(uploads, merged, findings), "verdicts")
+
+    without_lines = verdicts.where("line_count = 0")
+    about_lines = F.col("reason").isin(*REFUSALS[REFUSALS.index("empty") :])
+    valid = lookup(findings, without_lines, "upload_id", "left_anti", where=about_lines)
+    empty = without_lines.where("status = 'empty'").selectExpr("upload_id", "status AS reason")
+    return Validation(verdicts, union_all([valid, empty]), merged)

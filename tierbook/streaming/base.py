@@ -13,23 +13,16 @@ from tierbook.operators.staging import scratch_folder
 from tierbook.session import changed_settings
 from tierbook.sources.folders import hadoop_path, list_names
 from tierbook.sources.inputs import SCHEMAS, Inputs
-from tierbook.sources.tables import Table
 from tierbook.sources.warehouse import Warehouse
 
-BATCHES_BETWEEN_FOLDS = 32
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def fold_now_and_then(batch_id: int, *tables: Table) -> None:
-    """Keep the number of changes that a read of `tables` has to apply from growing with the stream's age."""
-    if (batch_id + 1) % BATCHES_BETWEEN_FOLDS == 0:
-        for table in tables:
-            table.fold()
-
-
 class StreamingJob(ABC):
-    """A job that reads the input table `source` as a stream, and all other `inputs` at rest."""
+    """A job that reads the input table `source` as a stream, and all other `inputs` at rest.
+
+    What a job needs of the tables at rest is worked out once, when it is made, so changes to them take a restart.
+    """
 
     name: str
     source: str

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tierbook.commission.pricing import effective_rates, price_lines, pricing_problem
 from tierbook.commission.tiers import (
     GROUP,
+    THRESHOLD_KEY,
     apply_tier_rule,
     effective_thresholds,
     monthly_sums,
@@ -21,22 +24,52 @@ from tierbook.operators.joins import lookup, union_all, with_values
 from tierbook.operators.ordered import RowOrder, running_totals
 from tierbook.operators.staging import materialize, scratch_scope
 from tierbook.sources.inputs import Inputs
+from tierbook.sources.tables import Table
 from tierbook.sources.warehouse import Warehouse
-from tierbook.streaming.base import StreamingJob, fold_now_and_then
+from tierbook.streaming.base import StreamingJob
 
 _GROUP_SCHEMA = "sales_rep string, line_key string, comm_year int"
 
+REP_BUCKETS = 4
+
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
+class _GroupedJob(StreamingJob):
+    """A job whose tables have a partition per commission year and bucket of reps, and whose batches read only theirs.
+
+    The number of `rep_buckets` is in the name of the partition column, so a table that exists keeps its own.
+    """
+
+    source = "master_lines"
+
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, rep_buckets: int):
+        super().__init__(inputs, warehouse)
+        if warehouse.has(self.name):
+            rep_buckets = int(Table.at(self.spark, warehouse.path(self.name)).partition_by[-1].rpartition("_")[2])
+        self._buckets, self._bucket = rep_buckets, f"bucket_of_{rep_buckets}"
+        self._thresholds = materialize(effective_thresholds(inputs["tier_thresholds"]), "thresholds")
+
+    def _table(self, name: str, columns: str, key: Sequence[str]) -> Table:
+        schema = f"{_GROUP_SCHEMA}, {columns}, {self._bucket} int"
+        return self.warehouse.table(name, schema, [*key, self._bucket], ["comm_year", self._bucket])
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._bucket, F.pmod(F.xxhash64("sales_rep"), F.lit(self._buckets)).cast("int"))
+
+
 class PricedFacts(StreamingJob):
     """Prices each line and appends it to a Parquet table, exactly once thanks to the file sink's log."""
 
     name = "priced_lines"
     source = "master_lines"
 
+    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+        super().__init__(inputs, warehouse)
+        self._rates = materialize(effective_rates(inputs["rep_rates"]), "rates")
+
     def _priced(self, lines: DataFrame) -> DataFrame:
-        return price_lines(lines, effective_rates(self.inputs["rep_rates"])).select(
+        return price_lines(lines, self._rates).select(
             *"line_id comm_period sales_rep product_line revenue_amount tier1_amount tier2_diff".split(),
             pricing_problem().alias("problem"),
         )
@@ -63,6 +96,8 @@ class MonthlyAttainment(StreamingJob):
         amounts = ", ".join(f"{name} {TOTAL}" for name in ("sales", "revenue", "objective", "attainment"))
         schema = f"sales_rep string, rev_period string, line_count bigint, {amounts}"
         self.table = warehouse.table(self.name, schema, key=["sales_rep", "rev_period"])
+        planned = inputs["rep_objectives"].groupBy("sales_rep", period("plan_year", "plan_month").alias("rev_period"))
+        self._objectives = materialize(planned.agg(F.sum("objective").alias("objective")), "objectives")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         months = (
@@ -76,22 +111,16 @@ class MonthlyAttainment(StreamingJob):
         return months.writeStream.outputMode("update").foreachBatch(self.save_batch)
 
     def save_batch(self, months: DataFrame, batch_id: int) -> None:
-        objectives = (
-            self.inputs["rep_objectives"]
-            .groupBy("sales_rep", period("plan_year", "plan_month").alias("rev_period"))
-            .agg(F.sum("objective").alias("objective"))
-        )
-        compared = months.join(objectives, list(self.table.key), "left").withColumns(
+        compared = months.join(self._objectives, list(self.table.key), "left").withColumns(
             {"objective": as_total("objective"), "attainment": attainment("sales", "objective")}
         )
         self.table.replace(compared)
-        fold_now_and_then(batch_id, self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class TieredPayout(StreamingJob):
+class TieredPayout(_GroupedJob):
     """Keeps the monthly payouts. A batch restates the whole year of each group that it touches.
 
     The monthly sums live in the payout table and not in Spark's state store, because stateful queries run
@@ -100,22 +129,22 @@ class TieredPayout(StreamingJob):
     """
 
     name = "current_payouts"
-    source = "master_lines"
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
-        super().__init__(inputs, warehouse)
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, rep_buckets: int = REP_BUCKETS):
+        super().__init__(inputs, warehouse, rep_buckets)
         amounts = ", ".join(f"{name} {TOTAL}" for name in ("sales", "tier1", "tier2_diff", "cum_sales", "payout"))
-        schema = f"{_GROUP_SCHEMA}, comm_month int, phase string, {amounts}, batch_id bigint"
-        self.table = warehouse.table(self.name, schema, key=GROUP)
+        self.table = self._table(self.name, f"comm_month int, phase string, {amounts}, batch_id bigint", GROUP)
+        self._rates = materialize(effective_rates(inputs["rep_rates"]), "rates")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.save_batch)
 
     def save_batch(self, lines: DataFrame, batch_id: int) -> None:
-        facts = price_lines(with_values(lines, "sales_rep"), effective_rates(self.inputs["rep_rates"]))
+        facts = price_lines(with_values(lines, "sales_rep"), self._rates)
         with scratch_scope(self.spark):
             added = materialize(monthly_sums(facts), "added-months")
-            stored = self.table.read().join(added, list(GROUP), "left_semi")
+            touched = self.table.partitions_of(self._bucketed(added))
+            stored = self.table.read(touched).join(added, list(GROUP), "left_semi")
             is_replayed = F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).over(Window.partitionBy(*GROUP))
             years = (
                 union_all([added, stored.withColumn("rep_key", F.lower("sales_rep"))])
@@ -124,48 +153,50 @@ class TieredPayout(StreamingJob):
                 .groupBy("rep_key", *GROUP, "comm_month")
                 .agg(*totals("sales", "tier1", "tier2_diff"))
             )
-            tracked = track_thresholds(years, effective_thresholds(self.inputs["tier_thresholds"]))
-            self.table.replace(apply_tier_rule(tracked).withColumn("batch_id", F.lit(batch_id)))
-        fold_now_and_then(batch_id, self.table)
+            payouts = apply_tier_rule(track_thresholds(years, self._thresholds))
+            self.table.replace(self._bucketed(payouts).withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*GROUP, "comm_month", "cum_sales", "phase", "payout")
 
 
-class ThresholdAlerts(StreamingJob):
+class ThresholdAlerts(_GroupedJob):
     """Keeps the first `saved_at` at which each group's sales reached its threshold.
 
     Returns that are saved later withdraw no alert, but a line that arrives out of time order can move or
     remove one. So each group's sales per moment are stored, and a batch rechecks the groups that it touches.
+    They are stored under their batch, which a replay therefore replaces, and nothing is kept in Spark's state.
     """
 
-    name = "threshold_alerts"
-    source = "master_lines"
+    name = "sales_by_moment"
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
-        super().__init__(inputs, warehouse)
-        schema = f"{_GROUP_SCHEMA}, saved_at timestamp, sales {TOTAL}"
-        self.moments = warehouse.table("sales_by_moment", schema, key=[*GROUP, "saved_at"])
-        self.alerts = warehouse.table(
-            self.name, f"{_GROUP_SCHEMA}, threshold {MONEY}, alert_at timestamp, sales_at_alert {TOTAL}", GROUP
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, rep_buckets: int = REP_BUCKETS):
+        super().__init__(inputs, warehouse, rep_buckets)
+        self.moments = self._table(
+            self.name, f"saved_at timestamp, sales {TOTAL}, batch_id bigint", ["comm_year", "batch_id"]
+        )
+        self.alerts = self._table(
+            "threshold_alerts", f"threshold {MONEY}, alert_at timestamp, sales_at_alert {TOTAL}", GROUP
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = with_group(with_values(stream, "sales_rep"))
-        moments = lines.groupBy(*GROUP, "saved_at").agg(total("sales_amount").alias("sales"))
-        return moments.writeStream.outputMode("update").foreachBatch(self.save_batch)
+        return stream.writeStream.foreachBatch(self.save_batch)
 
-    def save_batch(self, moments: DataFrame, batch_id: int) -> None:
+    def save_batch(self, lines: DataFrame, batch_id: int) -> None:
+        by_moment = with_group(with_values(lines, "sales_rep")).groupBy(*GROUP, "saved_at")
         with scratch_scope(self.spark):
-            changed = materialize(moments, "changed-moments")
-            self.moments.replace(changed)
-            thresholds = with_values(effective_thresholds(self.inputs["tier_thresholds"]), "threshold")
+            added = materialize(self._bucketed(by_moment.agg(total("sales_amount").alias("sales"))), "added-moments")
+            self.moments.replace(added.withColumn("batch_id", F.lit(batch_id)))
             touched = (
-                changed.select(*GROUP, F.lower("sales_rep").alias("rep_key"))
+                added.select(*GROUP, F.lower("sales_rep").alias("rep_key"))
                 .distinct()
-                .join(thresholds, ["rep_key", "line_key", "comm_year"])
+                .join(with_values(self._thresholds, "threshold"), list(THRESHOLD_KEY))
+            )
+            history = (
+                lookup(self.moments.read(self.moments.partitions_of(added)), touched, GROUP, "inner")
+                .groupBy(*GROUP, "threshold", "saved_at", F.unix_micros("saved_at").alias("at"))
+                .agg(*totals("sales"))
             )
-            history = lookup(self.moments.read(), touched, GROUP, "inner").withColumn("at", F.unix_micros("saved_at"))
             in_time = RowOrder(GROUP, "at", block_size=_MICROSECONDS_PER_HOUR)
             alerts = (
                 running_totals(materialize(history, "moments"), in_time, {"sales_so_far": "sales"})
@@ -173,8 +204,7 @@ class ThresholdAlerts(StreamingJob):
                 .groupBy(*GROUP, "threshold")
                 .agg(F.min("saved_at").alias("alert_at"), F.min_by("sales_so_far", "at").alias("sales_at_alert"))
             )
-            self.alerts.replace(alerts, cleared=touched)
-        fold_now_and_then(batch_id, self.moments, self.alerts)
+            self.alerts.replace(self._bucketed(alerts), cleared=self._bucketed(touched))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop(self._bucket)

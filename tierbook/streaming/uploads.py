@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierbook.jobs.ingest import IngestJob
-from tierbook.operators.staging import materialize
+from tierbook.jobs.ingest import IngestJob, Protect
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
 from tierbook.statements.batch import LINE_KEY
 from tierbook.statements.corrections import fold_edits
-from tierbook.statements.validation import month_totals
-from tierbook.streaming.base import StreamingJob, fold_now_and_then
+from tierbook.streaming.base import StreamingJob
 
 
 class StatementIngest(StreamingJob):
@@ -24,18 +22,13 @@ class StatementIngest(StreamingJob):
     name = "statement_ingest"
     source = "uploads"
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
-        super().__init__(inputs, warehouse)
-        self._stored_months = materialize(month_totals(inputs["master_lines"]), "stored-months")
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         IngestJob(self.inputs, self.warehouse).refresh_facts()
         return stream.writeStream.foreachBatch(self.save_batch)
 
     def save_batch(self, uploads: DataFrame, batch_id: int) -> None:
-        job = IngestJob(self.inputs.using(uploads=uploads), self.warehouse, self._stored_months)
+        job = IngestJob(self.inputs.using(uploads=uploads), self.warehouse, Protect.OPENING_LINES)
         job.save_statements(price=True)
-        fold_now_and_then(batch_id, job.journal, job.quarantine, job.book.owners, job.book.save_log)
 
     def result(self) -> DataFrame:
         return IngestJob(self.inputs, self.warehouse).book.facts.read()
@@ -56,7 +49,6 @@ class EditState(StreamingJob):
 
     def save_batch(self, corrections: DataFrame, batch_id: int) -> None:
         self.table.replace(corrections)
-        fold_now_and_then(batch_id, self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
