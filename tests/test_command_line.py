@@ -26,3 +26,13 @@ def test_a_warehouse_is_refused_where_nothing_is_stored(sample_dir, tmp_path):
 def test_a_mistyped_warehouse_does_not_fall_back_to_the_inputs(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["run", "sales_cube", sample_dir, "--read-from", str(tmp_path / "elsewhere")])
+
+
+def test_arguments_reach_the_query(spark, sample_dir, tmp_path):
+    main(["run", "ytd_summary", sample_dir, "--year", "2024", "--product-line", "STORAGE", "--save", f"{tmp_path}/a"])
+    slices = spark.read.parquet(f"{tmp_path}/a").select("report_year", "line_key").distinct()
+    assert slices.collect() == [(2024, "storage")]
+    main(["run", "threshold_scenarios", sample_dir, "--set", "percents=[37]", "--save", f"{tmp_path}/b"])
+    assert all(37 in tuple(row) for row in spark.read.parquet(f"{tmp_path}/b").collect())
+    with pytest.raises(SystemExit):
+        main(["run", "sales_cube", sample_dir, "--user", "1"])

@@ -10,6 +10,7 @@ from tierbook.commission.scenarios import deferred_balances, flat_thresholds
 from tierbook.commission.tiers import line_payouts, monthly_payouts, with_tier2_period
 from tierbook.portfolio.attribution import TerritoryRule, attribute_rep
 from tierbook.reports import explore, history, performance
+from tierbook.reports.selection import Selection
 
 
 def line(month, sales, rep="Ann", **changes):
@@ -101,10 +102,11 @@ def test_a_sale_goes_to_the_first_territory_that_covers_its_day(spark):
 def test_december_revenue_commissioned_in_january_is_paid_next_year(spark):
     lines = frame(spark, "master_lines", [line(1, -1000, rev_date=day("2024-12-31"))])
     facts = price_lines(lines, rates_of(spark, Ann=("0.3", "0.5")))
-    monthly = performance.performance_by_month(facts, thresholds_of(spark), frame(spark, "rep_objectives", []))
-    figures = monthly.where("margin != 0")
-    assert_same_rows(performance.one_slice(figures, 2024).select("month_no", "margin"), [(12, -100)])
-    assert_same_rows(performance.one_slice(figures, 2025, "Ann", "STORAGE").select("month_no", "margin"), [(1, 30)])
+    months = performance.group_months(facts, thresholds_of(spark))
+    monthly = performance.performance_by_month(months, frame(spark, "rep_objectives", []))
+    figures = monthly.where("margin != 0").select("month_no", "margin")
+    assert_same_rows(figures.where(performance.is_slice(2024)), [(12, -100)])
+    assert_same_rows(figures.where(performance.is_slice(2025, "Ann", "STORAGE")), [(1, 30)])
     assert_same_rows(performance.chart_series(monthly).select("sales").distinct(), [(0,)])
 
 
@@ -129,5 +131,5 @@ def test_filters_and_slices(spark):
         return sorted(row.line_id for row in chosen.collect())
 
     assert ids(history.filter_lines(facts, filters)) == [1, 4]
-    assert ids(explore.slice_facts(facts, "rev_year", 2024)) == [1]
-    assert ids(explore.slice_facts(facts, "comm_year", 2025, rep="Bo", product_line="storage")) == [2]
+    assert ids(facts.where(Selection(2024).needs_line())) == [1]
+    assert ids(facts.where(Selection(2025, rep="Bo", product_line="storage").needs_line())) == [2]

@@ -2,14 +2,17 @@
 
 import re
 
+import pytest
+
 from tests.helpers import physical_plan
-from tierbook.plans import analysis, payouts
+from tierbook.plans import analysis, payouts, reporting
+from tierbook.reports.selection import Selection
 from tierbook.session import changed_settings
 
 
-def plan_of(query, spark, folder):
+def plan_of(query, spark, folder, **arguments):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return physical_plan(query(spark, folder))
+        return physical_plan(query(spark, folder, **arguments))
 
 
 def test_the_commission_report_scans_five_columns_of_the_lines_once(spark, sample_dir):
@@ -30,3 +33,10 @@ def test_a_source_filter_reaches_every_scan(spark, sample_dir):
 
 def test_top_customers_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(analysis.top_customers, spark, sample_dir))
+
+
+@pytest.mark.parametrize("query", [reporting.monthly_performance, reporting.ytd_summary, payouts.commission_report])
+def test_a_selected_report_scans_the_lines_once_with_rep_and_year_pushed_down(spark, sample_dir, query):
+    plan = plan_of(query, spark, sample_dir, selection=Selection(2025, "Ann"))
+    [pushed] = re.findall(r"FileScan.*master_lines.*PushedFilters: (.*)", plan)
+    assert "EqualTo(sales_rep,Ann)" in pushed and "StringStartsWith(comm_period,2025-)" in pushed

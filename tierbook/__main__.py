@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from tierbook.jobs.current import CurrentInputs
 from tierbook.plans.catalog import QUERIES
+from tierbook.reports.selection import Selection
 from tierbook.session import build_session
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierbook", description="Sales commission jobs and reports on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -25,9 +35,33 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--read-from", metavar="DIR", help="a warehouse whose saved tables take the place of the inputs")
     run.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--master", help="the Spark master, such as local[8]; by default that of spark-submit")
+    run.add_argument("--year", type=int, help="report on this year only")
+    run.add_argument("--rep", help="report on this rep only")
+    run.add_argument("--product-line", help="report on this product line only")
+    run.add_argument("--user", type=int, metavar="USER_ID", help="report only what this user may see")
+    run.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="any other argument of the query, as JSON or plain text, such as retry_refused=true",
+    )
     return parser
 
 
+def _query_arguments(options: argparse.Namespace, accepted: Collection[str]) -> dict[str, object]:
+    given = {"output_dir": options.warehouse, "user_id": options.user}
+    selection = Selection(options.year, options.rep, options.product_line)
+    if selection != Selection() and "requests" in accepted:
+        given["requests"] = [selection]
+    elif selection != Selection() and "selection" in accepted:
+        given["selection"] = selection
+    else:
+        given |= {"year": options.year, "rep": options.rep, "product_line": options.product_line}
+    return {name: value for name, value in given.items() if value is not None} | dict(options.set)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -37,16 +71,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     query = QUERIES[options.query]
-    folders = {"output_dir": options.warehouse} if options.warehouse else {}
-    if folders and "output_dir" not in inspect.signature(query).parameters:
-        parser.error(f"{options.query} takes no --warehouse")
+    accepted = list(inspect.signature(query).parameters)[2:]
+    given = _query_arguments(options, accepted)
+    if unknown := given.keys() - accepted:
+        parser.error(f"{options.query} takes no {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierbook").setLevel(logging.INFO)
     spark = build_session(options.master)
     inputs = Inputs(spark, options.data_dir)
     if options.read_from:
         inputs = CurrentInputs(inputs, Warehouse(spark, options.read_from))
-    result = query(spark, inputs, **folders)
+    result = query(spark, inputs, **given)
     if options.save:
         result.write.parquet(options.save)
     else:

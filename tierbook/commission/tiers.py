@@ -23,7 +23,7 @@ from tierbook.operators.staging import materialize
 
 GROUP = ("sales_rep", "line_key", "comm_year")
 
-_THRESHOLD_KEY = ("rep_key", "line_key", "comm_year")
+THRESHOLD_KEY = ("rep_key", "line_key", "comm_year")
 
 # The monthly sums, and the line amounts that they add up.
 _SUMMED = {"sales": "sales_amount", "tier1": "tier1_amount", "tier2_diff": "tier2_diff"}
@@ -74,7 +74,7 @@ def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     return (
         with_group(by_spelling, matching)
         .withColumn("rep_key", matching.fold("sales_rep"))
-        .repartition(*_THRESHOLD_KEY)
+        .repartition(*THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
         .agg(F.min("product_line").alias("product_line"), *totals(*summed))
     )
@@ -88,15 +88,16 @@ def _year_so_far() -> WindowSpec:
     return _year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def track_thresholds(monthly: DataFrame, thresholds: DataFrame) -> DataFrame:
+def track_thresholds(monthly: DataFrame, thresholds: DataFrame, has_lines: Column | bool = True) -> DataFrame:
     """Add `threshold`, `cum_sales` and the group's `crossing_month` to `monthly_sums`.
 
-    `thresholds` are `effective_thresholds`. A group without one never crosses.
+    `thresholds` are `effective_thresholds`. A group without one never crosses, nor does a month that has a row
+    for some other reason than that it `has_lines`.
     """
-    reached_in = F.when(F.col("cum_sales") >= F.col("threshold"), F.col("comm_month"))
+    reached_in = F.when((F.col("cum_sales") >= F.col("threshold")) & has_lines, F.col("comm_month"))
     whole_year = _year().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        monthly.join(thresholds, list(_THRESHOLD_KEY), "left")
+        monthly.join(thresholds, list(THRESHOLD_KEY), "left")
         .withColumn("cum_sales", as_total(F.sum("sales").over(_year_so_far())))
         .withColumn("crossing_month", F.min(reached_in).over(whole_year))
     )

@@ -8,36 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.commission import alternatives, scenarios, tiers
+from tierbook.commission.pay_runs import pay_runs
 from tierbook.commission.pricing import effective_rates, price_lines
 from tierbook.portfolio import rates
 from tierbook.reports.commission import agency_report, rep_reports
+from tierbook.reports.selection import Selection, select_inputs
 from tierbook.sources.inputs import Inputs
 from tierbook.statements.sheets import Sheets
 
 _STAMP = ("line_id", "sales_rep", "product_line", "comm_period", "tier2_period")
 
 
-def _payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    facts = price_lines(inputs["master_lines"], effective_rates(inputs["rep_rates"]))
-    return tiers.monthly_payouts(facts, inputs["tier_thresholds"])
+def _payouts(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
+    inputs, selection = select_inputs(Inputs(spark, data_dir), selection, user_id)
+    lines = inputs["master_lines"].where(selection.is_commissioned())
+    return tiers.monthly_payouts(price_lines(lines, effective_rates(inputs["rep_rates"])), inputs["tier_thresholds"])
 
 
-def tiered_payout(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_payout(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
     """Monthly commission per rep and product line: tier 1, a catch-up on crossing, then both tiers."""
-    return _payouts(spark, data_dir).select(
+    return _payouts(spark, data_dir, selection, user_id).select(
         *tiers.GROUP, "comm_month", "sales", "cum_sales", "threshold", "tier1", "tier2_diff", "phase", "payout"
     )
 
 
-def commission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_report(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
     """What the agency pays in commission per product line and month, for every year."""
-    return agency_report(_payouts(spark, data_dir))
+    return agency_report(_payouts(spark, data_dir, selection, user_id))
 
 
-def rep_commission_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def rep_commission_reports(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
     """Every rep's yearly commission report, with the threshold of each product line."""
-    return rep_reports(_payouts(spark, data_dir))
+    return rep_reports(_payouts(spark, data_dir, selection, user_id))
+
+
+def pay_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month-end pay run owed each rep from the lines saved by then, with the true-ups of late statements."""
+    inputs = Inputs(spark, data_dir)
+    facts = price_lines(inputs["master_lines"], effective_rates(inputs["rep_rates"]))
+    return pay_runs(facts, inputs["tier_thresholds"])
 
 
 def payout_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

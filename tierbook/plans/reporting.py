@@ -1,11 +1,26 @@
-"""Queries that report on sales, objectives and history."""
+"""Queries that report on sales, objectives and history.
+
+Those that take a `selection` or a `user_id` read only the lines concerned, and return those rows of the full report.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import effective_rates, price_lines
+from tierbook.operators.staging import materialize
 from tierbook.reports import explore, history, performance, planning, trends
+from tierbook.reports.requests import (
+    commission_by_user,
+    performance_by_user,
+    requested_commission,
+    requested_performance,
+)
+from tierbook.reports.selection import SelectedInputs, Selection, select_inputs
 from tierbook.sources.exports import read_csv, write_csv
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
@@ -17,27 +32,89 @@ EXPORT_FILTERS: history.Filters = {
     "remittance": {"contract": ["GPO-A", "GPO-B"]},
 }
 
+REPORT_YEAR = 2025
+STANDING_REQUESTS = (
+    Selection(2025),
+    Selection(2025, rep="House Account"),
+    Selection(2024, product_line="DÉCOR"),
+    Selection(2026, rep="House Account", product_line="Storage"),
+)
+
 
 def _facts(inputs: Inputs) -> DataFrame:
     return price_lines(inputs["master_lines"], effective_rates(inputs["rep_rates"]))
 
 
-def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def _group_months(inputs: Inputs) -> DataFrame:
+    return performance.group_months(_facts(inputs), inputs["tier_thresholds"])
+
+
+def monthly_performance(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
     """Sales against objective, revenue, payout and margin per month, for every choice of rep and line."""
-    inputs = Inputs(spark, data_dir)
-    return performance.performance_by_month(_facts(inputs), inputs["tier_thresholds"], inputs["rep_objectives"])
+    inputs, selection = select_inputs(Inputs(spark, data_dir), selection, user_id)
+    report = performance.performance_by_month(_group_months(inputs), inputs["rep_objectives"])
+    return report.where(selection.covers("report_year"))
 
 
-def ytd_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ytd_summary(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), user_id: int | None = None
+) -> DataFrame:
     """Each year's headline sales, revenue, payout and margin, for every choice of rep and line."""
-    inputs = Inputs(spark, data_dir)
-    return performance.performance_by_year(_facts(inputs), inputs["tier_thresholds"])
+    inputs, selection = select_inputs(Inputs(spark, data_dir), selection, user_id)
+    return performance.performance_by_year(_group_months(inputs)).where(selection.covers("report_year"))
+
+
+def requested_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: Sequence[Selection] = STANDING_REQUESTS
+) -> DataFrame:
+    """Monthly performance and the year's totals for each request, all from one scan of the lines that they need.
 
+    Every request names a year. Their commission reports go to `requested_commission_reports`.
+    """
+    if not requests or any(request.year is None for request in requests):
+        raise ValueError("Give at least one request, and a year in each")
+    inputs = SelectedInputs(Inputs(spark, data_dir), requests)
+    months = materialize(_group_months(inputs), "group-months")
+    commission = requested_commission(performance.payouts_of(months), requests)
+    Warehouse(spark, output_dir).publish("requested_commission_reports", commission)
+    return requested_performance(performance.performance_by_month(months, inputs["rep_objectives"]), requests)
+
+
+def user_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = Selection(),
+    user_id: int | None = None,
+) -> DataFrame:
+    """One year's monthly performance for every user, or for one, limited to what each may see.
 
-def performance_summary_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    The year is `REPORT_YEAR` unless one is selected. The users' commission reports go to `user_commission_reports`.
+    """
+    selection = replace(selection, year=selection.year or REPORT_YEAR)
+    inputs, selection = select_inputs(Inputs(spark, data_dir), selection, user_id)
+    access = inputs["user_access"] if user_id is None else inputs["user_access"].where(F.col("user_id") == user_id)
+    months = materialize(_group_months(inputs).where(selection.covers("comm_year")), "group-months")
+    commission = commission_by_user(performance.payouts_of(months), access, selection.rep)
+    Warehouse(spark, output_dir).publish("user_commission_reports", commission)
+    slices = performance.performance_by_month(months, inputs["rep_objectives"]).where(selection.covers("report_year"))
+    return performance_by_user(slices, access, selection.rep).select(
+        "user_id", "sees_all", "report_year", "line_key", "month_no", *performance.METRICS.values()
+    )
+
+
+def performance_summary_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = Selection(),
+    user_id: int | None = None,
+) -> DataFrame:
     """Monthly performance as a formatted table. The figures for its chart go to `performance_chart`."""
     warehouse = Warehouse(spark, output_dir)
-    figures = warehouse.publish("monthly_performance", monthly_performance(spark, data_dir))
+    figures = warehouse.publish("monthly_performance", monthly_performance(spark, data_dir, selection, user_id))
     warehouse.publish("performance_chart", performance.chart_series(figures))
     return performance.summary_grid(figures)
 
@@ -75,8 +152,9 @@ def sales_history_export(
     """
     lines = history.sales_history(Inputs(spark, data_dir)["master_lines"], filters)
     path = Warehouse(spark, output_dir).path("sales_history")
-    write_csv(lines, path, folder_by="source", order_by=["position"])
-    return read_csv(spark, path, lines.schema)
+    schema = write_csv(lines, path, folder_by="source", order_by=[F.asc_nulls_last("sales_rep"), "line_id"])
+    details = lines.drop("line_id", "source").columns
+    return read_csv(spark, path, schema).select("line_id", "source", "position", *details)
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

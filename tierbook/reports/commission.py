@@ -44,3 +44,10 @@ def rep_reports(payouts: DataFrame) -> DataFrame:
     rep_year = ["sales_rep", "comm_year"]
     lines = by_group(payouts, *_year_of_payouts()).repartition(*rep_year)
     return _numbered_with_subtotal(lines, rep_year, F.sum("threshold").cast(TOTAL).alias("threshold"))
+
+
+def reports_by(payouts: DataFrame, keys: Sequence[str], is_one_rep: Column) -> DataFrame:
+    """A report for each value of `keys`, which fix the year. Those that cover one rep also have the thresholds."""
+    threshold = F.min(F.when(is_one_rep, F.col("threshold"))).alias("threshold")
+    lines = payouts.groupBy(*keys, "line_key").agg(threshold, *_year_of_payouts()).repartition(*keys)
+    return _numbered_with_subtotal(lines, keys, F.sum("threshold").cast(TOTAL).alias("threshold"))

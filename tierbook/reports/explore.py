@@ -15,7 +15,7 @@ from tierbook.functions.text import clean_text
 from tierbook.operators.joins import lookup
 
 
-def _grants(access: DataFrame) -> DataFrame:
+def grants(access: DataFrame) -> DataFrame:
     """The users who see anything, with either `sees_all` or their one `sales_rep`."""
     sees_all = F.lower("permission") != "user"
     return access.select(
@@ -25,7 +25,7 @@ def _grants(access: DataFrame) -> DataFrame:
 
 def visible_facts(facts: DataFrame, access: DataFrame, user_id: int) -> DataFrame:
     """The rows that one user may see. Their grant is fetched first, so that the filter reaches the scan."""
-    grant = _grants(access).where(F.col("user_id") == user_id).first()
+    grant = grants(access).where(F.col("user_id") == user_id).first()
     if grant is None:
         return facts.limit(0)
     return facts if grant.sees_all else facts.where(F.col("sales_rep") == grant.sales_rep)
@@ -42,7 +42,7 @@ def totals_by_user(facts: DataFrame, access: DataFrame) -> DataFrame:
             *totals(sales="sales_amount", revenue="revenue_amount", tier1="tier1_amount"),
         )
     )
-    return lookup(_grants(access), yearly, ["sees_all", "sales_rep"], "inner", match_nulls=True).select(
+    return lookup(grants(access), yearly, ["sees_all", "sales_rep"], "inner", match_nulls=True).select(
         "user_id", "comm_year", "sees_all", "line_count", "sales", "revenue", "tier1"
     )
 
@@ -68,18 +68,6 @@ def account_problems(access: DataFrame, rates: DataFrame) -> DataFrame:
     return checked.select("user_id", F.explode(found).alias("problem"))
 
 
-def slice_facts(
-    facts: DataFrame, year_column: str, year: int, rep: str | None = None, product_line: str | None = None
-) -> DataFrame:
-    """The facts of one `rev_year` or `comm_year`, exact rep and product line in any case; None is all."""
-    chosen = facts.where(F.col(year_column) == year)
-    if rep is not None:
-        chosen = chosen.where(F.col("sales_rep") == rep)
-    if product_line is not None:
-        chosen = chosen.where(F.lower("product_line") == F.lower(F.lit(product_line)))
-    return chosen
-
-
 def cube_of_sales(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Totals for every subset of revenue year, source, product line and rep category.
 

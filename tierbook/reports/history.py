@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tierbook.functions.money import money_text
 from tierbook.functions.periods import index_period, period_index, period_year
 from tierbook.operators.joins import all_of, union_all
 from tierbook.operators.ordered import number_rows
+from tierbook.statements.batch import DETAILS, LINE_VALUES, own_columns, own_struct
+from tierbook.statements.formats import FORMATS
 
 # For each source, the values allowed in any of its columns.
 Filters = Mapping[str, Mapping[str, Sequence[object]]]
@@ -40,17 +42,39 @@ def filter_lines(lines: DataFrame, filters: Filters) -> DataFrame:
 
 
 def sales_history(lines: DataFrame, filters: Filters) -> DataFrame:
-    """The filtered lines with formatted money, numbered within their source by rep."""
+    """The filtered lines with formatted money."""
     details = "sales_rep comm_period rev_date customer state contract invoice_no item_code description".split()
-    chosen = filter_lines(lines, filters).select("line_id", "source", *details, "sales_amount", "revenue_amount")
-    return number_rows(chosen, ["source"], [F.asc_nulls_last("sales_rep"), "line_id"]).select(
-        "line_id",
-        "source",
-        "position",
-        *details,
-        money_text("sales_amount").alias("sales_text"),
-        money_text("revenue_amount").alias("revenue_text"),
-    )
+    texts = money_text("sales_amount").alias("sales_text"), money_text("revenue_amount").alias("revenue_text")
+    return filter_lines(lines, filters).select("line_id", "source", *details, *texts)
+
+
+def source_history(master: DataFrame, source: str, **allowed: Sequence[object]) -> DataFrame:
+    """One source's lines of a saved master table with its own typed columns, filtered on any of them.
+
+    A line that was stored before any upload has those of the columns that all sources share, and null in the rest.
+    """
+    statement = next(each for each in FORMATS.values() if source == (each.source or each.name))
+    shared = {origin: name for name, origin in statement.line_columns.items() if name in DETAILS}
+
+    def own(name: str, kind: str) -> Column:
+        stored = F.col(shared[name]).try_cast(kind) if name in shared else F.lit(None)
+        return F.coalesce(f"{own_struct(statement)}.{name}", stored).alias(name)
+
+    columns = [own(name, kind) for name, kind in own_columns(statement).items()]
+    lines = master.where(F.col("source") == source)
+    lines = lines.select("line_id", "upload_id", "row_no", "office_id", "source", "comm_period", *LINE_VALUES, *columns)
+    return filter_lines(lines, {source: allowed})
+
+
+def own_fields() -> Column:
+    """The further columns in which a line of a saved master table has a value, as `name=value` in order of name."""
+
+    def listed(prefix: str, names: Iterable[str]) -> str:
+        return "array({})".format(", ".join(f"'{name}=' || string({prefix}{name})" for name in sorted(names)))
+
+    own = {layout: listed(f"{own_struct(each)}.", own_columns(each)) for layout, each in FORMATS.items()}
+    cases = " ".join(f"WHEN '{layout}' THEN {fields}" for layout, fields in own.items())
+    return F.array_compact(F.expr(f"CASE layout {cases} ELSE {listed('', DETAILS)} END"))
 
 
 def source_sizes(lines: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.commission.tiers import apply_tier_rule, effective_thresholds, monthly_sums, track_thresholds
-from tierbook.functions.money import as_total, attainment, money_text, percent_text, totals
-from tierbook.functions.periods import MONTH_COLUMNS
+from tierbook.commission.tiers import GROUP, THRESHOLD_KEY, apply_tier_rule, effective_thresholds, track_thresholds
+from tierbook.functions.money import as_total, attainment, money_text, percent_text, total, totals
+from tierbook.functions.periods import MONTH_COLUMNS, period_month, period_year
 from tierbook.operators.joins import union_all, with_values
 from tierbook.operators.ordered import rank_rows
 from tierbook.operators.reshape import complete_months, gather_months
@@ -24,6 +24,9 @@ from tierbook.operators.staging import materialize
 
 SLICE_YEAR = ("scope", "sales_rep", "line_key", "report_year")
 
+# The figures that are sums; the others follow from them.
+AMOUNTS = ("sales", "objective", "revenue", "payout")
+
 # The rows of the summary grid, in order, and the figures that they show.
 METRICS = {
     "Sales Actual": "sales",
@@ -35,30 +38,49 @@ METRICS = {
 }
 
 
-def _monthly(rows: DataFrame, year: Column, month: Column, **amounts: str) -> DataFrame:
-    return rows.select(
-        "sales_rep",
-        F.lower("product_line").alias("line_key"),
-        year.alias("report_year"),
-        month.alias("month_no"),
-        *[as_total(column).alias(name) for name, column in amounts.items()],
+def group_months(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each group's calendar months on both time axes, from one pass over the facts.
+
+    A month has what was `sold` and the `revenue` recognised in it, and the columns of `monthly_payouts` for the lines
+    commissioned in it, if it `is_commissioned`.
+    """
+    sums = facts.groupBy("sales_rep", "product_line", "comm_period", F.trunc("rev_date", "month").alias("recognised"))
+    amounts = ("sales_amount", "revenue_amount", "tier1_amount", "tier2_diff")
+    sums = sums.agg(*[F.sum(name).alias(name) for name in amounts])
+    commissioned = F.col("is_commissioned")
+    calendar = {
+        "rep_key": F.lower("sales_rep"),
+        "line_key": F.lower("product_line"),
+        "comm_year": F.when(commissioned, period_year("comm_period")).otherwise(F.year("recognised")),
+        "comm_month": F.when(commissioned, period_month("comm_period")).otherwise(F.month("recognised")),
+    }
+    months = (
+        sums.withColumn("is_commissioned", F.explode(F.lit([True, False])))
+        .where(commissioned | F.isnotnull("recognised"))
+        .withColumns(calendar)
+        .repartition(*THRESHOLD_KEY)
+        .groupBy("rep_key", *GROUP, "comm_month")
+        .agg(
+            F.bool_or(commissioned).alias("is_commissioned"),
+            F.min(F.when(commissioned, F.col("product_line"))).alias("product_line"),
+            total("sales_amount", where=commissioned).alias("sales"),
+            total("tier1_amount", where=commissioned).alias("tier1"),
+            total("tier2_diff", where=commissioned).alias("tier2_diff"),
+            total("sales_amount", where=~commissioned).alias("sold"),
+            total("revenue_amount", where=~commissioned).alias("revenue"),
+        )
     )
+    return apply_tier_rule(track_thresholds(months, effective_thresholds(thresholds), has_lines=commissioned))
 
 
-def _actuals(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Rows with `sales` and `revenue` by revenue month, and rows with `payout` by commission month."""
-    sold = (
-        with_values(facts, "rev_date")
-        .groupBy("sales_rep", "product_line", F.trunc("rev_date", "month").alias("month"))
-        .agg(F.sum("sales_amount").alias("sales"), F.sum("revenue_amount").alias("revenue"))
-    )
-    paid = apply_tier_rule(track_thresholds(monthly_sums(facts), effective_thresholds(thresholds)))
-    return union_all(
-        [
-            _monthly(sold, F.year("month"), F.month("month"), sales="sales", revenue="revenue"),
-            paid.selectExpr("sales_rep", "line_key", "comm_year AS report_year", "comm_month AS month_no", "payout"),
-        ]
-    )
+def payouts_of(months: DataFrame) -> DataFrame:
+    """The `group_months` that are rows of `monthly_payouts`."""
+    return with_values(months, "sales_rep").where("is_commissioned")
+
+
+def _actuals(months: DataFrame) -> DataFrame:
+    calendar = "comm_year AS report_year", "comm_month AS month_no"
+    return months.selectExpr("sales_rep", "line_key", *calendar, "sold AS sales", "revenue", "payout")
 
 
 def _by_slice(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -77,32 +99,33 @@ def _margin() -> Column:
     return as_total(F.col("revenue") - F.col("payout")).alias("margin")
 
 
-def performance_by_month(facts: DataFrame, thresholds: DataFrame, objectives: DataFrame) -> DataFrame:
-    """Twelve rows for each slice and year that has a line on either time axis, or an objective."""
-    planned = _monthly(objectives, F.col("plan_year"), F.col("plan_month"), objective="objective")
-    amounts = ("sales", "objective", "revenue", "payout")
-    sliced = _by_slice(union_all([_actuals(facts, thresholds), planned]), ["report_year", "month_no"], amounts)
-    return complete_months(sliced, SLICE_YEAR, "month_no", amounts).select(
-        *SLICE_YEAR,
-        "month_no",
-        "sales",
-        "objective",
-        attainment("sales", "objective").alias("attainment"),
-        "revenue",
-        "payout",
-        _margin(),
+def figures() -> list[Column | str]:
+    """The `AMOUNTS` with the attainment and margin that follow from them."""
+    return ["sales", "objective", attainment("sales", "objective").alias("attainment"), "revenue", "payout", _margin()]
+
+
+def performance_by_month(months: DataFrame, objectives: DataFrame) -> DataFrame:
+    """From `group_months`, twelve rows for each slice and year that has a line on either time axis, or an objective."""
+    planned = objectives.select(
+        "sales_rep",
+        F.lower("product_line").alias("line_key"),
+        F.col("plan_year").alias("report_year"),
+        F.col("plan_month").alias("month_no"),
+        as_total("objective").alias("objective"),
     )
+    sliced = _by_slice(union_all([_actuals(months), planned]), ["report_year", "month_no"], AMOUNTS)
+    return complete_months(sliced, SLICE_YEAR, "month_no", AMOUNTS).select(*SLICE_YEAR, "month_no", *figures())
 
 
-def performance_by_year(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The headline figures of each slice and year that has a line on either time axis."""
+def performance_by_year(months: DataFrame) -> DataFrame:
+    """From `group_months`, the headline figures of each slice and year that has a line on either time axis."""
     amounts = ("sales", "revenue", "payout")
-    return _by_slice(_actuals(facts, thresholds), ["report_year"], amounts).select(*SLICE_YEAR, *amounts, _margin())
+    return _by_slice(_actuals(months), ["report_year"], amounts).select(*SLICE_YEAR, *amounts, _margin())
 
 
-def one_slice(report: DataFrame, year: int, rep: str | None = None, product_line: str | None = None) -> DataFrame:
-    """The rows of a performance report for one year, exact rep and product line in any case; None is all."""
-    return report.where(
+def is_slice(year: int, rep: str | None = None, product_line: str | None = None) -> Column:
+    """Whether a row of a performance report is for this year, exact rep and product line in any case; None is all."""
+    return (
         (F.col("report_year") == year)
         & F.col("sales_rep").eqNullSafe(rep)
         & F.col("line_key").eqNullSafe(F.lower(F.lit(product_line)))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting. A fixed line separator keeps Spark from rewriting line breaks inside values.
@@ -21,10 +25,34 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, folder_by: str, order_by: Sequence[str]) -> None:
-    """Write a new folder with a subfolder per `folder_by` value, whose files by name are in `order_by` order."""
-    writer = rows.orderBy(folder_by, *order_by).write.partitionBy(folder_by)
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def _position(in_order: DataFrame, folder_by: str) -> Column:
+    """Each row's number in its folder, from one count per range and folder; a range rarely holds more than one."""
+    counts = in_order.groupBy("_range", folder_by).agg(F.count("*"), F.min("_sequence")).collect()
+    shifts: list[dict[str, int]] = [{} for _ in range(max((row[0] for row in counts), default=0) + 1)]
+    rows_before: Counter[str] = Counter()
+    for number, folder, count, first in sorted(counts):
+        shifts[number][folder] = rows_before[folder] + 1 - first
+        rows_before[folder] += count
+    table = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")
+    return F.col("_sequence") + table[F.col("_range")][F.col(folder_by)]
+
+
+def write_csv(rows: DataFrame, path: str, folder_by: str, order_by: Sequence[Column | str]) -> StructType:
+    """Write a new folder with a subfolder per value of the non-null text `folder_by`, and return the schema written.
+
+    A subfolder's files by name are in `order_by` order, which should leave no ties, and a further column `position`
+    numbers its rows. The rows are sorted once: the sorted ranges are kept, counted, and written in their order.
+    """
+    places = {"_range": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(folder_by, *order_by).sortWithinPartitions(folder_by, *order_by)
+    in_order = in_order.withColumns(places).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = in_order.withColumn("position", _position(in_order, folder_by)).drop(*places)
+        writer = numbered.sortWithinPartitions(folder_by, *order_by).write.partitionBy(folder_by)
+        writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        return numbered.schema
+    finally:
+        in_order.unpersist()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
