@@ -83,26 +83,23 @@ def _line_seasons(months: DataFrame) -> DataFrame:
     return weights.select("line_key", "rev_month", season.alias("line_season"))
 
 
-def _level(history_months: int) -> Column:
-    """The series' mean monthly sales over the agency's history, carried forward by the trend it can prove."""
+def _level() -> Column:
+    """The series' mean monthly sales over the years that it spans, carried forward by the trend it can prove."""
+    history_months = 12 * F.ceil(F.max("months_back").over(Window.partitionBy(*_SERIES)) / 12)
     earlier, last = _series_sum("earlier_years"), _series_sum("last_year")
-    mean = (earlier + last) / history_months
-    if history_months <= 12:
-        return mean
-    change = last / 12 - earlier / (history_months - 12)
-    variance = _series_sum("squares") / (12 * (history_months - 12))
+    change = F.zeroifnull(last / 12 - F.try_divide(earlier, history_months - 12))
+    variance = F.try_divide(_series_sum("squares"), 12 * (history_months - 12))
     belief = F.zeroifnull(F.try_divide(change * change, change * change + variance * _TREND_ERRORS**2))
-    return mean + belief * change * (1 + 12 / history_months)
+    return (earlier + last) / history_months + belief * change * (1 + 12 / history_months)
 
 
 def seasonal_forecast(lines: DataFrame, year: int) -> DataFrame:
     """The `forecast` and `actual` sales of each month of `year`, for each series with earlier lines."""
     months = materialize(_calendar_months(lines, year), "calendar-months")
-    history_months = months.agg(F.max("months_back")).first()[0] or 1
     season = (F.col("lines") + F.col("line_season") * _OWN_SEASON_LINES) / (
         F.col("series_lines") / 12 + _OWN_SEASON_LINES
     )
-    levelled = months.withColumn("level", F.greatest(_level(history_months), F.lit(0.0)))
+    levelled = months.withColumn("level", F.greatest(_level(), F.lit(0.0)))
     return lookup(levelled, _line_seasons(months), ["line_key", "rev_month"]).select(
         *_SERIES, "rev_month", "actual", (F.col("level") * season).alias("forecast")
     )
