@@ -13,6 +13,13 @@ from tierbook.statements.formats import FORMATS
 
 day = datetime.date.fromisoformat
 
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
 
 def moment(text):
     return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
@@ -76,17 +83,19 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(folder, statement):
-    """The column names and rows of a DuckDB statement over an input folder."""
+    """The columns, with their types as Spark names them, and the rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = database.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(result, folder, name):
+def assert_matches_sql(result, folder, name, may_be_empty=False):
     columns, rows = run_sql(folder, plain_sql(name))
-    assert result.columns == columns
+    assert result.dtypes == columns
+    assert rows or may_be_empty, "an empty result shows nothing"
     assert_same_rows(result, rows)
 
 

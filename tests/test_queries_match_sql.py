@@ -48,7 +48,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, written_frames):
         for key, value in settings.items():
             session.conf.set(key, value)
         result = QUERIES[name](session, folder)
-        assert_matches_sql(result, folder, name)
+        assert_matches_sql(result, folder, name, may_be_empty=tables == "awkward")
         frames = [result, *written_frames.pop(session, [])]
         if settings:
             assert [plan for plan in map(physical_plan, frames) if UNSCALABLE.search(plan)] == []
