@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -99,6 +100,18 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
     assert "_salt" not in physical_plan(salted_lookup(rows, table, ["rep"]))
 
 
+def test_unique_keys_are_not_taken_for_hot_ones(spark):
+    rows = spark.range(20_000).selectExpr("id AS line_id")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "900"}):
+        assert "_salt" not in physical_plan(salted_lookup(rows, rows, ["line_id"]))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
 @pytest.fixture(scope="module")
 def ranges():
     """Ranges with open ends, missing starts, reversed bounds and repeats, and the days that each covers."""

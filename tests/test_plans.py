@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import physical_plan
 from tierbook.plans import analysis, payouts, reporting
@@ -40,3 +41,12 @@ def test_a_selected_report_scans_the_lines_once_with_rep_and_year_pushed_down(sp
     plan = plan_of(query, spark, sample_dir, selection=Selection(2025, "Ann"))
     [pushed] = re.findall(r"FileScan.*master_lines.*PushedFilters: (.*)", plan)
     assert "EqualTo(sales_rep,Ann)" in pushed and "StringStartsWith(comm_period,2025-)" in pushed
+
+
+def test_the_export_sorts_once_and_stages_nothing(spark, sample_dir, monkeypatch):
+    plans, csv = [], DataFrameWriter.csv
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda to, path: plans.append(physical_plan(to._df)) or csv(to, path))
+    reporting.sales_history_export(spark, sample_dir)
+    [plan] = plans
+    assert re.findall(r"Exchange (\w+)", plan.partition("== Initial Plan ==")[0]) == ["rangepartitioning"]

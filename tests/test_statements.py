@@ -4,8 +4,10 @@ from decimal import Decimal
 
 from tests.helpers import assert_same_rows, day, sheet, upload, write_tables
 from tierbook.plans import loading
+from tierbook.sources.inputs import Inputs
 from tierbook.sources.warehouse import Warehouse
-from tierbook.statements.formats import ledger, payment, project, remittance
+from tierbook.statements.batch import StatementBatch, own_columns
+from tierbook.statements.formats import FORMATS, ledger, payment, project, remittance
 
 
 def test_payments_take_their_client_and_invoice(spark, tmp_path):
@@ -86,3 +88,9 @@ def test_refused_uploads_are_listed_with_their_reason(spark, tmp_path):
     assert_same_rows(records.select("upload_id", "sales_rep"), [(1, "Ann Lee")])
     refused = Warehouse(spark, str(tmp_path / "out")).read("refused_project_uploads")
     assert_same_rows(refused, [(2, "bad_date", 2, "soon"), (3, "missing_columns", 0, "Total")])
+
+
+def test_the_master_keeps_each_own_column_in_the_type_that_its_format_loads(spark, tmp_path):
+    batch = StatementBatch(Inputs(spark, write_tables(tmp_path)))
+    for layout, statement in FORMATS.items():
+        assert own_columns(statement).items() <= set(batch.records(layout).dtypes)

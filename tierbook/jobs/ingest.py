@@ -103,9 +103,8 @@ class IngestJob:
                 known_findings=findings,
             )
 
-        self.book.open_log()
         with scratch_scope(self._spark):
-            _, validation = concurrently(self._spark, self.book.open_master, validate)
+            *_, validation = concurrently(self._spark, self.book.open_master, self.book.open_log, validate)
             concurrently(
                 self._spark,
                 lambda: self._quarantine(validation),

@@ -9,6 +9,7 @@ are in a slot of their own upload, which no other can take.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -114,12 +115,14 @@ class SalesBook:
         self.master = replace(master, optional=tuple(OWN_STRUCTS))
         self.facts = warehouse.table(f"{prefix}facts", _FACT_SCHEMA, SLOT, _FOLDERS)
         self.save_log = warehouse.table(f"{prefix}save_log", _LOG_SCHEMA, SLOT, ["rev_year"])
+        self._opening_log = threading.Lock()
 
     def open_log(self) -> None:
-        """Log the opening lines, unless there is a log already."""
-        if not self.save_log.exists():
-            slots = self._opening_lines.groupBy(*SLOT, "upload_id", "uploaded_at")
-            self.save_log.store(slots.agg(F.lit(0).alias("lines_removed"), F.count("*").alias("lines_added")))
+        """Log the opening lines, unless there is a log already, or wait for the thread that is doing so."""
+        with self._opening_log:
+            if not self.save_log.exists():
+                slots = self._opening_lines.groupBy(*SLOT, "upload_id", "uploaded_at")
+                self.save_log.store(slots.agg(F.lit(0).alias("lines_removed"), F.count("*").alias("lines_added")))
 
     def open_master(self) -> None:
         """Write the opening lines as the master table, unless that exists already."""
@@ -128,6 +131,7 @@ class SalesBook:
 
     def filled_months(self, lines: DataFrame) -> DataFrame:
         """In the years of `lines`, the `rev_month`s to which each `upload_id` has added lines, by office and source."""
+        self.open_log()
         entries = self.save_log.read(self.save_log.partitions_of(_with_slot(lines)))
         month = F.to_date(F.concat("rev_period", F.lit("-01"))).alias("rev_month")
         return with_values(entries, "rev_period").select("upload_id", "office_id", "source", month)

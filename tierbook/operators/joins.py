@@ -73,14 +73,20 @@ def _hot_keys(keys: DataFrame) -> dict[int, float]:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options: bool | Column
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = _ID_COLUMNS,
+    **options: bool | Column,
 ) -> DataFrame:
     """A `lookup` for whole tables of lines or sheet rows, which doesn't leave hot keys to Spark.
 
-    If `table` is too large to broadcast, one pass over the key columns finds every key with more than
-    `HOT_KEY_SHARE` of the rows. Their rows are dealt out by id, over the more shuffle partitions the more they are,
-    and only their entries of `table` are copied to match. That pass reads `rows` again, so they should be cheap to
-    produce.
+    If `table` is too large to broadcast, one pass over the key columns counts every key with more than
+    `HOT_KEY_SHARE` of the rows. Their rows are dealt out by those of the columns `spread_by` that they have, over
+    the more partitions the hotter the key, and only their entries of `table` are copied to match. That pass reads
+    `rows` again, so they should be cheap to produce.
     """
     if rows.isStreaming or _fits_broadcast(table):
         return lookup(rows, table, on, how, **options)
@@ -92,7 +98,7 @@ def salted_lookup(
     if not cases:
         return lookup(rows, table, on, how, **options)
     salts = f"CASE {key_hash} {cases} ELSE 1 END"
-    identity = [name for name in _ID_COLUMNS if name in rows.columns] or rows.columns
+    identity = [name for name in spread_by if name in rows.columns] or rows.columns
     salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), F.expr(salts)))
     copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return lookup(salted, copied, [*on, "_salt"], how, **options).drop("_salt")

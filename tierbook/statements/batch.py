@@ -133,12 +133,17 @@ class StatementBatch:
         return self.gather(partial(_common_shape, detailed=detailed))
 
     def gather(self, shape: Callable[[StatementFormat, DataFrame], DataFrame]) -> DataFrame:
-        """The records of all layouts, each given the same `shape`, as one plan that should be read only once."""
+        """The records of all layouts, each given the same `shape`, as one plan that should be read only once.
+
+        Layouts without a complete upload are left out of the plan, which keeps a small batch quick.
+        """
 
         def shaped(statement: StatementFormat) -> DataFrame:
             return shape(statement, self._load(statement))
 
-        return union_all(concurrently(self._inputs.spark, *[partial(shaped, each) for each in self._formats]))
+        uploaded = {row.layout for row in self.sheets.complete_uploads.select("layout").distinct().collect()}
+        formats = [each for each in self._formats if each.name in uploaded] or self._formats[:1]
+        return union_all(concurrently(self._inputs.spark, *[partial(shaped, each) for each in formats]))
 
     def refusals(self) -> DataFrame:
         """Why uploads can't be loaded at all, as `(upload_id, reason, row_no, detail)`."""
