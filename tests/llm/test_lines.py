@@ -4,7 +4,7 @@ from collections import defaultdict
 from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpus import ODD_TEXTS, assert_matches_statement, documents, prose
 from tierbook.llm.line_index import LineIndex
-from tierbook.llm.lines import dedup_lines, drop_frequent_lines
+from tierbook.llm.lines import dedup_lines, drop_frequent_lines, drop_indexed_lines, line_hashes
 from tierbook.llm.queries import frequent_lines
 from tierbook.llm.sql import corpus_sql
 
@@ -57,6 +57,15 @@ def test_runs_are_compacted_by_level_and_the_first_batch_keeps_its_claim(spark,
     assert_same_rows(totals, [(b"all", 10, 1), *[(bytes([number]), 1, 2 * number) for number in range(5)]])
 
 
+def test_a_new_batch_loses_a_line_that_became_frequent_with_it(spark, tmp_path):
+    index, footer = LineIndex(spark, str(tmp_path)), prose(1, 12)
+    for batch_no, ids in enumerate([(1, 2, 3), (4, 5)]):
+        batch = documents(spark, [(doc_id, f"own\n{footer}") for doc_id in ids])
+        index.add(batch_no, line_hashes(batch))
+        kept = drop_indexed_lines(batch, line_hashes(batch), index).select("kept_text").distinct()
+        assert_same_rows(kept, [("own" if batch_no else f"own\n{footer}",)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, []), batches=2).collect() == []
 

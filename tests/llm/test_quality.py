@@ -3,6 +3,7 @@ from collections import Counter
 
 from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tierbook.llm.__main__ import main
 from tierbook.llm.quality import BASE_POLICY, BITS, ablations, apply_policy, build_ledger, drop_low_quality
 
 # Deliberately spoilt texts, each made to fail one rule.
@@ -70,3 +71,11 @@ def test_the_ledger_splits_each_text_once_and_needs_no_shuffle(spark, sample_dir
     plan = physical_plan(apply_policy(ledger).where("kept"))
     assert plan.count("split(") == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_the_command_line_keeps_good_documents_and_rejects_junk(spark, sample_dir, tmp_path):
+    main(["quality_verdicts", sample_dir, "--save", f"{tmp_path}/verdicts"])
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts").where("NOT base_failed")
+    labelled = verdicts.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.1

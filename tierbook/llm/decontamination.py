@@ -151,7 +151,8 @@ def find_contamination(
     `n_hit` of its `n_words` lie in some occurrence of a window, and it is `contaminated` if there are any and they
     reach `percent`. `item_ids` are sorted as strings. `spans` are the maximal runs of such words, as half-open ranges
     of word numbers and of code points in the original text. A null or empty text has no words and is clean, as is
-    every text if the benchmark is empty.
+    every text if the benchmark is empty. Repeated rows and rows without an id are scanned like any other. An empty
+    table gives no rows, and further columns are ignored.
     """
     return _findings(docs, windows, percent, max_automaton_bytes).select("row.doc_id", *_FINDINGS.names, "contaminated")
 

@@ -182,9 +182,10 @@ def train_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `language`, `family` and `score` for each input row, from its whole text alone and without a shuffle.
 
-    The score runs from 0 to 1 and grows with the margins of both steps; it isn't a calibrated probability. A text
-    that is null or has no letter is `und` with score 0, and so is every text if the model has learned no language.
-    A full tie goes to the first label in order.
+    The score runs from 0 to 1 and grows with the margins of both steps; it isn't a calibrated probability. A text that
+    is null or has no letter is `und` with score 0, and so is every text if the model has learned no language. A full
+    tie goes to the first label in order. Equal texts get equal results, whatever their ids, null included. An empty
+    table gives no rows, and further columns are ignored.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

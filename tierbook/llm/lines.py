@@ -67,9 +67,10 @@ def _batch_no(docs: DataFrame, batches: int) -> Column:
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = 4) -> DataFrame:
     """Leave each key found in `min_docs` documents only in the one with the largest id, however often it has it.
 
-    The documents enter a new index in `batches` of falling ids, so the batch that claims a key has its largest id.
-    The result is that of `drop_indexed_lines`. A null or empty text is one line and stays as it is. Rows with the
-    same id count as one document. Rows without an id don't count, but do lose frequent lines.
+    The documents enter a new index in `batches` of falling ids, so the batch that claims a key has its largest id. The
+    result is that of `drop_indexed_lines`. A null or empty text is one line and stays as it is. Rows with the same id
+    count as one document. Rows without an id don't count, but do lose frequent lines. Long texts are taken whole, an
+    empty table gives no rows, and further columns stay in `row`.
     """
     spark = docs.sparkSession
     numbered = line_hashes(docs, min_chars).withColumn("batch_no", _batch_no(docs, batches))

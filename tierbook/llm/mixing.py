@@ -65,17 +65,14 @@ def _draw_limits(sized: DataFrame, spares: DataFrame, most_docs: int) -> DataFra
         .where((F.col("lacking") >= 0) & (F.col("lacking") < F.col("words")))
         .select("source", "stratum", "lacking")
     )
+    first_left_out = F.when(F.col("overshoots"), F.col("draw")).otherwise(F.shiftleft(F.col("stratum") + 1, shift))
     return (
         lookup(layered, materialize(edges, "mix-edges"), ["source", "stratum"], "inner", match_nulls=True)
         .groupBy("source", "stratum", "lacking", "draw")
         .agg(F.sum("size").alias("words"))
         .withColumn("overshoots", _words_before("draw") + F.col("words") / 2 >= F.col("lacking"))
         .groupBy("source")
-        .agg(
-            F.min(F.when(F.col("overshoots"), F.col("draw")).otherwise(F.shiftleft(F.col("stratum") + 1, shift))).alias(
-                "draw_limit"
-            )
-        )
+        .agg(F.min(first_left_out).alias("draw_limit"))
     )
 
 
@@ -86,6 +83,8 @@ class Mix:
     A null source is a source like any other. One without a positive weight is left out, and one listed twice has the
     sum of its weights. Documents without words are never taken. The same `seed` gives the same mix however the rows
     are partitioned. A source misses its target by at most half a document, rows equal in id and text counting as one.
+    A row without an id is drawn by its text. Long texts are counted whole, an empty table gives no rows, and further
+    columns play no part.
     """
 
     weights: DataFrame
@@ -128,5 +127,5 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame, sized: DataFrame) -> DataFrame:
         copies = F.col("epochs") + F.when(F.col("draw") < F.col("draw_limit"), 1).otherwise(0)
-        planned = salted_lookup(rows, self._plan(sized), ["source"], match_nulls=True)
+        planned = salted_lookup(rows, self._plan(sized), ["source"], spread_by=["draw"], match_nulls=True)
         return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))

@@ -133,7 +133,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """One row per input row with `doc_id`, the measurements and `failure_bits`, made without a shuffle.
 
     Words are separated by ASCII white space, and only lines with a word count. A null or empty text measures zero
-    throughout and fails `too_few_words` alone. Texts of any length are measured whole.
+    throughout and fails `too_few_words` alone. Texts of any length are measured whole. Repeated rows and rows without
+    an id are measured like any other. An empty table gives no rows, and further columns are ignored.
     """
     entry = let(_measurements(whole_text()), lambda found: found.withField("failure_bits", _failure_bits(found)))
     return docs.select("doc_id", F.inline(F.array(entry)))

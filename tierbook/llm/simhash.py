@@ -73,6 +73,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. Null and wordless texts are
     linked like any other. Rows without an id take part too; a group of only such rows has a null `component_id`.
+    Repeated rows share their group. Long texts are taken whole, an empty table gives no rows, and further columns are
+    ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("row_key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

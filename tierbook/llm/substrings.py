@@ -122,7 +122,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     Every occurrence goes, in the same document too and if they overlap; no string crosses documents. Each input row
     gives `doc_id`, `n_bytes`, the maximal removed `spans` as half-open byte ranges, and the `kept` bytes. A cut may
     fall inside a character, which `make_valid_utf8` mends. A null text is empty, texts under `min_bytes` stay whole,
-    and a repeated row is a further occurrence. A task needs about 200 times `shard_bytes` of memory.
+    and a repeated row is a further occurrence. A task needs about 200 times `shard_bytes` of memory. A null id is
+    passed on. Long texts are taken whole, an empty table gives no rows, and further columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

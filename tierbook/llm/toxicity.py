@@ -136,6 +136,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and a `score` from 0 to 1 for each input row, from its whole text alone and without a shuffle.
 
     A null or empty text gets the score of a text without known terms. The model's size is bounded by its sample's.
+    Equal texts get equal scores, whatever their ids, null included. An empty table gives no rows, and further columns
+    are ignored.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -65,8 +65,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule `(verdict, host, path)` fits its host and all subdomains, with A to Z in any case, where the URL's path
     starts with its own. The longest rule wins; on a tie that with the longer host, and then a block. A rule without a
     path fits every path, and one without a host or a known verdict is ignored. A page that no rule fits gets
-    `default`. The host is all between the first `://` and the path, a port too. A URL that is null or has no `://`
-    has an empty host and path.
+    `default`. The host is all between the first `://` and the path, a port too. A URL that is null or has no `://` has
+    an empty host and path. A null `page_id` is passed on. URLs are taken whole, an empty table gives no rows, and
+    further columns are ignored.
     """
     rules, urls = _canonical_rules(rules), _parsed(pages)
     domains = rules.select(F.col("domain").alias("prefix"), F.col("domain").alias("value")).distinct()
