@@ -3,6 +3,10 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 Junk goes first so that nothing else pays for it. Boilerplate goes before fingerprints are taken, since it would make
 different texts look alike. The mix comes last, because its targets must count only the words that are left.
+
+All stages take texts of any length whole, turn an empty table into an empty one, and pass further columns through
+whatever they are called; only a `copy_no` is replaced. A null id, language or source drops no row. Repeated rows stay
+until near-dedup leaves one of them.
 """
 
 from __future__ import annotations
