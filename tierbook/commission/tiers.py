@@ -142,14 +142,19 @@ def _crossings(lines: DataFrame, thresholds: DataFrame, matching: Matching) -> D
     return materialize(stamps, "crossings")
 
 
+def stamp_crossings(lines: DataFrame, crossings: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
+    """`with_tier2_period` from a stored table with each group's `tier2_period`, such as that of `group_notices`."""
+    has_crossed = F.col("comm_period") >= F.col("tier2_period")
+    stamps = crossings.select(*GROUP, "tier2_period")
+    return salted_lookup(with_group(lines, matching), stamps, GROUP, where=has_crossed)
+
+
 def with_tier2_period(lines: DataFrame, thresholds: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     """Stamp the lines in or after their group's crossing month with that month, as `tier2_period`.
 
     The stamp depends on the lines of all sources, so it is applied when reading and never stored.
     """
-    stamps = _crossings(lines, thresholds, matching)
-    has_crossed = F.col("comm_period") >= F.col("tier2_period")
-    return salted_lookup(with_group(lines, matching), stamps, GROUP, where=has_crossed)
+    return stamp_crossings(lines, _crossings(lines, thresholds, matching), matching)
 
 
 def line_payouts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import effective_rates
-from tierbook.commission.tiers import with_tier2_period
+from tierbook.commission.tiers import stamp_crossings
 from tierbook.functions import ColumnOrName
 from tierbook.functions.money import as_total
 from tierbook.jobs.files import FileIngestJob, files_in_folder, files_in_tables
@@ -42,10 +42,10 @@ def ingest_statements(
 
     Uploads that an earlier run has saved or refused are skipped; `retry_refused` judges the latter again.
     """
-    inputs = Inputs(spark, data_dir)
-    job = IngestJob(inputs, Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    job = IngestJob(Inputs(spark, data_dir), warehouse)
     job.run(retry_refused=retry_refused)
-    facts = with_tier2_period(job.book.facts.read(), inputs["tier_thresholds"])
+    facts = stamp_crossings(job.book.facts.read(), warehouse.read("threshold_notices"))
     return _by_origin(
         facts, "source", "comm_period", "rev_date", "sales_rep", "product_line", *_AMOUNTS, *_PRICES, "tier2_period"
     )

@@ -95,7 +95,10 @@ class Table:
         parts = [self._conformed(rows)]
         if cleared is not None:
             parts.append(cleared.select(*self.key, F.lit(True).alias("key_only")))
-        self._write(union_all(parts), "change", self._writes())
+        change = union_all(parts)
+        # A change is small beside its table, and would otherwise leave a sliver from every task in every partition.
+        change = change.hint("rebalance", *self.partition_by) if self.partition_by else change
+        self._write(change, "change", self._writes())
         writes = self._writes()
         if crowded := {folder: held for folder, held in writes.items() if len(held) > MAX_WRITES}:
             self._write(self._conformed(self._current_rows(crowded)), "full", writes, superseded=crowded)
