@@ -19,7 +19,7 @@ from tierbook.llm.mixing import Mix, cyclic_weights
 from tierbook.llm.quality import drop_low_quality
 from tierbook.llm.queries import SOURCE_WEIGHTS, read_table
 from tierbook.llm.simhash import drop_near_duplicates
-from tierbook.operators.staging import materialize
+from tierbook.operators.staging import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each one's result as Parquet and reading it back for the next."""
+    """Apply the stages to `documents`, writing each one's result as Parquet and reading it back for the next.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
