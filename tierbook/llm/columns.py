@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions, and the handling of whole rows, that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierbook.operators.joins import lookup
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,3 +52,11 @@ def row_key() -> Column:
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` beside the whole `row` as one struct, so that no name of the input can clash with a working column."""
     return docs.select(*columns, F.struct("*").alias("row"))
+
+
+def with_decisions(rows: DataFrame, decisions: DataFrame, on: str = "row_key", how: str = "left") -> DataFrame:
+    """Join texts to what has been decided about them, by a merge join at every size.
+
+    Decisions grow with the corpus, and compress so well that Spark would broadcast many times its limit of them.
+    """
+    return lookup(rows, decisions.hint("merge"), on, how)

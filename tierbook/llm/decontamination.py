@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tierbook.llm.columns import ascii_lower, let, packed, row_key, whole_text, word_window, words_of
+from tierbook.llm.columns import ascii_lower, let, packed, row_key, whole_text, with_decisions, word_window, words_of
 from tierbook.llm.shipping import ship_library
 from tierbook.llm.spans import merge_spans
-from tierbook.operators.joins import lookup, union_all
+from tierbook.operators.joins import union_all
 from tierbook.operators.staging import materialize
 
 WINDOW_WORDS = 13
@@ -135,7 +135,7 @@ def _findings(docs: DataFrame, windows: DataFrame, percent: float, max_automaton
         matcher.destroy()
     if partial:
         earlier = union_all(partial).groupBy("row_key").agg(F.collect_set(F.struct(*_FINDINGS.names)).alias("earlier"))
-        rows = lookup(rows.drop("earlier"), earlier, "row_key")
+        rows = with_decisions(rows.drop("earlier"), earlier)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     return _scanned(rows, _broadcast_matcher(last)).withColumn("contaminated", contaminated)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.llm.columns import ASCII_SPACE, ascii_lower, let, packed, row_key, whole_text
+from tierbook.llm.columns import ASCII_SPACE, ascii_lower, let, packed, row_key, whole_text, with_decisions
 from tierbook.llm.line_index import LineIndex
 from tierbook.operators.joins import lookup
 from tierbook.operators.staging import materialize, scratch_folder
@@ -50,7 +50,7 @@ def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, min_
         return F.array_join(F.transform(staying, lambda line_no: all_lines[line_no]), "\n")
 
     text = F.col("row.text")
-    return lookup(packed(docs, row_key()), materialize(drops, "dropped-lines"), "row_key").select(
+    return with_decisions(packed(docs, row_key()), materialize(drops, "dropped-lines")).select(
         "row",
         F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long").alias("n_lines"),
         F.coalesce("dropped_lines", F.array()).alias("dropped_lines"),

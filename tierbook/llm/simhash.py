@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.llm.columns import packed, row_key, whole_text
+from tierbook.llm.columns import packed, row_key, whole_text, with_decisions
 from tierbook.llm.shipping import ship_library
 from tierbook.llm.trie_join import near_links
 from tierbook.operators.graphs import connected_components
@@ -92,8 +92,8 @@ def drop_near_duplicates(
     surplus = counted.where(~leads | (F.col("count") > 1)).select("row_key", leads.alias("leads"))
     surplus = materialize(surplus, "near-duplicates")
     rows = packed(docs, row_key())
-    kept = lookup(rows, surplus, "row_key", "left_anti")
+    kept = with_decisions(rows, surplus, how="left_anti")
     if not surplus.where("leads").isEmpty():
-        repeated = lookup(rows, surplus.where("leads"), "row_key", "left_semi").groupBy("row_key")
+        repeated = with_decisions(rows, surplus.where("leads"), how="left_semi").groupBy("row_key")
         kept = kept.unionByName(repeated.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")))
     return kept.select("row.*")

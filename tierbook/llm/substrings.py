@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tierbook.llm.columns import row_key, whole_text
+from tierbook.llm.columns import row_key, whole_text, with_decisions
 from tierbook.llm.prefix_free import Parsing
 from tierbook.llm.segments import cut_segments
 from tierbook.llm.shipping import ship_library
@@ -63,7 +63,7 @@ def _rival_texts(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
         text = F.substring("bytes", (each.start + 1).cast("int"), (each.stop - each.start).cast("int"))
         return F.struct(piece.alias("piece"), text.alias("bytes"), each.anchor.alias("anchor"), each.load.alias("load"))
 
-    found = lookup(pieces.select("piece", "bytes"), materialize(wanted, "wanted-segments"), "piece", "inner")
+    found = with_decisions(pieces.select("piece", "bytes"), materialize(wanted, "wanted-segments"), "piece", "inner")
     return materialize(found.select(F.inline(F.transform("wanted", cut_out))), "rival-segments")
 
 
@@ -139,7 +139,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     cut_text = F.when(F.isnotnull("cover"), F.col("bytes"))
     remainder = F.arrow_udf(_without_spans, from_arrow_type(_REMAINDER))(cut_text, "cover")
     return (
-        lookup(texts, covers, "row_key")
+        with_decisions(texts, covers)
         .select("row_key.doc_id", "bytes", F.inline(F.array(remainder)))
         .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "coalesce(kept, bytes) AS kept")
     )
