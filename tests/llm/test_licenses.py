@@ -40,7 +40,8 @@ def test_a_whole_licence_decides_the_terms_even_under_a_reservation_of_rights(sp
     assert (found.text_license, found.terms) == ("BSD-2-Clause", "permissive")
 
 
-def test_own_catalogues_and_empty_tables(spark):
+def test_own_catalogues_of_any_size_and_empty_tables(spark, monkeypatch):
+    monkeypatch.setattr("tierbook.llm.licenses.MAX_BROADCAST_ENTRIES", 0)
     schema = "license_id string, terms string, text string"
     own = frame(spark, schema, [("House", "restricted", "Ask first!"), ("Blank", "reserved", "--"), (None, None, None)])
     docs = documents(spark, [(1, "Hello\nASK, first"), (2, None)])

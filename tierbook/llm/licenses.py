@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.llm.columns import let, row_key, whole_text
-from tierbook.operators.joins import lookup
 from tierbook.operators.staging import materialize
 
 # What a licence asks of those who use a text, from the least to the most.
@@ -34,6 +33,9 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# A catalogue with up to this many entries, of about 200 bytes each, is sent to every executor.
+MAX_BROADCAST_ENTRIES = 200_000
+
 _COMMENT_MARKS = r"^[^\p{L}\p{N}©]*+"
 _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
 _COPYRIGHT_LINE = rf"{_COMMENT_MARKS}(?:copyright:?\s*+(?:\(c\)|©|{_YEAR})|©|c\)\s*+{_YEAR})"
@@ -91,15 +93,18 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Each document gives `doc_id`, the `digest` of its canonical text, the `text_license` that it is as a whole (the
     first by id if several have that text), all `licenses` found in it, the `terms` of the whole text or else the
-    strictest found, and the `findings` with their scope and number. Without a finding, as in a null or empty text,
-    the lists are empty and the terms null. Rows equal in id and text are one document.
+    strictest found, and the `findings` with their scope and number. Without a finding, as in a null or empty text, the
+    lists are empty and the terms null. Rows equal in id and text are one document. A null id is passed on. Long texts
+    are taken whole, an empty table gives no rows, and further columns are ignored.
     """
     passages = docs.select(row_key(), F.inline(let(_canonical_lines(whole_text()), _passages)))
     is_whole, is_known = F.col("scope") == "text", F.isnotnull("license_id")
     hashed = passages.where(is_whole | (F.col("canonical") != "")).withColumn("digest", _digest(F.col("canonical")))
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
+    known = license_digests(catalogue)
     return (
-        lookup(hashed.drop("canonical"), license_digests(catalogue), "digest")
+        hashed.drop("canonical")
+        .join(known.hint("broadcast" if known.count() <= MAX_BROADCAST_ENTRIES else "shuffle_hash"), "digest", "left")
         .where(is_whole | is_known)
         .groupBy("row_key")
         .agg(
