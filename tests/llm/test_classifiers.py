@@ -56,6 +56,20 @@ def test_toxicity_of_odd_rows_and_of_the_end_of_a_long_text(spark):
     assert_same_rows(scores.selectExpr("doc_id", "score >= 0.5"), [(doc_id, doc_id == 99) for doc_id, _ in tried])
 
 
+def test_a_slur_is_learned_from_few_texts_although_long_clean_ones_have_its_stem_once(spark):
+    # Made-up abuse: every toxic text has other forms of the slur, and the clean ones mention a place called Blorkton.
+    def abusive(seed):
+        return " ".join(f"{prose(seed + place, 15, 300)} blork{seed}x{place}" for place in range(0, 4000, 1000))
+
+    rows = [(i, abusive(i)) for i in range(6)] + [(i, f"{prose(i, 1500, 300)} Blorkton") for i in range(6, 30)]
+    rows += [(i, prose(i, 64, 300)) for i in range(30, 90)]
+    model = train_toxicity(documents(spark, rows), labels(spark, [(i, int(i < 6)) for i, _ in rows]))
+    tried = [(i, abusive(i)) for i in range(100, 110)]
+    tried += [(i, f"{prose(i, 1500, 300)} Blorkton" if i % 2 else prose(i, 64, 300)) for i in range(110, 130)]
+    flagged = score_toxicity(documents(spark, tried), model).selectExpr("doc_id", "score >= 0.5")
+    assert_same_rows(flagged, [(doc_id, doc_id < 110) for doc_id, _ in tried])
+
+
 def test_without_examples_nothing_is_toxic_and_no_language_is_known(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "some text")])
     toxicity, languages = train_toxicity(nothing, labels(spark, [])), train_languages(nothing)

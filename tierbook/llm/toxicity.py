@@ -7,62 +7,100 @@ time linear in the number of terms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.llm.columns import let, whole_text, words_of
+from tierbook.llm.columns import whole_text
 from tierbook.llm.shipping import ship_library
 from tierbook.llm.training import SampleBounds, training_sample
 
-_UPDATES = 24_000
-_MAX_EPOCHS = 30
+_UPDATES = 16_000
+_MAX_EPOCHS = 20
 _LEARNING_RATE = 0.3
 _WEIGHT_PENALTY = 0.0003
 _FACTOR_PENALTY = 0.01
 
+# A word's terms are itself and its beginnings of these lengths, which inflected forms and compounds share.
+_STEM_CHARS = (3, 5, 7)
+
 # Before seeing the labels, about one term in this many is expected to bear on them.
-_PRIOR_ODDS = 1000
+_PRIOR_ODDS = 30_000
 
-# The value with which a term enters once it is certain to bear on them.
+# The relevance of a term that is certain to occur only in toxic texts.
 _FULL_RELEVANCE = 4.0
 
-_STEM_CHARS = 5
+# Repeating a term raises its value with the logarithm of its count, up to this factor.
+_MAX_EMPHASIS = 2.0
+
+
+class Terms(NamedTuple):
+    """The sorted, distinct 32-bit `hashes` of a text's terms, with their `counts` among its `n_words`."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    n_words: int
+
+    def testimony(self) -> np.ndarray:
+        """As how many observations the text counts for each term: the more, the larger the term's share of it.
 
+        A long clean text has almost any word once, and must not outweigh a short toxic one that is made of it.
+        """
+        percent = 100 * self.counts / (self.n_words + 100)
+        return 0.3 + 2.25 * np.minimum(percent, 2)
 
-def hashed_terms(text: Column) -> Column:
-    """The distinct 32-bit hashes of a text's lower-cased words and of their stems, which inflected forms share."""
 
-    def terms(words: Column) -> Column:
-        stems = F.transform(words, lambda word: F.hash(F.substring(word, 1, _STEM_CHARS)))
-        return F.array_union(F.transform(words, lambda word: F.hash(word)), stems)
+def _spaced_words() -> Column:
+    return F.regexp_replace(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N} ]+", " ")
 
-    return let(F.array_distinct(words_of(F.lower(text), r"[\p{L}\p{M}\p{N}]+")), terms)
+
+def _word_hashes(word: str) -> bytes:
+    return b"".join(xxhash.xxh32_digest(term.encode()) for term in {word, *(word[:size] for size in _STEM_CHARS)})
+
+
+def hashed_terms(texts: Iterable[pa.StringScalar]) -> Iterator[Terms]:
+    """The terms of each of a batch of texts with spaces between their words. Each distinct word is hashed once."""
+    hashes_of = cache(_word_hashes)
+    for text in texts:
+        words = text.as_py().split()
+        hashes = np.frombuffer(b"".join(map(hashes_of, words)), "<u4")
+        yield Terms(*np.unique(hashes, return_counts=True), len(words))
 
 
 def _logistic(value: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(value / 2)
 
 
-def _relevance(in_toxic: np.ndarray, in_all: np.ndarray, toxic_share: float) -> np.ndarray:
-    """In proportion to how probable it is that each term's share of toxic texts departs from the usual."""
-    evidence = sum(
-        count * np.log(np.maximum(count, 1) / (in_all * share))
-        for count, share in ((in_toxic, toxic_share), (in_all - in_toxic, 1 - toxic_share))
-    )
-    return _FULL_RELEVANCE * _logistic(evidence - np.log(_PRIOR_ODDS))
+def _vocabulary(examples: Sequence[Terms], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms that several examples have, and each one's relevance.
+
+    That is how far the term's share of toxic texts departs from the usual, times the probability that it really does.
+    """
+    terms, n_examples = np.unique(np.concatenate([each.hashes for each in examples]), return_counts=True)
+    observed = np.zeros((2, len(terms)))
+    for each, is_toxic in zip(examples, toxic):
+        observed[int(is_toxic), np.searchsorted(terms, each.hashes)] += each.testimony()
+    usual, in_all = toxic.mean(), observed.sum(axis=0)
+    expected = np.outer([1 - usual, usual], in_all)
+    evidence = (observed * np.log(np.where(observed > 0, observed / expected, 1))).sum(axis=0)
+    departure = np.abs((observed[1] + usual) / (in_all + 1) - usual) / max(usual, 1 - usual)
+    relevance = _FULL_RELEVANCE * departure * _logistic(evidence - np.log(_PRIOR_ODDS))
+    return terms[n_examples > 1], relevance[n_examples > 1]
 
 
 @dataclass
 class ToxicityModel:
     """A factorization machine over the sorted hashes `terms`; a row of `parameters` is a weight, then a vector.
 
-    A term enters with its `relevance`, or else with an equal share of a vector of length one. A telling term therefore
-    counts fully in a text of any length, while the noise of all the others stays bounded.
+    A term enters with its `relevance`, raised if it is repeated, or else with an equal share of a unit vector. A
+    telling term therefore counts fully in a text of any length, while the noise of all the others stays bounded.
     """
 
     terms: np.ndarray
@@ -71,50 +109,50 @@ class ToxicityModel:
     bias: float = 0.0
 
     @classmethod
-    def fit(cls, examples: Sequence[np.ndarray], toxic: np.ndarray, rank: int, seed: int = 0) -> ToxicityModel:
+    def fit(cls, examples: Sequence[Terms], toxic: np.ndarray, rank: int, seed: int = 0) -> ToxicityModel:
         """Minimise the logistic loss by AdaGrad, on toxic and other examples in turn so that both weigh the same."""
         if toxic.all() or not toxic.any():
             odds = (toxic.sum() + 1) / ((~toxic).sum() + 2)
-            return cls(np.zeros(0, np.int32), np.zeros(0), np.zeros((0, 1 + rank)), float(np.log(odds)))
-        terms, where, counts = np.unique(np.concatenate(examples), return_inverse=True, return_counts=True)
-        in_toxic = np.bincount(where, np.repeat(toxic, list(map(len, examples))), len(terms))
-        seen_twice = counts > 1
+            return cls(np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, 1 + rank)), float(np.log(odds)))
+        terms, relevance = _vocabulary(examples, toxic)
         random = np.random.default_rng(seed)
-        start = random.normal(0, 0.02, (seen_twice.sum(), 1 + rank)).astype(np.float32)
-        model = cls(terms[seen_twice], _relevance(in_toxic, counts, toxic.mean())[seen_twice], start)
+        model = cls(terms, relevance, random.normal(0, 0.02, (len(terms), 1 + rank)).astype(np.float32))
 
         inputs = [model._inputs(example) for example in examples]
         draws = min(_UPDATES, _MAX_EPOCHS * len(examples)) // 2
         sides = [np.resize(random.permutation(np.flatnonzero(side)), draws) for side in (toxic, ~toxic)]
-        squares, bias_squares = np.ones_like(start), 1.0
+        penalties = np.array([_WEIGHT_PENALTY] + [_FACTOR_PENALTY] * rank, np.float32)
+        squares, bias_squares = np.ones_like(model.parameters), 1.0
         for number in np.column_stack(sides).ravel():
             rows, values = inputs[number]
             margin, slopes = model._margin(rows, values)
-            error = _logistic(margin) - toxic[number]
-            gradient = error * slopes + model.parameters[rows] * ([_WEIGHT_PENALTY] + [_FACTOR_PENALTY] * rank)
-            squares[rows] += gradient**2
+            error = float(_logistic(margin) - toxic[number])
+            current = model.parameters.take(rows, axis=0)
+            gradient = error * slopes + current * penalties
+            squares[rows] = summed = squares.take(rows, axis=0) + gradient**2
             bias_squares += error**2
-            model.parameters[rows] -= _LEARNING_RATE * gradient / np.sqrt(squares[rows])
-            model.bias -= _LEARNING_RATE * error / np.sqrt(bias_squares)
+            model.parameters[rows] = current - _LEARNING_RATE * gradient / np.sqrt(summed)
+            model.bias -= _LEARNING_RATE * error / bias_squares**0.5
         return model
 
-    def _inputs(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _inputs(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the known ones among `terms`, and the values with which they enter."""
-        terms = np.sort(terms)
-        rows = np.searchsorted(self.terms, terms)
-        inside = rows < len(self.terms)
-        rows = rows[inside][self.terms[rows[inside]] == terms[inside]]
-        return rows, np.maximum(self.relevance[rows], max(len(terms), 1) ** -0.5)
+        rows = np.searchsorted(self.terms, terms.hashes)
+        known = rows < len(self.terms)
+        known[known] = self.terms[rows[known]] == terms.hashes[known]
+        emphasis = np.minimum(np.log1p(terms.counts[known]), _MAX_EMPHASIS)
+        least = max(len(terms.hashes), 1) ** -0.5
+        return rows[known], np.maximum(self.relevance[rows[known]] * emphasis, least).astype(np.float32)
 
     def _margin(self, rows: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray]:
         """The log odds of being toxic, and their derivatives by the parameters of `rows`."""
-        scaled = self.parameters[rows] * values[:, None]
+        scaled = self.parameters.take(rows, axis=0) * values[:, None]
         partners = scaled.sum(axis=0) - scaled
-        margin = self.bias + scaled[:, 0].sum() + (scaled * partners)[:, 1:].sum() / 2
+        margin = self.bias + float(scaled[:, 0].sum() + (scaled * partners)[:, 1:].sum() / 2)
         partners[:, 0] = 1
         return margin, partners * values[:, None]
 
-    def probability(self, terms: np.ndarray) -> float:
+    def probability(self, terms: Terms) -> float:
         return float(_logistic(self._margin(*self._inputs(terms))[0]))
 
 
@@ -127,9 +165,8 @@ def train_toxicity(
     share of toxic examples; without any example that is a third.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    sample = training_sample(docs, known, hashed_terms(whole_text()), bounds)
-    examples = [terms.values.to_numpy() for terms in sample["features"]]
-    return ToxicityModel.fit(examples, sample["label"].to_numpy() == 1, rank)
+    sample = training_sample(docs, known, _spaced_words(), bounds)
+    return ToxicityModel.fit(list(hashed_terms(sample["features"])), sample["label"].to_numpy() == 1, rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -144,6 +181,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.probability(terms.values.to_numpy()) for terms in texts], pa.float64())
+        return pa.array([shared.value.probability(terms) for terms in hashed_terms(texts)], pa.float64())
 
-    return docs.select("doc_id", score(hashed_terms(whole_text())).alias("score"))
+    return docs.select("doc_id", score(_spaced_words()).alias("score"))
