@@ -100,6 +100,21 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
     assert "_salt" not in physical_plan(salted_lookup(rows, table, ["rep"]))
 
 
+@pytest.mark.parametrize(("limit", "is_salted"), [("-1", True), ("31k", True), ("33000b", False), ("1GB", False)])
+def test_only_tables_beyond_the_broadcast_threshold_are_salted(spark, limit, is_salted):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS rep", "id AS line_id")
+    table_of_32000_bytes = spark.range(4000).toDF("rep")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert ("_salt" in physical_plan(salted_lookup(rows, table_of_32000_bytes, ["rep"]))) == is_salted
+
+
+def test_a_lookup_leaves_a_cached_table_cached(spark):
+    table = spark.range(7).toDF("rep").cache()
+    assert salted_lookup(spark.range(9).toDF("rep"), table, ["rep"], "inner").count() == 7
+    assert table.storageLevel.useMemory
+    table.unpersist()
+
+
 def test_unique_keys_are_not_taken_for_hot_ones(spark):
     rows = spark.range(20_000).selectExpr("id AS line_id")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "900"}):
