@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, day, sheet, upload, write_tables
 from tests.test_files import pdf, printed, workbook
-from tierbook.jobs.files import FileIngestJob, files_in_tables
+from tierbook.jobs.files import FileIngestJob, files_in_folder, files_in_tables
 from tierbook.plans.saving import pay_statement_files
 from tierbook.sources.inputs import UPLOAD_DETAILS, Inputs
 from tierbook.sources.warehouse import Warehouse
@@ -52,6 +52,13 @@ def details(file_id):
     return upload(file_id, layout, confirmed=FILES[file_id][0], file_name=f"March {file_id}.{KINDS[file_id]}")
 
 
+def write_manifest(inbox, entries):
+    with open(inbox / "manifest.csv", "w", encoding="utf-8", newline="") as file:
+        manifest = csv.DictWriter(file, ["file_id", *UPLOAD_DETAILS.split()[::2]], extrasaction="ignore")
+        manifest.writeheader()
+        manifest.writerows(entries)
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     files = [details(n) | {"workbook_id": n, "pdf_id": n, "content": file[1]} for n, file in enumerate(FILES)]
@@ -70,12 +77,11 @@ def folder(tmp_path_factory):
 def test_a_folder_of_files_is_judged_in_turn_saved_and_paid(spark, folder, tmp_path):
     inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
     inbox.mkdir()
-    with open(inbox / "manifest.csv", "w", encoding="utf-8", newline="") as file:
-        manifest = csv.DictWriter(file, ["file_id", *UPLOAD_DETAILS.split()[::2]], extrasaction="ignore")
-        manifest.writeheader()
-        for file_id, (_, content, _) in enumerate(FILES):
-            manifest.writerow(details(file_id) | {"file_id": file_id})
-            (inbox / details(file_id)["file_name"]).write_bytes(content)
+    entries = [details(file_id) | {"file_id": file_id} for file_id in range(len(FILES))]
+    left_blank = entries[0] | {"confirmed": None}
+    write_manifest(inbox, [left_blank, *entries[1:]])
+    for entry, (_, content, _) in zip(entries, FILES):
+        (inbox / entry["file_name"]).write_bytes(content)
 
     assert_same_rows(pay_statement_files(spark, folder, warehouse.folder, str(inbox)), EXPECTED)
     report = warehouse.read("commission_report")
@@ -83,6 +89,19 @@ def test_a_folder_of_files_is_judged_in_turn_saved_and_paid(spark, folder, tmp_p
     assert_same_rows(warehouse.read("quarantined_lines").select("sales_amount"), zip([10, 10, 1, 1, 7, 12]))
 
 
+@pytest.mark.parametrize(
+    ("change", "fault"),
+    [
+        ({"file_id": 0}, "more than one entry for xlsx file 0"),
+        ({"office_id": None, "uploaded_at": None}, "no office_id, no uploaded_at for xlsx file 1"),
+    ],
+)
+def test_a_manifest_with_a_repeated_or_incomplete_entry_is_refused(spark, tmp_path, change, fault):
+    write_manifest(tmp_path, [details(0) | {"file_id": 0}, details(1) | {"file_id": 1} | change])
+    with pytest.raises(ValueError, match=fault):
+        files_in_folder(spark, str(tmp_path))
+
+
 def test_splitting_the_files_into_runs_changes_nothing(spark, folder, tmp_path):
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, str(tmp_path))
     FileIngestJob(files_in_tables(inputs).where("file_id < 2"), inputs, warehouse).save_statements()

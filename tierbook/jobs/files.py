@@ -26,6 +26,9 @@ FIRST_FILE_UPLOAD_ID = 1 << 34
 
 _FILE = ["file_kind", "file_id"]
 
+# Without these, a listed file can't be found, read, put in order or checked against its office's months.
+_REQUIRED_IN_MANIFEST = ("file_id", "file_name", "layout", "office_id", "uploaded_at")
+
 
 def files_in_tables(inputs: Inputs) -> DataFrame:
     """The rows of `workbook_files` and `pdf_files`, known by `file_kind` and `file_id`."""
@@ -36,17 +39,28 @@ def files_in_tables(inputs: Inputs) -> DataFrame:
     )
 
 
+def _check_manifest(manifest: DataFrame) -> None:
+    faults = {f"no {name}": F.bool_or(F.isnull(name)) for name in _REQUIRED_IN_MANIFEST}
+    faults["more than one entry"] = F.count("*") > 1
+    found = F.concat_ws(", ", *[F.when(applies, fault) for fault, applies in faults.items()]).alias("faults")
+    if faulty := manifest.groupBy(*_FILE).agg(found).where("faults != ''").orderBy(*_FILE).first():
+        raise ValueError(f"The manifest has {faulty.faults} for {faulty.file_kind} file {faulty.file_id}")
+
+
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the folder's `manifest.csv` lists by `file_name`; a missing one has no content.
 
-    The manifest has a header and the columns of `uploads`, with `file_id` in place of `upload_id`.
+    The manifest has a header and the columns of `uploads`, with `file_id` in place of `upload_id`. It is written by
+    hand, so a blank `confirmed` means no, and a repeated id or a blank in a required column is a `ValueError`.
     """
     reader = spark.read.schema(f"file_id bigint, {UPLOAD_DETAILS}")
     manifest = reader.csv(f"{folder}/manifest.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     contents = read_folder(spark, folder, "*", recursive=False)
     named = contents.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     kind = F.when(F.lower("file_name").endswith(".pdf"), PDF).otherwise(XLSX)
-    return manifest.withColumn("file_kind", kind).join(named, "file_name", "left")
+    manifest = manifest.withColumn("file_kind", kind).fillna({"confirmed": False})
+    _check_manifest(manifest)
+    return manifest.join(named, "file_name", "left")
 
 
 class FileIngestJob(IngestJob):
