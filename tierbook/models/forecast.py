@@ -19,14 +19,14 @@ from tierbook.operators.staging import materialize
 _SERIES = ("sales_rep", "line_key")
 
 # The lines per calendar month at which a product line's season, and a series' own, are believed by half.
-_LINE_SEASON_LINES = 30
+_LINE_SEASON_LINES = 90
 _OWN_SEASON_LINES = 500
 
 # The number of standard errors at which a change from the earlier years to the last is believed by half.
 _TREND_ERRORS = 7
 
 # A month with no more lines than this is never taken for a one-off.
-_UNREMARKABLE_LINES = 20
+_UNREMARKABLE_LINES = 7
 
 
 def _series_sum(column: str) -> Column:

@@ -14,7 +14,7 @@ from tierbook.operators.staging import materialize
 _CLUES = (("office_id", "name"), ("office_id", "zip"), ("office_id", "state"), ("office_id",))
 
 # Territories change hands, so a vote loses half its weight in this many months.
-_HALF_LIFE_MONTHS = 3
+_HALF_LIFE_MONTHS = 9
 
 # Votes are whole numbers, so that their sums don't depend on the order of adding.
 _FRESH_VOTE = 4096

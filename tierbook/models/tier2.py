@@ -15,7 +15,7 @@ from tierbook.operators.staging import materialize
 LAST_KNOWN_MONTH = 6
 
 # Each half-year of a product line starts with this many lines, which flattens the seasons of small ones.
-_SEASON_LINES = 50
+_SEASON_LINES = 150
 
 
 def _features() -> list[Column]:
