@@ -7,14 +7,12 @@ time linear in the number of terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +38,9 @@ _FULL_RELEVANCE = 4.0
 # Repeating a term raises its value with the logarithm of its count, up to this factor.
 _MAX_EMPHASIS = 2.0
 
+_CODE_POINT_BITS = 21
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Terms(NamedTuple):
     """The sorted, distinct 32-bit `hashes` of a text's terms, with their `counts` among its `n_words`."""
@@ -61,17 +62,23 @@ def _spaced_words() -> Column:
     return F.regexp_replace(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N} ]+", " ")
 
 
-def _word_hashes(word: str) -> bytes:
-    return b"".join(xxhash.xxh32_digest(term.encode()) for term in {word, *(word[:size] for size in _STEM_CHARS)})
-
+def hashed_terms(text: str) -> Terms:
+    """The terms of a text with spaces between its words.
 
-def hashed_terms(texts: Iterable[pa.StringScalar]) -> Iterator[Terms]:
-    """The terms of each of a batch of texts with spaces between their words. Each distinct word is hashed once."""
-    hashes_of = cache(_word_hashes)
-    for text in texts:
-        words = text.as_py().split()
-        hashes = np.frombuffer(b"".join(map(hashes_of, words)), "<u4")
-        yield Terms(*np.unique(hashes, return_counts=True), len(words))
+    Each character is hashed with its place in its word, so a word or a stem is the difference of two running sums.
+    """
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    spaces = np.flatnonzero(codes == ord(" "))
+    starts, lengths = spaces[:-1], np.diff(spaces) - 1
+    places = np.arange(spaces[-1]) - np.repeat(starts, lengths + 1)
+    mixed = (places << _CODE_POINT_BITS | codes[:-1]).view(np.uint64) * _HASH_FACTOR
+    for _ in range(2):
+        mixed = (mixed ^ (mixed >> 32)) * _HASH_FACTOR
+    sums = np.cumsum(mixed)
+    words = (sums[starts + lengths] - sums[starts])[lengths > 0]
+    stems = [(sums.take(starts + size, mode="clip") - sums[starts])[lengths > size] for size in _STEM_CHARS]
+    hashes = (np.concatenate([words, *stems]) >> 32).astype(np.uint32)
+    return Terms(*np.unique(hashes, return_counts=True), len(words))
 
 
 def _logistic(value: np.ndarray | float) -> np.ndarray | float:
@@ -166,7 +173,8 @@ def train_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     sample = training_sample(docs, known, _spaced_words(), bounds)
-    return ToxicityModel.fit(list(hashed_terms(sample["features"])), sample["label"].to_numpy() == 1, rank)
+    examples = [hashed_terms(text.as_py()) for text in sample["features"]]
+    return ToxicityModel.fit(examples, sample["label"].to_numpy() == 1, rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -181,6 +189,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.probability(terms) for terms in hashed_terms(texts)], pa.float64())
+        return pa.array([shared.value.probability(hashed_terms(text.as_py())) for text in texts], pa.float64())
 
     return docs.select("doc_id", score(_spaced_words()).alias("score"))
