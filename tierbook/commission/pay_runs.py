@@ -9,6 +9,7 @@ from tierbook.commission.tiers import GROUP, THRESHOLD_KEY, effective_thresholds
 from tierbook.functions.money import as_total, total, totals
 from tierbook.functions.periods import period, period_of
 from tierbook.operators.joins import with_values
+from tierbook.operators.sizing import spread, tasks_for
 
 _MONTHS = range(1, 13)
 _SECONDS_PER_DAY = 86_400
@@ -30,7 +31,7 @@ def pay_runs(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     runs = (
         with_group(saved)
         .withColumn("rep_key", F.lower("sales_rep"))
-        .repartition(*THRESHOLD_KEY)
+        .transform(spread, tasks_for(facts, thresholds), *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "run")
         .agg(
             F.sum("lines").alias("new_lines"),

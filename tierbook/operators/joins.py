@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierbook.operators.sizing import is_within
 from tierbook.operators.staging import materialize
 
 # The search for hot keys returns at most 1 / HOT_KEY_SHARE of them.
@@ -55,20 +55,9 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
-def _in_bytes(size: str) -> float:
-    """A size as Spark's settings and plans write it, such as `-1`, `10m`, `1.5 KiB` or `2.4E+21 B`."""
-    number, unit = re.fullmatch(r"(.*\d)\s*([kmgtpe]?)i?b?", size.strip().lower()).groups()
-    return float(number) * 1024 ** " kmgtpe".index(unit or " ")
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of `table` is within the session's broadcast threshold."""
-    spark = table.sparkSession
-    # Spark uncaches the plan of a view that it drops. The idle filter keeps that from being the caller's own.
-    [(plan,)] = spark.sql("EXPLAIN COST TABLE {table}", table=table.where("true")).collect()
-    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
-    limit = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return estimate is not None and _in_bytes(estimate[1]) <= limit
+    return is_within(table, table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _hot_keys(keys: DataFrame) -> dict[int, float]:
