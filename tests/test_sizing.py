@@ -4,7 +4,7 @@ import re
 
 from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.sizing import TASK_BYTES_SETTING, tasks_for
-from tierbook.plans import payouts
+from tierbook.plans import payouts, reporting
 from tierbook.session import changed_settings
 
 
@@ -28,3 +28,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
 
 def test_pay_runs_are_spread_by_size(spark, sample_dir):
     assert_tasks_follow_the_input(spark, sample_dir, payouts.pay_run_history, shuffles=1)
+
+
+def test_monthly_performance_spreads_lines_and_objectives_by_size(spark, sample_dir):
+    assert_tasks_follow_the_input(spark, sample_dir, reporting.monthly_performance, shuffles=2)

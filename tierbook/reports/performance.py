@@ -20,6 +20,7 @@ from tierbook.functions.periods import MONTH_COLUMNS, period_month, period_year
 from tierbook.operators.joins import union_all, with_values
 from tierbook.operators.ordered import rank_rows
 from tierbook.operators.reshape import complete_months, gather_months
+from tierbook.operators.sizing import spread, tasks_for
 from tierbook.operators.staging import materialize
 
 SLICE_YEAR = ("scope", "sales_rep", "line_key", "report_year")
@@ -58,7 +59,7 @@ def group_months(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
         sums.withColumn("is_commissioned", F.explode(F.lit([True, False])))
         .where(commissioned | F.isnotnull("recognised"))
         .withColumns(calendar)
-        .repartition(*THRESHOLD_KEY)
+        .transform(spread, tasks_for(facts, thresholds), *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
         .agg(
             F.bool_or(commissioned).alias("is_commissioned"),
@@ -106,6 +107,9 @@ def figures() -> list[Column | str]:
 
 def performance_by_month(months: DataFrame, objectives: DataFrame) -> DataFrame:
     """From `group_months`, twelve rows for each slice and year that has a line on either time axis, or an objective."""
+    if tasks := tasks_for(months, objectives):
+        # Objectives compress to a byte or two each, so one input split holds more of them than a task should sum.
+        objectives = spread(objectives, tasks, "sales_rep", "product_line", "plan_year")
     planned = objectives.select(
         "sales_rep",
         F.lower("product_line").alias("line_key"),
