@@ -32,3 +32,7 @@ def test_pay_runs_are_spread_by_size(spark, sample_dir):
 
 def test_monthly_performance_spreads_lines_and_objectives_by_size(spark, sample_dir):
     assert_tasks_follow_the_input(spark, sample_dir, reporting.monthly_performance, shuffles=2)
+
+
+def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir):
+    assert_tasks_follow_the_input(spark, sample_dir, reporting.performance_summary_grid, shuffles=2)
