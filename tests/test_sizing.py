@@ -36,3 +36,7 @@ def test_monthly_performance_spreads_lines_and_objectives_by_size(spark, sample_
 
 def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir):
     assert_tasks_follow_the_input(spark, sample_dir, reporting.performance_summary_grid, shuffles=2)
+
+
+def test_payouts_at_old_and_new_rates_are_spread_by_size(spark, sample_dir):
+    assert_tasks_follow_the_input(spark, sample_dir, payouts.rate_change_impact, shuffles=2)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tierbook.functions.money import as_total, totals
 from tierbook.functions.periods import period, period_month, period_year
 from tierbook.operators.joins import salted_lookup, with_values
+from tierbook.operators.sizing import spread, tasks_for
 from tierbook.operators.staging import materialize
 
 GROUP = ("sales_rep", "line_key", "comm_year")
@@ -74,7 +75,7 @@ def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     return (
         with_group(by_spelling, matching)
         .withColumn("rep_key", matching.fold("sales_rep"))
-        .repartition(*THRESHOLD_KEY)
+        .transform(spread, tasks_for(lines), *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
         .agg(F.min("product_line").alias("product_line"), *totals(*summed))
     )
