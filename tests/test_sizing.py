@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.sizing import TASK_BYTES_SETTING, tasks_for
 from tierbook.plans import payouts, reporting
@@ -27,16 +29,29 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
 
 
 def test_pay_runs_are_spread_by_size(spark, sample_dir):
-    assert_tasks_follow_the_input(spark, sample_dir, payouts.pay_run_history, shuffles=1)
+    assert_tasks_follow_the_input(spark, sample_dir, payouts.pay_run_history, shuffles=2)
 
 
 def test_monthly_performance_spreads_lines_and_objectives_by_size(spark, sample_dir):
-    assert_tasks_follow_the_input(spark, sample_dir, reporting.monthly_performance, shuffles=2)
+    assert_tasks_follow_the_input(spark, sample_dir, reporting.monthly_performance, shuffles=3)
 
 
 def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir):
-    assert_tasks_follow_the_input(spark, sample_dir, reporting.performance_summary_grid, shuffles=2)
+    assert_tasks_follow_the_input(spark, sample_dir, reporting.performance_summary_grid, shuffles=3)
 
 
 def test_payouts_at_old_and_new_rates_are_spread_by_size(spark, sample_dir):
-    assert_tasks_follow_the_input(spark, sample_dir, payouts.rate_change_impact, shuffles=2)
+    assert_tasks_follow_the_input(spark, sample_dir, payouts.rate_change_impact, shuffles=4)
+
+
+def test_payouts_of_old_and_new_owners_are_spread_by_size(spark, sample_dir):
+    assert_tasks_follow_the_input(spark, sample_dir, payouts.territory_payout_impact, shuffles=4)
+
+
+@pytest.mark.parametrize("query", [payouts.pay_run_history, payouts.tiered_payout, reporting.ytd_summary])
+def test_groups_stay_spread_if_the_thresholds_are_too_many_to_broadcast(spark, awkward_dir, query):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"}
+    with changed_settings(spark, settings | {TASK_BYTES_SETTING: "4k"}):
+        result = query(spark, awkward_dir)
+        assert re.findall(r"hashpartitioning\(rep_key.*?\), (\w+)", physical_plan(result)) == ["REPARTITION_BY_NUM"] * 2
+        assert_matches_sql(result, awkward_dir, query.__name__)

@@ -28,10 +28,11 @@ def pay_runs(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
         .groupBy("sales_rep", "product_line", "comm_period", F.trunc(saved_on, "month").alias("run"))
         .agg(F.count("*").alias("lines"), *totals("sales_amount", "tier1_amount", "tier2_diff"))
     )
+    tasks = tasks_for(facts, thresholds)
     runs = (
         with_group(saved)
         .withColumn("rep_key", F.lower("sales_rep"))
-        .transform(spread, tasks_for(facts, thresholds), *THRESHOLD_KEY)
+        .transform(spread, tasks, *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "run")
         .agg(
             F.sum("lines").alias("new_lines"),
@@ -46,7 +47,7 @@ def pay_runs(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     reached = [F.when(has_lines[month] & suffices[month], month) for month in _MONTHS]
     tier2 = F.when(F.isnotnull("crossing_month"), F.sum("tier2_diff").over(in_turn))
     return (
-        runs.join(effective_thresholds(thresholds), list(THRESHOLD_KEY), "left")
+        runs.join(effective_thresholds(thresholds, tasks=tasks), list(THRESHOLD_KEY), "left")
         .withColumn("crossing_month", F.coalesce(*reached))
         .withColumn("earned", as_total(as_total(F.sum("tier1_amount").over(in_turn)) + as_total(tier2)))
         .select(

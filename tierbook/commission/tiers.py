@@ -53,20 +53,27 @@ def with_group(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     )
 
 
-def effective_thresholds(thresholds: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
-    """The one `threshold` that counts for each `rep_key`, `line_key` and `comm_year`; it may be null."""
-    return thresholds.groupBy(
+def effective_thresholds(thresholds: DataFrame, matching: Matching = ANY_CASE, tasks: int | None = None) -> DataFrame:
+    """The one `threshold` that counts for each `rep_key`, `line_key` and `comm_year`; it may be null.
+
+    Rows that were spread over `tasks` stay so in a join only if the thresholds are spread over as many.
+    """
+    keyed = thresholds.select(
         matching.fold("sales_rep").alias("rep_key"),
         matching.fold("product_line").alias("line_key"),
         F.col("plan_year").alias("comm_year"),
-    ).agg(matching.pick("threshold", "threshold_id").alias("threshold"))
+        "threshold",
+        "threshold_id",
+    )
+    keyed = spread(keyed, tasks, *THRESHOLD_KEY) if tasks else keyed
+    return keyed.groupBy(*THRESHOLD_KEY).agg(matching.pick("threshold", "threshold_id").alias("threshold"))
 
 
-def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
+def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE, tasks: int | None = None) -> DataFrame:
     """Each group's `sales` per commission month and, if the lines are priced, `tier1` and `tier2_diff`.
 
     `product_line` is the month's smallest spelling. Only the first aggregation sees all lines, and it
-    groups by stored columns. The one shuffle after it also serves the threshold join and the windows.
+    groups by stored columns. The one shuffle after it, into `tasks`, also serves the threshold join and the windows.
     """
     summed = {name: amount for name, amount in _SUMMED.items() if amount in lines.columns}
     by_spelling = lines.groupBy("sales_rep", "product_line", "comm_period").agg(
@@ -75,7 +82,7 @@ def monthly_sums(lines: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     return (
         with_group(by_spelling, matching)
         .withColumn("rep_key", matching.fold("sales_rep"))
-        .transform(spread, tasks_for(lines), *THRESHOLD_KEY)
+        .transform(spread, tasks, *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
         .agg(F.min("product_line").alias("product_line"), *totals(*summed))
     )
@@ -120,8 +127,9 @@ def apply_tier_rule(tracked: DataFrame) -> DataFrame:
 
 def threshold_progress(lines: DataFrame, thresholds: DataFrame, matching: Matching = ANY_CASE) -> DataFrame:
     """`track_thresholds` for every month of every group with a rep, from stored lines and thresholds."""
-    monthly = monthly_sums(with_values(lines, "sales_rep"), matching)
-    return track_thresholds(monthly, effective_thresholds(thresholds, matching))
+    tasks = tasks_for(lines, thresholds)
+    monthly = monthly_sums(with_values(lines, "sales_rep"), matching, tasks)
+    return track_thresholds(monthly, effective_thresholds(thresholds, matching, tasks))
 
 
 def monthly_payouts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:

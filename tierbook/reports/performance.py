@@ -55,11 +55,12 @@ def group_months(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
         "comm_year": F.when(commissioned, period_year("comm_period")).otherwise(F.year("recognised")),
         "comm_month": F.when(commissioned, period_month("comm_period")).otherwise(F.month("recognised")),
     }
+    tasks = tasks_for(facts, thresholds)
     months = (
         sums.withColumn("is_commissioned", F.explode(F.lit([True, False])))
         .where(commissioned | F.isnotnull("recognised"))
         .withColumns(calendar)
-        .transform(spread, tasks_for(facts, thresholds), *THRESHOLD_KEY)
+        .transform(spread, tasks, *THRESHOLD_KEY)
         .groupBy("rep_key", *GROUP, "comm_month")
         .agg(
             F.bool_or(commissioned).alias("is_commissioned"),
@@ -71,7 +72,8 @@ def group_months(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
             total("revenue_amount", where=~commissioned).alias("revenue"),
         )
     )
-    return apply_tier_rule(track_thresholds(months, effective_thresholds(thresholds), has_lines=commissioned))
+    effective = effective_thresholds(thresholds, tasks=tasks)
+    return apply_tier_rule(track_thresholds(months, effective, has_lines=commissioned))
 
 
 def payouts_of(months: DataFrame) -> DataFrame:
