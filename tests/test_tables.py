@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, physical_plan
 from tierbook.session import changed_settings
 from tierbook.sources.exports import read_csv, write_csv
 from tierbook.sources.warehouse import Warehouse
@@ -56,6 +56,16 @@ def test_a_read_after_many_changes_opens_a_bounded_number_of_folders(spark, tabl
     assert_same_rows(table.read(), [("a", 1, 5), ("a", 2, 20), (None, None, 40)])
 
 
+@pytest.mark.parametrize(("limit", "join"), [("10k", "BroadcastHashJoin"), ("300b", "ShuffledHashJoin")])
+def test_a_small_change_does_not_make_a_read_sort_the_table(spark, tmp_path, limit, join):
+    table = Warehouse(spark, str(tmp_path)).table("sales", SCHEMA, ["source", "office"], ["source"])
+    table.store(spark.range(50_000).selectExpr("'a' AS source", "id AS office", "1 AS amount"))
+    table.replace(frame(spark, SCHEMA, [("a", 7, 3)]))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert join in physical_plan(table.read())
+        assert_same_rows(table.read().groupBy("amount").count(), [(1, 49_999), (3, 1)])
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(PySparkException):
         table.store(table.read().withColumn("amount", F.when(F.col("office") == 2, F.raise_error("lost")).otherwise(0)))

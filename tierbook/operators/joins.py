@@ -60,6 +60,19 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return is_within(table, table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """`table` for a join that shuffles the other side's rows without sorting them.
+
+    A hash table can't spill, so this applies only if a shuffle partition of `table` is no larger than a broadcast may
+    be. A table that Spark would broadcast whole is left as it is.
+    """
+    settings = table.sparkSession.conf
+    limit = settings.get("spark.sql.autoBroadcastJoinThreshold")
+    if _fits_broadcast(table) or not is_within(table, limit, int(settings.get("spark.sql.shuffle.partitions"))):
+        return table
+    return table.hint("shuffle_hash")
+
+
 def _hot_keys(keys: DataFrame) -> dict[int, float]:
     """The values of `key` that more than `HOT_KEY_SHARE` of the rows have, with their shares."""
     plan = keys.sparkSession.sparkContext.applicationId, keys.semanticHash()

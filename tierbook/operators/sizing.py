@@ -25,10 +25,10 @@ def _plan_with_sizes(table: DataFrame) -> str:
     return plan
 
 
-def is_within(table: DataFrame, limit: str) -> bool:
-    """Whether Spark's own estimate of `table` is at most `limit`, such as `10m`."""
+def is_within(table: DataFrame, limit: str, times: int = 1) -> bool:
+    """Whether Spark's own estimate of `table` is at most so many `times` a `limit` such as `10m`."""
     estimate = re.search(_SIZE, _plan_with_sizes(table))
-    return estimate is not None and _in_bytes(estimate[1]) <= _in_bytes(limit)
+    return estimate is not None and _in_bytes(estimate[1]) <= times * _in_bytes(limit)
 
 
 def tasks_for(*tables: DataFrame) -> int | None:

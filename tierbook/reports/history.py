@@ -70,11 +70,13 @@ def own_fields() -> Column:
     """The further columns in which a line of a saved master table has a value, as `name=value` in order of name."""
 
     def listed(prefix: str, names: Iterable[str]) -> str:
-        return "array({})".format(", ".join(f"'{name}=' || string({prefix}{name})" for name in sorted(names)))
+        fields = [f"coalesce('{name}=' || string({prefix}{name}), '')" for name in sorted(names)]
+        return f"array({', '.join(fields)})"
 
     own = {layout: listed(f"{own_struct(each)}.", own_columns(each)) for layout, each in FORMATS.items()}
     cases = " ".join(f"WHEN '{layout}' THEN {fields}" for layout, fields in own.items())
-    return F.array_compact(F.expr(f"CASE layout {cases} ELSE {listed('', DETAILS)} END"))
+    # Under `array_compact`, Spark would interpret all of this row by row instead of compiling it.
+    return F.array_remove(F.expr(f"CASE layout {cases} ELSE {listed('', DETAILS)} END"), "")
 
 
 def source_sizes(lines: DataFrame) -> DataFrame:

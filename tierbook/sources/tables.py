@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierbook.operators.joins import lookup, union_all
+from tierbook.operators.joins import hashed, lookup, union_all
 from tierbook.sources.folders import create_text, exists, list_names, read_text
 
 # A partition with more writes than this is rewritten as one, so reads don't slow down with a table's age.
@@ -115,17 +115,20 @@ class Table:
         return rows.select(*self.partition_by).distinct().collect()
 
     def _current_rows(self, writes: Writes) -> DataFrame:
-        """Partitions with a single write are plain scans."""
-        settled, changed = [], []
+        """Partitions with a single write are plain scans.
+
+        The replaced keys are read from the later writes alone, so that Spark sees how small they are beside the table.
+        """
+        settled, changed, changes = [], [], []
         for folder, held in writes.items():
             (changed if len(held) > 1 else settled).extend(f"{self.path}/{write}{folder}" for write in held)
+            changes.extend(f"{self.path}/{write}{folder}" for write in held[1:])
         parts = [self._scan(settled).where("NOT key_only")] if settled else []
         if changed:
-            stored = self._scan(changed)
-            replaced = stored.where("kind = 'change'").groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
+            replaced = self._scan(changes).groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
             outdated = F.col("version") < F.col("replaced_in")
-            rows = stored.where("NOT key_only")
-            parts.append(lookup(rows, replaced, self.key, "left_anti", match_nulls=True, where=outdated))
+            rows = self._scan(changed).where("NOT key_only")
+            parts.append(lookup(rows, hashed(replaced), self.key, "left_anti", match_nulls=True, where=outdated))
         if not parts:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
