@@ -108,6 +108,16 @@ def test_only_tables_beyond_the_broadcast_threshold_are_salted(spark, limit, is_
         assert ("_salt" in physical_plan(salted_lookup(rows, table_of_32000_bytes, ["rep"]))) == is_salted
 
 
+@pytest.mark.parametrize(("limit", "join"), [("10k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")])
+def test_rows_are_sorted_for_a_lookup_only_if_its_table_is_too_large_to_hash(spark, limit, join):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id * 2) AS rep", "id AS line_id")
+    table_of_32000_bytes = spark.range(4000).toDF("rep")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = salted_lookup(rows, table_of_32000_bytes, ["rep"], "inner")
+        assert join in physical_plan(joined)
+        assert_same_rows(joined, rows.where("rep < 4000"))
+
+
 def test_a_lookup_leaves_a_cached_table_cached(spark):
     table = spark.range(7).toDF("rep").cache()
     assert salted_lookup(spark.range(9).toDF("rep"), table, ["rep"], "inner").count() == 7

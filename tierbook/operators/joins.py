@@ -103,6 +103,7 @@ def salted_lookup(
     """
     if rows.isStreaming or _fits_broadcast(table):
         return lookup(rows, table, on, how, **options)
+    table = hashed(table)
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = _hot_keys(rows.selectExpr(f"{key_hash} AS key"))
