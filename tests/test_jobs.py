@@ -5,11 +5,22 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, moment, sheet, upload, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    moment,
+    physical_plan,
+    sheet,
+    upload,
+    write_tables,
+)
 from tierbook.jobs.current import CurrentInputs
 from tierbook.jobs.ingest import IngestJob
 from tierbook.plans import payouts, saving, upkeep
 from tierbook.reports.history import source_history
+from tierbook.session import changed_settings
 from tierbook.sources.inputs import Inputs
 from tierbook.sources.tables import Table
 from tierbook.sources.warehouse import Warehouse
@@ -148,6 +159,22 @@ def test_a_retried_upload_reprices_only_its_own_source(spark, inputs, warehouse)
     assert_same_rows(facts.selectExpr("coalesce(upload_id, line_id)", "tier1_amount"), [(13, 5), (99, 1), (3, 50)])
 
 
+def test_new_lines_are_sifted_by_the_few_slots_that_they_lose(spark, inputs, warehouse, monkeypatch):
+    job, plans, replace = IngestJob(inputs, warehouse), [], Table.replace
+
+    def recording(table, rows, cleared=None):
+        if table.path == job.book.master.path:
+            plans.append(physical_plan(rows))
+        replace(table, rows, cleared)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job.run()
+    [plan] = plans
+    assert "lost-claims" in plan and "log-entries" not in plan
+    assert_fully_saved(warehouse)
+
+
 def test_a_late_upload_never_overwrites_a_newer_one(inputs, warehouse):
     job, uploads = StatementIngest(inputs, warehouse), inputs["uploads"]
     IngestJob(inputs, warehouse).refresh_facts()

@@ -89,6 +89,16 @@ def _claims(lines: DataFrame) -> DataFrame:
     return filled.unionByName(emptied.drop("months"))
 
 
+def _lost_claims(entries: DataFrame) -> DataFrame:
+    """The slots in which a new upload's lines give way to a later upload's.
+
+    They are usually far fewer than the slots won, so that the lines can be sifted by them without a shuffle.
+    """
+    claims = entries.where("is_new").groupBy(*SLOT, "upload_id")
+    outcomes = claims.agg(F.bool_or("is_latest").alias("is_won"), F.max("lines_added").alias("lines"))
+    return materialize(outcomes.where("NOT is_won AND lines > 0").select(*SLOT, "upload_id"), "lost-claims")
+
+
 def _in_sources(sources: Collection[str | None]) -> Column:
     named = F.col("source").isin([source for source in sources if source is not None])
     return named | F.isnull("source") if None in sources else named
@@ -146,7 +156,7 @@ class SalesBook:
         lines = _with_slot(statement_lines)
         entries = self._log_entries(lines)
         slots = entries.where("is_new AND is_latest")
-        kept = lookup(lines, slots, [*SLOT, "upload_id"], "left_semi", match_nulls=True).withColumns(
+        kept = lookup(lines, _lost_claims(entries), [*SLOT, "upload_id"], "left_anti", match_nulls=True).withColumns(
             {"line_id": _uploaded_line_id(), "saved_at": F.col("uploaded_at")}
         )
         with_details = kept.withColumns({"row_hash": row_hash(), **own_structs()})
