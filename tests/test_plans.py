@@ -9,6 +9,8 @@ from tests.helpers import physical_plan
 from tierbook.plans import analysis, payouts, reporting
 from tierbook.reports.selection import Selection
 from tierbook.session import changed_settings
+from tierbook.sources.inputs import Inputs
+from tierbook.statements.validation import _blank_values
 
 
 def plan_of(query, spark, folder, **arguments):
@@ -50,3 +52,11 @@ def test_the_export_sorts_once_and_stages_nothing(spark, sample_dir, monkeypatch
     reporting.sales_history_export(spark, sample_dir)
     [plan] = plans
     assert re.findall(r"Exchange (\w+)", plan.partition("== Initial Plan ==")[0]) == ["rangepartitioning"]
+
+
+def test_blank_values_are_listed_only_for_faulty_lines_and_without_printing_amounts(spark, sample_dir):
+    stored = Inputs(spark, sample_dir)["master_lines"]
+    lines = stored.selectExpr("*", "1 AS upload_id", "line_id AS row_no", "source AS layout")
+    plan = physical_plan(_blank_values(lines))
+    assert "Filter isnotnull(coalesce(" in plan
+    assert not re.search(r"cast\((sales_amount|revenue_amount|rev_date)#\d+ as string", plan)

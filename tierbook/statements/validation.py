@@ -39,11 +39,11 @@ def reps_without_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _blank_values(lines: DataFrame) -> DataFrame:
     """One row per line and value that it must not lack, named in `detail`."""
-    blanks = [
-        F.when(is_blank(F.col(name).cast("string")) & ~F.col("layout").isin(_MAY_BE_BLANK.get(name, [])), name)
-        for name in LINE_VALUES
-    ]
-    return lines.select("upload_id", "row_no", F.explode(F.array_compact(F.array(*blanks))).alias("detail"))
+    types = dict(lines.dtypes)
+    lacks = {name: is_blank(name) if types[name] == "string" else F.isnull(name) for name in LINE_VALUES}
+    blanks = [F.when(lacks[name] & ~F.col("layout").isin(_MAY_BE_BLANK.get(name, [])), name) for name in LINE_VALUES]
+    faulty = lines.where(F.isnotnull(F.coalesce(*blanks)))
+    return faulty.select("upload_id", "row_no", F.explode(F.array_compact(F.array(*blanks))).alias("detail"))
 
 
 def _needing_confirmation(claims: DataFrame) -> DataFrame:
