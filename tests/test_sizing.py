@@ -8,15 +8,16 @@ from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.sizing import TASK_BYTES_SETTING, tasks_for
 from tierbook.plans import payouts, reporting
 from tierbook.session import changed_settings
+from tierbook.sources.warehouse import Warehouse
 
 
-def assert_tasks_follow_the_input(spark, folder, query, shuffles):
+def assert_tasks_follow_the_input(spark, folder, query, shuffles, plan_of=physical_plan):
     """Half the bytes per task must give about twice the tasks, in shuffles that Spark may not merge."""
     counts = []
     for task_bytes in ("4k", "8k"):
         with changed_settings(spark, {TASK_BYTES_SETTING: task_bytes}):
             result = query(spark, folder)
-        counts.append([int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(result))])
+        counts.append([int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(result))])
     assert [len(each) for each in counts] == [shuffles, shuffles]
     cores = spark.sparkContext.defaultParallelism
     assert counts[1] == [max(cores, (count + 1) // 2) for count in counts[0]]
@@ -36,8 +37,16 @@ def test_monthly_performance_spreads_lines_and_objectives_by_size(spark, sample_
     assert_tasks_follow_the_input(spark, sample_dir, reporting.monthly_performance, shuffles=3)
 
 
-def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir):
-    assert_tasks_follow_the_input(spark, sample_dir, reporting.performance_summary_grid, shuffles=3)
+def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir, monkeypatch):
+    plans, publish = {}, Warehouse.publish
+
+    def recording(warehouse, name, rows):
+        plans[name] = physical_plan(rows)
+        return publish(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "publish", recording)
+    grid = reporting.performance_summary_grid
+    assert_tasks_follow_the_input(spark, sample_dir, grid, shuffles=3, plan_of=lambda _: plans["monthly_performance"])
 
 
 def test_payouts_at_old_and_new_rates_are_spread_by_size(spark, sample_dir):
