@@ -6,7 +6,9 @@ import pytest
 
 from tests.helpers import assert_matches_sql, physical_plan
 from tierbook.operators.sizing import TASK_BYTES_SETTING, tasks_for
+from tierbook.operators.staging import materialize
 from tierbook.plans import payouts, reporting
+from tierbook.reports.performance import summary_grid
 from tierbook.session import changed_settings
 from tierbook.sources.warehouse import Warehouse
 
@@ -49,6 +51,34 @@ def test_the_summary_grid_spreads_lines_and_objectives_by_size(spark, sample_dir
     assert_tasks_follow_the_input(spark, sample_dir, grid, shuffles=3, plan_of=lambda _: plans["monthly_performance"])
 
 
+def test_the_summary_grid_spreads_stored_figures_before_it_gathers_their_months(spark, awkward_dir):
+    figures = materialize(reporting.monthly_performance(spark, awkward_dir), "figures")
+    with changed_settings(spark, {TASK_BYTES_SETTING: "1k"}):
+        grid, tasks = summary_grid(figures), tasks_for(figures)
+    _, before_shuffle = physical_plan(grid).split("Exchange")
+    assert not re.search("Aggregate|Sort", before_shuffle)
+    assert grid.rdd.getNumPartitions() == tasks
+    assert_matches_sql(grid, awkward_dir, "performance_summary_grid")
+
+
+def test_the_summary_grid_is_made_from_small_splits_of_its_figures(spark, awkward_dir, tmp_path, monkeypatch):
+    splits = []
+
+    def recording(figures):
+        splits.append(figures.rdd.getNumPartitions())
+        return summary_grid(figures)
+
+    monkeypatch.setattr("tierbook.reports.performance.summary_grid", recording)
+    usual_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with changed_settings(spark, {TASK_BYTES_SETTING: "4k"}):
+        grid = reporting.performance_summary_grid(spark, awkward_dir, str(tmp_path))
+    stored = sum(file.stat().st_size for file in (tmp_path / "monthly_performance").rglob("*.parquet"))
+    assert stored / splits[0] <= 4096
+    assert "Exchange" not in physical_plan(grid)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_split
+    assert_matches_sql(grid, awkward_dir, "performance_summary_grid")
+
+
 def test_payouts_at_old_and_new_rates_are_spread_by_size(spark, sample_dir):
     assert_tasks_follow_the_input(spark, sample_dir, payouts.rate_change_impact, shuffles=4)
 

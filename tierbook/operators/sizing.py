@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import re
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tierbook.session import changed_settings
 
 TASK_BYTES_SETTING = "spark.tierbook.storedBytesPerTask"
 DEFAULT_TASK_BYTES = "6m"
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SIZE = r"Statistics\(sizeInBytes=([^,)]+)"
 
 
@@ -44,6 +48,12 @@ def tasks_for(*tables: DataFrame) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions read files in splits of at most `spark.tierbook.storedBytesPerTask`."""
+    sizes = spark.conf.get(_SPLIT_SETTING), spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES)
+    return changed_settings(spark, {_SPLIT_SETTING: str(math.ceil(min(map(_in_bytes, sizes))))})
+
+
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Shuffle `rows` by `keys` into `tasks` partitions; None leaves their number to Spark.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.commission.pricing import effective_rates, price_lines
+from tierbook.operators.sizing import small_splits
 from tierbook.operators.staging import materialize
 from tierbook.reports import explore, history, performance, planning, trends
 from tierbook.reports.requests import (
@@ -116,7 +117,9 @@ def performance_summary_grid(
     warehouse = Warehouse(spark, output_dir)
     figures = warehouse.publish("monthly_performance", monthly_performance(spark, data_dir, selection, user_id))
     warehouse.publish("performance_chart", performance.chart_series(figures))
-    return performance.summary_grid(figures)
+    # A task buffers its whole split for the shuffle, where the figures take some twenty times their stored size.
+    with small_splits(spark):
+        return materialize(performance.summary_grid(figures), "summary-grid")
 
 
 def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,8 +142,10 @@ def summary_grid(performance: DataFrame) -> DataFrame:
     """Turn `performance_by_month` into formatted text, with a row per metric and a column per month."""
     texts = [percent_text(name) if name == "attainment" else money_text(name) for name in METRICS.values()]
     cells = [f"months[{number}].texts[place] AS {name}" for number, name in enumerate(MONTH_COLUMNS, start=1)]
+    # Gathering sorts all that a task reads, and one input split of stored figures would come to gigabytes as text.
+    slices = spread(performance, tasks_for(performance), *SLICE_YEAR)
     return (
-        gather_months(performance.withColumn("texts", F.array(*texts)), SLICE_YEAR, "month_no", ["texts"])
+        gather_months(slices.withColumn("texts", F.array(*texts)), SLICE_YEAR, "month_no", ["texts"])
         .select("*", F.posexplode(F.lit(list(METRICS))).alias("place", "metric"))
         .selectExpr(*SLICE_YEAR, "place + 1 AS position", "metric", *cells)
     )
