@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tierbook.llm.prefix_free import Parsing
+from tierbook.llm.queries import repeated_substrings
 from tierbook.llm.spans import merge_spans
 from tierbook.llm.substrings import SHARD_BYTES, remove_repeats
 
@@ -68,3 +70,18 @@ def test_short_repeats_and_empty_tables(spark):
     rows = [(seed, prose(seed, 60, 3)) for seed in range(30)]
     assert_equals_counting(remove_repeats(documents(spark, rows), min_bytes=25), rows, 25)
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_query_flags_the_documents_that_lose_bytes_whatever_their_length(spark, tmp_path):
+    passage, too_short, unique = prose(0, 90)[:400], prose(1, 90)[:399], prose(2, 500)
+    cases = [(f"<{passage}>", "<>", 1), (f"é{passage}|{passage}]", "é|]", 2), ("b" * 401, "", 1), (None, "", 0)]
+    cases += [(text, text, 0) for text in (f"<{too_short}>", f"[{too_short}]", unique, "")]
+    rows, expected = [], []
+    for doc_id, (text, kept, n_spans) in enumerate(cases):
+        n_bytes, left = len((text or "").encode()), kept.encode()
+        rows.append((doc_id, text))
+        expected.append((doc_id, n_bytes, n_bytes - len(left), n_spans, sha256(left).hexdigest(), n_spans > 0))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_substrings(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    assert_same_rows(found, expected)

@@ -97,13 +97,14 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document once all long repeated strings are removed."""
+    """Each document's size, what is left once all long repeated strings are removed, and whether it had any."""
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
     )
 
 
