@@ -38,6 +38,10 @@ def assert_equals_counting(found, rows, length):
     assert_same_rows([(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found.collect()], expected)
 
 
+def passages_by_counting(texts, length):
+    return spans_by_counting([tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for text in texts], length)
+
+
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(SMALL_ALPHABET, min_size=1, max_size=5), st.integers(1, 25), st.integers(1, 4), st.integers(1, 6))
 def test_dictionary_and_parse_combine_into_the_suffix_order(parts, depth, trigger_bytes, modulus):
@@ -77,11 +81,40 @@ def test_the_query_flags_the_documents_that_lose_bytes_whatever_their_length(spa
     cases = [(f"<{passage}>", "<>", 1), (f"é{passage}|{passage}]", "é|]", 2), ("b" * 401, "", 1), (None, "", 0)]
     cases += [(text, text, 0) for text in (f"<{too_short}>", f"[{too_short}]", unique, "")]
     rows, expected = [], []
+    passages = list(passages_by_counting([text for text, _, _ in cases], 51))
+    assert [bool(each) for each in passages] == [True, True, False, False, True, True, False, False]
     for doc_id, (text, kept, n_spans) in enumerate(cases):
         n_bytes, left = len((text or "").encode()), kept.encode()
         rows.append((doc_id, text))
-        expected.append((doc_id, n_bytes, n_bytes - len(left), n_spans, sha256(left).hexdigest(), n_spans > 0))
+        n_words = sum(stop - start for start, stop in passages[doc_id])
+        removal = doc_id, n_bytes, n_bytes - len(left), n_spans, sha256(left).hexdigest()
+        expected.append((*removal, n_spans > 0 or n_words > 0, n_words))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = repeated_substrings(spark, str(tmp_path))
-    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    assert found.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats n_repeated_words".split()
     assert_same_rows(found, expected)
+
+
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    passage, fifty = prose(0, 51), prose(1, 50)
+    texts = [f"a {passage} b", "c\n" + passage.replace(" ", "\r\n"), f"d {fifty} e", f"f {fifty} g", prose(2, 500)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_substrings(spark, str(tmp_path)).select("doc_id", "n_removed", "has_repeats", "n_repeated_words")
+    assert_same_rows(found, [(0, 0, True, 51), (1, 0, True, 51), (2, 0, False, 0), (3, 0, False, 0), (4, 0, False, 0)])
+
+
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 1000])
+def test_passages_equal_counting_every_run_of_words(spark, shard_bytes):
+    generator, words = random.Random(2), prose(0, 120).split()
+    texts = [*ODD_TEXTS, "a " * 51, "b " * 52, "é\u00a0😀 x\x0b" * 400, f"{prose(1, 60)} and again {prose(1, 60)}"]
+    texts += [prose(2, 30), prose(3, 30), f"{prose(2, 30)} {prose(3, 30)}"]
+    for seed in range(10, 70):
+        start = generator.randrange(40)
+        quoted = generator.choice([" ", "\t", " \n"]).join(words[start : start + generator.randint(45, 80)])
+        texts.append(f"{prose(seed, 30)} {quoted} {prose(seed + 100, 30)}")
+    rows = [*enumerate(texts), (500, prose(5, 55)), (500, prose(5, 55)), (500, prose(6, 55)), (None, prose(0, 120))]
+    found = remove_repeats(documents(spark, rows), shard_bytes=shard_bytes, passage_words=51)
+    ids, texts = zip(*rows)
+    expected = list(zip(ids, passages_by_counting(texts, 51)))
+    assert_same_rows([(row.doc_id, list(map(tuple, row.passages))) for row in found.collect()], expected)
+    assert_equals_counting(found, rows, 400)

@@ -5,7 +5,8 @@ the next. A phrase's suffixes that are longer than a trigger never start with ea
 compare as the rests of their phrases do, and if those are equal, as the suffixes of the parse that follow. Repetitive
 text has a small dictionary and a short parse, and only those two are suffix-sorted.
 
-Only repeats of a given length are sought, so suffixes are ordered to that depth and no further.
+Only repeats of a given length are sought, so suffixes are ordered to that depth and no further. Lengths and positions
+count symbols, which are single bytes unless `symbol_bytes` makes them two or four bytes wide.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-TRIGGER_BYTES = 8
-MEAN_PHRASE_BYTES = 48
+TRIGGER_LENGTH = 8
+MEAN_PHRASE_LENGTH = 48
 
 _HASH_BASE = 0x9E3779B97F4A7C15
-_PACKED_BYTES = 7
+_KEY_BITS = 63
 _COMPARED_AT_ONCE = 4096
 
 
@@ -32,7 +33,7 @@ def doubling_steps(start: int, stop: int) -> Iterator[int]:
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every `width` consecutive bytes; its high bits are the well-mixed ones."""
+    """A polynomial hash of every `width` consecutive symbols; its high bits are the well-mixed ones."""
     hashes = (data + np.uint64(1)) * np.uint64(_HASH_BASE)
     for step in doubling_steps(1, width):
         hashes = hashes[:-step] * np.uint64(pow(_HASH_BASE, step, 1 << 64)) + hashes[step:]
@@ -72,25 +73,26 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 
 
 class _Strings:
-    """Non-empty byte strings laid end to end, with their `starts` and, for every byte, the end of its string."""
+    """Non-empty strings laid end to end, with their `starts` and, for every symbol, the end of its string."""
 
-    def __init__(self, strings: Sequence[bytes]):
-        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    def __init__(self, strings: Sequence[bytes], symbol_bytes: int):
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings)) // symbol_bytes
         self.joined = b"".join(strings)
-        self.data = np.frombuffer(self.joined, np.uint8)
+        self.data = np.frombuffer(self.joined, f"<u{symbol_bytes}")
         self.starts = np.cumsum(sizes) - sizes
         self.ends = np.repeat(self.starts + sizes, sizes)
         self.remaining = self.ends - np.arange(len(self.data))
 
     def suffix_ranks(self, depth: int) -> np.ndarray:
-        width = min(_PACKED_BYTES, depth)
+        bits = 8 * self.data.itemsize + 1
+        width = min(_KEY_BITS // bits, depth)
         symbols, keys = np.pad(self.data + np.int16(1), (0, width)), np.zeros(len(self.data), np.int64)
         for offset in range(width):
-            keys = keys << 9 | np.where(offset < self.remaining, symbols[offset : offset + len(keys)], 0)
+            keys = keys << bits | np.where(offset < self.remaining, symbols[offset : offset + len(keys)], 0)
         return _suffix_ranks(keys, width, self.ends, depth)
 
     def shared_bytes(self, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
-        """How many bytes, up to `depth`, the suffixes at `a` and `b` have in common."""
+        """How many symbols, up to `depth`, the suffixes at `a` and `b` have in common."""
         windows = sliding_window_view(np.pad(self.data, (0, depth)), depth)
         shared = np.minimum(self.remaining[a], self.remaining[b])
         for start in range(0, len(a), _COMPARED_AT_ONCE):
@@ -103,19 +105,26 @@ class _Strings:
 class Parsing:
     """The `dictionary` of distinct phrases in non-empty `texts`, and the `parse` that spells the texts with them."""
 
-    def __init__(self, texts: Sequence[bytes], trigger_bytes: int = TRIGGER_BYTES, modulus: int = MEAN_PHRASE_BYTES):
-        self.text = text = _Strings(texts)
-        triggers = np.flatnonzero((rolling_hashes(text.data, trigger_bytes) >> np.uint64(32)) % np.uint64(modulus) == 0)
-        self.starts = np.union1d(text.starts, triggers[text.remaining[triggers] >= trigger_bytes])
+    def __init__(
+        self,
+        texts: Sequence[bytes],
+        trigger: int = TRIGGER_LENGTH,
+        modulus: int = MEAN_PHRASE_LENGTH,
+        symbol_bytes: int = 1,
+    ):
+        self.text = text = _Strings(texts, symbol_bytes)
+        triggers = np.flatnonzero((rolling_hashes(text.data, trigger) >> np.uint64(32)) % np.uint64(modulus) == 0)
+        self.starts = np.union1d(text.starts, triggers[text.remaining[triggers] >= trigger])
         self.next_starts = np.append(self.starts[1:], len(text.data))
-        self.stops = np.minimum(self.next_starts + trigger_bytes, text.ends[self.starts])
+        self.stops = np.minimum(self.next_starts + trigger, text.ends[self.starts])
         entries: dict[bytes, int] = {}
-        phrases = (text.joined[start:stop] for start, stop in zip(self.starts.tolist(), self.stops.tolist()))
+        bounds = zip((self.starts * symbol_bytes).tolist(), (self.stops * symbol_bytes).tolist())
+        phrases = (text.joined[start:stop] for start, stop in bounds)
         self.parse = np.array([entries.setdefault(phrase, len(entries)) for phrase in phrases])
-        self.dictionary = _Strings(list(entries))
+        self.dictionary = _Strings(list(entries), symbol_bytes)
 
     def suffix_array(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions with `depth` bytes left, in suffix order, and whether each shares those bytes with the next."""
+        """The positions with `depth` symbols left, in suffix order, and whether each shares them with the next."""
         dictionary_ranks = self.dictionary.suffix_ranks(depth)
         entry_starts = self.dictionary.starts[self.parse]
         parse_ends = np.searchsorted(self.starts, self.text.ends[self.starts])
@@ -137,7 +146,7 @@ class Parsing:
         return positions, equal
 
     def repeated_spans(self, length: int) -> Iterator[tuple[int, int, int]]:
-        """The number of the text, start and stop of each run of `length`-byte strings that occur twice or more."""
+        """The number of the text, start and stop of each run of `length`-symbol strings that occur twice or more."""
         positions, equal = self.suffix_array(length)
         repeated = np.zeros(len(self.text.data), bool)
         repeated[positions[:-1][equal]] = repeated[positions[1:][equal]] = True

@@ -17,7 +17,7 @@ from tierbook.llm.licenses import scan_licenses
 from tierbook.llm.lines import dedup_lines
 from tierbook.llm.mixing import Mix, cyclic_weights
 from tierbook.llm.simhash import near_duplicate_groups
-from tierbook.llm.substrings import remove_repeats
+from tierbook.llm.substrings import PASSAGE_WORDS, remove_repeats
 from tierbook.llm.toxicity import score_toxicity, train_toxicity
 from tierbook.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from tierbook.operators.staging import materialize
@@ -97,14 +97,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's size, what is left once all long repeated strings are removed, and whether it had any."""
-    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    """What is left of each document without its long repeated strings, and its words in repeated passages."""
+    passage_words = F.aggregate("passages", F.lit(0).cast("long"), lambda total, each: total + each.stop - each.start)
+    return remove_repeats(read_table(spark, sf_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        (F.size("spans") + F.size("passages") > 0).alias("has_repeats"),
+        passage_words.alias("n_repeated_words"),
     )
 
 

@@ -1,6 +1,6 @@
 """Cutting texts into overlapping segments so that equal strings always land in the same shard.
 
-A string's anchor is the least hash among its substrings that are `slack` bytes shorter, so equal strings have equal
+A string's anchor is the least hash among its substrings that are `slack` symbols shorter, so equal strings have equal
 anchors. Neighbouring strings mostly owe theirs to the same substring, and together they form a segment. That
 substring lies at another offset in each of them, which is why no string repeats within a segment.
 """
@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 
 from tierbook.llm.prefix_free import doubling_steps, rolling_hashes
 
-_BLOCK_BYTES = 1 << 18
+_BLOCK_SYMBOLS = 1 << 18
 _ROWS_PER_BATCH = 1 << 15
 
 
-def _anchored(text: bytes, length: int, slack: int) -> Iterator[tuple[int, int, int]]:
+def _anchored(text: np.ndarray, length: int, slack: int) -> Iterator[tuple[int, int, int]]:
     """The start, stop and anchor of each segment."""
-    offset_mask = np.uint64((1 << (_BLOCK_BYTES + length).bit_length()) - 1)
-    for offset in range(0, len(text) - length + 1, _BLOCK_BYTES):
-        block = np.frombuffer(text[offset : offset + _BLOCK_BYTES + length - 1], np.uint8)
+    offset_mask = np.uint64((1 << (_BLOCK_SYMBOLS + length).bit_length()) - 1)
+    for offset in range(0, len(text) - length + 1, _BLOCK_SYMBOLS):
+        block = text[offset : offset + _BLOCK_SYMBOLS + length - 1]
         hashes = rolling_hashes(block, length - slack)
         least = hashes & ~offset_mask | np.arange(len(hashes), dtype=np.uint64)
         for step in doubling_steps(1, slack + 1):
@@ -36,11 +36,11 @@ def _anchored(text: bytes, length: int, slack: int) -> Iterator[tuple[int, int,
             yield offset + first, offset + following + length - 1, anchor
 
 
-def _segments(text: bytes, length: int, slack: int) -> Iterator[list]:
+def _segments(text: bytes, length: int, slack: int, symbol_bytes: int) -> Iterator[list]:
     """`[start, stop, reach, anchor, digest]`. Periodic text gives runs of equal segments, each as one row."""
     run = None
-    for start, stop, anchor in _anchored(text, length, slack):
-        digest = xxhash.xxh3_128_digest(text[start:stop])
+    for start, stop, anchor in _anchored(np.frombuffer(text, f"<u{symbol_bytes}"), length, slack):
+        digest = xxhash.xxh3_128_digest(text[start * symbol_bytes : stop * symbol_bytes])
         if run and run[4] == digest:
             run[2] = stop
             continue
@@ -51,11 +51,11 @@ def _segments(text: bytes, length: int, slack: int) -> Iterator[list]:
         yield run
 
 
-def _cut(length: int, slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(length: int, slack: int, symbol_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in batches:
         rows: list[tuple] = []
         for number, text in enumerate(pieces["bytes"]):
-            rows += ((number, *segment) for segment in _segments(text.as_py(), length, slack))
+            rows += ((number, *segment) for segment in _segments(text.as_py(), length, slack, symbol_bytes))
             if rows and (len(rows) >= _ROWS_PER_BATCH or number == len(pieces) - 1):
                 numbers, *columns = map(pa.array, zip(*rows))
                 names = ["piece", "start", "stop", "reach", "anchor", "digest"]
@@ -63,12 +63,12 @@ def _cut(length: int, slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator
                 rows = []
 
 
-def cut_segments(pieces: DataFrame, length: int, slack: int) -> DataFrame:
-    """The segments that hold the `length`-byte strings of each `piece`'s `bytes`, without their text.
+def cut_segments(pieces: DataFrame, length: int, slack: int, symbol_bytes: int = 1) -> DataFrame:
+    """The segments that hold the `length`-symbol strings of each `piece`'s `bytes`, without their text.
 
     Each has its `piece`, `start` and `stop` within it, `anchor` and a 128-bit `digest` of its bytes. If `reach` lies
-    beyond `stop`, equal segments follow each other up to there.
+    beyond `stop`, equal segments follow each other up to there. Positions count symbols of `symbol_bytes` bytes.
     """
     piece_type = pieces.schema["piece"].dataType.simpleString()
     schema = f"piece {piece_type}, start bigint, stop bigint, reach bigint, anchor bigint, digest binary"
-    return pieces.select("piece", "bytes").mapInArrow(partial(_cut, length, slack), schema)
+    return pieces.select("piece", "bytes").mapInArrow(partial(_cut, length, slack, symbol_bytes), schema)

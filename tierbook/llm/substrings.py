@@ -4,6 +4,8 @@ Suffixes that start with the same long string have the same anchor (see `segment
 be built in shards by anchor, and each shard is highly repetitive text, which suits prefix-free parsing. Equal segments
 are counted before any text moves and enter their shard once, so a group of copies costs what one copy does.
 An anchor with too much distinct text for a task has its segments cut again under longer anchors.
+
+Repeated passages of words are found in the same way, in texts whose symbols are the hashes of their words.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -28,10 +31,13 @@ from tierbook.operators.staging import materialize
 from tierbook.session import changed_settings
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
 SHARD_BYTES = 1 << 20
 
 _FIRST_ANCHOR_BYTES = 64
+_FIRST_ANCHOR_WORDS = 10
 _SLACK_DIVISOR = 20
+_WORD_HASH = np.dtype("<u4")
 
 # Every step is written to a table, so its shuffle files are of no further use and can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -40,17 +46,17 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _REMAINDER = pa.struct([("spans", _SPANS), ("kept", pa.binary())])
 
 
-def _shared_segments(pieces: DataFrame, length: int, slack: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, length: int, slack: int, symbol_bytes: int) -> DataFrame:
     """The segments whose anchor occurs again, as no other can hold a repeat; a run of equal ones is two `copies`."""
-    segments = materialize(cut_segments(pieces, length, slack), "segments")
+    segments = materialize(cut_segments(pieces, length, slack, symbol_bytes), "segments")
     segments = segments.withColumn("copies", F.when(F.col("reach") > F.col("stop"), 2).otherwise(1))
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1")
     return materialize(lookup(segments, anchors, "anchor", "left_semi"), "shared-segments")
 
 
-def _rival_texts(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
+def _rival_texts(distinct: DataFrame, pieces: DataFrame, symbol_bytes: int) -> DataFrame:
     """As new pieces, the distinct segments that share their `anchor` with another, and that anchor's `load`."""
-    size = F.col("example.stop") - F.col("example.start")
+    size = (F.col("example.stop") - F.col("example.start")) * symbol_bytes
     loads = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.sum(size).alias("load")).where("rivals > 1")
     wanted = (
         lookup(distinct, loads, "anchor", "inner")
@@ -60,37 +66,40 @@ def _rival_texts(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
 
     def cut_out(each: Column) -> Column:
         piece = F.col("piece").withField("offset", F.col("piece.offset") + each.start)
-        text = F.substring("bytes", (each.start + 1).cast("int"), (each.stop - each.start).cast("int"))
+        start, stop = each.start * symbol_bytes, each.stop * symbol_bytes
+        text = F.substring("bytes", (start + 1).cast("int"), (stop - start).cast("int"))
         return F.struct(piece.alias("piece"), text.alias("bytes"), each.anchor.alias("anchor"), each.load.alias("load"))
 
     found = with_decisions(pieces.select("piece", "bytes"), materialize(wanted, "wanted-segments"), "piece", "inner")
     return materialize(found.select(F.inline(F.transform("wanted", cut_out))), "rival-segments")
 
 
-def _repeats_in_shards(length: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeats_in_shards(
+    length: int, shard_bytes: int, symbol_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each row lists the pieces of one anchor; rows are put together into shards of under twice `shard_bytes`."""
     for anchors in batches:
         shard_numbers = np.cumsum(anchors["load"].to_numpy()) // shard_bytes
         firsts = np.unique(shard_numbers, return_index=True)[1].tolist()
         for first, following in zip(firsts, [*firsts[1:], len(anchors)]):
             pieces, texts = pc.list_flatten(anchors["pieces"][first:following]).flatten()
-            if spans := list(Parsing(texts.to_pylist()).repeated_spans(length)):
+            if spans := list(Parsing(texts.to_pylist(), symbol_bytes=symbol_bytes).repeated_spans(length)):
                 numbers, starts, stops = map(pa.array, zip(*spans))
                 yield pa.record_batch([pieces.take(numbers), starts, stops], ["piece", "start", "stop"])
 
 
-def _sorted_repeats(rivals: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _sorted_repeats(rivals: DataFrame, length: int, shard_bytes: int, symbol_bytes: int) -> DataFrame:
     anchors = rivals.groupBy("anchor", "load").agg(F.collect_set(F.struct("piece", "bytes")).alias("pieces"))
     schema = f"piece {rivals.schema['piece'].dataType.simpleString()}, start bigint, stop bigint"
-    return anchors.mapInArrow(partial(_repeats_in_shards, length, shard_bytes), schema)
+    return anchors.mapInArrow(partial(_repeats_in_shards, length, shard_bytes, symbol_bytes), schema)
 
 
-def _repeats(pieces: DataFrame, length: int, slack: int, shard_bytes: int) -> Iterator[DataFrame]:
+def _repeats(pieces: DataFrame, length: int, slack: int, shard_bytes: int, symbol_bytes: int) -> Iterator[DataFrame]:
     """Tables of `piece`, `start` and `stop` that together cover exactly the repeated strings.
 
     Without slack a segment is one string and its anchor that string's hash, so no anchor is left crowded.
     """
-    shared = _shared_segments(pieces, length, slack)
+    shared = _shared_segments(pieces, length, slack, symbol_bytes)
     distinct = shared.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("total"), F.min(F.struct("piece", "start", "stop")).alias("example")
     )
@@ -98,11 +107,30 @@ def _repeats(pieces: DataFrame, length: int, slack: int, shard_bytes: int) -> It
     copied = lookup(shared, distinct.where("total > 1").select("digest"), "digest", "left_semi")
     yield copied.select("piece", "start", F.col("reach").alias("stop"))
 
-    rivals = _rival_texts(distinct, pieces)
+    rivals = _rival_texts(distinct, pieces, symbol_bytes)
     is_crowded = F.col("load") > shard_bytes if slack else F.lit(False)
-    yield _sorted_repeats(rivals.where(~is_crowded), length, shard_bytes)
+    yield _sorted_repeats(rivals.where(~is_crowded), length, shard_bytes, symbol_bytes)
     if not rivals.where(is_crowded).isEmpty():
-        yield from _repeats(rivals.where(is_crowded), length, slack // _SLACK_DIVISOR, shard_bytes)
+        yield from _repeats(rivals.where(is_crowded), length, slack // _SLACK_DIVISOR, shard_bytes, symbol_bytes)
+
+
+def _covers(texts: DataFrame, length: int, anchor_length: int, shard_bytes: int, symbol_bytes: int = 1) -> DataFrame:
+    """For each `row_key` whose `bytes` hold a repeat of `length` symbols, the overlapping spans that `cover` them."""
+    pieces = texts.select(F.struct("row_key", F.lit(0).cast("long").alias("offset")).alias("piece"), "bytes")
+    with changed_settings(texts.sparkSession, _FREE_SHUFFLES):
+        repeats = union_all(_repeats(pieces, length, max(length - anchor_length, 0), shard_bytes, symbol_bytes))
+        span = F.array(F.col("piece.offset") + F.col("start"), F.col("piece.offset") + F.col("stop"))
+        covers = repeats.groupBy(F.col("piece.row_key").alias("row_key")).agg(F.collect_set(span).alias("cover"))
+        return materialize(covers, "repeated-spans")
+
+
+def _hashed_words(texts: pa.Array) -> pa.Array:
+    hashes = (np.fromiter(map(xxhash.xxh32_intdigest, text.as_py().split()), _WORD_HASH) for text in texts)
+    return pa.array([each.tobytes() for each in hashes], pa.binary())
+
+
+def _merged(covers: pa.Array) -> pa.Array:
+    return pa.array([merge_spans(map(tuple, cover.as_py() or [])) for cover in covers], _SPANS)
 
 
 def _without_spans(texts: pa.Array, covers: pa.Array) -> pa.Array:
@@ -116,7 +144,9 @@ def _without_spans(texts: pa.Array, covers: pa.Array) -> pa.Array:
     return pa.array([remainder(text.as_py(), cover.as_py()) for text, cover in zip(texts, covers)], _REMAINDER)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
     Every occurrence goes, in the same document too and if they overlap; no string crosses documents. Each input row
@@ -124,22 +154,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     fall inside a character, which `make_valid_utf8` mends. A null text is empty, texts under `min_bytes` stay whole,
     and a repeated row is a further occurrence. A task needs about 200 times `shard_bytes` of memory. A null id is
     passed on. Long texts are taken whole, an empty table gives no rows, and further columns are ignored.
+
+    A passage of many short words can be under `min_bytes`. With `passage_words`, a last column `passages` has the
+    maximal half-open ranges of words that lie in a run of that many words which also starts anywhere else. Words are
+    split at ASCII white space, whose kind and amount don't matter, and compared by 32-bit hashes. Passages are only
+    reported and don't change what is removed.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     ship_library(docs.sparkSession)
     texts = docs.select(row_key(), whole_text().cast("binary").alias("bytes"))
-    pieces = texts.select(F.struct("row_key", F.lit(0).cast("long").alias("offset")).alias("piece"), "bytes")
-    with changed_settings(docs.sparkSession, _FREE_SHUFFLES):
-        repeats = union_all(_repeats(pieces, min_bytes, max(min_bytes - _FIRST_ANCHOR_BYTES, 0), shard_bytes))
-        span = F.array(F.col("piece.offset") + F.col("start"), F.col("piece.offset") + F.col("stop"))
-        covers = repeats.groupBy(F.col("piece.row_key").alias("row_key")).agg(F.collect_set(span).alias("cover"))
-        covers = materialize(covers, "repeated-spans")
+    found, reported = with_decisions(texts, _covers(texts, min_bytes, _FIRST_ANCHOR_BYTES, shard_bytes)), {}
+    if passage_words is not None:
+        words = texts.withColumn("bytes", F.arrow_udf(_hashed_words, "binary")("bytes"))
+        covers = _covers(words, passage_words, _FIRST_ANCHOR_WORDS, shard_bytes, _WORD_HASH.itemsize)
+        found = with_decisions(found, covers.withColumnRenamed("cover", "word_cover"))
+        reported = {"passages": F.arrow_udf(_merged, from_arrow_type(_SPANS))("word_cover")}
     # Only the texts that lose something make the trip to Python.
     cut_text = F.when(F.isnotnull("cover"), F.col("bytes"))
     remainder = F.arrow_udf(_without_spans, from_arrow_type(_REMAINDER))(cut_text, "cover")
     return (
-        with_decisions(texts, covers)
-        .select("row_key.doc_id", "bytes", F.inline(F.array(remainder)))
-        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "coalesce(kept, bytes) AS kept")
+        found.withColumns(reported)
+        .select("row_key.doc_id", "bytes", F.inline(F.array(remainder)), *reported)
+        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "coalesce(kept, bytes) AS kept", *reported)
     )
